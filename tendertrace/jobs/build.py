@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tendertrace.columns import CASE, EVENT
-from tendertrace.config import Config
 from tendertrace.operators.extraction import DATE_TEXT, SOURCE_DIGEST, assemble_log, blocking_dates, candidate_events
 from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.delimited import write_delimited
@@ -21,20 +20,18 @@ class InvalidDateError(ValueError):
     """A strict build met an unreadable date in a selected case."""
 
 
-def build_log(
-    catalog: Catalog, output_dir: str, config: Config, strict: bool = False, distinct_ids: bool = False
-) -> DataFrame:
+def build_log(catalog: Catalog, output_dir: str, strict: bool = False, distinct_ids: bool = False) -> DataFrame:
     """Build the log, and save it, its case ids and the unreadable dates of its selected cases.
 
     Such dates are left out of the log. A ``strict`` build instead fails once it has listed them, and
     leaves an earlier log in place. Case ids come one line per event unless ``distinct_ids`` is set.
     """
-    mapping = config.log
+    mapping = catalog.config.log
 
     def save(rows: DataFrame, name: str) -> None:
-        write_delimited(rows, f"{output_dir}/{name}", config.text.separator)
+        write_delimited(rows, f"{output_dir}/{name}", catalog.config.text.separator)
 
-    candidates = stage(candidate_events(catalog.mapped_tables(mapping), config), "events")
+    candidates = stage(candidate_events(catalog.mapped_tables(), catalog.config), "events")
     invalid = blocking_dates(candidates, mapping)
     if strict and (example := invalid.first()):
         save(invalid, INVALID_DATES)

@@ -9,9 +9,9 @@ from tendertrace.functions.numbers import sum_or_zero
 from tendertrace.operators.filters import stack_tables
 from tendertrace.operators.ordered import OrderedGroups
 from tendertrace.operators.profiling import column_contents
-from tendertrace.sources import files
 from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.delimited import read_delimited, write_delimited
+from tendertrace.sources.files import write_parquet
 from tendertrace.sources.logs import log_order
 from tendertrace.sources.schemas import column_types
 
@@ -23,15 +23,12 @@ def ingest_catalog(catalog: Catalog, output_dir: str) -> DataFrame:
 
     The text is parsed once. The figures come from the saved tables, so they vouch for those.
     """
-    spark = catalog.spark
 
     def ingest(name: str) -> DataFrame:
-        table, path, sizes = catalog.raw(name), f"{output_dir}/{name}.parquet", Observation()
-        files.require_replaceable(spark, path)
+        table, sizes = catalog.raw(name), Observation()
         distinct = table.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("_copies"))
-        counted = distinct.observe(sizes, sum_or_zero("_copies").alias("rows_read"))
-        counted.drop("_copies").write.parquet(path, mode="overwrite")
-        contents = column_contents(spark.read.schema(table.schema).parquet(path))
+        counted = distinct.observe(sizes, sum_or_zero("_copies").alias("rows_read")).drop("_copies")
+        contents = column_contents(write_parquet(counted, f"{output_dir}/{name}.parquet"))
         rows_read = F.lit(sizes.get["rows_read"]).cast("bigint").alias("rows_read")
         return contents.select("column_name", rows_read, F.col("n_rows").alias("rows_kept"), *contents.columns[2:])
 

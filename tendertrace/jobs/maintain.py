@@ -12,7 +12,8 @@ from tendertrace.config import Config
 from tendertrace.operators.cases import join_cases, restrict_to_cases
 from tendertrace.operators.extraction import DATE_TEXT, SOURCE_DIGEST, assemble_log, candidate_events
 from tendertrace.operators.filters import union_all
-from tendertrace.sources.schemas import LOG_SCHEMA
+from tendertrace.procurement import PROCUREMENT
+from tendertrace.sources.schemas import log_schema
 from tendertrace.sources.versioned import VersionedTable
 from tendertrace.workspace import checkpoint, checkpoint_tallying
 
@@ -24,8 +25,8 @@ logger = logging.getLogger(__name__)
 class LogStore:
     """A log into which newer logs are merged. ``origin`` tells how each case last came in."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA):
-        self.table = VersionedTable(spark, path, StructType(list(schema)).add("origin", "string"), key=[CASE])
+    def __init__(self, spark: SparkSession, path: str, config: Config = PROCUREMENT):
+        self.table = VersionedTable(spark, path, log_schema(config).add("origin", "string"), key=[CASE])
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -55,26 +56,30 @@ class IncrementalLog:
     award removes it, and a late notice brings in events that were delivered long before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, config: Config, schema: StructType = LOG_SCHEMA):
+    def __init__(self, spark: SparkSession, path: str, config: Config = PROCUREMENT):
+        schema = log_schema(config)
         extracted = StructType([column for column in schema if column.name != CASE_LEN])
         self.config = config
         self.events = VersionedTable(spark, f"{path}/events", extracted.add(SOURCE_DIGEST, "binary").add(DATE_TEXT, "string"))
         self.log = VersionedTable(spark, f"{path}/log", schema, key=[CASE])
 
-    def deliver(self, tables: Mapping[str, DataFrame]) -> None:
-        """Store a delivery of any of the tables, and rebuild the cases it names.
+    def read(self) -> DataFrame:
+        return self.log.read()
+
+    def deliver(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """Store a delivery of any of the tables and rebuild the cases it names; return ``compare_logs`` of the effect.
 
         Rows delivered before count once. After a stop, deliver again: whatever the log lacks is caught up.
         """
         version, built = self.events.version + 1, self.log.version
-        all_columns = self.events.read(-1)
-        self.events.change(union_all([all_columns, candidate_events(tables, self.config)]), version)
+        self.events.change(union_all([self.events.empty(), candidate_events(tables, self.config)]), version)
         if built < 0:
             self.log.replace(assemble_log(self.events.read(), self.config.log), version)
         else:
             named = self.events.written_after(built).select(CASE).distinct()
             events = checkpoint(restrict_to_cases(self.events.read(), named))
             self.log.change(assemble_log(events, self.config.log), version, cleared=named)
+        return compare_logs(self.log.read(built), self.log.read(version))
 
 
 def compare_logs(before: DataFrame, after: DataFrame) -> DataFrame:

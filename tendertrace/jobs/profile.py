@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.config import Config, require_columns
+from tendertrace.config import require_columns
 from tendertrace.operators.cleaning import clean_table
 from tendertrace.operators.filters import stack_tables
 from tendertrace.operators.profiling import column_name, profile_by_column, table_profile, value_counts, with_frequency
@@ -17,8 +17,9 @@ from tendertrace.workspace import checkpoint
 QUARANTINE = "quarantine.csv"
 
 
-def save_missing_reports(catalog: Catalog, names: Sequence[str], output_dir: str, config: Config) -> DataFrame:
+def save_missing_reports(catalog: Catalog, names: Sequence[str], output_dir: str) -> DataFrame:
     """Save a one-row ``<table>_stats_missing`` report per table; return them all, one row per column."""
+    config = catalog.config
 
     def profile(name: str) -> DataFrame:
         figures = checkpoint(table_profile(clean_table(catalog.load(name), name, config)))
@@ -29,8 +30,9 @@ def save_missing_reports(catalog: Catalog, names: Sequence[str], output_dir: str
     return stack_tables(catalog.for_each(names, profile))
 
 
-def save_frequency_reports(catalog: Catalog, output_dir: str, config: Config) -> DataFrame:
+def save_frequency_reports(catalog: Catalog, output_dir: str) -> DataFrame:
     """Save a ``<table>_stats_distinct`` report for each table that has profiled columns; return them all."""
+    config = catalog.config
 
     def profile(name: str) -> DataFrame:
         table, columns = clean_table(catalog.load(name), name, config), config.profiled_columns_of(name)
@@ -44,8 +46,8 @@ def save_frequency_reports(catalog: Catalog, output_dir: str, config: Config) ->
     return stack_tables(catalog.for_each(filter(config.profiled_columns_of, catalog.names), profile))
 
 
-def save_quarantine(catalog: Catalog, output_dir: str, config: Config) -> DataFrame:
+def save_quarantine(catalog: Catalog, output_dir: str) -> DataFrame:
     """Save every source row that has an unreadable event date, with its table and column; return their summary."""
-    rejected = checkpoint(rejected_dates(catalog.mapped_tables(config.log), config))
+    rejected = checkpoint(rejected_dates(catalog.mapped_tables(), catalog.config))
     write_delimited(rejected, f"{output_dir}/{QUARANTINE}", config.text.separator)
     return summarize_rejected_dates(rejected)

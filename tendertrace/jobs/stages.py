@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendertrace.config import Config, TextFormat
+from tendertrace.config import TextFormat
 from tendertrace.jobs.build import CASE_IDS, EVENT_LOG, INVALID_DATES, build_log
 from tendertrace.jobs.report import DURATION_REPORT, THRESHOLD_SPLITS, split_and_report
 from tendertrace.jobs.restrict import REGIONS, RESTRICTED_LOG, restrict_log
@@ -65,25 +65,24 @@ class _Run:
         return digest.hexdigest()
 
 
-def run_stages(catalog: Catalog, listed_ids: str, output_dir: str, config: Config, strict: bool = False) -> DataFrame:
+def run_stages(catalog: Catalog, listed_ids: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Build, restrict, split and report; return the saved duration report.
 
     A stage hands its log straight to the next one. The saved text is parsed only when resuming.
     """
-    spark = catalog.spark
+    spark, config = catalog.spark, catalog.config
     run = _Run(spark, output_dir, rules=repr((config, strict)))
-    saved_text = TextFormat(config.text.separator, column_types=_REPORT_TYPES)
     built_path, restricted_path = f"{output_dir}/{EVENT_LOG}", f"{output_dir}/{RESTRICTED_LOG}"
 
     def build() -> DataFrame:
-        return build_log(catalog, output_dir, config, strict)
+        return build_log(catalog, output_dir, strict)
 
     def restrict() -> DataFrame:
-        log = read_log(spark, built_path, saved_text) if built is None else built
+        log = read_log(spark, built_path, config) if built is None else built
         return restrict_log(log, read_id_list(spark, listed_ids), output_dir, config)
 
     def report() -> DataFrame:
-        log = read_log(spark, restricted_path, saved_text) if restricted is None else restricted
+        log = read_log(spark, restricted_path, config) if restricted is None else restricted
         split_and_report(log, output_dir, config)
         return log
 
@@ -91,4 +90,5 @@ def run_stages(catalog: Catalog, listed_ids: str, output_dir: str, config: Confi
     built = run.stage("build", sources, [EVENT_LOG, CASE_IDS, INVALID_DATES], build)
     restricted = run.stage("restrict", [built_path, listed_ids], [RESTRICTED_LOG, REGIONS], restrict)
     run.stage("report", [restricted_path], [THRESHOLD_SPLITS, DURATION_REPORT], report)
-    return read_delimited(spark, f"{output_dir}/{DURATION_REPORT}", saved_text)
+    report_format = TextFormat(config.text.separator, column_types=_REPORT_TYPES)
+    return read_delimited(spark, f"{output_dir}/{DURATION_REPORT}", report_format)

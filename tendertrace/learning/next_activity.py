@@ -14,7 +14,7 @@ from tendertrace.learning.features import END_OF_CASE, TRAINING, cases_at_each_e
 from tendertrace.learning.forecasts import MODEL, save_metrics
 from tendertrace.operators.skew import join_counted
 from tendertrace.procurement import TYPE
-from tendertrace.sources import files
+from tendertrace.sources.files import write_parquet
 from tendertrace.workspace import checkpoint
 
 MIN_EXAMPLES = 100
@@ -44,14 +44,10 @@ def _fit(examples: DataFrame) -> DataFrame:
 
 def forecast_next_activity(log: DataFrame, cutoff: datetime, output_dir: str) -> DataFrame:
     """For each event of a later case: the activity forecast to come next, or ``END``, and its probability."""
-    spark, path = log.sparkSession, f"{output_dir}/{MODEL}"
     context = F.array(EVENT, "previous_event", TYPE, F.floor(F.log2("position")).cast("string")).alias("context")
     examples = checkpoint(cases_at_each_event(log, cutoff).select(CASE, EVENT, TIME, "actual_next", TRAINING, context))
 
-    fitted = _fit(examples.where(TRAINING))
-    files.require_replaceable(spark, path)
-    fitted.write.parquet(path, mode="overwrite")
-    model = spark.read.schema(fitted.schema).parquet(path)
+    model = write_parquet(_fit(examples.where(TRAINING)), f"{output_dir}/{MODEL}")
     n_contexts = model.count()
 
     scored = examples.where(~F.col(TRAINING))
@@ -65,5 +61,5 @@ def forecast_next_activity(log: DataFrame, cutoff: datetime, output_dir: str) ->
         "avg(int(guess.predicted_next = actual_next)) AS model_accuracy",
         "avg(int(coalesce(guess_1, guess_0).predicted_next = actual_next)) AS baseline_accuracy",
     )
-    save_metrics(spark, output_dir, accuracies.first().asDict())
+    save_metrics(log.sparkSession, output_dir, accuracies.first().asDict())
     return scored.select(CASE, EVENT, TIME, "actual_next", "guess.*")

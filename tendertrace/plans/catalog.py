@@ -38,28 +38,28 @@ def load_without_columns(spark: SparkSession, data_dir: str, exclude: Sequence[s
 def profile_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Size, repeated rows and missing values of every source table, saved as one report per table."""
     output_dir = output_dir or new_folder(spark, "profile")
-    return save_missing_reports(Catalog(spark, data_dir), PROCUREMENT.log.tables, output_dir, PROCUREMENT)
+    return save_missing_reports(Catalog(spark, data_dir), PROCUREMENT.log.tables, output_dir)
 
 
 def profile_value_frequencies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each value's share in the profiled columns, saved as one report per table."""
-    return save_frequency_reports(Catalog(spark, data_dir), output_dir or new_folder(spark, "profile"), PROCUREMENT)
+    return save_frequency_reports(Catalog(spark, data_dir), output_dir or new_folder(spark, "profile"))
 
 
 def source_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source table: repeated rows, missing tender ids and ids that no notice has."""
-    return quality.integrity_report(Catalog(spark, data_dir).mapped_tables(PROCUREMENT.log), NOTICES, TENDER)
+    return quality.integrity_report(Catalog(spark, data_dir).mapped_tables(), NOTICES, TENDER)
 
 
 def quarantine_invalid_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every unreadable event date and whether it would stop a strict build; the rows themselves are saved."""
-    summary = save_quarantine(Catalog(spark, data_dir), output_dir or new_folder(spark, "quarantine"), PROCUREMENT)
+    summary = save_quarantine(Catalog(spark, data_dir), output_dir or new_folder(spark, "quarantine"))
     return summary.withColumnRenamed(CASE, TENDER)
 
 
 def case_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every tender id: why it is in the built log or not."""
-    tables = Catalog(spark, data_dir).mapped_tables(PROCUREMENT.log)
+    tables = Catalog(spark, data_dir).mapped_tables()
     return quality.exclusion_reasons(tables, PROCUREMENT).withColumnRenamed(CASE, TENDER)
 
 

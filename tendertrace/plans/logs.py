@@ -24,7 +24,7 @@ def build_event_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = PROCUREMENT, strict: bool = False
 ) -> DataFrame:
     """Build the event log of the selected tenders, and save it with its case ids and its unreadable dates."""
-    return build_log(Catalog(spark, data_dir, config.text), output_dir or new_folder(spark, "build"), config, strict)
+    return build_log(Catalog(spark, data_dir, config), output_dir or new_folder(spark, "build"), strict)
 
 
 def build_award_level_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def split_log_by_own_type(spark: SparkSession, data_dir: str, output_dir: str |
 def catalog_to_duration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from source tables through the built and restricted logs to the splits and the duration report."""
     catalog = Catalog(spark, data_dir)
-    return run_stages(catalog, catalog.path(LISTED_IDS), output_dir or new_folder(spark, "stages"), PROCUREMENT)
+    return run_stages(catalog, catalog.path(LISTED_IDS), output_dir or new_folder(spark, "stages"))
 
 
 def export_sorted_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ def upsert_log_cases(spark: SparkSession, data_dir: str, output_dir: str | None
     catalog, store = Catalog(spark, data_dir), LogStore(spark, output_dir or new_folder(spark, "store"))
     if store.table.version < 0:
         store.start_from(catalog.log())
-    store.merge(event_log(catalog.mapped_tables(PROCUREMENT.log), PROCUREMENT))
+    store.merge(event_log(catalog.mapped_tables(), PROCUREMENT))
     return store.read()
 
 

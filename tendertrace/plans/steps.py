@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertrace.columns import CASE, EVENT, TIME
+from tendertrace.columns import TIME
 from tendertrace.config import TextFormat
 from tendertrace.jobs.build import CASE_IDS, build_log
 from tendertrace.jobs.report import split_and_report
@@ -55,7 +55,7 @@ def deny_list_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct event date as it is written and as it is read; null where it is invalid."""
-    dates = event_dates(Catalog(spark, data_dir).mapped_tables(MAPPING), PROCUREMENT)
+    dates = event_dates(Catalog(spark, data_dir).mapped_tables(), PROCUREMENT)
     return dates.dropna(subset=[DATE_TEXT]).select(DATE_TEXT, TIME).distinct()
 
 
@@ -73,7 +73,7 @@ def union_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the selected tenders, whichever activity they start with."""
-    candidates = candidate_events(Catalog(spark, data_dir).mapped_tables(MAPPING), PROCUREMENT)
+    candidates = candidate_events(Catalog(spark, data_dir).mapped_tables(), PROCUREMENT)
     selected = cases.restrict_to_cases(candidates.where(F.isnotnull(TIME)), selected_cases(candidates, MAPPING))
     return selected.drop(SOURCE_DIGEST, DATE_TEXT)
 
@@ -81,7 +81,7 @@ def cohort_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_id_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The built log's case ids, each once, as saved for an outside search."""
     output_dir = output_dir or new_folder(spark, "build")
-    build_log(Catalog(spark, data_dir), output_dir, PROCUREMENT, distinct_ids=True)
+    build_log(Catalog(spark, data_dir), output_dir, distinct_ids=True)
     return read_delimited(spark, f"{output_dir}/{CASE_IDS}", TextFormat())
 
 

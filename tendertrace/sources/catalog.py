@@ -7,13 +7,13 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tendertrace.config import LogMapping, TextFormat
+from tendertrace.config import Config
 from tendertrace.functions.missing import missing_as_null, nan_as_null
 from tendertrace.procurement import PROCUREMENT
 from tendertrace.sources import files
 from tendertrace.sources.delimited import apply_types, read_delimited, reader_options
 from tendertrace.sources.logs import is_parquet, read_id_list, read_log
-from tendertrace.sources.schemas import LOG_SCHEMA, SOURCE_SCHEMAS, column_types
+from tendertrace.sources.schemas import SOURCE_SCHEMAS, column_types, log_schema
 from tendertrace.workspace import concurrently
 
 SAVED_LOG = "saved_log"
@@ -31,10 +31,10 @@ class Catalog:
     Hidden files, other files and other folders are ignored. Every format gives the same values.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, text: TextFormat = PROCUREMENT.text):
+    def __init__(self, spark: SparkSession, folder: str, config: Config = PROCUREMENT):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.text = text
+        self.config = config
 
     @cached_property
     def _stems(self) -> dict[str, str]:
@@ -68,7 +68,7 @@ class Catalog:
         path = self.path(name)
         if is_parquet(path):
             return missing_as_null(self.spark.read.parquet(path))
-        return read_delimited(self.spark, path, self.text)
+        return read_delimited(self.spark, path, self.config.text)
 
     def load(self, name: str, exclude: Sequence[str] = ()) -> DataFrame:
         """A table's distinct rows. Excluded columns go first, so rows that differ only in them merge."""
@@ -83,15 +83,17 @@ class Catalog:
         present = [name for name in names if name in self]
         return dict(zip(present, concurrently(self.spark, (partial(work, name) for name in present))))
 
-    def mapped_tables(self, mapping: LogMapping) -> dict[str, DataFrame]:
+    def mapped_tables(self) -> dict[str, DataFrame]:
         """The tables that a log is built from. Only the main one must be present."""
-        self.file_name(mapping.main_table)
+        mapping = self.config.log
+        if mapping.main_table not in self:
+            raise FileNotFoundError(f"the main table {mapping.main_table} is not in {self.folder}")
         for absent in (name for name in mapping.tables if name not in self):
             logger.warning("table %s is not in %s, so its events will be missing", absent, self.folder)
         return self.for_each(mapping.tables, self.raw)
 
     def log(self, name: str = SAVED_LOG) -> DataFrame:
-        return read_log(self.spark, self.path(name), self.text)
+        return read_log(self.spark, self.path(name), self.config)
 
     def listed_ids(self, name: str = LISTED_IDS) -> DataFrame:
         return read_id_list(self.spark, self.path(name))
@@ -102,7 +104,7 @@ class Catalog:
 
     def log_stream(self, name: str = SAVED_LOG, files_per_batch: int | None = None) -> DataFrame:
         """A log's present and future files."""
-        return nan_as_null(self._stream(name, LOG_SCHEMA, files_per_batch))
+        return nan_as_null(self._stream(name, log_schema(self.config), files_per_batch))
 
     def _stream(self, name: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
         path = self.path(name)
@@ -114,5 +116,5 @@ class Catalog:
         if is_parquet(path):
             return reader.schema(schema).parquet(pattern)
         as_text = StructType([StructField(column, StringType()) for column in schema.names])
-        rows = reader.schema(as_text).options(**reader_options(self.text)).csv(pattern)
+        rows = reader.schema(as_text).options(**reader_options(self.config.text)).csv(pattern)
         return apply_types(rows, column_types(schema), path)

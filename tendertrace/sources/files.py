@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 # A writer option that keeps the marker on clusters that turn it off by default.
@@ -74,6 +74,13 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"not replacing {path}: {foreign[0]} is not part of an earlier output")
 
 
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table in place of an earlier output, and return it as read back."""
+    require_replaceable(rows.sparkSession, path)
+    rows.write.options(**MARK_SUCCESS).parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)

@@ -1,19 +1,19 @@
 """Saved event logs and id lists."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tendertrace.columns import CASE, EVENT, TIME, quoted
-from tendertrace.config import TextFormat, require_columns
+from tendertrace.config import Config, TextFormat, require_columns
 from tendertrace.functions.missing import missing_as_null, nan_as_null
 from tendertrace.functions.ordering import row_order
-from tendertrace.procurement import LIFECYCLE, LISTED_ID
+from tendertrace.procurement import LIFECYCLE, LISTED_ID, PROCUREMENT
 from tendertrace.sources.delimited import read_delimited, write_delimited
-from tendertrace.sources.schemas import LOG_SCHEMA, column_types
+from tendertrace.sources.schemas import column_types, log_schema
 from tendertrace.workspace import stage
 
 
@@ -21,14 +21,15 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_log(spark: SparkSession, path: str, text: TextFormat = TextFormat(), schema: StructType = LOG_SCHEMA) -> DataFrame:
-    """Read a saved log with fixed column types. Repeated rows stay, and NaN is null.
+def read_log(spark: SparkSession, path: str, config: Config = PROCUREMENT) -> DataFrame:
+    """Read a saved log with its configuration's fixed column types. Repeated rows stay, and NaN is null.
 
     Text is parsed once, into the shared folder, because most analyses scan their log twice.
     """
+    schema = log_schema(config)
     if is_parquet(path):
         return nan_as_null(spark.read.schema(schema).parquet(path))
-    log = read_delimited(spark, path, TextFormat(text.separator, text.multiline, column_types(schema)))
+    log = read_delimited(spark, path, replace(config.text, column_types=column_types(schema)))
     require_columns(path, log.columns, schema.names)
     return stage(log.select(*map(quoted, schema.names)), "log")
 

@@ -1,23 +1,41 @@
 """Declared schemas, for saved logs and for streams, which cannot look at their files in advance."""
 
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from collections.abc import Mapping
+
+from pyspark.sql import types
+from pyspark.sql.types import StructField, StructType
 
 from tendertrace.columns import CASE, CASE_LEN, EVENT, TIME
+from tendertrace.config import Config
 from tendertrace.procurement import PROCUREMENT
 
-_SPARK_TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType(), "timestamp_ntz": TimestampNTZType()}
-_COLUMN_TYPES = {**PROCUREMENT.text.column_types, TIME: "timestamp_ntz", CASE_LEN: "bigint"}
+_SPARK_TYPES = {
+    "string": types.StringType(),
+    "int": types.IntegerType(),
+    "bigint": types.LongType(),
+    "double": types.DoubleType(),
+    "boolean": types.BooleanType(),
+    "date": types.DateType(),
+    "timestamp_ntz": types.TimestampNTZType(),
+}
 
 
-def _schema(*names: str) -> StructType:
-    return StructType([StructField(name, _SPARK_TYPES[_COLUMN_TYPES.get(name, "string")]) for name in names])
+def _schema(*names: str, declared: Mapping[str, str] = PROCUREMENT.text.column_types) -> StructType:
+    return StructType([StructField(name, _SPARK_TYPES[declared.get(name, "string")]) for name in names])
 
 
 def column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
 
-LOG_SCHEMA = _schema(CASE, EVENT, TIME, *PROCUREMENT.log.features, CASE_LEN)
+def log_schema(config: Config = PROCUREMENT) -> StructType:
+    """The columns and types of the log that a configuration builds."""
+    declared = config.text.column_types
+    own = {CASE: declared.get(config.log.case, "string"), TIME: "timestamp_ntz", CASE_LEN: "bigint"}
+    return _schema(CASE, EVENT, TIME, *config.log.features, CASE_LEN, declared={**declared, **own})
+
+
+LOG_SCHEMA = log_schema()
 
 SOURCE_SCHEMAS = {
     "tender_notice": _schema(

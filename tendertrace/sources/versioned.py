@@ -52,6 +52,10 @@ class VersionedTable:
             rows = spread_join(rows, newest, self.key, "left").where(f"{_NEWEST} IS NULL OR {_VERSION} = {_NEWEST}")
         return rows.where(_LIVE).select(*self.schema.names)
 
+    def empty(self) -> DataFrame:
+        """The table's columns, without rows."""
+        return self.read(version=-1)
+
     def written_after(self, version: int) -> DataFrame:
         """The rows that changes after a version brought."""
         later = [name for name in self._names() if _version_of(name) > version and name.endswith(_CHANGES)]
@@ -102,5 +106,4 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{version:012d}-{kind}"
         if not files.is_complete(self.spark, folder):
-            versioned = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
-            versioned.write.options(**files.MARK_SUCCESS).parquet(folder, mode="overwrite")
+            files.write_parquet(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), folder)
