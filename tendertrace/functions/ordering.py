@@ -38,14 +38,18 @@ def sort_key(order: Sequence[Column]) -> Column:
     return F.struct(*(part.alias(f"k{index}") for index, part in enumerate(order)))
 
 
+def _key_if_known(value: Column | str, order: Sequence[Column]) -> Column:
+    return F.when(F.isnotnull(value), sort_key(order) if len(order) > 1 else order[0])
+
+
 def first_known_by(value: Column | str, order: Sequence[Column]) -> Column:
     """Aggregate: the first non-null value in an order."""
-    return F.min_by(value, F.when(F.isnotnull(value), sort_key(order)))
+    return F.min_by(value, _key_if_known(value, order))
 
 
 def last_known_by(value: Column | str, order: Sequence[Column]) -> Column:
     """Aggregate: the last non-null value in an order."""
-    return F.max_by(value, F.when(F.isnotnull(value), sort_key(order)))
+    return F.max_by(value, _key_if_known(value, order))
 
 
 def earliest_value(name: str) -> Column:

@@ -40,16 +40,19 @@ def canonical_id(identifier: Column | str) -> Column:
     return F.translate(F.trim(identifier), string.ascii_lowercase, string.ascii_uppercase)
 
 
+def to_exact_json(value: Column) -> Column:
+    """JSON that keeps the microseconds of a time."""
+    return F.to_json(value, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+
+
 def row_as_json(columns: Iterable[str]) -> Column:
-    """A row as text that depends on its values but not on the order of its columns."""
-    to_the_microsecond = {
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        "timeZone": "UTC",
-    }
-    return F.to_json(F.expr(f"struct({', '.join(map(quoted, sorted(columns)))})"), to_the_microsecond)
+    return to_exact_json(F.expr(f"struct({', '.join(map(quoted, columns))})"))
 
 
 def row_digest(columns: Iterable[str]) -> Column:
-    """A row's SHA-256, which tells repeated rows apart without shuffling their unused columns."""
-    return F.unhex(F.sha2(row_as_json(columns), 256))
+    """128 bits that tell repeated rows from different ones, so that their unused columns need not be shuffled.
+
+    It does not depend on the order of the columns. Spark's hash skips nulls, so they are spelled out.
+    """
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, sorted(columns)))
+    return F.expr(f"named_struct('high', xxhash64(1, {values}), 'low', xxhash64(2, {values}))")

@@ -5,10 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tendertrace.columns import CASE, EVENT
-from tendertrace.operators.extraction import DATE_TEXT, SOURCE_DIGEST, assemble_log, blocking_dates, candidate_events
+from tendertrace.operators.extraction import DATE_TEXT, assemble_log, blocking_dates, candidate_events
 from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.delimited import write_delimited
-from tendertrace.sources.logs import log_order
 from tendertrace.workspace import checkpoint, concurrently, stage
 
 EVENT_LOG = "event_log.csv"
@@ -40,8 +39,7 @@ def build_log(catalog: Catalog, output_dir: str, strict: bool = False, distinct_
             f"all such dates are listed in {output_dir}/{INVALID_DATES}"
         )
 
-    assembled = assemble_log(candidates, mapping)
-    log = checkpoint(assembled.orderBy(*log_order(assembled, mapping.lifecycle)).drop(SOURCE_DIGEST))
+    log = checkpoint(assemble_log(candidates, mapping))
     case_ids = log.select(CASE).distinct().orderBy(CASE) if distinct_ids else log.select(CASE)
     outputs = {EVENT_LOG: log, CASE_IDS: case_ids, INVALID_DATES: invalid}
     concurrently(catalog.spark, (partial(save, rows, name) for name, rows in outputs.items()))

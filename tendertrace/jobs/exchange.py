@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from tendertrace.columns import quoted
 from tendertrace.config import Config, TextFormat
 from tendertrace.functions.numbers import sum_or_zero
+from tendertrace.operators.cases import number_rows
 from tendertrace.operators.filters import stack_tables
-from tendertrace.operators.ordered import OrderedGroups
 from tendertrace.operators.profiling import column_contents
 from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.delimited import read_delimited, write_delimited
 from tendertrace.sources.files import write_parquet
-from tendertrace.sources.logs import log_order
 from tendertrace.sources.schemas import column_types
 
 SORTED_LOG = "sorted_log.csv"
@@ -38,6 +37,6 @@ def ingest_catalog(catalog: Catalog, output_dir: str) -> DataFrame:
 def export_log(log: DataFrame, output_dir: str, config: Config) -> DataFrame:
     """Save a log's distinct rows, numbered in one order across all parts; return them as read back."""
     path, separator = f"{output_dir}/{SORTED_LOG}", config.text.separator
-    numbered = OrderedGroups.of(log, [], log_order(log, config.log.lifecycle)).sort_and_number(log, "position")
-    write_delimited(numbered.select("position", *map(quoted, log.columns)), path, separator)
+    numbered = number_rows(log, config.log.lifecycle)
+    write_delimited(numbered, path, separator)
     return read_delimited(log.sparkSession, path, TextFormat(separator, column_types=column_types(numbered.schema)))

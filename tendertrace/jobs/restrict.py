@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 
 from tendertrace.config import Config
 from tendertrace.functions.missing import missing_as_null
-from tendertrace.operators.cases import count_cases, restrict_to_cases
+from tendertrace.operators.cases import count_cases, rows_of_cases, sort_log
 from tendertrace.procurement import REGION
 from tendertrace.sources.delimited import write_delimited
-from tendertrace.sources.logs import write_log
 from tendertrace.workspace import checkpoint, concurrently
 
 RESTRICTED_LOG = "restricted_log.csv"
@@ -21,11 +20,11 @@ logger = logging.getLogger(__name__)
 def restrict_log(log: DataFrame, listed: DataFrame, output_dir: str, config: Config) -> DataFrame:
     """Save the distinct rows of the listed cases, and the regions of the whole log; log how many cases were kept."""
     log = missing_as_null(log)
-    restricted = checkpoint(restrict_to_cases(log, listed))
+    restricted = checkpoint(sort_log(rows_of_cases(log, listed), config.log.lifecycle, part_of=log))
     separator = config.text.separator
     kept, *_ = concurrently(log.sparkSession, [
         count_cases(restricted).first,
-        lambda: write_log(restricted, f"{output_dir}/{RESTRICTED_LOG}", config.log.lifecycle, separator),
+        lambda: write_delimited(restricted, f"{output_dir}/{RESTRICTED_LOG}", separator),
         lambda: write_delimited(log.select(REGION).distinct().orderBy(REGION), f"{output_dir}/{REGIONS}", separator),
     ])
     logger.info("kept %d cases with %d rows; the log's regions are in %s/%s", kept.n_cases, kept.n_rows, output_dir, REGIONS)

@@ -116,18 +116,30 @@ def alignment_costs(
     if len(phase_of) != sum(len(phase.activities) for phase in phases):
         raise ValueError("an activity may belong to only one phase")
     n_required = sum(phase.occurs == "once" for phase in phases)
-    saving = F.lit([2 if phase.occurs == "once" else 1 for phase in phases])
-    entered_from = F.lit([number if phase.occurs == "any number" else number - 1 for number, phase in enumerate(phases, 1)])
+    is_required = F.lit([phase.occurs == "once" for phase in phases])
+    is_repeatable = F.lit([phase.occurs == "any number" for phase in phases])
     states = range(len(phases) + 1)
     nothing_saved = F.lit([[0 if end >= start else None for end in states] for start in states]).cast("array<array<bigint>>")
 
-    def match(best: Column, phase: Column) -> Column:
-        matched = F.get(best, F.element_at(entered_from, phase)) + F.element_at(saving, phase)
-        return F.transform(best, lambda saved, state: F.when(state >= phase, F.greatest(saved, matched)).otherwise(saved))
+    def match_run(best: Column, phase: Column, length: Column) -> Column:
+        """The savings after a run of events of one phase: all of them match, or only one."""
+        matched = F.when(F.element_at(is_repeatable, phase), F.get(best, phase) + length).otherwise(
+            F.get(best, phase - 1) + 1 + F.element_at(is_required, phase).cast("int")
+        )
+        return F.transform(best, lambda saved, state: F.greatest(saved, F.when(state >= phase, matched)))
 
     def savings_of_block(block: Column, opens_case: Column) -> Column:
+        def progress(savings: Column, done: Column) -> Column:
+            return F.struct(savings.alias("savings"), done.alias("done"))
+
+        def take_run(so_far: Column, end: Column) -> Column:
+            phase, length = F.element_at(block, end), end - so_far["done"]
+            return progress(F.transform(so_far["savings"], lambda best: match_run(best, phase, length)), end)
+
+        places = F.sequence(F.lit(1), F.size(block))
+        run_ends = F.filter(places, lambda end: ~F.element_at(block, end).eqNullSafe(F.get(block, end)))
         starts = F.when(opens_case, F.slice(nothing_saved, 1, 1)).otherwise(nothing_saved)
-        return F.transform(starts, lambda start: F.aggregate(block, start, match))
+        return F.aggregate(run_ends, progress(starts, F.lit(0)), take_run)["savings"]
 
     def product(left: Column, right: Column) -> Column:
         def best_through(row: Column, end: Column) -> Column:

@@ -37,6 +37,11 @@ def distinct_events(log: DataFrame) -> DataFrame:
     return event_columns(log).distinct()
 
 
+def order_of_rows(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> list[Column]:
+    """The order within a case in which only repeated rows tie: by event, then by all other columns."""
+    return row_order(lifecycle, [name for name in log.columns if name not in (CASE, EVENT, TIME)])
+
+
 def cases_in_order(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> OrderedGroups:
     return OrderedGroups.of(log, [CASE], event_order(lifecycle))
 
@@ -96,7 +101,7 @@ def first_values(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFr
 
 def join_cases(rows: DataFrame, cases: DataFrame, how: str = "inner") -> DataFrame:
     """Join the distinct rows of a log to a table with one row per case."""
-    return spread_join(rows.distinct(), cases, [CASE], how, heavy=find_heavy_keys(rows, [CASE]))
+    return spread_join(rows, cases, [CASE], how, find_heavy_keys(rows, [CASE], [F.col(TIME)]), distinct=True)
 
 
 def restrict_to_cases(log: DataFrame, cases: DataFrame) -> DataFrame:
@@ -104,6 +109,12 @@ def restrict_to_cases(log: DataFrame, cases: DataFrame) -> DataFrame:
     return join_cases(log, cases.select(CASE).distinct(), "left_semi")
 
 
+def rows_of_cases(log: DataFrame, cases: DataFrame) -> DataFrame:
+    """``restrict_to_cases`` for a caller that drops repeated rows itself; only masses of them go here."""
+    heavy = find_heavy_keys(log, [CASE], [F.col(TIME)])
+    return spread_join(log, cases.select(CASE).distinct(), [CASE], "left_semi", heavy, distinct=heavy.has_copies)
+
+
 def attach_case_bounds(log: DataFrame) -> DataFrame:
     """The log's distinct rows, each with its case's earliest and latest time."""
     return join_cases(log, case_bounds(log))
@@ -134,8 +145,8 @@ def cases_in_period(log: DataFrame, start: datetime, end: datetime) -> DataFrame
 def sample_cases(log: DataFrame, stratify_by: str, one_in: int) -> DataFrame:
     """A repeatable systematic sample: in each stratum, every ``one_in``-th case by start time, whole."""
     cases = log.groupBy(CASE).agg(earliest_value(stratify_by).alias("stratum"), F.min(TIME).alias(START))
-    numbered = scan_computed(cases, ["stratum"], [F.col(START), F.col(CASE)], {"_place": position()})
-    taken = numbered.where((F.col("_place") - 1) % one_in == 0).select(CASE, "stratum")
+    numbered = scan_computed(cases, ["stratum"], [F.col(START), F.col(CASE)], {"position": position()})
+    taken = numbered.where((F.col("position") - 1) % one_in == 0).select(CASE, "stratum")
     return join_cases(log, taken).select("stratum", *map(quoted, log.columns))
 
 
@@ -151,7 +162,22 @@ def scan_filling(
 
 
 def _rows_in_order(log: DataFrame, lifecycle: Sequence[str]) -> OrderedGroups:
-    return OrderedGroups.of(log, [CASE], row_order(lifecycle, attributes_of(log)))
+    return OrderedGroups.of(log, [CASE], order_of_rows(log, lifecycle))
+
+
+def sort_log(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE, part_of: DataFrame | None = None) -> DataFrame:
+    """A log's distinct rows, sorted by case and time across its partitions, in one shuffle.
+
+    If the log is ``part_of`` one that is cheaper to read, that one is sampled for the ranges.
+    """
+    sampled = log if part_of is None else part_of
+    return OrderedGroups.sorting(sampled, [CASE], order_of_rows(log, lifecycle)).scan(log, {}, distinct=True)
+
+
+def number_rows(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
+    """``sort_log``, with each row led by its ``position`` in the whole log."""
+    whole_log = OrderedGroups.sorting(log, [], [F.col(CASE), *order_of_rows(log, lifecycle)])
+    return whole_log.scan(log, {"position": position()}, distinct=True).select("position", *map(quoted, log.columns))
 
 
 def fill_attributes(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
@@ -161,11 +187,12 @@ def fill_attributes(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> Dat
 
 def recount_cases(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
     """Drop repeated rows and set ``case_len`` to the number of rows that each case has left."""
-    return _rows_in_order(log, lifecycle).scan(log.drop(CASE_LEN), {CASE_LEN: group_size()}, distinct=True)
+    rows = log.drop(CASE_LEN)
+    return _rows_in_order(rows, lifecycle).scan(rows, {CASE_LEN: group_size()}, distinct=True)
 
 
 def repair_log(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
     """Fill attributes, drop the repeats that this uncovers, and recount. A second repair changes nothing."""
-    cases = _rows_in_order(log, lifecycle)
-    filled = scan_filling(cases, log.drop(CASE_LEN), attributes_of(log))
-    return cases.scan(filled.distinct(), {CASE_LEN: group_size()})
+    rows = log.drop(CASE_LEN)
+    cases = _rows_in_order(rows, lifecycle)
+    return cases.scan(scan_filling(cases, rows, attributes_of(rows)), {CASE_LEN: group_size()}, distinct=True)

@@ -100,30 +100,30 @@ def selected_cases(candidates: DataFrame, mapping: LogMapping) -> DataFrame:
 
 def blocking_dates(candidates: DataFrame, mapping: LogMapping) -> DataFrame:
     """The invalid dates of selected cases, once per distinct source row."""
-    invalid = candidates.where(has_invalid_date()).select(CASE, EVENT, DATE_TEXT, SOURCE_DIGEST)
-    return restrict_to_cases(invalid, selected_cases(candidates, mapping)).drop(SOURCE_DIGEST)
+    invalid = candidates.where(has_invalid_date()).select(CASE, EVENT, TIME, DATE_TEXT, SOURCE_DIGEST)
+    return restrict_to_cases(invalid, selected_cases(candidates, mapping)).select(CASE, EVENT, DATE_TEXT)
 
 
 def assemble_log(candidates: DataFrame, mapping: LogMapping) -> DataFrame:
-    """The event log, with each row's ``source_digest`` as a last column.
+    """The event log, sorted by case and time.
 
     Repeated source rows count once, while equal events from different rows all stay. Dropping
-    repeats, checking the first event, counting and filling attributes share one shuffle. Denied
-    values are dropped last, when filling has spread them over their case.
+    repeats, checking the first event, counting, filling attributes and sorting share one shuffle.
+    Denied values are dropped last, when filling has spread them over their case.
     """
     features = features_of(candidates, mapping)
     events = candidates.where(F.isnotnull(TIME)).drop(DATE_TEXT)
     # The digest ends the order so that even a mass of equal events can be cut into slices.
-    cases = OrderedGroups.of(events, [CASE], [*row_order(mapping.lifecycle, features), F.col(SOURCE_DIGEST)])
+    cases = OrderedGroups.sorting(events, [CASE], [*row_order(mapping.lifecycle, features), F.col(SOURCE_DIGEST)])
     # A case that starts with a main-table event is in the cohort already, which spares the join.
     if mapping.start_event not in mapping.main_events:
         events = restrict_to_cases(events, selected_cases(candidates, mapping))
     log = scan_filling(cases, events, features, {CASE_LEN: group_size(), "_first_event": first_known(EVENT)})
     if mapping.start_event is not None:
         log = log.where(F.col("_first_event") == mapping.start_event)
-    return drop_values(log, mapping.drop).select(CASE, EVENT, TIME, *map(quoted, features), CASE_LEN, SOURCE_DIGEST)
+    return drop_values(log, mapping.drop).select(CASE, EVENT, TIME, *map(quoted, features), CASE_LEN)
 
 
 def event_log(tables: Mapping[str, DataFrame], config: Config) -> DataFrame:
     """The event log of some source tables, without saving anything."""
-    return assemble_log(candidate_events(tables, config), config.log).drop(SOURCE_DIGEST)
+    return assemble_log(candidate_events(tables, config), config.log)

@@ -10,32 +10,34 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tendertrace.functions.ordering import first_known_by, last_known_by, sort_key
-from tendertrace.operators.skew import HeavyKeys, find_heavy_keys, place_of_row
+from tendertrace.operators.skew import HeavyKeys, find_heavy_keys, find_ranges, place_of_row
 from tendertrace.workspace import checkpoint_counting
 
 BLOCK_ROWS = 4096
 
-_SLICE = "_slice"
+_SLICE, _PLACE = "_slice", "_place"
 
 
 @dataclass(frozen=True)
 class Measure:
     """A window function in four parts, so that it can be taken slice by slice.
 
-    ``within`` is its value inside one slice. ``summary`` aggregates a slice, given the order.
+    ``within`` is its value inside one slice. ``summary`` aggregates a slice, given each row's place.
     ``across`` windows the summaries of a group's slices, and ``merge`` combines the two results.
     """
 
     within: Callable[[WindowSpec], Column]
-    summary: Callable[[Sequence[Column]], Column]
+    summary: Callable[[Column], Column]
     across: Callable[[Column, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
+    counts_repeats: bool = False
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -61,9 +63,10 @@ def _prefer_across(within: Column, across: Column) -> Column:
 def _running(aggregate: Callable, value: Column | str, merge: Callable[[Column, Column], Column]) -> Measure:
     return Measure(
         within=lambda window: aggregate(value).over(_through(window)),
-        summary=lambda order: aggregate(value),
+        summary=lambda place: aggregate(value),
         across=lambda summary, window: aggregate(summary).over(_before(window)),
         merge=merge,
+        counts_repeats=aggregate is F.sum,
     )
 
 
@@ -91,9 +94,10 @@ def overall(aggregate: Callable, value: Column | str) -> Measure:
     """``F.sum``, ``F.min`` or ``F.max`` over the whole group."""
     return Measure(
         within=lambda window: aggregate(value).over(_whole(window)),
-        summary=lambda order: aggregate(value),
+        summary=lambda place: aggregate(value),
         across=lambda summary, window: aggregate(summary).over(_whole(window)),
         merge=_prefer_across,
+        counts_repeats=aggregate is F.sum,
     )
 
 
@@ -106,7 +110,7 @@ def previous(value: Column | str) -> Measure:
     """A non-null value on the row before; wrap a nullable one in a struct."""
     return Measure(
         within=lambda window: F.lag(value).over(window),
-        summary=lambda order: F.max_by(value, sort_key(order)),
+        summary=lambda place: F.max_by(value, place),
         across=lambda summary, window: F.lag(summary).over(window),
         merge=F.coalesce,
     )
@@ -116,7 +120,7 @@ def following(value: Column | str) -> Measure:
     """A non-null value on the row after; wrap a nullable one in a struct."""
     return Measure(
         within=lambda window: F.lead(value).over(window),
-        summary=lambda order: F.min_by(value, sort_key(order)),
+        summary=lambda place: F.min_by(value, place),
         across=lambda summary, window: F.lead(summary).over(window),
         merge=F.coalesce,
     )
@@ -126,7 +130,7 @@ def last_known(value: Column | str) -> Measure:
     """The latest non-null value up to and including this row."""
     return Measure(
         within=lambda window: F.last(value, ignorenulls=True).over(_through(window)),
-        summary=lambda order: last_known_by(value, order),
+        summary=lambda place: last_known_by(value, [place]),
         across=lambda summary, window: F.last(summary, ignorenulls=True).over(_before(window)),
         merge=F.coalesce,
     )
@@ -136,7 +140,7 @@ def first_known(value: Column | str) -> Measure:
     """The first non-null value in the whole group."""
     return Measure(
         within=lambda window: F.first(value, ignorenulls=True).over(_whole(window)),
-        summary=lambda order: first_known_by(value, order),
+        summary=lambda place: first_known_by(value, [place]),
         across=lambda summary, window: F.first(summary, ignorenulls=True).over(_whole(window)),
         merge=_prefer_across,
     )
@@ -153,21 +157,27 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[Column]
     heavy: HeavyKeys
+    sorts_table: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n_rows: int | None = None):
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n_rows: int | None = None
+    ) -> OrderedGroups:
         return cls(keys, order, find_heavy_keys(rows, keys, order, n_rows))
 
-    def scan(self, rows: DataFrame, measures: Mapping[str, Measure], distinct: bool = False) -> DataFrame:
-        """Add one column per measure. ``distinct`` first drops repeated rows, within the same shuffle."""
-        sliced = self._sliced(rows)
-        return self._measured(self._distinct(sliced) if distinct else sliced, measures).drop(_SLICE)
+    @classmethod
+    def sorting(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> OrderedGroups:
+        """Groups whose scan shuffles by range, and so leaves the whole table sorted without a second shuffle."""
+        return cls(keys, order, find_ranges(rows, keys, order), sorts_table=True)
 
-    def sort_and_number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Number the distinct rows of a table without keys, leaving its partitions and their rows in order."""
-        sliced = self._sliced(rows.distinct() if self.heavy.has_copies else rows)
-        in_ranges = sliced.repartitionById(len(self.heavy.cuts) + 1, F.col(_SLICE) if self.heavy else F.lit(0))
-        return self._measured(in_ranges.distinct(), {name: position()}).sortWithinPartitions(name).drop(_SLICE)
+    def scan(self, rows: DataFrame, measures: Mapping[str, Measure], distinct: bool = False) -> DataFrame:
+        """Add one column per measure. ``distinct`` first keeps only one of the rows that tie in key and order."""
+        sliced = self._sliced(rows, distinct)
+        arranged = self._arranged(sliced, distinct)
+        scanned = arranged.select("*", *(each.within(self._window).alias(name) for name, each in measures.items()))
+        if self.heavy and measures:
+            scanned = self._with_other_slices(scanned, sliced, measures, distinct)
+        return scanned.drop(_SLICE, *self._order_names)
 
     def fold(
         self,
@@ -184,7 +194,7 @@ class OrderedGroups:
         array of consecutive parts into one. ``totals`` adds aggregates of the group, each
         ``F.sum``, ``F.min`` or ``F.max`` with its input.
         """
-        numbered = self._distinct(self._sliced(rows)).select(
+        numbered = self._arranged(self._sliced(rows, distinct=True), distinct=True).select(
             *self._slice_keys,
             F.row_number().over(self._window).alias("_row"),
             value.alias("folded"),
@@ -198,56 +208,70 @@ class OrderedGroups:
             return gathered.withColumn("folded", reduce(F.col("folded")))
 
         in_blocks = numbered.withColumn("_block", F.expr(f"(_row - 1) DIV {BLOCK_ROWS}"))
-        opens_group = F.expr(f"_block = 0 AND {_SLICE} IS NULL" if self.heavy else "_block = 0")
+        opens_group = (F.col("_block") == 0) & (~self.heavy.contain_row() if self.heavy else F.lit(True))
         blocks = combine(in_blocks, [*self._slice_keys, "_block"], "_row", lambda run: reduce_values(run, opens_group))
         slices = combine(blocks, self._slice_keys, "_block", reduce_parts)
-        return combine(slices, self.keys, _SLICE, reduce_parts) if self.heavy else slices
+        return combine(slices, self.keys, _SLICE, reduce_parts) if self.heavy else slices.drop(_SLICE)
 
     @property
     def _slice_keys(self) -> list[str]:
-        return [*self.keys, _SLICE] if self.heavy else [*self.keys]
+        return [*self.keys, _SLICE] if self.heavy or self.sorts_table else [*self.keys]
 
-    @property
+    @cached_property
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_keys).orderBy(*self.order)
+        return Window.partitionBy(*self._slice_keys).orderBy(*self._order_names)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number each heavy row's slice: the cuts at or before it, counted by binary search."""
-        if not self.heavy:
+    @property
+    def _order_names(self) -> list[str]:
+        return [f"_order_{index}" for index in range(len(self.order))]
+
+    def _sliced(self, rows: DataFrame, distinct: bool) -> DataFrame:
+        """Number each row's slice, where it needs one: the cuts at or before it, counted by binary search."""
+        if distinct and self.heavy.has_copies:
+            # Masses of one row must shrink before they move. Other repeats are dropped once they are sorted.
+            rows = rows.distinct()
+        if _SLICE not in self._slice_keys:
             return rows
-        place = place_of_row(self.keys, self.order)
-        places = ArrayType(rows.select(place).schema[0].dataType)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.heavy.cuts)}]"), places))
-        strides = F.lit([1 << bit for bit in reversed(range(len(self.heavy.cuts).bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-        return rows.withColumn(_SLICE, F.when(self.heavy.contain_row(), F.aggregate(strides, F.lit(0), advance)))
-
-    def _distinct(self, sliced: DataFrame) -> DataFrame:
-        """Masses of one row must shrink before they move; other repeats can wait for the window's shuffle."""
-        if self.heavy.has_copies or not self._slice_keys:
-            return sliced.distinct()
-        return sliced.repartition(*self._slice_keys).distinct()
-
-    def _measured(self, sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-        window = self._window
-        within = sliced.select("*", *(measure.within(window).alias(name) for name, measure in measures.items()))
-        if not self.heavy:
-            return within
+        needs_slice = F.lit(True) if self.sorts_table else self.heavy.contain_row()
+        place = F.when(needs_slice, place_of_row(self.keys, self.order))
+        rows = rows.withColumns({_PLACE: place, _SLICE: F.lit(0)})
+        places = ArrayType(rows.schema[_PLACE].dataType)
+        cuts, passed = F.sort_array(F.from_json(F.lit(f"[{','.join(self.heavy.cuts)}]"), places)), F.col(_SLICE)
+        for bit in reversed(range(len(self.heavy.cuts).bit_length())):
+            further = passed + (1 << bit)
+            rows = rows.withColumn(_SLICE, F.when(F.get(cuts, further - 1) <= F.col(_PLACE), further).otherwise(passed))
+        return rows.drop(_PLACE)
+
+    def _arranged(self, sliced: DataFrame, distinct: bool) -> DataFrame:
+        """Shuffle the rows. Their order is computed afterwards, once, so that all windows share one sort."""
+        if self.sorts_table:
+            sliced = sliced.repartitionById(len(self.heavy.cuts) + 1, _SLICE)
+        elif self._slice_keys:
+            sliced = sliced.repartition(*self._slice_keys)
+        arranged = sliced.withColumns(dict(zip(self._order_names, self.order)))
+        if not distinct:
+            return arranged
+        leads_its_ties = F.rank().over(self._window) == F.row_number().over(self._window)
+        return arranged.withColumn("_leads", leads_its_ties).where("_leads").drop("_leads")
+
+    def _with_other_slices(
+        self, scanned: DataFrame, sliced: DataFrame, measures: Mapping[str, Measure], distinct: bool
+    ) -> DataFrame:
+        heavy_rows = sliced.where(self.heavy.contain_row())
+        if distinct and not self.heavy.has_copies and any(each.counts_repeats for each in measures.values()):
+            heavy_rows = heavy_rows.distinct()
         slices_in_order = Window.partitionBy(*self.keys).orderBy(_SLICE)
         across = (
-            sliced.where(self.heavy.contain_row())
+            heavy_rows.withColumn(_PLACE, sort_key(self.order))
             .groupBy(*self._slice_keys)
-            .agg(*(measure.summary(self.order).alias(name) for name, measure in measures.items()))
+            .agg(*(each.summary(F.col(_PLACE)).alias(name) for name, each in measures.items()))
             .select(*self._slice_keys, *(each.across(F.col(name), slices_in_order) for name, each in measures.items()))
             .toDF(*(f"_across_{name}" for name in (*self._slice_keys, *measures)))
         )
         same_slice = [F.col(key).eqNullSafe(F.col(f"_across_{key}")) for key in self._slice_keys]
-        merged = {name: measure.merge(F.col(name), F.col(f"_across_{name}")) for name, measure in measures.items()}
-        # One row per slice, and there are fewer slices than the sample had rows.
-        return within.join(F.broadcast(across), same_slice, "left").withColumns(merged).drop(*across.columns)
+        merged = {name: each.merge(F.col(name), F.col(f"_across_{name}")) for name, each in measures.items()}
+        # One row per slice of a heavy key, and there are fewer of those than the sample had rows.
+        return scanned.join(F.broadcast(across), same_slice, "left").withColumns(merged).drop(*across.columns)
 
 
 def scan_computed(

@@ -83,7 +83,7 @@ def column_contents(table: DataFrame) -> DataFrame:
     return contents.select(column_name(names), *contents.columns[1:])
 
 
-def preview(table: DataFrame, order: Sequence[Column], limit: int = 5) -> DataFrame:
+def preview(table: DataFrame, order: Sequence[Column | str], limit: int = 5) -> DataFrame:
     """A table's first rows in an order, numbered, each with the whole table's shape."""
     head = table.orderBy(*order).limit(limit)
     return head.select(

@@ -4,18 +4,20 @@ One umbrella tender can hold a third of a log. A sample of bounded size finds su
 decides how rows are spread over tasks: results are exact and complete whatever it finds.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tendertrace.columns import quoted
 from tendertrace.functions.ordering import sort_key
+from tendertrace.functions.text import to_exact_json
 
 HEAVY_ROWS_SETTING = "spark.tendertrace.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
-MAX_SAMPLE_ROWS = 200_000
+MAX_SAMPLE_ROWS = 100_000
 MAX_BROADCAST_ROWS = 200_000
 
 _HITS_OF_HEAVY_KEY = 32
@@ -30,17 +32,17 @@ def _hash_sql(keys: Sequence[str]) -> str:
 
 
 def place_of_row(keys: Sequence[str], order: Sequence[Column]) -> Column:
-    """A row's place among all rows: by its key's hash, then in order."""
-    return sort_key([F.expr(_hash_sql(keys)), *order])
+    """A row's place among all rows: by key, then in order."""
+    return sort_key([*map(F.col, keys), *order])
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The heavy keys of a table, with points that cut each into slices of similar size.
+    """The heavy keys of a table, with points that cut them into slices of similar size.
 
-    ``slices`` maps a heavy key's hash to its number of slices, and ``cuts`` holds the points as the
-    JSON of a ``place_of_row``. Both come from at most ``MAX_SAMPLE_ROWS`` rows, whatever the table's
-    size. ``has_copies`` says that some rows tie too often for a cut to separate them.
+    ``slices`` maps a heavy key's hash to the number of slices it deserves, and ``cuts`` holds the
+    points, each as the JSON of a ``place_of_row``. Both come from at most ``MAX_SAMPLE_ROWS`` rows,
+    whatever the table's size. ``has_copies`` says that some rows tie too often for a cut to part them.
     """
 
     keys: Sequence[str]
@@ -59,60 +61,86 @@ class HeavyKeys:
         return F.when(self.contain_row(), F.expr(f"map({entries})[{_hash_sql(self.keys)}]")).otherwise(1)
 
 
+def _heavy_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> list[Row]:
+    """A uniform sample from one scan of the key and order columns, without counting the table first."""
+    place = place_of_row(keys, order) if order else F.struct(F.expr(_hash_sql(keys)))
+    start_of_key = place_of_row(keys if order else (), [F.lit(None)])
+    return (
+        rows.sample(min(1.0, _HITS_OF_HEAVY_KEY / _heavy_rows(rows)), seed=1)
+        .select(F.expr(_hash_sql(keys)), place, to_exact_json(start_of_key), F.rand(2))
+        .toDF("key", "place", "start_of_key", "draw")
+        .repartition(_SAMPLE_MERGERS, "draw")
+        .orderBy("draw")
+        .limit(min(2 * _partitions(rows) * _HITS_OF_HEAVY_KEY, MAX_SAMPLE_ROWS))
+        .orderBy("place")
+        .withColumn("place", to_exact_json(F.col("place")))
+        .collect()
+    )
+
+
+def _heavy_in(sample: Sequence[Row], keys: Sequence[str]) -> HeavyKeys:
+    hits = Counter(row.key for row in sample)
+    slices = {key: count // _HITS_PER_SLICE for key, count in hits.items() if count >= _HITS_OF_HEAVY_KEY}
+    cuts = [row.place for row in sample[_HITS_PER_SLICE::_HITS_PER_SLICE] if row.key in slices]
+    return HeavyKeys(keys, slices, cuts, has_copies=len(set(cuts)) < len(cuts))
+
+
 def find_heavy_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = (), n_rows: int | None = None
 ) -> HeavyKeys:
-    """Sample a table once, reading only its key and order columns, unless ``n_rows`` shows it to be small.
+    """Sample a table for heavy keys, unless ``n_rows`` shows it to be too small to have any.
 
     A key is heavy if it has about half the rows of an average shuffle partition or more, and also
     about as many as the session's ``spark.tendertrace.heavyKeyRows``.
     """
-    settings = rows.sparkSession.conf
-    heavy_rows = int(settings.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    if n_rows is not None and n_rows < heavy_rows:
+    if n_rows is not None and n_rows < _heavy_rows(rows):
         return HeavyKeys(keys)
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    sample = (
-        rows.sample(min(1.0, _HITS_OF_HEAVY_KEY / heavy_rows), seed=1)
-        .select(place_of_row(keys, order).alias("place"), F.rand(2).alias("draw"))
-        .repartition(_SAMPLE_MERGERS, "draw")
-        .orderBy("draw")
-        .limit(min(2 * partitions * _HITS_OF_HEAVY_KEY, MAX_SAMPLE_ROWS))
-    )
-    found = (
-        sample.groupBy(F.expr("place.k0 AS key"))
-        .agg(F.expr("sort_array(collect_list(place)) AS hits"))
-        .where(f"size(hits) >= {_HITS_OF_HEAVY_KEY}")
-        .selectExpr("key", f"filter(hits, (hit, i) -> i > 0 AND i % {_HITS_PER_SLICE} = 0) AS cuts")
-        .selectExpr("key", "transform(cuts, cut -> to_json(cut)) AS cuts", "cuts != array_distinct(cuts) AS tied")
-        .collect()
-    )
-    return HeavyKeys(
-        keys,
-        slices={row.key: len(row.cuts) + 1 for row in found},
-        cuts=[cut for row in found for cut in row.cuts],
-        has_copies=any(row.tied for row in found),
-    )
+    return _heavy_in(_sorted_sample(rows, keys, order), keys)
+
+
+def find_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> HeavyKeys:
+    """``find_heavy_keys`` with cuts that divide the whole table evenly. Only heavy keys are cut through."""
+    sample = _sorted_sample(rows, keys, order)
+    heavy = _heavy_in(sample, keys)
+    stride = max(_HITS_PER_SLICE, len(sample) // (2 * _partitions(rows)))
+    cuts = {row.place if row.key in heavy.slices else row.start_of_key for row in sample[stride::stride]}
+    return HeavyKeys(keys, heavy.slices, sorted(cuts), heavy.has_copies)
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    heavy: HeavyKeys | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join rows to a table with few rows per key, as an inner, left, semi or anti join.
 
     The rows of a heavy key are dealt into lanes by their own content, so a retried task deals them
     alike, and the key's lookup rows are copied into each lane. Pass ``heavy`` if the keys are
     known, or cheaper to find in an ancestor of ``rows``. Spark still chooses the join algorithm.
+    ``distinct`` drops repeated rows within the join's own shuffle, or before it if there are masses of them.
     """
     heavy = find_heavy_keys(rows, keys) if heavy is None else heavy
+    columns = rows.columns
+    if distinct and heavy.has_copies:
+        rows, distinct = rows.distinct(), False
     if heavy:
         lanes = heavy.slices_of_row()
-        dealt = rows.withColumn(_LANE, F.pmod(F.expr(_hash_sql(rows.columns)), lanes).cast("int"))
-        copied = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-        joined = dealt.join(copied, [*keys, _LANE], how).drop(_LANE)
-    else:
-        joined = rows.join(lookup, list(keys), how)
-    return joined.selectExpr(*map(quoted, dict.fromkeys(rows.columns + joined.columns)))
+        rows = rows.withColumn(_LANE, F.pmod(F.expr(_hash_sql(columns)), lanes).cast("int"))
+        lookup = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    joined = rows.join(lookup, [*keys, _LANE] if heavy else [*keys], how)
+    joined = (joined.distinct() if distinct else joined).drop(_LANE)
+    return joined.selectExpr(*map(quoted, dict.fromkeys(columns + joined.columns)))
 
 
 def join_counted(rows: DataFrame, lookup: DataFrame, n_lookup_rows: int, keys: Sequence[str], how: str) -> DataFrame:

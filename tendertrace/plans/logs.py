@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tendertrace.columns import CASE
 from tendertrace.config import Config, load_config
 from tendertrace.jobs.build import build_log
 from tendertrace.jobs.exchange import export_log
@@ -16,7 +17,6 @@ from tendertrace.operators.extraction import event_log
 from tendertrace.operators.profiling import attribute_overview, preview
 from tendertrace.procurement import CONTRACT_END, NOTICE, PROCUREMENT, REGION, TYPE
 from tendertrace.sources.catalog import LISTED_IDS, Catalog
-from tendertrace.sources.logs import log_order
 from tendertrace.workspace import new_folder
 
 
@@ -76,7 +76,7 @@ def repair_saved_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's first five distinct rows in case order, with its shape."""
     log = Catalog(spark, data_dir).log()
-    return preview(log.distinct(), log_order(log))
+    return preview(log.distinct(), [CASE, *cases.order_of_rows(log)])
 
 
 def log_region_overview(spark: SparkSession, data_dir: str) -> DataFrame:

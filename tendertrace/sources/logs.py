@@ -1,17 +1,16 @@
 """Saved event logs and id lists."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tendertrace.columns import CASE, EVENT, TIME, quoted
+from tendertrace.columns import CASE, quoted
 from tendertrace.config import Config, TextFormat, require_columns
 from tendertrace.functions.missing import missing_as_null, nan_as_null
-from tendertrace.functions.ordering import row_order
-from tendertrace.procurement import LIFECYCLE, LISTED_ID, PROCUREMENT
+from tendertrace.procurement import LISTED_ID, PROCUREMENT
 from tendertrace.sources.delimited import read_delimited, write_delimited
 from tendertrace.sources.schemas import column_types, log_schema
 from tendertrace.workspace import stage
@@ -44,41 +43,20 @@ def read_id_list(spark: SparkSession, path: str, column: str = LISTED_ID) -> Dat
     return listed.select(F.col(quoted(column)).alias(CASE)).dropna()
 
 
-def log_order(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> list[Column]:
-    """The order of a whole log: by case, time and lifecycle, then by all its other columns."""
-    return [F.col(CASE), *row_order(lifecycle, [name for name in log.columns if name not in (CASE, EVENT, TIME)])]
+def write_split_logs(log: DataFrame, splits: Mapping[str, Sequence[str]], path: str, separator: str) -> dict[str, int]:
+    """Write one log per combination of labels in a single pass, keeping the rows' order, and count each one's rows.
 
-
-def write_log(log: DataFrame, path: str, lifecycle: Sequence[str] = LIFECYCLE, separator: str = ";") -> None:
-    """Write a log sorted by case and time. A long case spans several parts."""
-    write_delimited(log.orderBy(*log_order(log, lifecycle)), path, separator)
-
-
-def write_split_logs(
-    log: DataFrame,
-    label: Callable[[DataFrame], DataFrame],
-    splits: Mapping[str, Sequence[str]],
-    path: str,
-    lifecycle: Sequence[str] = LIFECYCLE,
-    separator: str = ";",
-) -> dict[str, int]:
-    """Write one sorted log per combination of labels in a single pass, and count each one's rows.
-
-    ``label`` adds the columns named in ``splits``, which lists their values. It runs after the
-    shuffle, so a row that belongs to several logs moves once. An empty log still gets its header.
+    ``splits`` names the label columns and lists their values. An empty log still gets its header.
     """
-    order = log_order(log, lifecycle)
     folders = {
         "/".join(f"{name}={value}" for name, value in zip(splits, values)): F.array(*splits) == F.lit(list(values))
         for values in product(*splits.values())
     }
     sizes = Observation()
-    labelled = label(log.repartitionByRange(*order)).observe(
-        sizes, F.array(*map(F.count_if, folders.values())).alias("rows")
-    )
-    write_delimited(labelled.sortWithinPartitions(*splits, *order), path, separator, split_by=list(splits))
-    counts = dict(zip(folders, sizes.get.get("rows") or [0] * len(folders)))
-    for folder, n_rows in counts.items():
-        if n_rows == 0:
-            write_delimited(log.limit(0), f"{path}/{folder}", separator)
+    counted = log.observe(sizes, F.array(*map(F.count_if, folders.values())).alias("rows"))
+    by_split = counted.withColumn("_row", F.monotonically_increasing_id()).sortWithinPartitions(*splits, "_row")
+    write_delimited(by_split.drop("_row"), path, separator, split_by=list(splits))
+    counts = dict(zip(folders, sizes.get["rows"]))
+    for folder in (folder for folder, n_rows in counts.items() if n_rows == 0):
+        write_delimited(log.drop(*splits).limit(0), f"{path}/{folder}", separator)
     return counts
