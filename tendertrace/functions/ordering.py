@@ -1,7 +1,7 @@
 """The order of events within a case, stated once for windows, aggregates and sorted files.
 
-An order is a list of ascending expressions. It sorts rows as ``orderBy(*order)`` and compares them
-as ``sort_key(order)``, with the same outcome.
+An order is a list of ascending parts: expressions that are never null, and names of columns whose
+nulls come last. ``ascending(order)`` sorts rows and ``sort_key(order)`` compares them, with the same outcome.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tendertrace.columns import EVENT, TIME, quoted
 
+Order = Sequence[Column | str]
+
 
 def lifecycle_rank(lifecycle: Sequence[str]) -> Column:
     """An activity's place in the lifecycle; unknown activities come after all known ones."""
@@ -18,43 +20,47 @@ def lifecycle_rank(lifecycle: Sequence[str]) -> Column:
     return len(lifecycle) - place
 
 
-def nulls_last(names: Sequence[str]) -> list[Column]:
-    """An order by the named columns in which null follows every value."""
-    return [part for name in map(quoted, names) for part in (F.isnull(name), F.col(name))]
-
-
-def event_order(lifecycle: Sequence[str], time: str = TIME) -> list[Column]:
+def event_order(lifecycle: Sequence[str], time: str = TIME) -> Order:
     """By time, then by lifecycle, then by name."""
     return [F.col(time), lifecycle_rank(lifecycle), F.col(EVENT)]
 
 
-def row_order(lifecycle: Sequence[str], attributes: Sequence[str]) -> list[Column]:
+def row_order(lifecycle: Sequence[str], attributes: Sequence[str]) -> Order:
     """``event_order``, with rows of the same event ordered by their attributes."""
-    return event_order(lifecycle) + nulls_last(attributes)
+    return [*event_order(lifecycle), *attributes]
+
+
+def ascending(order: Order) -> list[Column]:
+    """An order as the arguments of ``orderBy``."""
+    return [F.asc_nulls_last(quoted(part)) if isinstance(part, str) else part for part in order]
 
 
-def sort_key(order: Sequence[Column]) -> Column:
+def sort_key(order: Order) -> Column:
     """An order as one comparable value."""
-    return F.struct(*(part.alias(f"k{index}") for index, part in enumerate(order)))
+    fields = []
+    for part in order:
+        fields += [F.isnull(quoted(part)), F.col(quoted(part))] if isinstance(part, str) else [part]
+    return F.struct(*(value.alias(f"k{index}") for index, value in enumerate(fields)))
 
 
-def _key_if_known(value: Column | str, order: Sequence[Column]) -> Column:
-    return F.when(F.isnotnull(value), sort_key(order) if len(order) > 1 else order[0])
+def first_known_by(value: Column | str, key: Column) -> Column:
+    """Aggregate: the non-null value with the smallest ``sort_key``."""
+    return F.min_by(value, F.when(F.isnotnull(value), key))
 
 
-def first_known_by(value: Column | str, order: Sequence[Column]) -> Column:
-    """Aggregate: the first non-null value in an order."""
-    return F.min_by(value, _key_if_known(value, order))
+def last_known_by(value: Column | str, key: Column) -> Column:
+    """Aggregate: the non-null value with the largest ``sort_key``."""
+    return F.max_by(value, F.when(F.isnotnull(value), key))
 
 
-def last_known_by(value: Column | str, order: Sequence[Column]) -> Column:
-    """Aggregate: the last non-null value in an order."""
-    return F.max_by(value, _key_if_known(value, order))
+def latest_value(name: str) -> Column:
+    """Aggregate: a column's latest non-null value, the largest of them if times tie."""
+    return last_known_by(name, F.struct(TIME, name)).alias(name)
 
 
 def earliest_value(name: str) -> Column:
     """Aggregate: a column's earliest non-null value, the smallest of them if times tie."""
-    return first_known_by(name, [F.col(TIME), F.col(name)]).alias(name)
+    return first_known_by(name, F.struct(TIME, name)).alias(name)
 
 
 def first_time_of(activity: str) -> Column:

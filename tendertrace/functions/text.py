@@ -5,9 +5,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tendertrace.columns import quoted
 
+DIGEST_TYPE = StructType().add("high", "long").add("low", "long")
+
 # Spellings of a yes/no flag; the decimal ones come from tools that stored it as a float.
 _FLAG_OFF = ("0", "0.0")
 _FLAG_ON = ("1", "1.0")

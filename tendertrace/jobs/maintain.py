@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tendertrace.columns import CASE, CASE_LEN, quoted
 from tendertrace.config import Config
+from tendertrace.functions.text import DIGEST_TYPE
 from tendertrace.operators.cases import join_cases, restrict_to_cases
 from tendertrace.operators.extraction import DATE_TEXT, SOURCE_DIGEST, assemble_log, candidate_events
 from tendertrace.operators.filters import union_all
@@ -59,8 +60,9 @@ class IncrementalLog:
     def __init__(self, spark: SparkSession, path: str, config: Config = PROCUREMENT):
         schema = log_schema(config)
         extracted = StructType([column for column in schema if column.name != CASE_LEN])
+        extracted.add(SOURCE_DIGEST, DIGEST_TYPE).add(DATE_TEXT, "string")
         self.config = config
-        self.events = VersionedTable(spark, f"{path}/events", extracted.add(SOURCE_DIGEST, "binary").add(DATE_TEXT, "string"))
+        self.events = VersionedTable(spark, f"{path}/events", extracted)
         self.log = VersionedTable(spark, f"{path}/log", schema, key=[CASE])
 
     def read(self) -> DataFrame:

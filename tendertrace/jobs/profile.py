@@ -49,5 +49,5 @@ def save_frequency_reports(catalog: Catalog, output_dir: str) -> DataFrame:
 def save_quarantine(catalog: Catalog, output_dir: str) -> DataFrame:
     """Save every source row that has an unreadable event date, with its table and column; return their summary."""
     rejected = checkpoint(rejected_dates(catalog.mapped_tables(), catalog.config))
-    write_delimited(rejected, f"{output_dir}/{QUARANTINE}", config.text.separator)
+    write_delimited(rejected, f"{output_dir}/{QUARANTINE}", catalog.config.text.separator)
     return summarize_rejected_dates(rejected)

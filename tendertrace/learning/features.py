@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tendertrace.columns import CASE, EVENT, TIME
 from tendertrace.functions.dates import days_between, moment
-from tendertrace.functions.ordering import first_time_of, last_known_by, last_time_of
+from tendertrace.functions.ordering import first_time_of, last_time_of, latest_value
 from tendertrace.operators.cases import START, cases_in_order
 from tendertrace.operators.ordered import following, last_known, overall, position, previous, running_min
 from tendertrace.operators.skew import spread_join
@@ -48,8 +48,7 @@ def _attributes_as_of(log: DataFrame, cases: DataFrame, point: str) -> DataFrame
     """Add to a table of cases the latest value of each attribute at or before the time in its column ``point``."""
     attributes = (*CATEGORIES, AMOUNT)
     known = spread_join(log.select(CASE, TIME, *attributes), cases, [CASE]).where(F.col(TIME) <= F.col(point))
-    latest = [last_known_by(name, [F.col(TIME), F.col(name)]).alias(name) for name in attributes]
-    return known.groupBy(*cases.columns).agg(*latest)
+    return known.groupBy(*cases.columns).agg(*map(latest_value, attributes))
 
 
 def cases_at_start(log: DataFrame, cutoff: datetime) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tendertrace.columns import CASE, EVENT, TIME
 from tendertrace.functions.dates import DAYS_PER_MONTH, day_bucket, days, days_between, moment, month_of, whole_days_between
-from tendertrace.functions.ordering import earliest_value, event_order, first_time_of, last_known_by
+from tendertrace.functions.ordering import earliest_value, event_order, first_time_of, latest_value, sort_key
 from tendertrace.operators.cases import END, START, bounds_measures, cases_in_order, event_columns, scan_events
 from tendertrace.operators.durations import labelled_cases
 from tendertrace.operators.ordered import overall, position, previous, running_count
@@ -136,11 +136,11 @@ def stalled_cases(
     now = moment(as_of)
     events = log.where(F.col(TIME) < now).groupBy(CASE, EVENT, TIME).agg(F.max(amount).alias(amount))
     cases = events.groupBy(CASE).agg(
-        last_known_by(EVENT, event_order(lifecycle)).alias("last_event"),
+        F.max_by(EVENT, sort_key(event_order(lifecycle))).alias("last_event"),
         F.max(TIME).alias("last_time"),
         whole_days_between(F.max(TIME), now).alias("idle_days"),
         F.count("*").alias("n_events"),
-        last_known_by(amount, [F.col(TIME), F.col(amount)]).alias(amount),
+        latest_value(amount),
         F.bool_or(F.col(EVENT).isin(list(final))).alias("finished"),
     )
     return cases.where(~F.col("finished") & (F.col("last_time") + days(silent_days) < now)).drop("finished")

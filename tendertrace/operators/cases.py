@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tendertrace.columns import CASE, CASE_LEN, EVENT, TIME, attributes_of, quoted
 from tendertrace.functions.dates import duration_months, moment
-from tendertrace.functions.ordering import earliest_value, event_order, first_known_by, row_order, sort_key
+from tendertrace.functions.ordering import Order, earliest_value, event_order, first_known_by, row_order, sort_key
 from tendertrace.operators.ordered import (
     Measure,
     OrderedGroups,
@@ -37,7 +37,7 @@ def distinct_events(log: DataFrame) -> DataFrame:
     return event_columns(log).distinct()
 
 
-def order_of_rows(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> list[Column]:
+def order_of_rows(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> Order:
     """The order within a case in which only repeated rows tie: by event, then by all other columns."""
     return row_order(lifecycle, [name for name in log.columns if name not in (CASE, EVENT, TIME)])
 
@@ -92,11 +92,11 @@ def first_values(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFr
     attributes = attributes_of(log)
     # Later attributes cannot change which value of an earlier one comes first, so each key stops at its own.
     firsts = [
-        first_known_by(quoted(name), row_order(lifecycle, attributes[: index + 1])).alias(name)
+        first_known_by(quoted(name), sort_key([F.col("_event"), *attributes[: index + 1]])).alias(name)
         for index, name in enumerate(attributes)
     ]
-    first_event = first_known_by(EVENT, event_order(lifecycle)).alias(EVENT)
-    return log.groupBy(CASE).agg(first_event, F.min(TIME).alias(TIME), *firsts)
+    placed = log.withColumn("_event", sort_key(event_order(lifecycle)))
+    return placed.groupBy(CASE).agg(F.min_by(EVENT, "_event").alias(EVENT), F.min(TIME).alias(TIME), *firsts)
 
 
 def join_cases(rows: DataFrame, cases: DataFrame, how: str = "inner") -> DataFrame:

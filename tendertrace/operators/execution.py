@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertrace.functions.dates import parse_day, parse_time, seconds_between
-from tendertrace.functions.ordering import nulls_last, sort_key
+from tendertrace.functions.ordering import sort_key
 from tendertrace.operators.filters import union_all
 from tendertrace.operators.ordered import OrderedGroups, following, position, previous, running_min, running_sum
 from tendertrace.procurement import AMOUNT, AWARD_ID, REGION, TENDER, TYPE
@@ -26,7 +26,7 @@ def version_history(notices: DataFrame) -> DataFrame:
     tracked = [AMOUNT, TYPE, REGION]
     dated = notices.withColumn("valid_from", parse_time("data_pubblicazione")).dropna(subset=[TENDER, "valid_from"])
     tenders = OrderedGroups.of(dated, [TENDER], [F.col("valid_from")])
-    smallest = F.min_by(F.struct(*tracked), sort_key(nulls_last(tracked)))
+    smallest = F.min_by(F.struct(*tracked), sort_key(tracked))
     states = dated.groupBy(TENDER, "valid_from").agg(smallest.alias("state"))
     changes = tenders.scan(states, {"before": previous("state")}).where("state IS DISTINCT FROM before")
     versions = tenders.scan(changes, {"version": position(), "valid_to": following("valid_from")})
@@ -81,7 +81,7 @@ def reports_while_suspended(reports: DataFrame, suspensions: DataFrame) -> DataF
     marks = union_all([limits, issued]).dropna(subset=[TENDER, "time"])
     # At equal times the order of the changes keeps both limits of a suspension outside it.
     latest_first = [seconds_between("time", F.lit("1970-01-01").cast("timestamp_ntz")), F.col("change")]
-    tenders = OrderedGroups.of(marks, [TENDER], [*latest_first, F.col("since"), F.col("until")])
+    tenders = OrderedGroups.of(marks, [TENDER], [*latest_first, "since", "until"])
     covering = {"n_suspensions": running_sum("change"), "suspended_since": running_min("since")}
     swept = tenders.scan(marks, covering, distinct=True)
     return swept.where("change = 0 AND n_suspensions > 0").select(TENDER, F.col("time").alias("issued_at"), *covering)

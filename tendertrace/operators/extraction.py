@@ -55,11 +55,13 @@ def event_dates(tables: Mapping[str, DataFrame], config: Config) -> DataFrame:
 
     Beside the log's columns it tells where the date came from, and whether the row is ``eligible``:
     only main-table rows that fail the filter are not. ``event_timestamp`` is null for a missing or
-    invalid ``date_text``. An absent table gives no events.
+    invalid ``date_text``. An absent table gives no events, and its features are null.
     """
     mapping = config.log
     dates = union_all(_table_dates(name, tables[name], config) for name in mapping.tables if name in tables)
-    return dates.withColumn(TIME, parse_time(DATE_TEXT, mapping.date_format))
+    unfilled = [name for name in mapping.features if name not in dates.columns]
+    nulls = {name: F.lit(None).cast(config.text.column_types.get(name, "string")) for name in unfilled}
+    return dates.withColumns({TIME: parse_time(DATE_TEXT, mapping.date_format), **nulls})
 
 
 def has_invalid_date() -> Column:
@@ -71,11 +73,6 @@ def selects_case(mapping: LogMapping) -> Column:
     return F.col(ELIGIBLE) & F.isnotnull(CASE) & (F.col(SOURCE_TABLE) == mapping.main_table)
 
 
-def features_of(rows: DataFrame, mapping: LogMapping) -> list[str]:
-    """The mapping's features, less those of absent tables."""
-    return [feature for feature in mapping.features if feature in rows.columns]
-
-
 def candidates_among(dates: DataFrame, mapping: LogMapping) -> DataFrame:
     """All that ``assemble_log`` needs of ``event_dates``, in narrow rows and without a shuffle.
 
@@ -85,7 +82,7 @@ def candidates_among(dates: DataFrame, mapping: LogMapping) -> DataFrame:
         dates.where(F.col(ELIGIBLE) & F.isnotnull(CASE))
         .where(F.isnotnull(DATE_TEXT) | (F.col(SOURCE_TABLE) == mapping.main_table))
         .withColumn(DATE_TEXT, F.when(F.isnull(TIME), F.col(DATE_TEXT)))
-        .select(CASE, EVENT, TIME, *map(quoted, features_of(dates, mapping)), SOURCE_DIGEST, DATE_TEXT)
+        .select(CASE, EVENT, TIME, *map(quoted, mapping.features), SOURCE_DIGEST, DATE_TEXT)
     )
 
 
@@ -111,7 +108,7 @@ def assemble_log(candidates: DataFrame, mapping: LogMapping) -> DataFrame:
     repeats, checking the first event, counting, filling attributes and sorting share one shuffle.
     Denied values are dropped last, when filling has spread them over their case.
     """
-    features = features_of(candidates, mapping)
+    features = mapping.features
     events = candidates.where(F.isnotnull(TIME)).drop(DATE_TEXT)
     # The digest ends the order so that even a mass of equal events can be cut into slices.
     cases = OrderedGroups.sorting(events, [CASE], [*row_order(mapping.lifecycle, features), F.col(SOURCE_DIGEST)])

@@ -140,7 +140,7 @@ def fewest_hops(links: DataFrame, origins: DataFrame, links_per_task: int = LINK
     depth. Larger ones are searched level by level with joins.
     """
     entries = union_all([links.select("graph", "source", "target"), origins.selectExpr("graph", "node AS target")])
-    graphs = OrderedGroups.of(entries, ["graph"], [F.col("source"), F.col("target")])
+    graphs = OrderedGroups.of(entries, ["graph"], ["target", "source"])
     is_large = F.col("n_links") > links_per_task
     sized, counts = checkpoint_tallying(
         graphs.scan(entries, {"n_links": group_size()}, distinct=True), large=is_large, small=~is_large

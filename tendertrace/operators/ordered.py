@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tendertrace.functions.ordering import first_known_by, last_known_by, sort_key
+from tendertrace.functions.ordering import Order, ascending, first_known_by, last_known_by, sort_key
 from tendertrace.operators.skew import HeavyKeys, find_heavy_keys, find_ranges, place_of_row
 from tendertrace.workspace import checkpoint_counting
 
@@ -130,7 +130,7 @@ def last_known(value: Column | str) -> Measure:
     """The latest non-null value up to and including this row."""
     return Measure(
         within=lambda window: F.last(value, ignorenulls=True).over(_through(window)),
-        summary=lambda place: last_known_by(value, [place]),
+        summary=lambda place: last_known_by(value, place),
         across=lambda summary, window: F.last(summary, ignorenulls=True).over(_before(window)),
         merge=F.coalesce,
     )
@@ -140,7 +140,7 @@ def first_known(value: Column | str) -> Measure:
     """The first non-null value in the whole group."""
     return Measure(
         within=lambda window: F.first(value, ignorenulls=True).over(_whole(window)),
-        summary=lambda place: first_known_by(value, [place]),
+        summary=lambda place: first_known_by(value, place),
         across=lambda summary, window: F.first(summary, ignorenulls=True).over(_whole(window)),
         merge=_prefer_across,
     )
@@ -155,18 +155,18 @@ class OrderedGroups:
     """
 
     keys: Sequence[str]
-    order: Sequence[Column]
+    order: Order
     heavy: HeavyKeys
     sorts_table: bool = False
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n_rows: int | None = None
+        cls, rows: DataFrame, keys: Sequence[str], order: Order, n_rows: int | None = None
     ) -> OrderedGroups:
         return cls(keys, order, find_heavy_keys(rows, keys, order, n_rows))
 
     @classmethod
-    def sorting(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> OrderedGroups:
+    def sorting(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
         """Groups whose scan shuffles by range, and so leaves the whole table sorted without a second shuffle."""
         return cls(keys, order, find_ranges(rows, keys, order), sorts_table=True)
 
@@ -177,7 +177,7 @@ class OrderedGroups:
         scanned = arranged.select("*", *(each.within(self._window).alias(name) for name, each in measures.items()))
         if self.heavy and measures:
             scanned = self._with_other_slices(scanned, sliced, measures, distinct)
-        return scanned.drop(_SLICE, *self._order_names)
+        return scanned.drop(_SLICE, *self._computed_order)
 
     def fold(
         self,
@@ -219,11 +219,12 @@ class OrderedGroups:
 
     @cached_property
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_keys).orderBy(*self._order_names)
+        names = [part if isinstance(part, str) else f"_order_{index}" for index, part in enumerate(self.order)]
+        return Window.partitionBy(*self._slice_keys).orderBy(*ascending(names))
 
     @property
-    def _order_names(self) -> list[str]:
-        return [f"_order_{index}" for index in range(len(self.order))]
+    def _computed_order(self) -> dict[str, Column]:
+        return {f"_order_{index}": part for index, part in enumerate(self.order) if not isinstance(part, str)}
 
     def _sliced(self, rows: DataFrame, distinct: bool) -> DataFrame:
         """Number each row's slice, where it needs one: the cuts at or before it, counted by binary search."""
@@ -233,7 +234,7 @@ class OrderedGroups:
         if _SLICE not in self._slice_keys:
             return rows
         needs_slice = F.lit(True) if self.sorts_table else self.heavy.contain_row()
-        place = F.when(needs_slice, place_of_row(self.keys, self.order))
+        place = F.when(needs_slice, place_of_row(self.keys, self.heavy.cut_by))
         rows = rows.withColumns({_PLACE: place, _SLICE: F.lit(0)})
         places = ArrayType(rows.schema[_PLACE].dataType)
         cuts, passed = F.sort_array(F.from_json(F.lit(f"[{','.join(self.heavy.cuts)}]"), places)), F.col(_SLICE)
@@ -248,7 +249,7 @@ class OrderedGroups:
             sliced = sliced.repartitionById(len(self.heavy.cuts) + 1, _SLICE)
         elif self._slice_keys:
             sliced = sliced.repartition(*self._slice_keys)
-        arranged = sliced.withColumns(dict(zip(self._order_names, self.order)))
+        arranged = sliced.withColumns(self._computed_order)
         if not distinct:
             return arranged
         leads_its_ties = F.rank().over(self._window) == F.row_number().over(self._window)
@@ -275,7 +276,7 @@ class OrderedGroups:
 
 
 def scan_computed(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], measures: Mapping[str, Measure]
+    rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Measure]
 ) -> DataFrame:
     """``OrderedGroups.scan`` over rows that are costly to compute, and so are saved before they are sampled."""
     rows, n_rows = checkpoint_counting(rows)

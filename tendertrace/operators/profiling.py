@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tendertrace.columns import CASE, quoted
 from tendertrace.functions.numbers import round_report, sum_or_zero
+from tendertrace.functions.ordering import Order, ascending
 
 MISSING_PREFIX = "Missing_"
 TABLE_FIGURES = ("rows_num", "cols_num", "duplicated_rows", "duplicated_rows_perc")
@@ -83,11 +84,11 @@ def column_contents(table: DataFrame) -> DataFrame:
     return contents.select(column_name(names), *contents.columns[1:])
 
 
-def preview(table: DataFrame, order: Sequence[Column | str], limit: int = 5) -> DataFrame:
+def preview(table: DataFrame, order: Order, limit: int = 5) -> DataFrame:
     """A table's first rows in an order, numbered, each with the whole table's shape."""
-    head = table.orderBy(*order).limit(limit)
+    head = table.orderBy(*ascending(order)).limit(limit)
     return head.select(
-        F.row_number().over(Window.orderBy(*order)).alias("position"),
+        F.row_number().over(Window.orderBy(*ascending(order))).alias("position"),
         "*",
         table_shape(table).select("rows_num").scalar().alias("rows_num"),
         F.lit(len(table.columns)).cast("bigint").alias("cols_num"),

@@ -6,13 +6,13 @@ decides how rows are spread over tasks: results are exact and complete whatever
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tendertrace.columns import quoted
-from tendertrace.functions.ordering import sort_key
+from tendertrace.functions.ordering import Order, sort_key
 from tendertrace.functions.text import to_exact_json
 
 HEAVY_ROWS_SETTING = "spark.tendertrace.heavyKeyRows"
@@ -31,7 +31,7 @@ def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
 
 
-def place_of_row(keys: Sequence[str], order: Sequence[Column]) -> Column:
+def place_of_row(keys: Sequence[str], order: Order) -> Column:
     """A row's place among all rows: by key, then in order."""
     return sort_key([*map(F.col, keys), *order])
 
@@ -41,13 +41,15 @@ class HeavyKeys:
     """The heavy keys of a table, with points that cut them into slices of similar size.
 
     ``slices`` maps a heavy key's hash to the number of slices it deserves, and ``cuts`` holds the
-    points, each as the JSON of a ``place_of_row``. Both come from at most ``MAX_SAMPLE_ROWS`` rows,
-    whatever the table's size. ``has_copies`` says that some rows tie too often for a cut to part them.
+    points, each as the JSON of a ``place_of_row`` in the order ``cut_by``. Both come from at most
+    ``MAX_SAMPLE_ROWS`` rows, whatever the table's size. ``has_copies`` says that some rows tie too
+    often for a cut to part them.
     """
 
     keys: Sequence[str]
     slices: Mapping[int, int] = field(default_factory=dict)
     cuts: Sequence[str] = ()
+    cut_by: Order = ()
     has_copies: bool = False
 
     def __bool__(self) -> bool:
@@ -69,7 +71,7 @@ def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> list[Row]:
+def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order) -> list[Row]:
     """A uniform sample from one scan of the key and order columns, without counting the table first."""
     place = place_of_row(keys, order) if order else F.struct(F.expr(_hash_sql(keys)))
     start_of_key = place_of_row(keys if order else (), [F.lit(None)])
@@ -86,16 +88,21 @@ def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     )
 
 
-def _heavy_in(sample: Sequence[Row], keys: Sequence[str]) -> HeavyKeys:
-    hits = Counter(row.key for row in sample)
-    slices = {key: count // _HITS_PER_SLICE for key, count in hits.items() if count >= _HITS_OF_HEAVY_KEY}
-    cuts = [row.place for row in sample[_HITS_PER_SLICE::_HITS_PER_SLICE] if row.key in slices]
-    return HeavyKeys(keys, slices, cuts, has_copies=len(set(cuts)) < len(cuts))
+def _examine(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[list[Row], HeavyKeys]:
+    """The first two columns, such as case and time, nearly always part the rows; the rest are read only if not."""
+    cut_by = order[: max(1, 2 - len(keys))]
+    while True:
+        sample = _sorted_sample(rows, keys, cut_by)
+        hits = Counter(row.key for row in sample)
+        slices = {key: count // _HITS_PER_SLICE for key, count in hits.items() if count >= _HITS_OF_HEAVY_KEY}
+        cuts = [row.place for row in sample[_HITS_PER_SLICE::_HITS_PER_SLICE] if row.key in slices]
+        has_copies = len(set(cuts)) < len(cuts)
+        if not has_copies or len(cut_by) == len(order):
+            return sample, HeavyKeys(keys, slices, cuts, cut_by, has_copies)
+        cut_by = order
 
 
-def find_heavy_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = (), n_rows: int | None = None
-) -> HeavyKeys:
+def find_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Order = (), n_rows: int | None = None) -> HeavyKeys:
     """Sample a table for heavy keys, unless ``n_rows`` shows it to be too small to have any.
 
     A key is heavy if it has about half the rows of an average shuffle partition or more, and also
@@ -103,16 +110,15 @@ def find_heavy_keys(
     """
     if n_rows is not None and n_rows < _heavy_rows(rows):
         return HeavyKeys(keys)
-    return _heavy_in(_sorted_sample(rows, keys, order), keys)
+    return _examine(rows, keys, order)[1]
 
 
-def find_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> HeavyKeys:
+def find_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> HeavyKeys:
     """``find_heavy_keys`` with cuts that divide the whole table evenly. Only heavy keys are cut through."""
-    sample = _sorted_sample(rows, keys, order)
-    heavy = _heavy_in(sample, keys)
+    sample, heavy = _examine(rows, keys, order)
     stride = max(_HITS_PER_SLICE, len(sample) // (2 * _partitions(rows)))
     cuts = {row.place if row.key in heavy.slices else row.start_of_key for row in sample[stride::stride]}
-    return HeavyKeys(keys, heavy.slices, sorted(cuts), heavy.has_copies)
+    return replace(heavy, cuts=sorted(cuts))
 
 
 def spread_join(

@@ -29,9 +29,7 @@ BUYER = "cf_amministrazione_appaltante"
 FIRM = "codice_fiscale"
 GIVING_FIRM = "cf_subappaltante"
 TYPE = "oggetto_principale_contratto"
-UNDER_FRAMEWORK = "accordo_quadro"
 AMOUNT = "importo_lotto"
 DIVISION = "cpv_division"
 REGION = "sezione_regionale"
 PROCEDURE = "cod_tipo_scelta_contraente"
-DELIVERY_MODE = "cod_modalita_realizzazione"

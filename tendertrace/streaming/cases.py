@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tendertrace.columns import CASE, EVENT, TIME
 from tendertrace.functions.dates import days
-from tendertrace.functions.ordering import event_order, first_time_of, last_known_by, last_time_of
+from tendertrace.functions.ordering import event_order, first_time_of, last_time_of, sort_key
 from tendertrace.mining.timing import events_as_bursts, merge_bursts
 from tendertrace.operators.cases import event_columns
 from tendertrace.procurement import AWARD, CONTRACT_END, CONTRACT_START, LIFECYCLE, REPRISE, SUSPENSION, TESTING
@@ -37,7 +37,7 @@ class CaseStates(StreamJob):
         states = event_columns(log).dropDuplicates().groupBy(CASE).agg(
             status.alias("status"),
             F.min(TIME).alias("start_time"),
-            last_known_by(EVENT, event_order(LIFECYCLE)).alias("current_event"),
+            F.max_by(EVENT, sort_key(event_order(LIFECYCLE))).alias("current_event"),
             F.max(TIME).alias("current_since"),
             F.count("*").alias("n_events"),
         )

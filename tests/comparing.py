@@ -1,5 +1,7 @@
-"""Compare Spark results with DuckDB's over the same folder."""
+"""Ways to compare a result with what DuckDB, plain Python or another reader makes of the same input."""
 
+import csv
+import io
 from pathlib import Path
 
 import duckdb
@@ -33,3 +35,16 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert left.equals(right), name
+
+
+def rows_of(rows: DataFrame) -> list[tuple]:
+    """Rows as tuples, sorted so that they compare whatever their order was."""
+    return sorted(map(tuple, rows.collect()), key=repr)
+
+
+def read_parts(folder: str | Path) -> list[dict[str, str]]:
+    """A saved output as another tool would read it: its parts in name order, each with a header."""
+    parts = sorted(Path(folder).glob("part-*.csv"))
+    assert parts, f"nothing was written to {folder}"
+    texts = (io.StringIO(part.read_bytes().decode(), newline="") for part in parts)
+    return [row for text in texts for row in csv.DictReader(text, delimiter=";")]
