@@ -1,3 +1,10 @@
 """Build and analyse process-mining event logs on Apache Spark, with public procurement as the preset."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,6 +14,8 @@ import numpy as np
 
 SEQUENCE, CHOICE, PARALLEL, LOOP, ACTIVITY, SILENT = "sequence", "choice", "parallel", "loop", "activity", "silent"
 
+Cut = tuple[str, list[list[int]]]
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -77,7 +79,7 @@ def _components(related: np.ndarray) -> list[list[int]]:
     return [list(np.flatnonzero(leader == node)) for node in np.unique(leader)]
 
 
-def _find_cut(edges: np.ndarray) -> tuple[str, list[list[int]]] | None:
+def _find_cut(edges: np.ndarray) -> Cut | None:
     inner, starts, ends = edges[:-1, :-1], edges[-1, :-1], edges[:-1, -1]
     if len(parts := _components(inner)) > 1:
         return CHOICE, parts
@@ -99,49 +101,74 @@ def _find_cut(edges: np.ndarray) -> tuple[str, list[list[int]]] | None:
     return None
 
 
-def _restrict(weights: np.ndarray, operator: str, parts: list[list[int]], index: int) -> np.ndarray:
+def _set_one_aside(edges: np.ndarray) -> Cut | None:
+    """If a single activity hides a cut among the others, let it run beside them."""
+    for node in range(len(edges) - 1):
+        others = [other for other in range(len(edges)) if other != node]
+        if _find_cut(edges[np.ix_(others, others)]):
+            return PARALLEL, [others[:-1], [node]]
+    return None
+
+
+def _project(weights: np.ndarray, kept: Sequence[int]) -> np.ndarray:
+    """The graph of some activities alone: steps into any other one lead on to what follows it."""
+    weights = weights.copy()
+    for node in sorted(set(range(len(weights) - 1)) - set(kept)):
+        weights[node, node] = 0
+        if weights[node].any():
+            weights += np.outer(weights[:, node], weights[node] / weights[node].sum())
+        weights[:, node] = 0
+    return weights[np.ix_([*kept, -1], [*kept, -1])]
+
+
+def _graph_of_part(weights: np.ndarray, operator: str, parts: list[list[int]], part: list[int]) -> np.ndarray:
     """The graph of one part, for which the other parts are the outside."""
-    part, outside = parts[index], len(weights) - 1
     others = [node for node in range(len(weights)) if node not in part]
-    graph = weights[np.ix_([*part, outside], [*part, outside])]
+    graph = np.pad(weights[np.ix_(part, part)], (0, 1))
+    if operator == PARALLEL:
+        # Activities of one branch also follow each other when another branch acts in between.
+        graph = np.where(np.eye(len(graph)), graph, _project(weights, part))
     graph[-1, :-1] = weights[np.ix_(others, part)].sum(axis=0)
     graph[:-1, -1] = weights[np.ix_(part, others)].sum(axis=1)
     if operator == SEQUENCE:
-        before, after = sum(parts[:index], [outside]), sum(parts[index + 1 :], [outside])
+        before, after = sum(parts[: parts.index(part)], [-1]), sum(parts[parts.index(part) + 1 :], [-1])
         graph[-1, -1] = weights[np.ix_(before, after)].sum()
     elif operator == PARALLEL:
         graph[-1, -1] = max(0, weights[-1].sum() - graph[-1].sum())
     return graph
 
 
+def _node(operator: str, *children: Tree) -> Tree:
+    """A tree in which no sequence, choice or parallel block lies directly within another of its kind."""
+    if operator != LOOP:
+        children = [part for child in children for part in (child.children if child.operator == operator else [child])]
+        children = dict.fromkeys(children)
+    return Tree(operator, tuple(children))
+
+
 def without_rare(names: Sequence[str], weights: np.ndarray, rare: float) -> tuple[list[str], np.ndarray]:
-    """Leave out the activities entered less than ``rare`` times per case, leading their steps on to what follows them."""
-    weights = weights.copy()
+    """Leave out the activities that are entered less than ``rare`` times per case."""
     entries = (weights.sum(axis=0) - weights.diagonal())[:-1]
-    common = entries >= min(rare * weights[-1].sum(), entries.max())
-    for node in np.flatnonzero(~common):
-        weights[node, node] = 0
-        weights += np.outer(weights[:, node], weights[node] / weights[node].sum())
-        weights[:, node] = 0
-    kept = [*np.flatnonzero(common), len(names)]
-    return [names[node] for node in kept[:-1]], weights[np.ix_(kept, kept)]
+    common = np.flatnonzero(entries >= min(rare * weights[-1].sum(), entries.max()))
+    return [names[node] for node in common], _project(weights, common)
 
 
 def find_tree(names: Sequence[str], weights: np.ndarray, noise: float) -> Tree:
-    """Cut a graph recursively. Steps and skips rarer than ``noise`` times their alternatives are ignored."""
+    """Cut a graph recursively. Steps and skips rarer than ``noise`` times their alternatives are ignored.
+
+    Where no cut shows, the activities may come in any order and any number of times.
+    """
     weights = weights.copy()
     skipped = weights[-1, -1] > noise * weights[-1].sum()
     weights[-1, -1] = 0
-    strongest = np.minimum.outer(weights.max(axis=1), weights.max(axis=0))
-    edges = weights > noise * strongest
+    edges = weights > noise * np.minimum.outer(weights.max(axis=1), weights.max(axis=0))
+    leaves = [Tree(ACTIVITY, activity=name) for name in names]
     if len(names) == 1:
-        tree = Tree(ACTIVITY, activity=names[0])
-        tree = Tree(LOOP, (tree, SKIP)) if edges[0, 0] else tree
-    elif cut := _find_cut(edges):
+        tree = _node(LOOP, leaves[0], SKIP) if edges[0, 0] else leaves[0]
+    elif cut := _find_cut(edges) or _set_one_aside(edges):
         operator, parts = cut
-        graphs = [_restrict(weights, operator, parts, index) for index in range(len(parts))]
-        children = [find_tree([names[node] for node in part], graph, noise) for part, graph in zip(parts, graphs)]
-        tree = Tree(operator, tuple(children))
+        graphs = (([names[node] for node in part], _graph_of_part(weights, operator, parts, part)) for part in parts)
+        tree = _node(operator, *(find_tree(*graph, noise) for graph in graphs))
     else:
-        tree = Tree(LOOP, (Tree(CHOICE, tuple(Tree(ACTIVITY, activity=name) for name in names)), SKIP))
-    return Tree(CHOICE, (tree, SKIP)) if skipped else tree
+        tree = _node(LOOP, _node(CHOICE, *leaves), SKIP)
+    return _node(CHOICE, tree, SKIP) if skipped else tree
