@@ -16,3 +16,8 @@ def attributes_of(log: DataFrame) -> list[str]:
 def quoted(name: str) -> str:
     """A column name as an identifier, so that headers with dots, spaces or dashes resolve."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literals(*texts: str) -> str:
+    """Texts as a list of SQL literals. Wide plans are built from SQL fragments, which cost one call to the JVM each."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)

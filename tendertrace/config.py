@@ -82,6 +82,10 @@ class Cleaning:
     def inputs(self) -> list[str]:
         return [source for source, _ in self.prefixes.values()] + [*self.presence_flags.values(), *self.replacements]
 
+    @property
+    def outputs(self) -> list[str]:
+        return [*self.prefixes, *self.presence_flags, *self.replacements]
+
 
 @dataclass(frozen=True)
 class EventSource:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from tendertrace.columns import quoted
+from tendertrace.columns import literals, quoted
 
 # The texts that spreadsheets and data-frame tools write for a missing value.
 MISSING_MARKERS = (
@@ -11,7 +11,7 @@ MISSING_MARKERS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_MARKERS_SQL = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+_MARKER_SET = literals(",".join(MISSING_MARKERS))
 _LONGEST_MARKER = max(map(len, MISSING_MARKERS))
 
 
@@ -21,7 +21,8 @@ def _known_value(column: StructField, markers: bool) -> str:
         # Adding zero turns -0.0 into 0.0, so that equal amounts also print alike.
         return f"IF(isnan({name}), NULL, {name} + 0F) AS {name}"
     if markers and isinstance(column.dataType, StringType):
-        return f"IF(octet_length({name}) > {_LONGEST_MARKER} OR {name} NOT IN ({_MARKERS_SQL}), {name}, NULL) AS {name}"
+        is_marker = f"octet_length({name}) <= {_LONGEST_MARKER} AND find_in_set({name}, {_MARKER_SET}) > 0"
+        return f"IF({is_marker}, NULL, {name}) AS {name}"
     return name
 
 

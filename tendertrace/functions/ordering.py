@@ -9,15 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tendertrace.columns import EVENT, TIME, quoted
+from tendertrace.columns import EVENT, TIME, literals, quoted
 
 Order = Sequence[Column | str]
 
 
 def lifecycle_rank(lifecycle: Sequence[str]) -> Column:
     """An activity's place in the lifecycle; unknown activities come after all known ones."""
-    place = F.array_position(F.lit(list(reversed(lifecycle))).cast("array<string>"), F.col(EVENT))
-    return len(lifecycle) - place
+    return F.expr(f"{len(lifecycle)} - array_position(array({literals(*reversed(lifecycle))}), {EVENT})")
 
 
 def event_order(lifecycle: Sequence[str], time: str = TIME) -> Order:
@@ -39,8 +38,8 @@ def sort_key(order: Order) -> Column:
     """An order as one comparable value."""
     fields = []
     for part in order:
-        fields += [F.isnull(quoted(part)), F.col(quoted(part))] if isinstance(part, str) else [part]
-    return F.struct(*(value.alias(f"k{index}") for index, value in enumerate(fields)))
+        fields += [F.isnull(quoted(part)), quoted(part)] if isinstance(part, str) else [part]
+    return F.struct(*fields)
 
 
 def first_known_by(value: Column | str, key: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +70,7 @@ def _forecast_days(
     training = examples.where(teaches)
     cases = training.groupBy(CASE).agg((1 / F.count("*")).alias("weight"), F.avg(ACTUAL_DAYS).alias("mean_days"))
     weighted = spread_join(training, cases, [CASE]).withColumn("label", F.log(F.col(ACTUAL_DAYS) + _DAYS_OFFSET))
-    regression = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY, weightCol="weight")
+    regression = GeneralizedLinearRegression(regParam=_RIDGE_PENALTY, weightCol="weight")
     model, (constant,) = concurrently(spark, [
         lambda: _reloaded(regression.fit(with_feature_vector(weighted, categories, numbers)), output_dir),
         cases.agg(F.percentile_approx("mean_days", 0.5)).first,

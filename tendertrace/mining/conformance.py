@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertrace import procurement as activity
-from tendertrace.columns import CASE, EVENT, TIME
+from tendertrace.columns import CASE, EVENT, TIME, literals
 from tendertrace.mining.maps import FROM, TO, marked_steps
 from tendertrace.operators.cases import cases_in_order, event_columns, scan_events
 from tendertrace.operators.ordered import Measure, overall, position, running_count, scan_computed
@@ -27,7 +27,7 @@ class Rule:
 
 
 def _is(name: str) -> Column:
-    return F.col(EVENT) == name
+    return F.expr(f"{EVENT} = {literals(name)}")
 
 
 def _counter(prefix: str, name: str) -> str:

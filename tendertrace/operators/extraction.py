@@ -1,11 +1,11 @@
 """From source tables to an event log, as a mapping describes it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.columns import CASE, CASE_LEN, EVENT, TIME, quoted
+from tendertrace.columns import CASE, CASE_LEN, EVENT, TIME, literals, quoted
 from tendertrace.config import Config, EventSource, LogMapping, require_columns
 from tendertrace.functions.dates import parse_time
 from tendertrace.functions.ordering import row_order
@@ -14,18 +14,20 @@ from tendertrace.operators.cases import restrict_to_cases, scan_filling
 from tendertrace.operators.cleaning import clean_table
 from tendertrace.operators.filters import drop_values, passes, union_all
 from tendertrace.operators.ordered import OrderedGroups, first_known, group_size
+from tendertrace.workspace import stage
 
 DATE_TEXT = "date_text"
 SOURCE_TABLE, SOURCE_COLUMN, SOURCE_ROW, SOURCE_DIGEST = "table_name", "column_name", "source_row", "source_digest"
 ELIGIBLE = "eligible"
 
 
-def _event_of_row(event: EventSource, mapping: LogMapping) -> list[Column]:
+def _event_of_row(event: EventSource, mapping: LogMapping, features: Sequence[str]) -> list[str]:
     return [
-        F.col(quoted(event.case or mapping.case)).alias(CASE),
-        F.lit(event.name).alias(EVENT),
-        F.lit(event.time).alias(SOURCE_COLUMN),
-        F.expr(f"CAST({quoted(event.time)} AS STRING) AS {DATE_TEXT}"),
+        f"{quoted(event.case or mapping.case)} AS {CASE}",
+        f"{literals(event.name)} AS {EVENT}",
+        f"{literals(event.time)} AS {SOURCE_COLUMN}",
+        f"string({quoted(event.time)}) AS {DATE_TEXT}",
+        *(f"IF({name in event.features}, {quoted(name)}, NULL) AS {quoted(name)}" for name in features),
     ]
 
 
@@ -33,21 +35,16 @@ def _table_dates(name: str, table: DataFrame, config: Config) -> DataFrame:
     mapping = config.log
     events = mapping.events_of(name)
     keep = mapping.keep if name == mapping.main_table else {}
-    identified = table.withColumns({SOURCE_ROW: row_as_json(table.columns), SOURCE_DIGEST: row_digest(table.columns)})
-    cleaned = clean_table(identified, name, config)
     mapped = [column for event in events for column in (event.case or mapping.case, event.time, *event.features)]
-    require_columns(name, cleaned.columns, [*mapped, *keep])
+    require_columns(name, [*table.columns, *config.cleaning_of(name).outputs], [*mapped, *keep])
 
-    origin = [F.lit(name).alias(SOURCE_TABLE), SOURCE_ROW, SOURCE_DIGEST, passes(keep).alias(ELIGIBLE)]
+    identified = table.withColumns({SOURCE_ROW: row_as_json(table.columns), SOURCE_DIGEST: row_digest(table.columns)})
+    cleaned = clean_table(identified, name, config).withColumn(ELIGIBLE, passes(keep))
     features = [feature for feature in mapping.features if any(feature in event.features for event in events)]
-    if len(events) == 1:
-        return cleaned.select(*_event_of_row(events[0], mapping), *origin, *map(quoted, features))
-
-    each_event = F.inline(F.array(*(F.struct(*_event_of_row(event, mapping)) for event in events)))
-    carriers = {feature: [event.name for event in events if feature in event.features] for feature in features}
-    return cleaned.select(each_event, *origin, *map(quoted, features)).withColumns(
-        {feature: F.when(F.col(EVENT).isin(names), F.col(quoted(feature))) for feature, names in carriers.items()}
-    )
+    each_event = [_event_of_row(event, mapping, features) for event in events]
+    structs = ", ".join(f"struct({', '.join(fields)})" for fields in each_event)
+    columns = each_event[0] if len(events) == 1 else [f"inline(array({structs}))"]
+    return cleaned.selectExpr(*columns, f"{literals(name)} AS {SOURCE_TABLE}", SOURCE_ROW, SOURCE_DIGEST, ELIGIBLE)
 
 
 def event_dates(tables: Mapping[str, DataFrame], config: Config) -> DataFrame:
@@ -122,5 +119,5 @@ def assemble_log(candidates: DataFrame, mapping: LogMapping) -> DataFrame:
 
 
 def event_log(tables: Mapping[str, DataFrame], config: Config) -> DataFrame:
-    """The event log of some source tables, without saving anything."""
-    return assemble_log(candidate_events(tables, config), config.log)
+    """The event log of some source tables, which are read once."""
+    return assemble_log(stage(candidate_events(tables, config), "events"), config.log)

@@ -6,20 +6,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.columns import quoted
+from tendertrace.columns import literals, quoted
 
 ValueLists = Mapping[str, Sequence[str]]
 
 
-def is_listed(column: str, values: Sequence[str]) -> Column:
-    """Whether a column's exact text is among the values; false, not null, for a null."""
-    value = F.col(quoted(column))
-    return value.isNotNull() & value.cast("string").isin(list(values))
+def _is_listed_sql(column: str, values: Sequence[str]) -> str:
+    return f"{quoted(column)} IS NOT NULL AND string({quoted(column)}) IN ({literals(*values)})" if values else "false"
 
 
 def passes(allowed: ValueLists) -> Column:
-    """Whether every named column holds one of its allowed values."""
-    return reduce(lambda left, right: left & right, map(is_listed, allowed, allowed.values()), F.lit(True))
+    """Whether the exact text of every named column is one of its allowed values; false, not null, for a null."""
+    return F.expr(" AND ".join(["true", *map(_is_listed_sql, allowed, allowed.values())]))
+
+
+def is_listed(column: str, values: Sequence[str]) -> Column:
+    return passes({column: values})
 
 
 def keep_values(rows: DataFrame, allowed: ValueLists) -> DataFrame:
@@ -44,4 +46,4 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def stack_tables(results: Mapping[str, DataFrame]) -> DataFrame:
     """Put per-table results together, each row led by its ``table_name``."""
-    return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items())
+    return union_all(rows.selectExpr(f"{literals(name)} AS table_name", "*") for name, rows in results.items())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendertrace.columns import CASE, quoted
+from tendertrace.columns import CASE, literals, quoted
 from tendertrace.functions.numbers import round_report, sum_or_zero
 from tendertrace.functions.ordering import Order, ascending
 
@@ -21,7 +21,7 @@ def as_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def column_name(columns: Sequence[str]) -> Column:
     """The name that a ``column_index`` stands for."""
-    return F.get(F.lit(list(columns)), "column_index").alias("column_name")
+    return F.expr(f"array({literals(*columns)})[column_index] AS column_name")
 
 
 def table_shape(table: DataFrame) -> DataFrame:
