@@ -151,7 +151,8 @@ def _parser() -> argparse.ArgumentParser:
     head.add_argument("file")
     head.add_argument("--rows", type=int, default=20)
     listing = "\n".join(f"  {name:32}{query.__doc__}" for name, query in named_queries().items())
-    query = add(Commands.query, "catalog", "output", epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    as_written = argparse.RawDescriptionHelpFormatter
+    query = add(Commands.query, "catalog", "output", epilog=listing, formatter_class=as_written)
     query.add_argument("name", choices=named_queries(), metavar="name")
     return parser
 

@@ -47,13 +47,14 @@ def require_columns(table: str, present: Sequence[str], wanted: Iterable[str]) -
 class TextFormat:
     """How delimited files are laid out. Columns without a declared type stay text.
 
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file. Turn it off
-    for files without them, and Spark splits a large file among tasks.
+    ``multiline`` allows line breaks inside quotes. Files larger than ``max_bytes_per_task`` then cost
+    an extra shuffle to be read in parallel; turn it off for files without such line breaks.
     """
 
     separator: str = ";"
     multiline: bool = True
     column_types: Mapping[str, str] = field(default_factory=dict)
+    max_bytes_per_task: int = 2**30
 
     def __post_init__(self) -> None:
         _require(isinstance(self.separator, str) and self.separator, "the separator must be text")

@@ -95,4 +95,6 @@ def compare_logs(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.bool_and(F.col("_old") == F.col("_new")), "unchanged")
         .otherwise("changed")
     )
-    return rows.groupBy(CASE).agg(change.alias("change"), F.sum("_old").alias("rows_before"), F.sum("_new").alias("rows_after"))
+    return rows.groupBy(CASE).agg(
+        change.alias("change"), F.sum("_old").alias("rows_before"), F.sum("_new").alias("rows_after")
+    )

@@ -15,6 +15,7 @@ from tendertrace.sources.delimited import write_delimited
 from tendertrace.workspace import checkpoint
 
 QUARANTINE = "quarantine.csv"
+FREQUENCY_HEADER = ("Column", "Value", "Frequency (%)")
 
 
 def save_missing_reports(catalog: Catalog, names: Sequence[str], output_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def save_frequency_reports(catalog: Catalog, output_dir: str) -> DataFrame:
         require_columns(name, table.columns, columns)
         shares = with_frequency(checkpoint(value_counts(table, columns)))
         in_order = shares.orderBy("column_index", F.desc("n_rows"), "value")
-        report = in_order.select(column_name(columns), "value", "frequency_pct").toDF("Column", "Value", "Frequency (%)")
+        report = in_order.select(column_name(columns), "value", "frequency_pct").toDF(*FREQUENCY_HEADER)
         write_delimited(report, f"{output_dir}/{name}_stats_distinct.csv", config.text.separator)
         return shares.select(column_name(columns), "value", "n_rows", "frequency_pct")
 

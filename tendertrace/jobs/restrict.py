@@ -27,5 +27,6 @@ def restrict_log(log: DataFrame, listed: DataFrame, output_dir: str, config: Con
         lambda: write_delimited(restricted, f"{output_dir}/{RESTRICTED_LOG}", separator),
         lambda: write_delimited(log.select(REGION).distinct().orderBy(REGION), f"{output_dir}/{REGIONS}", separator),
     ])
-    logger.info("kept %d cases with %d rows; the log's regions are in %s/%s", kept.n_cases, kept.n_rows, output_dir, REGIONS)
+    logger.info("the log's regions are listed in %s/%s", output_dir, REGIONS)
+    logger.info("kept %d cases with %d rows", kept.n_cases, kept.n_rows)
     return restricted

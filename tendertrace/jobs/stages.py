@@ -20,7 +20,12 @@ from tendertrace.sources.logs import read_id_list, read_log
 
 RECEIPTS = "_stages"
 
-_REPORT_TYPES = {"case_len": "bigint", "mean_duration": "double", "median_duration": "double", "std_dev_duration": "double"}
+_REPORT_TYPES = {
+    "case_len": "bigint",
+    "mean_duration": "double",
+    "median_duration": "double",
+    "std_dev_duration": "double",
+}
 
 logger = logging.getLogger(__name__)
 

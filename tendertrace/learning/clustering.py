@@ -58,6 +58,7 @@ def cluster_by_activities(log: DataFrame, k: int, output_dir: str, activities: S
         means, n_used = checkpoint_counting(_means(assigned, len(activities)))
 
     coordinates = [F.get("mean", index).alias(name) for index, name in enumerate(activities)]
-    write_delimited(means.select("cluster", "cluster_size", *coordinates).orderBy("cluster"), f"{output_dir}/{CLUSTER_MEANS}")
+    report = means.select("cluster", "cluster_size", *coordinates).orderBy("cluster")
+    write_delimited(report, f"{output_dir}/{CLUSTER_MEANS}")
     placed = _with_distance(assigned, means).select("counts", "cluster", "cluster_size", "distance")
     return join_counted(cases, placed, n_mixes, ["counts"], "inner").drop("counts")

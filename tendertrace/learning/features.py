@@ -35,13 +35,14 @@ def lot_size() -> Column:
     return F.when(F.col(AMOUNT) >= 1, size).otherwise(0.0)
 
 
-def with_feature_vector(examples: DataFrame, categories: Sequence[Column], numbers: Sequence[Column]) -> DataFrame:
+def with_feature_vector(examples: DataFrame, categories: Sequence[str], numbers: Sequence[Column]) -> DataFrame:
     """Add ``features``. Categories are hashed, which needs no fitting and accepts null and unseen values."""
-    texts = {f"_category_{index}": F.coalesce(value.cast("string"), F.lit("")) for index, value in enumerate(categories)}
+    texts = {f"_category_{index}": F.coalesce(value, F.lit("")) for index, value in enumerate(categories)}
     values = {f"_number_{index}": F.coalesce(value.cast("double"), F.lit(0.0)) for index, value in enumerate(numbers)}
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(texts), outputCol="_hashed")
     assembler = VectorAssembler(inputCols=[*values, "_hashed"], outputCol="features")
-    return assembler.transform(hasher.transform(examples.withColumns({**texts, **values}))).drop("_hashed", *texts, *values)
+    hashed = hasher.transform(examples.withColumns({**texts, **values}))
+    return assembler.transform(hashed).drop("_hashed", *texts, *values)
 
 
 def _attributes_as_of(log: DataFrame, cases: DataFrame, point: str) -> DataFrame:

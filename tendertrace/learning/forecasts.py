@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -51,15 +51,18 @@ def save_metrics(spark: SparkSession, output_dir: str, metrics: dict) -> None:
     logger.info("%s: %s", output_dir, metrics)
 
 
-def _reloaded(model: Model, output_dir: str) -> Model:
-    model.write().overwrite().save(f"{output_dir}/{MODEL}")
-    return type(model).load(f"{output_dir}/{MODEL}")
+def _fit_and_reload(estimator: Estimator, training: DataFrame, output_dir: str) -> Model:
+    path = f"{output_dir}/{MODEL}"
+    files.require_replaceable(training.sparkSession, path, own=("data", "metadata"))
+    model = estimator.fit(training)
+    model.write().overwrite().save(path)
+    return type(model).load(path)
 
 
 def _forecast_days(
-    examples: DataFrame, categories: Sequence[Column], numbers: Sequence[Column], output_dir: str
+    examples: DataFrame, categories: Sequence[str], numbers: Sequence[Column], output_dir: str
 ) -> DataFrame:
-    """Fit and score ``actual_days``. Every case weighs the same, in the fit and in the error, however many examples it has."""
+    """Fit and score ``actual_days``. Every case weighs the same, however many examples it has."""
     spark = examples.sparkSession
     teaches = F.col(TRAINING) & F.isnotnull(ACTUAL_DAYS)
     examples, counts = checkpoint_tallying(examples, training=teaches)
@@ -72,31 +75,33 @@ def _forecast_days(
     weighted = spread_join(training, cases, [CASE]).withColumn("label", F.log(F.col(ACTUAL_DAYS) + _DAYS_OFFSET))
     regression = GeneralizedLinearRegression(regParam=_RIDGE_PENALTY, weightCol="weight")
     model, (constant,) = concurrently(spark, [
-        lambda: _reloaded(regression.fit(with_feature_vector(weighted, categories, numbers)), output_dir),
+        lambda: _fit_and_reload(regression, with_feature_vector(weighted, categories, numbers), output_dir),
         cases.agg(F.percentile_approx("mean_days", 0.5)).first,
     ])
 
     forecast = F.greatest(F.least(F.exp("prediction") - _DAYS_OFFSET, F.lit(_LONGEST_FORECAST_DAYS)), F.lit(0))
     scored = model.transform(with_feature_vector(scored, categories, numbers)).withColumn(PREDICTED_DAYS, forecast)
     guesses = {"model_error_days": F.col(PREDICTED_DAYS), "baseline_error_days": F.lit(constant)}
-    errors = scored.groupBy(CASE).agg(*(F.avg(F.abs(guess - F.col(ACTUAL_DAYS))).alias(name) for name, guess in guesses.items()))
+    errors = scored.groupBy(CASE).agg(
+        *(F.avg(F.abs(guess - F.col(ACTUAL_DAYS))).alias(name) for name, guess in guesses.items())
+    )
     save_metrics(spark, output_dir, errors.agg(*(F.avg(name).alias(name) for name in guesses)).first().asDict())
     return scored
 
 
 def forecast_duration(log: DataFrame, cutoff: datetime, output_dir: str) -> DataFrame:
     """For each later case: the days from its start to its contract's end, as forecast at the start."""
-    scored = _forecast_days(cases_at_start(log, cutoff), list(map(F.col, CATEGORIES)), [lot_size()], output_dir)
+    scored = _forecast_days(cases_at_start(log, cutoff), CATEGORIES, [lot_size()], output_dir)
     return scored.select(CASE, ACTUAL_DAYS, PREDICTED_DAYS)
 
 
 def forecast_remaining_time(log: DataFrame, cutoff: datetime, output_dir: str) -> DataFrame:
     """For each event of a later case before its contract ends: the days that remain, as forecast at that event."""
     running = cases_at_each_event(log, cutoff).where(F.isnull(ACTUAL_DAYS) | (F.col(ACTUAL_DAYS) > 0))
-    categories = [*map(F.col, CATEGORIES), F.col(EVENT), F.concat_ws("/", EVENT, TYPE)]
+    examples = running.drop("previous_event", "actual_next").withColumn("event_of_type", F.concat_ws("/", EVENT, TYPE))
     since_start, since_signing = days_between(START, TIME), days_between("signed", TIME)
     numbers = [lot_size(), F.log1p(since_start), F.log1p(since_signing), F.log1p(since_signing) ** 2, F.log("position")]
-    scored = _forecast_days(running.drop("previous_event", "actual_next"), categories, numbers, output_dir)
+    scored = _forecast_days(examples, [*CATEGORIES, EVENT, "event_of_type"], numbers, output_dir)
     return scored.select(CASE, EVENT, TIME, ACTUAL_DAYS, PREDICTED_DAYS)
 
 
@@ -110,9 +115,9 @@ def forecast_variant(log: DataFrame, cutoff: datetime, output_dir: str) -> DataF
         return examples.where(later).select(CASE, varied, F.lit(None).cast("double").alias("risk"))
 
     numbers = [lot_size(), F.log1p(days_between(START, "signed"))]
-    examples = with_feature_vector(examples, list(map(F.col, CATEGORIES)), numbers).withColumn("label", varied.cast("double"))
+    examples = with_feature_vector(examples, CATEGORIES, numbers).withColumn("label", varied.cast("double"))
     regression = LogisticRegression(family="binomial", regParam=_RIDGE_PENALTY, tol=1e-4)
-    model = _reloaded(regression.fit(examples.where(~later)), output_dir)
+    model = _fit_and_reload(regression, examples.where(~later), output_dir)
     scored = model.transform(examples.where(later)).withColumn("risk", vector_to_array("probability")[1])
     measurable = counts["positives"] and counts["negatives"]
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored) if measurable else None

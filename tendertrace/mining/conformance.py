@@ -96,7 +96,9 @@ STANDARD_PHASES = (
     Phase([activity.EU_PUBLICATION, activity.NATIONAL_PUBLICATION], "any number"),
     Phase([activity.AWARD]),
     Phase([activity.CONTRACT_START]),
-    Phase([activity.SUBCONTRACT, activity.PROGRESS, activity.SUSPENSION, activity.REPRISE, activity.VARIANT], "any number"),
+    Phase(
+        [activity.SUBCONTRACT, activity.PROGRESS, activity.SUSPENSION, activity.REPRISE, activity.VARIANT], "any number"
+    ),
     Phase([activity.CONTRACT_END]),
     Phase([activity.TESTING], "at most once"),
 )
@@ -119,7 +121,8 @@ def alignment_costs(
     is_required = F.lit([phase.occurs == "once" for phase in phases])
     is_repeatable = F.lit([phase.occurs == "any number" for phase in phases])
     states = range(len(phases) + 1)
-    nothing_saved = F.lit([[0 if end >= start else None for end in states] for start in states]).cast("array<array<bigint>>")
+    only_forwards = [[0 if end >= start else None for end in states] for start in states]
+    nothing_saved = F.lit(only_forwards).cast("array<array<bigint>>")
 
     def match_run(best: Column, phase: Column, length: Column) -> Column:
         """The savings after a run of events of one phase: all of them match, or only one."""

@@ -24,8 +24,9 @@ _NODES = (
 
 
 def _footprints(log: DataFrame, by: str, lifecycle: Sequence[str]) -> DataFrame:
-    """How many cases of each group have each set of steps. The pairs of activities bound a set, not the case's length."""
-    cases = marked_steps(log, lifecycle).groupBy(CASE).agg(F.sort_array(F.collect_set(F.struct(FROM, TO))).alias("steps"))
+    """How many cases of each group have each set of steps. Even the longest case has few distinct steps."""
+    distinct_steps = F.sort_array(F.collect_set(F.struct(FROM, TO)))
+    cases = marked_steps(log, lifecycle).groupBy(CASE).agg(distinct_steps.alias("steps"))
     labels = log.dropna(subset=[by]).groupBy(CASE).agg(earliest_value(by).alias("label"))
     return cases.join(labels, CASE).groupBy("label", "steps").agg(F.count("*").alias("n"))
 
@@ -72,4 +73,5 @@ def discover_trees(
         sum_or_zero(F.when(enters, F.col("n"))).alias("n_cases"),
         (sum_or_zero(F.when(fits, F.col("n"))) / F.sum("n")).alias("fitness"),
     )
-    return checked.withColumn("fitness", F.max("fitness").over(Window.partitionBy("label"))).withColumnRenamed("label", by)
+    fitness_of_tree = F.max("fitness").over(Window.partitionBy("label"))
+    return checked.withColumn("fitness", fitness_of_tree).withColumnRenamed("label", by)

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from tendertrace.columns import CASE, EVENT, TIME
 from tendertrace.functions.dates import days_between
 from tendertrace.functions.ordering import event_order, sort_key
-from tendertrace.operators.cases import END, START, cases_in_order, distinct_events, event_columns, scan_events, time_bounds
+from tendertrace.operators.cases import (
+    END,
+    START,
+    cases_in_order,
+    distinct_events,
+    event_columns,
+    scan_events,
+    time_bounds,
+)
 from tendertrace.operators.filters import union_all
 from tendertrace.operators.ordered import following, overall, previous, running_count
 from tendertrace.operators.quantiles import exact_quantiles
@@ -94,7 +102,8 @@ def eventually_follows(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) ->
 
     def pairs_from(sources: Sequence[str]) -> DataFrame:
         is_source = {f"n{index}": F.col(EVENT) == name for index, name in enumerate(sources)}
-        seen = cases.scan(event_columns(log), {n: running_count(match) for n, match in is_source.items()}, distinct=True)
+        counters = {n: running_count(match) for n, match in is_source.items()}
+        seen = cases.scan(event_columns(log), counters, distinct=True)
         per_case = seen.groupBy(CASE, EVENT).agg(
             *(F.sum(F.col(n) - match.cast("int")).alias(n) for n, match in is_source.items())
         )
@@ -151,9 +160,10 @@ def yearly_drift(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFr
         "n_cases": F.sum(F.when(F.isnull(FROM), F.col("n"))).over(year),
         "n_links": F.sum(F.when(F.isnotnull(FROM), F.col("n"))).over(year),
     }).dropna(subset=[FROM])
-    compared = links.withColumn("before", F.max(F.struct("start_year", "n_links")).over(earlier_years)).withColumn(
-        "n_before",
-        F.when(F.lag("start_year").over(same_pair) == F.col("before.start_year"), F.lag("n").over(same_pair)).otherwise(0),
+    seen_the_year_before = F.lag("start_year").over(same_pair) == F.col("before.start_year")
+    compared = (
+        links.withColumn("before", F.max(F.struct("start_year", "n_links")).over(earlier_years))
+        .withColumn("n_before", F.when(seen_the_year_before, F.lag("n").over(same_pair)).otherwise(0))
     )
     shifted = F.sum(F.abs(F.col("n") / F.col("n_links") - F.col("n_before") / F.col("before.n_links")))
     vanished = 1 - F.sum("n_before") / F.max("before.n_links")
@@ -181,5 +191,10 @@ def expected_remainder(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) ->
             waited[index[source]] += days
     # Every case ends, so every activity leads to an end and the system has exactly one solution.
     steps, days = np.linalg.solve(np.diag(n_events) - onward, np.column_stack([onward.sum(axis=1), waited])).T
-    columns = {EVENT: pa.array(names, pa.string()), "n_events": n_events, "expected_steps": steps, "expected_days": days}
+    columns = {
+        EVENT: pa.array(names, pa.string()),
+        "n_events": n_events,
+        "expected_steps": steps,
+        "expected_days": days,
+    }
     return log.sparkSession.createDataFrame(pa.table(columns))

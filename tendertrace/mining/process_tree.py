@@ -63,7 +63,8 @@ def _in_sequence(parts: Sequence[set]) -> set:
     steps = {(None, None)}
     for part in parts:
         across = {(last, first) for last, out in steps if out is None for into, first in part if into is None}
-        steps = {step for step in steps if step[1] is not None} | across | {step for step in part if step[0] is not None}
+        within = {step for step in steps if step[1] is not None} | {step for step in part if step[0] is not None}
+        steps = within | across
     return steps
 
 

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertrace.columns import CASE, EVENT, TIME
-from tendertrace.functions.dates import DAYS_PER_MONTH, day_bucket, days, days_between, moment, month_of, whole_days_between
+from tendertrace.functions.dates import (
+    DAYS_PER_MONTH,
+    day_bucket,
+    days,
+    days_between,
+    moment,
+    month_of,
+    whole_days_between,
+)
 from tendertrace.functions.ordering import earliest_value, event_order, first_time_of, latest_value, sort_key
 from tendertrace.operators.cases import END, START, bounds_measures, cases_in_order, event_columns, scan_events
 from tendertrace.operators.durations import labelled_cases
@@ -119,7 +127,8 @@ def monthly_workload(log: DataFrame, by: str) -> DataFrame:
         "left_open": F.sum(F.col("opened") - F.col("closed")).over(in_time),
         "quiet_until": F.coalesce(F.add_months(F.lead("month").over(in_time), -1), "month"),
     })
-    months = balances.selectExpr("*", "posexplode(sequence(month, quiet_until, INTERVAL 1 MONTH)) AS (age, month_start)")
+    each_month = "posexplode(sequence(month, quiet_until, INTERVAL 1 MONTH)) AS (age, month_start)"
+    months = balances.selectExpr("*", each_month)
     return months.selectExpr(
         by,
         "month_start",
@@ -130,9 +139,14 @@ def monthly_workload(log: DataFrame, by: str) -> DataFrame:
 
 
 def stalled_cases(
-    log: DataFrame, as_of: datetime, silent_days: int, final: Sequence[str], amount: str, lifecycle: Sequence[str] = LIFECYCLE
+    log: DataFrame,
+    as_of: datetime,
+    silent_days: int,
+    final: Sequence[str],
+    amount: str,
+    lifecycle: Sequence[str] = LIFECYCLE,
 ) -> DataFrame:
-    """The cases that, as of a past time, had no ``final`` activity and had been silent too long, with their latest amount."""
+    """The cases that, as of a past time, had no ``final`` activity and were long silent, with their latest amount."""
     now = moment(as_of)
     events = log.where(F.col(TIME) < now).groupBy(CASE, EVENT, TIME).agg(F.max(amount).alias(amount))
     cases = events.groupBy(CASE).agg(
@@ -157,7 +171,11 @@ def merge_bursts(bursts: DataFrame, gap_days: int) -> DataFrame:
     Bursts that start in the same stretch of ``gap_days`` days always unite, so they are summed before
     the shuffle. The window then sees a few rows per year, however many events a case has.
     """
-    united = [F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("n_events").alias("n_events")]
+    united = [
+        F.min("burst_start").alias("burst_start"),
+        F.max("burst_end").alias("burst_end"),
+        F.sum("n_events").alias("n_events"),
+    ]
     stretches = bursts.groupBy(CASE, day_bucket("burst_start", gap_days)).agg(*united)
     in_time = Window.partitionBy(CASE).orderBy("burst_start")
     active_until = F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

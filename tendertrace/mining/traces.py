@@ -37,7 +37,11 @@ def case_traces(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFra
 
 def _ranked_traces(cases: DataFrame, *aggregates: Column) -> DataFrame:
     traces = cases.groupBy("trace").agg(F.count("*").alias("n_cases"), *aggregates)
-    measures = {"trace_rank": position(), "cases_so_far": running_sum("n_cases"), "all_cases": overall(F.sum, "n_cases")}
+    measures = {
+        "trace_rank": position(),
+        "cases_so_far": running_sum("n_cases"),
+        "all_cases": overall(F.sum, "n_cases"),
+    }
     return scan_computed(traces, [], [-F.col("n_cases"), F.col("trace")], measures)
 
 

@@ -83,7 +83,8 @@ def case_endpoints(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> Data
 
 def summarize_cases(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
     """One row per case: its endpoints, time bounds, number of events and duration in months."""
-    cases = distinct_events(log).groupBy(CASE).agg(*_endpoints(lifecycle), *time_bounds(), F.count("*").alias("n_events"))
+    figures = [*_endpoints(lifecycle), *time_bounds(), F.count("*").alias("n_events")]
+    cases = distinct_events(log).groupBy(CASE).agg(*figures)
     return cases.withColumn("duration_months", duration_months(START, END))
 
 

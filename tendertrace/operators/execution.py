@@ -57,12 +57,13 @@ def net_working_days(starts: DataFrame, ends: DataFrame, suspensions: DataFrame)
         .where("start_day <= end_day")
     )
     overlap = F.datediff(F.least("until", "end_day"), F.greatest("since", "start_day"))
+    covered = F.when(F.isnotnull("since") & (overlap > 0), overlap).otherwise(0)
     return (
         contracts.join(_suspended_stretches(suspensions), TENDER, "left")
         .groupBy(TENDER, "start_day", "end_day")
         .agg(
             F.datediff("end_day", "start_day").alias("gross_days"),
-            F.sum(F.when(F.isnotnull("since") & (overlap > 0), overlap).otherwise(0)).cast("int").alias("suspended_days"),
+            F.sum(covered).cast("int").alias("suspended_days"),
         )
         .withColumn("net_days", F.col("gross_days") - F.col("suspended_days"))
     )
@@ -87,7 +88,9 @@ def reports_while_suspended(reports: DataFrame, suspensions: DataFrame) -> DataF
     return swept.where("change = 0 AND n_suspensions > 0").select(TENDER, F.col("time").alias("issued_at"), *covering)
 
 
-def overruns(awards: DataFrame, reports: DataFrame, starts: DataFrame, ends: DataFrame, variants: DataFrame) -> DataFrame:
+def overruns(
+    awards: DataFrame, reports: DataFrame, starts: DataFrame, ends: DataFrame, variants: DataFrame
+) -> DataFrame:
     """Each awarded tender's payments against its latest award, its delay against the agreed end, and its variants.
 
     Every table is reduced to one row per tender before the joins, so none multiplies another's figures.

@@ -17,8 +17,9 @@ from tendertrace.operators.ordered import OrderedGroups, group_size
 from tendertrace.operators.skew import find_heavy_keys, spread_join
 from tendertrace.workspace import checkpoint_counting, checkpoint_tallying
 
-LINKS_PER_TASK = 100_000
+LINKS_PER_TASK = 20_000
 
+_LINKS_PER_BUCKET = 2_000
 _ARROW_BATCHES_AT_ONCE = 50
 
 
@@ -33,7 +34,8 @@ def chain_roots(links: DataFrame) -> DataFrame:
     Every pass doubles the distance covered, so the passes grow with the logarithm of the longest
     chain. The shallowest open chain ends in every pass; when none does, only rings are left.
     """
-    pending, n_pending = checkpoint_counting(links.selectExpr("node", "parent", "parent AS root", "1L AS depth", "false AS ended"))
+    first_links = links.selectExpr("node", "parent", "parent AS root", "1L AS depth", "false AS ended")
+    pending, n_pending = checkpoint_counting(first_links)
     finished = []
     while n_pending:
         onward = union_all([pending, *finished]).selectExpr(
@@ -76,7 +78,7 @@ def _as_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, int, DataFrame]:
-    """Merge each node into its lowest-ranked neighbour: the merges, their number, and the links between merged nodes."""
+    """Merge each node into its lowest-ranked neighbour: the merges, their number, and the links that are left."""
     ranked = links.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
     stars, n_stars = checkpoint_counting(ranked.mapInPandas(_as_stars, links.schema))
     neighbours = stars.selectExpr("explode(array(a, b)) AS node", "b AS centre")
@@ -85,7 +87,8 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, int, DataFrame]:
     )
     half_merged = _join(stars, n_stars, leaders.toDF("b", "leader_b"), ["b"])
     merged = half_merged.join(leaders.toDF("a", "leader_a"), "a").where("leader_a != leader_b")
-    return leaders, n_nodes, merged.selectExpr("least(leader_a, leader_b) a", "greatest(leader_a, leader_b) b").distinct()
+    remaining = merged.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
+    return leaders, n_nodes, remaining.distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -145,7 +148,7 @@ def fewest_hops(links: DataFrame, origins: DataFrame, links_per_task: int = LINK
     sized, counts = checkpoint_tallying(
         graphs.scan(entries, {"n_links": group_size()}, distinct=True), large=is_large, small=~is_large
     )
-    bucket = F.pmod(F.xxhash64("graph"), F.lit(counts["small"] // links_per_task + 1))
+    bucket = F.pmod(F.xxhash64("graph"), F.lit(counts["small"] // _LINKS_PER_BUCKET + 1))
     schema = entries.select("graph", "target", F.lit(0).alias("hops")).schema
     reached = [sized.where(~is_large).groupBy(bucket.alias("bucket")).applyInPandas(_search_in_task, schema)]
     if counts["large"]:

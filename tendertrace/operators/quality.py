@@ -33,7 +33,7 @@ def integrity_report(tables: Mapping[str, DataFrame], main_table: str, key: str)
     Tables shrink to one row per id before they meet the main table's ids.
     """
     rows = union_all(
-        table.select(F.lit(name).alias(SOURCE_TABLE), F.col(quoted(key)).alias("id"), row_digest(table.columns).alias("row"))
+        table.select(F.lit(name), quoted(key), row_digest(table.columns)).toDF(SOURCE_TABLE, "id", "row")
         for name, table in tables.items()
     )
     ids = rows.groupBy(SOURCE_TABLE, "id").agg(F.count("*").alias("n_raw"), F.count_distinct("row").alias("n"))

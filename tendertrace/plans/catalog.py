@@ -71,8 +71,8 @@ def reconcile_listed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in every source column, as a cheap first profile."""
-    catalog = Catalog(spark, data_dir)
-    return stack_tables(catalog.for_each(PROCUREMENT.log.tables, lambda name: sketches.column_cardinalities(catalog.raw(name))))
+    tables = Catalog(spark, data_dir).mapped_tables()
+    return stack_tables({name: sketches.column_cardinalities(table) for name, table in tables.items()})
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -76,7 +76,8 @@ def event_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspension_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each contract stood still, from a suspension to the next reprise."""
     periods = timing.pair_periods(Catalog(spark, data_dir).log(), SUSPENSION, REPRISE)
-    return periods.withColumnsRenamed({"opened_at": "suspended_at", "closed_at": "resumed_at", "n_openings": "n_suspensions"})
+    names = {"opened_at": "suspended_at", "closed_at": "resumed_at", "n_openings": "n_suspensions"}
+    return periods.withColumnsRenamed(names)
 
 
 def open_cases_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,11 @@ from tendertrace.workspace import new_folder
 
 
 def build_event_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = PROCUREMENT, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: Config = PROCUREMENT,
+    strict: bool = False,
 ) -> DataFrame:
     """Build the event log of the selected tenders, and save it with its case ids and its unreadable dates."""
     return build_log(Catalog(spark, data_dir, config), output_dir or new_folder(spark, "build"), strict)

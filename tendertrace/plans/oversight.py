@@ -32,7 +32,8 @@ def split_purchase_windows(spark: SparkSession, data_dir: str, within_days: int
 
 def tender_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tender's amount, type and region through its corrected notices, with validity periods."""
-    return execution.version_history(clean_table(Catalog(spark, data_dir).raw("tender_notice"), "tender_notice", PROCUREMENT))
+    notices = Catalog(spark, data_dir).raw("tender_notice")
+    return execution.version_history(clean_table(notices, "tender_notice", PROCUREMENT))
 
 
 def net_execution_days(spark: SparkSession, data_dir: str) -> DataFrame:

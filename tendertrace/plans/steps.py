@@ -90,6 +90,11 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalog(spark, data_dir).log().distinct()
 
 
+def sort_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved log's distinct rows, each with its position in the order by case and time."""
+    return cases.number_rows(Catalog(spark, data_dir).log())
+
+
 def count_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved log's exact numbers of rows and cases."""
     return cases.count_cases(Catalog(spark, data_dir).log())

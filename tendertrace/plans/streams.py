@@ -1,4 +1,4 @@
-"""Streaming jobs over the files that have arrived. Called again with the same ``output_dir``, each takes only new files."""
+"""Streaming jobs over the files that have arrived. Run again on one ``output_dir``, each takes only new files."""
 
 from pyspark.sql import DataFrame, SparkSession
 

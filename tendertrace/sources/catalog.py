@@ -18,6 +18,8 @@ from tendertrace.workspace import concurrently
 
 SAVED_LOG = "saved_log"
 LISTED_IDS = "listed_ids"
+# A stream works off a large backlog in batches of this size, so that a failure repeats only one of them.
+BYTES_PER_BATCH = 256 * 2**30
 
 _SUFFIXES = (".csv", ".csv.gz", ".parquet")
 
@@ -108,9 +110,8 @@ class Catalog:
 
     def _stream(self, name: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
         path = self.path(name)
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        reader = self.spark.readStream.options(**limit)
         # A file stream takes a folder or a pattern, so a table that is a single file needs the braces.
         pattern = f"{self.folder}/{{{self.file_name(name)}}}"
         if is_parquet(path):

@@ -3,8 +3,9 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tendertrace.columns import quoted
 from tendertrace.config import TextFormat
@@ -44,21 +45,64 @@ def apply_types(as_text: DataFrame, column_types: Mapping[str, str], path: str)
     return nan_as_null(missing_as_null(as_text).withColumns(casts))
 
 
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of files whose quoted fields hold line breaks, read block by block, with ``is_header``.
+
+    Quotes within fields are doubled, so only a line with an odd number of them opens or closes a
+    record of several lines. Counting such lines, within each block and over the blocks before it,
+    tells every line which record it belongs to.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_name AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS odd",
+    )
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"))
+    odd_before = F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    offsets = blocks.select("file", "block", odd_before.alias("odd_before"))
+    counted = lines.join(offsets, ["file", "block"]).withColumns({
+        "odd_so_far": F.col("odd_before") + F.sum("odd").over(in_block),
+        "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+    })
+    is_whole = F.expr("odd = 0 AND odd_so_far % 2 = 0")
+    rejoined = counted.where(~is_whole).groupBy("file", F.expr("(odd_so_far - 1) DIV 2")).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"], "\n").alias("value"),
+        F.bool_or("is_header").alias("is_header"),
+    )
+    records = counted.where(is_whole).unionByName(rejoined, allowMissingColumns=True)
+    return records.select(F.rtrim("value", F.lit("\r")).alias("value"), "is_header").where("value != ''")
+
+
+def _read_in_blocks(spark: SparkSession, path: str, schema: StructType, text: TextFormat) -> DataFrame:
+    options = {"sep": text.separator, "escape": '"', "mode": "FAILFAST"}
+    rows = _records(spark, path).select(F.from_csv("value", schema.toDDL(), options).alias("row"), "is_header")
+    same_header = F.array("row.*").eqNullSafe(F.lit(schema.names))
+    complaint = F.raise_error(f"{path}: the parts have different headers")
+    return rows.where(F.when(~F.col("is_header"), True).when(~same_header, complaint)).select("row.*")
+
+
 def read_delimited(spark: SparkSession, path: str, text: TextFormat) -> DataFrame:
     """Read a file, or a folder of parts, with a header. Nothing is inferred, so ids keep their leading zeros."""
-    return apply_types(spark.read.options(**reader_options(text)).csv(path), text.column_types, path)
+    as_text = spark.read.options(**reader_options(text)).csv(path)
+    # Spark's own reader gives a file with line breaks in its fields to one task, however large it is.
+    if text.multiline and files.largest_file_size(spark, path) > text.max_bytes_per_task:
+        as_text = _read_in_blocks(spark, path, as_text.schema, text)
+    return apply_types(as_text, text.column_types, path)
 
 
 def read_first_rows(spark: SparkSession, path: str, text: TextFormat, limit: int) -> DataFrame:
     """The distinct rows among a table's first ``limit``, for a trial run on a large table.
 
     Parts are opened in name order until they have given enough rows. Each is read from its start by
-    a single task, which is what makes the result repeatable.
+    a single task, which stops at the limit and makes the result repeatable.
     """
-    unsplit = TextFormat(text.separator, multiline=True, column_types=text.column_types)
+    unsplit = spark.read.options(**reader_options(text)).option("multiLine", True)
     heads = []
     for part in files.data_files(spark, path):
-        heads.append(read_delimited(spark, part.path, unsplit).limit(limit))
+        heads.append(apply_types(unsplit.csv(part.path).limit(limit), text.column_types, part.path))
         limit -= heads[-1].count()
         if limit == 0:
             break

@@ -1,5 +1,7 @@
 """Folder listings and small text files, on whichever file system Spark is configured to reach."""
 
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ SUCCESS_MARKER = "_SUCCESS"
 # A writer option that keeps the marker on clusters that turn it off by default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_WRITTEN_BY_SPARK = re.compile(r"part-\d+.*|\w+=.*|_SUCCESS|_temporary|__magic.*|\..*\.crc|\.spark-staging.*")
+
 
 @dataclass(frozen=True, order=True)
 class Entry:
@@ -67,11 +71,15 @@ def data_files(spark: SparkSession, path: str) -> list[Entry]:
     return [entry for entry in list_entries(spark, path) if not entry.is_folder and not is_hidden(entry.name)]
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to write over anything but an earlier Spark output."""
-    foreign = [name for name in list_names(spark, path) if not (is_hidden(name) or name.startswith("part-") or "=" in name)]
-    if foreign:
-        raise FileExistsError(f"not replacing {path}: {foreign[0]} is not part of an earlier output")
+def largest_file_size(spark: SparkSession, path: str) -> int:
+    return max((status.getLen() for status in _statuses(spark, path)), default=0)
+
+
+def require_replaceable(spark: SparkSession, path: str, own: Collection[str] = ()) -> None:
+    """Refuse to write over anything but an earlier output: Spark's parts, partitions and markers, or ``own`` names."""
+    for name in list_names(spark, path):
+        if not (name in own or _WRITTEN_BY_SPARK.fullmatch(name)):
+            raise FileExistsError(f"not replacing {path}: {name} is not part of an earlier output")
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tendertrace.columns import quoted
 from tendertrace.operators.skew import spread_join
 from tendertrace.sources import files
 
@@ -50,7 +51,7 @@ class VersionedTable:
             # Only the changes are aggregated, so the oldest and largest folder joins a small table.
             newest = self._scan(folders[:-1]).groupBy(*self.key).agg(F.max(_VERSION).alias(_NEWEST))
             rows = spread_join(rows, newest, self.key, "left").where(f"{_NEWEST} IS NULL OR {_VERSION} = {_NEWEST}")
-        return rows.where(_LIVE).select(*self.schema.names)
+        return rows.where(_LIVE).select(*map(quoted, self.schema.names))
 
     def empty(self) -> DataFrame:
         """The table's columns, without rows."""
@@ -59,7 +60,7 @@ class VersionedTable:
     def written_after(self, version: int) -> DataFrame:
         """The rows that changes after a version brought."""
         later = [name for name in self._names() if _version_of(name) > version and name.endswith(_CHANGES)]
-        return self._scan(list(filter(self._is_complete, later))).where(_LIVE).select(*self.schema.names)
+        return self._scan(list(filter(self._is_complete, later))).where(_LIVE).select(*map(quoted, self.schema.names))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make these rows the whole table."""
@@ -101,7 +102,8 @@ class VersionedTable:
         return self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema), F.lit(True).alias(_LIVE))
+        typed = (F.col(quoted(column.name)).cast(column.dataType) for column in self.schema)
+        return rows.select(*typed, F.lit(True).alias(_LIVE))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{version:012d}-{kind}"

@@ -10,7 +10,7 @@ from tendertrace.functions.ordering import event_order, first_time_of, last_time
 from tendertrace.mining.timing import events_as_bursts, merge_bursts
 from tendertrace.operators.cases import event_columns
 from tendertrace.procurement import AWARD, CONTRACT_END, CONTRACT_START, LIFECYCLE, REPRISE, SUSPENSION, TESTING
-from tendertrace.streaming.job import StreamJob, each_batch
+from tendertrace.streaming.job import StreamJob, each_batch, first_arrivals
 
 
 class CaseStates(StreamJob):
@@ -34,7 +34,7 @@ class CaseStates(StreamJob):
             .when(F.bool_or(F.col(EVENT) == AWARD), "awarded")
             .otherwise("open")
         )
-        states = event_columns(log).dropDuplicates().groupBy(CASE).agg(
+        states = first_arrivals(event_columns(log)).groupBy(CASE).agg(
             status.alias("status"),
             F.min(TIME).alias("start_time"),
             F.max_by(EVENT, sort_key(event_order(LIFECYCLE))).alias("current_event"),
@@ -98,7 +98,7 @@ class CaseBursts(StreamJob):
         self.bursts = self._table("bursts", schema, key=[CASE])
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        return each_batch(event_columns(log).dropDuplicates(), "append", self._store)
+        return each_batch(first_arrivals(event_columns(log)), "append", self._store)
 
     def _store(self, events: DataFrame, number: int) -> None:
         stored = self.bursts.read(number - 1).join(events.select(CASE).distinct(), CASE, "left_semi")

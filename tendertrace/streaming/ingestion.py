@@ -10,13 +10,20 @@ from pyspark.sql.types import StructType
 from tendertrace.columns import CASE, EVENT, TIME
 from tendertrace.config import Config, Threshold
 from tendertrace.functions.dates import day_bucket, days, days_between, parse_time
-from tendertrace.operators.extraction import DATE_TEXT, SOURCE_COLUMN, SOURCE_ROW, SOURCE_TABLE, event_dates, has_invalid_date
+from tendertrace.operators.extraction import (
+    DATE_TEXT,
+    SOURCE_COLUMN,
+    SOURCE_ROW,
+    SOURCE_TABLE,
+    event_dates,
+    has_invalid_date,
+)
 from tendertrace.operators.skew import spread_join
 from tendertrace.operators.thresholds import own_side
 from tendertrace.procurement import AWARD_ID, PROCUREMENT, TENDER, THRESHOLDS, TYPE
 from tendertrace.sources import files
 from tendertrace.sources.schemas import LOG_SCHEMA
-from tendertrace.streaming.job import StreamJob, each_batch
+from tendertrace.streaming.job import StreamJob, each_batch, first_arrivals
 
 UNROUTED = "unrouted"
 
@@ -28,9 +35,10 @@ def _stored_rows(spark: SparkSession, path: str, schema: StructType | str) -> Da
 class SourceEvents(StreamJob):
     """Stores each event of the arriving source rows once, and sets aside rows with no case id or an invalid date."""
 
+    _FAULT = ("reason", SOURCE_TABLE, SOURCE_COLUMN, SOURCE_ROW)
     _SCHEMA = (
         f"{CASE} string, {EVENT} string, {TIME} timestamp_ntz, "
-        f"fault struct<reason: string, {SOURCE_TABLE}: string, {SOURCE_COLUMN}: string, {SOURCE_ROW}: string>, status string"
+        f"reason string, {SOURCE_TABLE} string, {SOURCE_COLUMN} string, {SOURCE_ROW} string, status string"
     )
 
     def __init__(self, spark: SparkSession, folder: str, config: Config = PROCUREMENT):
@@ -40,14 +48,10 @@ class SourceEvents(StreamJob):
 
     def writer(self, tables: Mapping[str, DataFrame]) -> DataStreamWriter:
         reason = F.when(F.isnull(CASE), "no_case_id").when(has_invalid_date(), "invalid_date")
-        fault = F.when(reason.isNotNull(), F.struct(reason.alias("reason"), SOURCE_TABLE, SOURCE_COLUMN, SOURCE_ROW))
-        rows = (
-            event_dates(tables, self.config)
-            .where(F.isnull(CASE) | F.isnotnull(DATE_TEXT))
-            .select(F.col(CASE).cast("string"), EVENT, TIME, fault.alias("fault"))
-            .dropDuplicates()
-            .withColumn("status", F.when(F.isnull("fault"), "accepted").otherwise("quarantined"))
-        )
+        dates = event_dates(tables, self.config).where(F.isnull(CASE) | F.isnotnull(DATE_TEXT))
+        fault = (F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in self._FAULT)
+        new = first_arrivals(dates.withColumn("reason", reason).select(F.col(CASE).cast("string"), EVENT, TIME, *fault))
+        rows = new.withColumn("status", F.when(F.isnull("reason"), "accepted").otherwise("quarantined"))
         # One sink commits a batch's events and its rejects together.
         return rows.writeStream.format("parquet").partitionBy("status").option("path", self.path)
 
@@ -55,7 +59,7 @@ class SourceEvents(StreamJob):
         return _stored_rows(self.spark, self.path, self._SCHEMA).where("status = 'accepted'").select(CASE, EVENT, TIME)
 
     def quarantined(self) -> DataFrame:
-        return _stored_rows(self.spark, self.path, self._SCHEMA).where("status = 'quarantined'").select("fault.*")
+        return _stored_rows(self.spark, self.path, self._SCHEMA).where("status = 'quarantined'").select(*self._FAULT)
 
 
 class ThresholdRouting(StreamJob):
@@ -74,11 +78,12 @@ class ThresholdRouting(StreamJob):
         }
 
         def store(batch: DataFrame, number: int) -> None:
-            rows = spread_join(batch, listed.distinct(), [CASE], "left_semi").withColumns({**route, "batch": F.lit(number)})
+            rows = spread_join(batch, listed.distinct(), [CASE], "left_semi")
+            writer = rows.withColumns({**route, "batch": F.lit(number)}).write.partitionBy(*route, "batch")
             # A replayed batch replaces its own folders and no others.
-            rows.write.partitionBy(*route, "batch").save(self.path, "parquet", "overwrite", partitionOverwriteMode="dynamic")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
-        return each_batch(log.dropDuplicates(), "append", store)
+        return each_batch(first_arrivals(log), "append", store)
 
     def read(self) -> DataFrame:
         stored = StructType(list(LOG_SCHEMA)).add("side", "string")
@@ -92,7 +97,10 @@ class NoticeAwardMatches(StreamJob):
     partitions, and an award is compared only with notices that could match it.
     """
 
-    _SCHEMA = f"{TENDER} string, notice_time timestamp_ntz, {AWARD_ID} bigint, award_time timestamp_ntz, days_to_award double"
+    _SCHEMA = (
+        f"{TENDER} string, notice_time timestamp_ntz, "
+        f"{AWARD_ID} bigint, award_time timestamp_ntz, days_to_award double"
+    )
     _STRETCH_DAYS = 90
 
     def __init__(self, spark: SparkSession, folder: str, within_days: int = 180):
@@ -102,20 +110,13 @@ class NoticeAwardMatches(StreamJob):
 
     def writer(self, notices: DataFrame, awards: DataFrame) -> DataStreamWriter:
         last_moment = F.col("notice_time") + days(self.within_days)
-        stretches = F.sequence(day_bucket("notice_time", self._STRETCH_DAYS), day_bucket(last_moment, self._STRETCH_DAYS))
-        published = (
-            notices.select(TENDER, parse_time("data_pubblicazione").alias("notice_time"))
-            .dropna()
-            .dropDuplicates()
-            .withColumn("stretch", F.explode(stretches))
-        )
-        awarded = (
-            awards.select(TENDER, AWARD_ID, parse_time("data_aggiudicazione_definitiva").alias("award_time"))
-            .dropna(subset=[TENDER, "award_time"])
-            .dropDuplicates()
-            .withColumn("stretch", day_bucket("award_time", self._STRETCH_DAYS))
-        )
-        matches = published.join(awarded, [TENDER, "stretch"]).where(F.col("award_time").between(F.col("notice_time"), last_moment))
+        stretches = F.sequence(*(day_bucket(limit, self._STRETCH_DAYS) for limit in ("notice_time", last_moment)))
+        notices = notices.select(TENDER, parse_time("data_pubblicazione").alias("notice_time"))
+        awards = awards.select(TENDER, AWARD_ID, parse_time("data_aggiudicazione_definitiva").alias("award_time"))
+        published = first_arrivals(notices.dropna()).withColumn("stretch", F.explode(stretches))
+        awarded = first_arrivals(awards.dropna()).withColumn("stretch", day_bucket("award_time", self._STRETCH_DAYS))
+        in_time = F.col("award_time").between(F.col("notice_time"), last_moment)
+        matches = published.join(awarded, [TENDER, "stretch"]).where(in_time)
         waited = days_between("notice_time", "award_time").alias("days_to_award")
         rows = matches.select(TENDER, "notice_time", AWARD_ID, "award_time", waited)
         return rows.writeStream.format("parquet").option("path", self.path)

@@ -8,14 +8,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tendertrace.sources.versioned import VersionedTable
 from tendertrace.workspace import checkpoint
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -66,6 +68,20 @@ class StreamJob(ABC):
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
 
+def _distinct_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time it arrives.
+
+    On a stream Spark shuffles every copy to the state that decides. Thinning them out beforehand
+    keeps a row that is sent over and over from flooding one task.
+    """
+    return stream.mapInArrow(_distinct_per_chunk, stream.schema).dropDuplicates()
+
+
 def each_batch(stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch to ``store`` already computed: state commits once, whether it is then read twice or not at all."""
+    """Hand each batch to ``store`` already computed, so that state commits once however often it is read."""
     return stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: store(checkpoint(batch), number))

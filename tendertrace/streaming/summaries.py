@@ -8,11 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tendertrace.columns import CASE, EVENT, TIME
 from tendertrace.functions.dates import month_of
+from tendertrace.functions.ordering import event_order, sort_key
 from tendertrace.mining.maps import FROM, TO, marked_steps
-from tendertrace.operators.cases import event_columns
+from tendertrace.operators.cases import END, START, case_bounds, event_columns
 from tendertrace.operators.skew import spread_join
 from tendertrace.procurement import LIFECYCLE
-from tendertrace.streaming.job import StreamJob, each_batch
+from tendertrace.streaming.job import StreamJob, each_batch, first_arrivals
 from tendertrace.workspace import checkpoint
 
 
@@ -27,11 +28,9 @@ class MonthlyActivity(StreamJob):
         # A stream cannot count distinct values. So each event also gives a row without its time,
         # which survives the removal of repeats once per case, activity and month.
         with_and_without_time = F.explode(F.array(F.col(TIME), F.lit(None))).alias(TIME)
-        counts = (
-            log.select(month_of(TIME).alias("month_start"), EVENT, CASE, with_and_without_time)
-            .dropDuplicates()
-            .groupBy("month_start", EVENT)
-            .agg(F.count(TIME).alias("n_events"), F.count_if(F.isnull(TIME)).alias("n_cases"))
+        new = first_arrivals(log.select(month_of(TIME).alias("month_start"), EVENT, CASE, with_and_without_time))
+        counts = new.groupBy("month_start", EVENT).agg(
+            F.count(TIME).alias("n_events"), F.count_if(F.isnull(TIME)).alias("n_cases")
         )
         return each_batch(counts, "complete", self.counts.replace)
 
@@ -42,8 +41,8 @@ class MonthlyActivity(StreamJob):
 class ProcessMap(StreamJob):
     """Step counts between activities, with null for the start and the end of a case.
 
-    A batch takes back the steps of the cases it touches and counts them anew with its events in
-    place, which corrects the map wherever a late event lands.
+    A batch takes back the steps in the stretch of each case that it touches, and counts them anew with
+    its events in place. That corrects the map wherever a late event lands, without recounting a long case.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lifecycle: Sequence[str] = LIFECYCLE):
@@ -53,7 +52,17 @@ class ProcessMap(StreamJob):
         self.steps = self._table("steps", f"{FROM} string, {TO} string, n_steps bigint")
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        return each_batch(event_columns(log).dropDuplicates(), "append", self._store)
+        return each_batch(first_arrivals(event_columns(log)), "append", self._store)
+
+    def _around(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        """The stored events between a case's first and last new one, and the nearest on either side."""
+        touched = spread_join(stored, case_bounds(new), [CASE])
+        event, place = F.struct(EVENT, TIME), sort_key(event_order(self.lifecycle))
+        precedes = (F.col(TIME) < F.col(START)).alias("precedes")
+        itself_if_between = F.when(F.col(TIME).between(F.col(START), F.col(END)), event)
+        nearest = F.when(F.col("precedes"), F.max_by(event, place)).otherwise(F.min_by(event, place))
+        kept = touched.select("*", precedes).groupBy(CASE, "precedes", itself_if_between).agg(nearest.alias("event"))
+        return kept.select(CASE, "event.*")
 
     def _store(self, new: DataFrame, number: int) -> None:
         def counted(events: DataFrame, sign: int) -> DataFrame:
@@ -63,7 +72,7 @@ class ProcessMap(StreamJob):
         if number == 0:
             steps = counted(new, 1)
         else:
-            old = checkpoint(spread_join(self.events.read(number - 1), new.select(CASE).distinct(), [CASE], "left_semi"))
+            old = checkpoint(self._around(new, self.events.read(number - 1)))
             steps = self.steps.read(number - 1).union(counted(old, -1)).union(counted(old.union(new), 1))
         self.steps.replace(steps.groupBy(FROM, TO).agg(F.sum("n_steps").alias("n_steps")).where("n_steps > 0"), number)
 

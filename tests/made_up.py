@@ -121,7 +121,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 def log_rows(*events: tuple) -> list[dict]:
     """Log rows from ``(case, activity, ISO time)``, optionally followed by a dict of attributes."""
     return [
-        {"case_id": case, "event_name": name, "event_timestamp": datetime.fromisoformat(time), "case_len": 1, **dict(*more)}
+        {"case_id": case, "event_name": name, "event_timestamp": datetime.fromisoformat(time), "case_len": 1}
+        | dict(*more)
         for case, name, time, *more in events
     ]
 

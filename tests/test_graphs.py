@@ -9,7 +9,8 @@ from tendertrace.operators.graphs import chain_roots, connected_components, fewe
 def test_chains_of_any_length_end_at_their_root_unless_a_ring_intervenes(spark, eager_slicing):
     chain = {f"c{n}": f"c{n - 1}" for n in range(1, 150)}
     fan = {f"f{n}": "c70" for n in range(200)}
-    rings = {"self": "self", "r0": "r1", "r1": "r2", "r2": "r0", "t0": "r0", **{f"t{n}": f"t{n - 1}" for n in range(1, 9)}}
+    tail = {f"t{n}": f"t{n - 1}" for n in range(1, 9)}
+    rings = {"self": "self", "r0": "r1", "r1": "r2", "r2": "r0", "t0": "r0", **tail}
     links = spark.createDataFrame(list({**chain, **fan, **rings}.items()), "node string, parent string")
     assert {row.node: (row.root, row.depth) for row in chain_roots(links).collect()} == {
         **{node: ("c0", int(node[1:])) for node in chain},

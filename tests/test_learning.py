@@ -149,5 +149,6 @@ def test_clusters_explain_most_of_the_variance(spark, medium_dir, all_cases, tmp
 
 
 def test_empty_clusters_are_filled(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(clustering, "_assign", lambda mixes, *_: mixes.withColumn("cluster", F.pmod(F.hash("counts"), 6)))
+    only_six = F.pmod(F.hash("counts"), 6)
+    monkeypatch.setattr(clustering, "_assign", lambda mixes, *_: mixes.withColumn("cluster", only_six))
     check_clusters(learning.cluster_cases(spark, odd_dir).collect(), cases_of(odd_tables(seed=1)["saved_log"]))

@@ -60,7 +60,8 @@ def test_exactly_the_accepted_traces_cost_nothing(spark):
     traces = ["".join(letters) for length in range(1, 6) for letters in product("abcd", repeat=length)]
     log = as_log(spark, [row for trace in traces for row in trace_rows(trace, trace)])
     costs = alignment_costs(log, [Phase(["a"], "at most once"), Phase(["b", "c"], "any number"), Phase(["d"])])
-    assert {row.case_id for row in costs.where("cost = 0").collect()} == set(filter(re.compile("a?[bc]*d").fullmatch, traces))
+    accepted = {trace for trace in traces if re.fullmatch("a?[bc]*d", trace)}
+    assert {row.case_id for row in costs.where("cost = 0").collect()} == accepted
 
 
 def test_expected_remainders_solve_their_equations(spark, odd_dir, eager_slicing):

@@ -1,8 +1,9 @@
 import gzip
+from collections import Counter
 from datetime import datetime
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from tendertrace.config import ConfigError, TextFormat
@@ -18,21 +19,42 @@ AWKWARD_TEXT = st.none() | st.text('a0 ;,"\\\n\r\t#è😀', max_size=6)
 TIMES = st.datetimes(datetime(1678, 1, 1), datetime(2261, 12, 31))
 
 
-@settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@pytest.fixture(scope="module")
+def tiny_blocks(spark):
+    """A session in which records, and even lines, straddle the blocks of a file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    return session
+
+
+@pytest.mark.parametrize("max_bytes", [2**30, 0], ids=["whole files", "in blocks"])
+@settings(max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.tuples(AWKWARD_TEXT, TIMES, st.floats(allow_nan=False), AWKWARD_TEXT), min_size=40, max_size=60))
-def test_values_survive_writing_and_reading(spark, tmp_path_factory, rows):
+def test_values_survive_writing_and_reading(tiny_blocks, tmp_path_factory, max_bytes, rows):
     path = str(tmp_path_factory.mktemp("text") / "table.csv")
-    write_delimited(spark.createDataFrame(rows, "a string, t timestamp_ntz, x double, b string").coalesce(1), path)
-    read = read_delimited(spark, path, TextFormat(column_types={"t": "timestamp_ntz", "x": "double"}))
+    rows = [*rows, ('many "lines"\n\n' * 40, datetime(2020, 1, 1), 0.5, "x" * 400)]
+    table = tiny_blocks.createDataFrame(rows, "`a.1` string, t timestamp_ntz, x double, b string")
+    write_delimited(table.coalesce(2), path)
+    text = TextFormat(column_types={"t": "timestamp_ntz", "x": "double"}, max_bytes_per_task=max_bytes)
     expected = [tuple(None if value in MISSING_MARKERS else value for value in row) for row in rows]
-    assert list(map(tuple, read.collect())) == expected
+    assert Counter(map(tuple, read_delimited(tiny_blocks, path, text).collect())) == Counter(expected)
+
+
+@pytest.mark.parametrize("max_bytes", [2**30, 0], ids=["whole files", "in blocks"])
+def test_windows_files_are_read_and_parts_must_share_their_header(spark, tmp_path, max_bytes):
+    text = TextFormat(max_bytes_per_task=max_bytes)
+    (tmp_path / "1.csv").write_bytes('\ufeffa;b\r\n1;"x\ny"\r\n\r\n2;\r\n'.encode())
+    assert rows_of(read_delimited(spark, str(tmp_path), text)) == [("1", "x\ny"), ("2", None)]
+    (tmp_path / "2.csv").write_text("b;a\n3;4\n")
+    with pytest.raises(Exception, match="header"):
+        read_delimited(spark, str(tmp_path), text).collect()
 
 
 def test_a_catalog_finds_its_tables_and_types_them_by_name(spark, tmp_path):
     (tmp_path / "old").mkdir()
     for decoy in ("._AWARDS.csv", "notes.txt", "old/awards.csv"):
         (tmp_path / decoy).write_text("cig\nnot a table\n")
-    (tmp_path / "AWARDS.csv").write_bytes('﻿cig;id_aggiudicazione;a.b\r\n007;5;"x ""q"";y"\r\n'.encode())
+    (tmp_path / "AWARDS.csv").write_bytes('\ufeffcig;id_aggiudicazione;a.b\r\n007;5;"x ""q"";y"\r\n'.encode())
     (tmp_path / "ends.csv.gz").write_bytes(gzip.compress(b"id_aggiudicazione;cig\n06;NA\n06;\n"))
     catalog = Catalog(spark, str(tmp_path))
     assert catalog.names == ["AWARDS", "ends"]

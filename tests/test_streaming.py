@@ -49,7 +49,8 @@ def test_alerts_rise_for_silent_cases_and_are_withdrawn_by_late_rows(feed):
 
     assert alerts(("A", "AWARDS", "2020-01-01"), ("B", "AWARDS", "2020-01-01"), ("X", "TESTING", "2020-03-01")) == []
     assert alerts(("X", "TESTING", "2020-03-01 00:00:01")) == [("A", "unsigned"), ("B", "unsigned")]
-    assert alerts(("A", "CONTRACT_START", "2020-03-01"), ("B", "CONTRACT_START", "2020-03-02")) == [("B", "signed_late")]
+    late_rows = ("A", "CONTRACT_START", "2020-03-01"), ("B", "CONTRACT_START", "2020-03-02")
+    assert alerts(*late_rows) == [("B", "signed_late")]
 
 
 def test_a_late_event_unites_two_bursts(feed):
@@ -64,7 +65,8 @@ def test_text_files_stream_and_faulty_rows_are_set_aside(spark, tmp_path):
     (folder / "2.csv").write_text("cig;data_guce;data_guri\n007;2020-01-01 00:00:00;\n008;;\n")
     job = SourceEvents(spark, str(tmp_path / "job"))
     assert job.read().count() == 0
-    events = job.catch_up({"publications": Catalog(spark, str(folder.parent)).stream("publications", files_per_batch=1)})
+    arriving = Catalog(spark, str(folder.parent)).stream("publications", files_per_batch=1)
+    events = job.catch_up({"publications": arriving})
     assert rows_of(events.select("case_id", "event_name")) == [("007", "PUBLICATIONS-EU")]
     assert rows_of(job.quarantined().select("reason", "column_name")) == [
         ("invalid_date", "data_guri"), ("no_case_id", "data_guce"), ("no_case_id", "data_guri")
