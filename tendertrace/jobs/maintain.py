@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from tendertrace.columns import CASE, CASE_LEN, quoted
 from tendertrace.config import Config
 from tendertrace.functions.text import DIGEST_TYPE
-from tendertrace.operators.cases import join_cases, restrict_to_cases
+from tendertrace.operators.cases import join_cases, rows_of_cases
 from tendertrace.operators.extraction import DATE_TEXT, SOURCE_DIGEST, assemble_log, candidate_events
 from tendertrace.operators.filters import union_all
+from tendertrace.operators.skew import spread_join
 from tendertrace.procurement import PROCUREMENT
 from tendertrace.sources.schemas import log_schema
 from tendertrace.sources.versioned import VersionedTable
@@ -75,13 +76,17 @@ class IncrementalLog:
         """
         version, built = self.events.version + 1, self.log.version
         self.events.change(union_all([self.events.empty(), candidate_events(tables, self.config)]), version)
+        before = self.log.read(built)
         if built < 0:
             self.log.replace(assemble_log(self.events.read(), self.config.log), version)
-        else:
-            named = self.events.written_after(built).select(CASE).distinct()
-            events = checkpoint(restrict_to_cases(self.events.read(), named))
-            self.log.change(assemble_log(events, self.config.log), version, cleared=named)
-        return compare_logs(self.log.read(built), self.log.read(version))
+            return compare_logs(before, self.log.read(version))
+
+        named = self.events.written_after(built).select(CASE).distinct()
+        events = checkpoint(rows_of_cases(self.events.read(), named))
+        self.log.change(assemble_log(events, self.config.log), version, cleared=named)
+        rebuilt = compare_logs(spread_join(before, named, [CASE], "left_semi"), self.log.written_after(built))
+        others = before.groupBy(CASE).count().join(named, CASE, "left_anti")
+        return rebuilt.union(others.select(CASE, F.lit("unchanged"), "count", "count"))
 
 
 def compare_logs(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Group cases by their mix of activities."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,16 +13,21 @@ from tendertrace.operators.cases import distinct_events
 from tendertrace.operators.skew import join_counted
 from tendertrace.procurement import LIFECYCLE
 from tendertrace.sources.delimited import write_delimited
-from tendertrace.workspace import checkpoint, checkpoint_counting
+from tendertrace.workspace import checkpoint, checkpoint_counting, concurrently
 
 CLUSTER_MEANS = "cluster_means.csv"
 
+# k-means can settle in a poor local optimum, so the best of several starts is kept.
+_SEEDS = (1, 2, 3)
+
 
 def _assign(mixes: DataFrame, n_mixes: int, k: int) -> DataFrame:
     if n_mixes <= k:
         return mixes.withColumn("cluster", F.row_number().over(Window.orderBy("counts")) - 1)
     points = mixes.withColumn("features", array_to_vector("vector"))
-    model = KMeans(k=k, weightCol="n_cases", predictionCol="cluster", tol=1e-3, seed=1).fit(points)
+    attempts = [KMeans(k=k, weightCol="n_cases", predictionCol="cluster", tol=1e-3, seed=seed) for seed in _SEEDS]
+    models = concurrently(mixes.sparkSession, (partial(attempt.fit, points) for attempt in attempts))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(points).drop("features")
 
 

@@ -218,9 +218,13 @@ class OrderedGroups:
         return [*self.keys, _SLICE] if self.heavy or self.sorts_table else [*self.keys]
 
     @cached_property
-    def _window(self) -> WindowSpec:
+    def _sort_order(self) -> list[Column]:
         names = [part if isinstance(part, str) else f"_order_{index}" for index, part in enumerate(self.order)]
-        return Window.partitionBy(*self._slice_keys).orderBy(*ascending(names))
+        return ascending(names)
+
+    @cached_property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._slice_keys).orderBy(*self._sort_order)
 
     @property
     def _computed_order(self) -> dict[str, Column]:
@@ -244,12 +248,12 @@ class OrderedGroups:
         return rows.drop(_PLACE)
 
     def _arranged(self, sliced: DataFrame, distinct: bool) -> DataFrame:
-        """Shuffle the rows. Their order is computed afterwards, once, so that all windows share one sort."""
+        """Shuffle and sort the rows. Their order is computed in between, once, so that all windows share the sort."""
         if self.sorts_table:
             sliced = sliced.repartitionById(len(self.heavy.cuts) + 1, _SLICE)
         elif self._slice_keys:
             sliced = sliced.repartition(*self._slice_keys)
-        arranged = sliced.withColumns(self._computed_order)
+        arranged = sliced.withColumns(self._computed_order).sortWithinPartitions(*self._slice_keys, *self._sort_order)
         if not distinct:
             return arranged
         leads_its_ties = F.rank().over(self._window) == F.row_number().over(self._window)

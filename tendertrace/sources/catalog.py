@@ -35,7 +35,7 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, folder: str, config: Config = PROCUREMENT):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
         self.config = config
 
     @cached_property

@@ -1,8 +1,11 @@
 """Every ready-made query against its SQL, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tendertrace.cli import named_queries
+from tendertrace.operators.skew import HEAVY_ROWS_SETTING
 from tendertrace.plans.definitions import sql_definitions
 from tests.comparing import assert_same_table, run_sql
 
@@ -24,22 +27,55 @@ ROWS_WHEN_EMPTY = {
 }
 
 
+@pytest.fixture(scope="module")
+def pool():
+    with ThreadPoolExecutor(5) as threads:
+        yield threads, {}
+        threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, pool):
+    """Run this test's query. Small queries mostly wait for planning, so its siblings are started along with it."""
+    threads, started = pool
+
+    def result_and_rows(session, folder, name):
+        result = QUERIES[name](session, folder)
+        return result, result.toArrow()
+
+    def wait(session, folder):
+        for test in request.session.items:
+            if test.originalname == request.node.originalname and test.path == request.path and test not in started:
+                started[test] = threads.submit(result_and_rows, session, folder, test.callspec.params["name"])
+        return started[request.node].result()
+
+    return wait
+
+
+@pytest.fixture(scope="module")
+def slicing_session(spark):
+    session = spark.newSession()
+    session.conf.set(HEAVY_ROWS_SETTING, "1")
+    return session
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_sql(spark, small_dir, capsys, name):
-    result = QUERIES[name](spark, small_dir)
-    assert_same_table(result, run_sql(DEFINITIONS[name], small_dir))
+def test_query_matches_its_sql(spark, small_dir, run, capsys, name):
+    result, rows = run(spark, small_dir)
+    assert_same_table(rows, run_sql(DEFINITIONS[name], small_dir))
     result.explain()
     plan = capsys.readouterr().out
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_sql_on_odd_and_skewed_rows(spark, odd_dir, eager_slicing, name):
-    expected = run_sql(DEFINITIONS[name], odd_dir)
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, odd_dir), expected)
+def test_query_matches_its_sql_on_odd_and_skewed_rows(slicing_session, odd_dir, run, name):
+    _, rows = run(slicing_session, odd_dir)
+    assert rows.num_rows > 0
+    assert_same_table(rows, run_sql(DEFINITIONS[name], odd_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_takes_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+def test_query_takes_empty_tables(spark, empty_dir, run, name):
+    _, rows = run(spark, empty_dir)
+    assert rows.num_rows == ROWS_WHEN_EMPTY.get(name, 0)

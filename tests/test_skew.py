@@ -36,9 +36,8 @@ def plain_shuffles(spark):
 
 
 def largest_partition_share(rows) -> float:
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("p"), "*").groupBy("p").agg(
-        F.count(F.xxhash64(*rows.columns) % 2).alias("count")
-    ).collect()]
+    placed = rows.select(F.spark_partition_id().alias("partition"), *rows.columns).toArrow()
+    sizes = np.bincount(placed["partition"])
     return max(sizes) / sum(sizes)
 
 
