@@ -31,6 +31,7 @@ class Measure:
 
     ``within`` is its value inside one slice. ``summary`` aggregates a slice, given each row's place.
     ``across`` windows the summaries of a group's slices, and ``merge`` combines the two results.
+    Unless a measure ``counts_repeats``, its summary can be taken before repeated rows are dropped.
     """
 
     within: Callable[[WindowSpec], Column]
@@ -146,6 +147,12 @@ def first_known(value: Column | str) -> Measure:
     )
 
 
+def _search_levels(cuts: Sequence[str]) -> list[Sequence[str]]:
+    """Sorted cuts as the levels of a search tree: the middle one, then the middles of the two halves, and so on."""
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    return [cuts[stride - 1 :: 2 * stride] for stride in strides]
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """A grouping, the order within its groups, and where its heavy groups are cut.
@@ -160,9 +167,8 @@ class OrderedGroups:
     sorts_table: bool = False
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Order, n_rows: int | None = None
-    ) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order, n_rows: int | None = None) -> OrderedGroups:
+        """Groups whose scan shuffles by hash. Pass ``n_rows`` if it is known, and a small table is not sampled."""
         return cls(keys, order, find_heavy_keys(rows, keys, order, n_rows))
 
     @classmethod
@@ -171,7 +177,7 @@ class OrderedGroups:
         return cls(keys, order, find_ranges(rows, keys, order), sorts_table=True)
 
     def scan(self, rows: DataFrame, measures: Mapping[str, Measure], distinct: bool = False) -> DataFrame:
-        """Add one column per measure. ``distinct`` first keeps only one of the rows that tie in key and order."""
+        """Add one column per measure. ``distinct`` first drops repeated rows; keys and order must cover all columns."""
         sliced = self._sliced(rows, distinct)
         arranged = self._arranged(sliced, distinct)
         scanned = arranged.select("*", *(each.within(self._window).alias(name) for name, each in measures.items()))
@@ -241,10 +247,9 @@ class OrderedGroups:
         place = F.when(needs_slice, place_of_row(self.keys, self.heavy.cut_by))
         rows = rows.withColumns({_PLACE: place, _SLICE: F.lit(0)})
         places = ArrayType(rows.schema[_PLACE].dataType)
-        cuts, passed = F.sort_array(F.from_json(F.lit(f"[{','.join(self.heavy.cuts)}]"), places)), F.col(_SLICE)
-        for bit in reversed(range(len(self.heavy.cuts).bit_length())):
-            further = passed + (1 << bit)
-            rows = rows.withColumn(_SLICE, F.when(F.get(cuts, further - 1) <= F.col(_PLACE), further).otherwise(passed))
+        for level in _search_levels(self.heavy.cuts):
+            cut = F.get(F.from_json(F.lit(f"[{','.join(level)}]"), places), _SLICE)
+            rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} * 2") + F.when(cut <= F.col(_PLACE), 1).otherwise(0))
         return rows.drop(_PLACE)
 
     def _arranged(self, sliced: DataFrame, distinct: bool) -> DataFrame:
@@ -279,9 +284,7 @@ class OrderedGroups:
         return scanned.join(F.broadcast(across), same_slice, "left").withColumns(merged).drop(*across.columns)
 
 
-def scan_computed(
-    rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Measure]
-) -> DataFrame:
+def scan_computed(rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Measure]) -> DataFrame:
     """``OrderedGroups.scan`` over rows that are costly to compute, and so are saved before they are sampled."""
     rows, n_rows = checkpoint_counting(rows)
     return OrderedGroups.of(rows, keys, order, n_rows).scan(rows, measures)

@@ -22,7 +22,7 @@ MAX_BROADCAST_ROWS = 200_000
 
 _HITS_OF_HEAVY_KEY = 32
 _HITS_PER_SLICE = 8
-_SAMPLE_MERGERS = 8
+_PARTITIONS_PER_MERGER = 500
 _LANE = "_lane"
 
 
@@ -41,7 +41,7 @@ class HeavyKeys:
     """The heavy keys of a table, with points that cut them into slices of similar size.
 
     ``slices`` maps a heavy key's hash to the number of slices it deserves, and ``cuts`` holds the
-    points, each as the JSON of a ``place_of_row`` in the order ``cut_by``. Both come from at most
+    sorted points, each as the JSON of a ``place_of_row`` in the order ``cut_by``. Both come from at most
     ``MAX_SAMPLE_ROWS`` rows, whatever the table's size. ``has_copies`` says that some rows tie too
     often for a cut to part them.
     """
@@ -73,33 +73,38 @@ def _partitions(rows: DataFrame) -> int:
 
 def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order) -> list[Row]:
     """A uniform sample from one scan of the key and order columns, without counting the table first."""
-    place = place_of_row(keys, order) if order else F.struct(F.expr(_hash_sql(keys)))
+    # Without an order only the hash is needed, and a key such as a whole trace may be long.
     start_of_key = place_of_row(keys if order else (), [F.lit(None)])
+    place = place_of_row(keys, order) if order else start_of_key
+    partitions = _partitions(rows)
     return (
         rows.sample(min(1.0, _HITS_OF_HEAVY_KEY / _heavy_rows(rows)), seed=1)
         .select(F.expr(_hash_sql(keys)), place, to_exact_json(start_of_key), F.rand(2))
         .toDF("key", "place", "start_of_key", "draw")
-        .repartition(_SAMPLE_MERGERS, "draw")
+        .repartition(partitions // _PARTITIONS_PER_MERGER + 1, "draw")
         .orderBy("draw")
-        .limit(min(2 * _partitions(rows) * _HITS_OF_HEAVY_KEY, MAX_SAMPLE_ROWS))
+        .limit(min(2 * partitions * _HITS_OF_HEAVY_KEY, MAX_SAMPLE_ROWS))
         .orderBy("place")
         .withColumn("place", to_exact_json(F.col("place")))
         .collect()
     )
 
 
+def _examine_by(rows: DataFrame, keys: Sequence[str], cut_by: Order) -> tuple[list[Row], HeavyKeys]:
+    sample = _sorted_sample(rows, keys, cut_by)
+    hits = Counter(row.key for row in sample)
+    slices = {key: count // _HITS_PER_SLICE for key, count in hits.items() if count >= _HITS_OF_HEAVY_KEY}
+    cuts = [row.place for row in sample[_HITS_PER_SLICE::_HITS_PER_SLICE] if row.key in slices]
+    return sample, HeavyKeys(keys, slices, cuts, cut_by, has_copies=len(set(cuts)) < len(cuts))
+
+
 def _examine(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[list[Row], HeavyKeys]:
     """The first two columns, such as case and time, nearly always part the rows; the rest are read only if not."""
-    cut_by = order[: max(1, 2 - len(keys))]
-    while True:
-        sample = _sorted_sample(rows, keys, cut_by)
-        hits = Counter(row.key for row in sample)
-        slices = {key: count // _HITS_PER_SLICE for key, count in hits.items() if count >= _HITS_OF_HEAVY_KEY}
-        cuts = [row.place for row in sample[_HITS_PER_SLICE::_HITS_PER_SLICE] if row.key in slices]
-        has_copies = len(set(cuts)) < len(cuts)
-        if not has_copies or len(cut_by) == len(order):
-            return sample, HeavyKeys(keys, slices, cuts, cut_by, has_copies)
-        cut_by = order
+    leading = order[: max(1, 2 - len(keys))]
+    sample, heavy = _examine_by(rows, keys, leading)
+    if heavy.has_copies and len(leading) < len(order):
+        return _examine_by(rows, keys, order)
+    return sample, heavy
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Order = (), n_rows: int | None = None) -> HeavyKeys:
@@ -117,8 +122,8 @@ def find_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> HeavyKeys
     """``find_heavy_keys`` with cuts that divide the whole table evenly. Only heavy keys are cut through."""
     sample, heavy = _examine(rows, keys, order)
     stride = max(_HITS_PER_SLICE, len(sample) // (2 * _partitions(rows)))
-    cuts = {row.place if row.key in heavy.slices else row.start_of_key for row in sample[stride::stride]}
-    return replace(heavy, cuts=sorted(cuts))
+    cuts = (row.place if row.key in heavy.slices else row.start_of_key for row in sample[stride::stride])
+    return replace(heavy, cuts=list(dict.fromkeys(cuts)))
 
 
 def spread_join(

@@ -17,7 +17,7 @@ from tendertrace.operators.extraction import event_log
 from tendertrace.operators.profiling import attribute_overview, preview
 from tendertrace.procurement import CONTRACT_END, NOTICE, PROCUREMENT, REGION, TYPE
 from tendertrace.sources.catalog import LISTED_IDS, Catalog
-from tendertrace.workspace import new_folder
+from tendertrace.workspace import concurrently, new_folder
 
 
 def build_event_log(
@@ -66,9 +66,13 @@ def export_sorted_log(spark: SparkSession, data_dir: str, output_dir: str | None
 def upsert_log_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a newly built log into a store that starts as the saved log, replacing reissued cases whole."""
     catalog, store = Catalog(spark, data_dir), LogStore(spark, output_dir or new_folder(spark, "store"))
-    if store.table.version < 0:
-        store.start_from(catalog.log())
-    store.merge(event_log(catalog.mapped_tables(), PROCUREMENT))
+
+    def start_once() -> None:
+        if store.table.version < 0:
+            store.start_from(catalog.log())
+
+    _, update = concurrently(spark, [start_once, lambda: event_log(catalog.mapped_tables(), PROCUREMENT)])
+    store.merge(update)
     return store.read()
 
 

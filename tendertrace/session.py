@@ -5,10 +5,8 @@ from pyspark.sql import SparkSession
 _AT_STARTUP = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of each column expression triples the time to build wide plans.
+    # Recording the Python call site of each column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The default page is up to 64 MB, which every sort and hash table of every task has to clear first.
-    "spark.buffer.pageSize": "8m",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
