@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from tendertrace.config import Config, ConfigError, load_config
@@ -58,7 +59,7 @@ class Commands:
         folder = getattr(self.options, name) or getattr(self.config.folders, name)
         if folder is None:
             raise ConfigError(f"give --{name.replace('_', '-')}, or set folders.{name} in the configuration")
-        return folder
+        return folder.rstrip("/")
 
     def _log(self, default: str) -> DataFrame:
         return read_log(self.spark, self.options.log or f"{self._folder('output')}/{default}", self.config)
@@ -115,7 +116,7 @@ class Commands:
         read_first_rows(self.spark, self.options.file, self.config.text, rows).show(rows)
 
     def query(self) -> None:
-        """Run a ready-made procurement query; show its first rows, or save it with --output."""
+        """Run a ready-made query, always under the procurement preset; show its first rows, or save it."""
         query, output = named_queries()[self.options.name], self.options.output
         saves = {"output_dir": output} if "output_dir" in inspect.signature(query).parameters else {}
         result = query(self.spark, self._folder("catalog"), **saves)
@@ -165,7 +166,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         config = load_config(options.config)
         options.command(Commands(create_session(options.master), config, options))
-    except (ConfigError, InvalidDateError, FileExistsError, FileNotFoundError) as error:
+    except (ConfigError, InvalidDateError, FileExistsError, FileNotFoundError, SparkRuntimeException) as error:
         logger.error("%s", error)
         return 1
     return 0

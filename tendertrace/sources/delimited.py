@@ -1,6 +1,7 @@
 """Delimited text that comes back as it was written: quotes, line breaks, edge spaces and leading zeros."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
@@ -25,14 +26,20 @@ def reader_options(text: TextFormat) -> dict:
     }
 
 
-def _typed_or_fail(name: str, kind: str, path: str) -> Column:
-    text = F.col(quoted(name))
-    typed = text.try_cast(kind)
+def _typed_or_null(text: Column, kind: str) -> Column:
+    if kind in ("int", "bigint"):
+        # Data-frame tools write the integers of a column that has gaps as "12.0".
+        return F.regexp_replace(text, r"\.0+$", "").try_cast(kind)
     if kind == "double":
         # The JVM would read "12d" and "12f" as numbers.
-        typed = F.when(~text.rlike(r"[\d.][dDfF]\s*$"), typed)
+        return F.when(~text.rlike(r"[\d.][dDfF]\s*$"), text.try_cast(kind))
+    return text.try_cast(kind)
+
+
+def _typed_or_fail(name: str, kind: str, path: str) -> Column:
+    text = F.col(quoted(name))
     complaint = F.concat(F.lit(f"{path}: column {name} holds text that is not {kind}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(typed, F.raise_error(complaint)))
+    return F.when(text.isNotNull(), F.coalesce(_typed_or_null(text, kind), F.raise_error(complaint)))
 
 
 def apply_types(as_text: DataFrame, column_types: Mapping[str, str], path: str) -> DataFrame:
@@ -45,6 +52,20 @@ def apply_types(as_text: DataFrame, column_types: Mapping[str, str], path: str)
     return nan_as_null(missing_as_null(as_text).withColumns(casts))
 
 
+def _is_windows_file(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a single file with CRLF line ends. The parts of a folder need not agree on theirs."""
+    lines = spark.read.text(path, lineSep="\n")
+    return len(lines.inputFiles()) == 1 and any(header.value.endswith("\r") for header in lines.take(1))
+
+
+def _read_as_text(spark: SparkSession, path: str, text: TextFormat) -> DataFrame:
+    reader = spark.read.options(**reader_options(text))
+    # Left to detect Windows line ends by itself, Spark would also rewrite those inside quoted fields.
+    if text.multiline and _is_windows_file(spark, path):
+        reader = reader.option("lineSep", "\r\n")
+    return reader.csv(path)
+
+
 def _records(spark: SparkSession, path: str) -> DataFrame:
     """The records of files whose quoted fields hold line breaks, read block by block, with ``is_header``.
 
@@ -86,7 +107,7 @@ def _read_in_blocks(spark: SparkSession, path: str, schema: StructType, text: Te
 
 def read_delimited(spark: SparkSession, path: str, text: TextFormat) -> DataFrame:
     """Read a file, or a folder of parts, with a header. Nothing is inferred, so ids keep their leading zeros."""
-    as_text = spark.read.options(**reader_options(text)).csv(path)
+    as_text = _read_as_text(spark, path, text)
     # Spark's own reader gives a file with line breaks in its fields to one task, however large it is.
     if text.multiline and files.largest_file_size(spark, path) > text.max_bytes_per_task:
         as_text = _read_in_blocks(spark, path, as_text.schema, text)
@@ -99,10 +120,10 @@ def read_first_rows(spark: SparkSession, path: str, text: TextFormat, limit: int
     Parts are opened in name order until they have given enough rows. Each is read from its start by
     a single task, which stops at the limit and makes the result repeatable.
     """
-    unsplit = spark.read.options(**reader_options(text)).option("multiLine", True)
     heads = []
     for part in files.data_files(spark, path):
-        heads.append(apply_types(unsplit.csv(part.path).limit(limit), text.column_types, part.path))
+        unsplit = _read_as_text(spark, part.path, replace(text, multiline=True))
+        heads.append(apply_types(unsplit.limit(limit), text.column_types, part.path))
         limit -= heads[-1].count()
         if limit == 0:
             break

@@ -43,8 +43,8 @@ def test_values_survive_writing_and_reading(tiny_blocks, tmp_path_factory, max_b
 @pytest.mark.parametrize("max_bytes", [2**30, 0], ids=["whole files", "in blocks"])
 def test_windows_files_are_read_and_parts_must_share_their_header(spark, tmp_path, max_bytes):
     text = TextFormat(max_bytes_per_task=max_bytes)
-    (tmp_path / "1.csv").write_bytes('\ufeffa;b\r\n1;"x\ny"\r\n\r\n2;\r\n'.encode())
-    assert rows_of(read_delimited(spark, str(tmp_path), text)) == [("1", "x\ny"), ("2", None)]
+    (tmp_path / "1.csv").write_bytes('\ufeffa;b\r\n1;"x\r\ny\nz"\r\n\r\n2;\r\n'.encode())
+    assert rows_of(read_delimited(spark, str(tmp_path), text)) == [("1", "x\r\ny\nz"), ("2", None)]
     (tmp_path / "2.csv").write_text("b;a\n3;4\n")
     with pytest.raises(Exception, match="header"):
         read_delimited(spark, str(tmp_path), text).collect()
@@ -55,7 +55,7 @@ def test_a_catalog_finds_its_tables_and_types_them_by_name(spark, tmp_path):
     for decoy in ("._AWARDS.csv", "notes.txt", "old/awards.csv"):
         (tmp_path / decoy).write_text("cig\nnot a table\n")
     (tmp_path / "AWARDS.csv").write_bytes('\ufeffcig;id_aggiudicazione;a.b\r\n007;5;"x ""q"";y"\r\n'.encode())
-    (tmp_path / "ends.csv.gz").write_bytes(gzip.compress(b"id_aggiudicazione;cig\n06;NA\n06;\n"))
+    (tmp_path / "ends.csv.gz").write_bytes(gzip.compress(b"id_aggiudicazione;cig\n06;NA\n06;\n6.0;\n"))
     catalog = Catalog(spark, str(tmp_path))
     assert catalog.names == ["AWARDS", "ends"]
     assert catalog.raw("awards").first().asDict() == {"cig": "007", "id_aggiudicazione": 5, "a.b": 'x "q";y'}

@@ -21,7 +21,7 @@ def lose_last_commit(job_folder) -> None:
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_shuffled_repeated_and_replayed_batches_give_the_batch_answer(spark, odd_dir, tmp_path, name):
+def test_shuffled_repeated_and_replayed_batches_give_the_batch_answer(spark, odd_dir, eager_slicing, tmp_path, name):
     tables, arrivals, job_folder = odd_tables(seed=1), tmp_path / "in", tmp_path / "job"
     write_part(arrivals / "listed_ids.parquet", "listed_ids", tables.pop("listed_ids"))
     for batch in range(3):
