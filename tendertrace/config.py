@@ -48,7 +48,7 @@ class TextFormat:
     """How delimited files are laid out. Columns without a declared type stay text.
 
     ``multiline`` allows line breaks inside quotes. Files larger than ``max_bytes_per_task`` then cost
-    an extra shuffle to be read in parallel; turn it off for files without such line breaks.
+    a copy and a shuffle to be read in parallel; turn it off for files without such line breaks.
     """
 
     separator: str = ";"

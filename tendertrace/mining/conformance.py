@@ -1,4 +1,4 @@
-"""How far cases depart from the prescribed lifecycle, and from what is usual in their own log."""
+"""Which cases break the lifecycle's ordering rules, and which depart from what is usual in their own log."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -8,13 +8,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendertrace import procurement as activity
 from tendertrace.columns import CASE, EVENT, TIME, literals
 from tendertrace.mining.maps import FROM, TO, marked_steps
-from tendertrace.operators.cases import cases_in_order, event_columns, scan_events
+from tendertrace.operators.cases import scan_events
 from tendertrace.operators.ordered import Measure, overall, position, running_count, scan_computed
 from tendertrace.operators.skew import join_counted
-from tendertrace.procurement import LIFECYCLE
+from tendertrace.procurement import (
+    AWARD,
+    CONTRACT_END,
+    CONTRACT_START,
+    LIFECYCLE,
+    NOTICE,
+    PROGRESS,
+    REPRISE,
+    SUSPENSION,
+    TESTING,
+)
 from tendertrace.workspace import checkpoint_counting, checkpoint_tallying
 
 
@@ -58,11 +67,11 @@ def nothing_after(name: str, but: Sequence[str] = ()) -> Rule:
 
 def procurement_rules() -> dict[str, Rule]:
     return {
-        "notice_not_first": starts_with(activity.NOTICE),
-        "start_without_award": needs_earlier(activity.CONTRACT_START, activity.AWARD),
-        "progress_without_start": needs_earlier(activity.PROGRESS, activity.CONTRACT_START),
-        "suspension_not_resumed": needs_later(activity.SUSPENSION, activity.REPRISE),
-        "activity_after_end": nothing_after(activity.CONTRACT_END, but=[activity.TESTING]),
+        "notice_not_first": starts_with(NOTICE),
+        "start_without_award": needs_earlier(CONTRACT_START, AWARD),
+        "progress_without_start": needs_earlier(PROGRESS, CONTRACT_START),
+        "suspension_not_resumed": needs_later(SUSPENSION, REPRISE),
+        "activity_after_end": nothing_after(CONTRACT_END, but=[TESTING]),
     }
 
 
@@ -79,88 +88,6 @@ def rule_violations(log: DataFrame, rules: Mapping[str, Rule], lifecycle: Sequen
     )
 
 
-@dataclass(frozen=True)
-class Phase:
-    """A step of a prescribed process: any of its activities, ``once``, ``at most once`` or ``any number`` of times."""
-
-    activities: Sequence[str]
-    occurs: str = "once"
-
-    def __post_init__(self) -> None:
-        if self.occurs not in ("once", "at most once", "any number"):
-            raise ValueError(f"a phase cannot occur {self.occurs!r}")
-
-
-STANDARD_PHASES = (
-    Phase([activity.NOTICE]),
-    Phase([activity.EU_PUBLICATION, activity.NATIONAL_PUBLICATION], "any number"),
-    Phase([activity.AWARD]),
-    Phase([activity.CONTRACT_START]),
-    Phase(
-        [activity.SUBCONTRACT, activity.PROGRESS, activity.SUSPENSION, activity.REPRISE, activity.VARIANT], "any number"
-    ),
-    Phase([activity.CONTRACT_END]),
-    Phase([activity.TESTING], "at most once"),
-)
-
-
-def alignment_costs(
-    log: DataFrame, phases: Sequence[Phase] = STANDARD_PHASES, lifecycle: Sequence[str] = LIFECYCLE
-) -> DataFrame:
-    """Each case's fewest deleted and inserted events that make it follow the phases, and the fitness that gives.
-
-    Deleting every event and inserting every required phase always works; each matched event saves a
-    deletion, and in a required phase an insertion too. A block of events becomes a matrix of the best
-    savings from each phase to each later one. Matrices chain by max-plus product, so the blocks of a
-    long case are evaluated independently.
-    """
-    phase_of = {name: number for number, phase in enumerate(phases, 1) for name in phase.activities}
-    if len(phase_of) != sum(len(phase.activities) for phase in phases):
-        raise ValueError("an activity may belong to only one phase")
-    n_required = sum(phase.occurs == "once" for phase in phases)
-    is_required = F.lit([phase.occurs == "once" for phase in phases])
-    is_repeatable = F.lit([phase.occurs == "any number" for phase in phases])
-    states = range(len(phases) + 1)
-    only_forwards = [[0 if end >= start else None for end in states] for start in states]
-    nothing_saved = F.lit(only_forwards).cast("array<array<bigint>>")
-
-    def match_run(best: Column, phase: Column, length: Column) -> Column:
-        """The savings after a run of events of one phase: all of them match, or only one."""
-        matched = F.when(F.element_at(is_repeatable, phase), F.get(best, phase) + length).otherwise(
-            F.get(best, phase - 1) + 1 + F.element_at(is_required, phase).cast("int")
-        )
-        return F.transform(best, lambda saved, state: F.greatest(saved, F.when(state >= phase, matched)))
-
-    def savings_of_block(block: Column, opens_case: Column) -> Column:
-        def progress(savings: Column, done: Column) -> Column:
-            return F.struct(savings.alias("savings"), done.alias("done"))
-
-        def take_run(so_far: Column, end: Column) -> Column:
-            phase, length = F.element_at(block, end), end - so_far["done"]
-            return progress(F.transform(so_far["savings"], lambda best: match_run(best, phase, length)), end)
-
-        places = F.sequence(F.lit(1), F.size(block))
-        run_ends = F.filter(places, lambda end: ~F.element_at(block, end).eqNullSafe(F.get(block, end)))
-        starts = F.when(opens_case, F.slice(nothing_saved, 1, 1)).otherwise(nothing_saved)
-        return F.aggregate(run_ends, progress(starts, F.lit(0)), take_run)["savings"]
-
-    def product(left: Column, right: Column) -> Column:
-        def best_through(row: Column, end: Column) -> Column:
-            return F.array_max(F.zip_with(row, right, lambda saved, onward: saved + F.get(onward, end)))
-
-        return F.transform(left, lambda row: F.transform(row, lambda _, end: best_through(row, end)))
-
-    def chain(matrices: Column) -> Column:
-        return F.aggregate(F.slice(matrices, 2, F.size(matrices)), F.get(matrices, 0), product)
-
-    phase = F.coalesce(*(F.when(_is(name), number) for name, number in phase_of.items()))
-    totals = {"n_events": (F.sum, F.lit(1))}
-    cases = cases_in_order(log, lifecycle).fold(event_columns(log), phase, savings_of_block, chain, totals)
-    worst = F.col("n_events") + n_required
-    cost = worst - F.col("folded")[0][len(phases)]
-    return cases.select(CASE, "n_events", cost.alias("cost"), (1 - cost / worst).alias("fitness"))
-
-
 def surprise_scores(log: DataFrame, top_percent: float = 1, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
     """Each case's mean negative log-likelihood per step, under the log's own step probabilities with add-one smoothing.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendertrace.mining import conformance, discovery, maps, traces
+from tendertrace.mining import alignment, conformance, discovery, maps, traces
 from tendertrace.procurement import TYPE
 from tendertrace.sources.catalog import Catalog
 
@@ -54,7 +54,7 @@ def conformance_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def lifecycle_alignment_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each case lies from the standard lifecycle, as the fewest extra and missing events."""
-    return conformance.alignment_costs(Catalog(spark, data_dir).log())
+    return alignment.alignment_costs(Catalog(spark, data_dir).log())
 
 
 def score_unusual_cases(spark: SparkSession, data_dir: str, top_percent: float = 1.0) -> DataFrame:

@@ -12,6 +12,7 @@ from tendertrace.columns import quoted
 from tendertrace.config import TextFormat
 from tendertrace.functions.missing import missing_as_null, nan_as_null
 from tendertrace.sources import files
+from tendertrace.workspace import stage
 
 
 def reader_options(text: TextFormat) -> dict:
@@ -80,6 +81,8 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS line",
         "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS odd",
     )
+    # Where blocks begin depends on the cluster's size at the time of a scan, so both counts must come from one scan.
+    lines = stage(lines, "lines")
     blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"))
     odd_before = F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")
     in_block = Window.partitionBy("file", "block").orderBy("line")

@@ -93,30 +93,39 @@ class ThresholdRouting(StreamJob):
 class NoticeAwardMatches(StreamJob):
     """Matches each award with its tender's notices of the preceding days, whichever arrives first.
 
-    Both sides are keyed by tender and stretch of time. That spreads a busy tender over state
-    partitions, and an award is compared only with notices that could match it.
+    Both sides are keyed by tender and stretch of time, so an award meets only notices that could
+    match it, and a busy tender spreads over state partitions. Within a stretch its awards are dealt
+    into ``lanes``, each of which keeps a copy of the notices. Neither setting may change on a restart.
     """
 
     _SCHEMA = (
         f"{TENDER} string, notice_time timestamp_ntz, "
         f"{AWARD_ID} bigint, award_time timestamp_ntz, days_to_award double"
     )
-    _STRETCH_DAYS = 90
 
-    def __init__(self, spark: SparkSession, folder: str, within_days: int = 180):
+    def __init__(self, spark: SparkSession, folder: str, within_days: int = 180, lanes: int = 2):
         super().__init__(spark, folder)
         self.within_days = within_days
+        self.lanes = lanes
         self.path = f"{folder}/matches"
 
     def writer(self, notices: DataFrame, awards: DataFrame) -> DataStreamWriter:
-        last_moment = F.col("notice_time") + days(self.within_days)
-        stretches = F.sequence(*(day_bucket(limit, self._STRETCH_DAYS) for limit in ("notice_time", last_moment)))
         notices = notices.select(TENDER, parse_time("data_pubblicazione").alias("notice_time"))
         awards = awards.select(TENDER, AWARD_ID, parse_time("data_aggiudicazione_definitiva").alias("award_time"))
-        published = first_arrivals(notices.dropna()).withColumn("stretch", F.explode(stretches))
-        awarded = first_arrivals(awards.dropna()).withColumn("stretch", day_bucket("award_time", self._STRETCH_DAYS))
+        last_moment = F.col("notice_time") + days(self.within_days)
+        stretches = F.sequence(day_bucket("notice_time", self.within_days), day_bucket(last_moment, self.within_days))
+        published = (
+            first_arrivals(notices.dropna())
+            .withColumn("stretch", F.explode(stretches))
+            .withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
+        )
+        awarded = (
+            first_arrivals(awards.dropna(subset=[TENDER, "award_time"]))
+            .withColumn("stretch", day_bucket("award_time", self.within_days))
+            .withColumn("lane", F.pmod(F.hash(AWARD_ID, "award_time"), F.lit(self.lanes)))
+        )
         in_time = F.col("award_time").between(F.col("notice_time"), last_moment)
-        matches = published.join(awarded, [TENDER, "stretch"]).where(in_time)
+        matches = published.join(awarded, [TENDER, "stretch", "lane"]).where(in_time)
         waited = days_between("notice_time", "award_time").alias("days_to_award")
         rows = matches.select(TENDER, "notice_time", AWARD_ID, "award_time", waited)
         return rows.writeStream.format("parquet").option("path", self.path)

@@ -10,7 +10,7 @@ from itertools import pairwise, product
 import pytest
 
 from tendertrace.mining import maps
-from tendertrace.mining.conformance import Phase, alignment_costs
+from tendertrace.mining.alignment import Phase, alignment_costs
 from tendertrace.mining.discovery import discover_trees
 from tendertrace.operators import ordered
 from tendertrace.plans import mining

@@ -5,7 +5,7 @@ import pytest
 from tendertrace.plans import streams
 from tendertrace.plans.definitions import sql_definitions
 from tendertrace.sources.catalog import Catalog
-from tendertrace.streaming.cases import CaseBursts, OverdueSignings
+from tendertrace.streaming.cases import CaseBursts, CaseStates, OverdueSignings
 from tendertrace.streaming.ingestion import SourceEvents
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.made_up import log_rows, odd_tables, write_part
@@ -58,6 +58,24 @@ def test_a_late_event_unites_two_bursts(feed):
     assert rows_of(feed(CaseBursts, ("A", "VARIANTS", "2020-03-31")).select("n_events")) == [(3,)]
 
 
+def test_a_watching_job_picks_up_new_files(spark, tmp_path):
+    folder = tmp_path / "in" / "saved_log.parquet"
+    write_part(folder / "part-0.parquet", "saved_log", log_rows(("A", "AWARDS", "2020-02-01")))
+    write_part(tmp_path / "upload.parquet", "saved_log", log_rows(("A", "SUSPENSIONS", "2020-01-15")))
+    job = CaseStates(spark, str(tmp_path / "job"))
+    query = job.start(Catalog(spark, str(folder.parent)).log_stream(), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.read().select("status", "current_event")) == [("awarded", "AWARDS")]
+        (tmp_path / "upload.parquet").rename(folder / "part-1.parquet")
+        # The first wait can end on a listing that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert rows_of(job.read().select("status", "current_event")) == [("suspended", "AWARDS")]
+    finally:
+        query.stop()
+
+
 def test_text_files_stream_and_faulty_rows_are_set_aside(spark, tmp_path):
     folder = tmp_path / "in" / "publications.csv"
     folder.mkdir(parents=True)
