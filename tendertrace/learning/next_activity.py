@@ -1,7 +1,8 @@
 """Forecast a case's next activity from what followed in the same context before.
 
-A context is the current activity, then the one before, the contract type and how far the case has
-come. The longest beginning of it that training has seen often enough decides. The model is a table.
+A context is the current activity, how far the case has come, the activity before and the contract
+type. The longest beginning of it that training has seen often enough decides, so a case longer than
+any in training is not mistaken for a short one of its type. The model is a table.
 """
 
 from datetime import datetime
@@ -23,7 +24,10 @@ _CONTEXT_LENGTH = 4
 
 
 def _fit(examples: DataFrame) -> DataFrame:
-    """One ``guess`` per context: the most frequent next activity and its share. The empty context guesses the end."""
+    """One ``guess`` per context: the most frequent next activity. The empty context guesses the end.
+
+    A winner's plain share overstates its chance in a thin context, so the confidence is add-one smoothed.
+    """
     beginnings = F.explode(F.array(*(F.slice("context", 1, length) for length in range(_CONTEXT_LENGTH + 1))))
     counts = (
         examples.groupBy("context", "actual_next")
@@ -36,15 +40,16 @@ def _fit(examples: DataFrame) -> DataFrame:
     best = F.min_by(F.struct("actual_next", "n"), F.when(eligible, F.struct(-F.col("n"), "actual_next")))
     return (
         counts.groupBy("context")
-        .agg(best.alias("best"), F.sum("n").alias("n"))
+        .agg(best.alias("best"), F.sum("n").alias("n"), F.count("*").alias("n_outcomes"))
         .where((F.size("context") <= 1) | (F.col("n") >= MIN_EXAMPLES))
-        .selectExpr("context", "struct(best.actual_next AS predicted_next, best.n / n AS confidence) AS guess")
+        .withColumn("confidence", F.expr("(best.n + 1) / (n + n_outcomes)"))
+        .selectExpr("context", "struct(best.actual_next AS predicted_next, confidence) AS guess")
     )
 
 
 def forecast_next_activity(log: DataFrame, cutoff: datetime, output_dir: str) -> DataFrame:
     """For each event of a later case: the activity forecast to come next, or ``END``, and its probability."""
-    context = F.array(EVENT, "previous_event", TYPE, F.floor(F.log2("position")).cast("string")).alias("context")
+    context = F.array(EVENT, F.floor(F.log2("position")).cast("string"), "previous_event", TYPE).alias("context")
     examples = checkpoint(cases_at_each_event(log, cutoff).select(CASE, EVENT, TIME, "actual_next", TRAINING, context))
 
     model = write_parquet(_fit(examples.where(TRAINING)), f"{output_dir}/{MODEL}")

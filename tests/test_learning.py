@@ -152,3 +152,12 @@ def test_empty_clusters_are_filled(spark, odd_dir, monkeypatch):
     only_six = F.pmod(F.hash("counts"), 6)
     monkeypatch.setattr(clustering, "_assign", lambda mixes, *_: mixes.withColumn("cluster", only_six))
     check_clusters(learning.cluster_cases(spark, odd_dir).collect(), cases_of(odd_tables(seed=1)["saved_log"]))
+
+
+def test_a_far_longer_case_than_any_in_training_falls_back_on_its_activity(spark, tmp_path):
+    usual = {"W": ["PROGRESS_STATES"] * 6 + ["CONTRACT_END"], "U": ["PROGRESS_STATES"] * 2 + ["CONTRACT_END"]}
+    rows = [row for kind in usual for n in range(150) for row in trace_rows(f"{kind}{n}", usual[kind], **{TYPE: kind})]
+    rows += trace_rows("umbrella", ["PROGRESS_STATES"] * 2000, datetime(2022, 1, 1), **{TYPE: "U"})
+    learning.predict_next_activity(spark, write_tables(tmp_path, {"saved_log": rows}), str(tmp_path))
+    metrics = json.loads((tmp_path / "metrics.json").read_text())
+    assert metrics["model_accuracy"] >= metrics["baseline_accuracy"] - 0.01 > 0.98
