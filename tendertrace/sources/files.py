@@ -37,6 +37,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def is_half_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into this folder is under way or was stopped. Other tools leave no marker either way."""
+    return exists(spark, f"{folder}/_temporary") and not is_complete(spark, folder)
+
+
 def _statuses(spark: SparkSession, path: str) -> list:
     file_system, location = _locate(spark, path)
     return list(file_system.listStatus(location)) if file_system.exists(location) else []

@@ -11,6 +11,7 @@ from tendertrace.columns import CASE, quoted
 from tendertrace.config import Config, TextFormat, require_columns
 from tendertrace.functions.missing import missing_as_null, nan_as_null
 from tendertrace.procurement import LISTED_ID, PROCUREMENT
+from tendertrace.sources import files
 from tendertrace.sources.delimited import read_delimited, write_delimited
 from tendertrace.sources.schemas import column_types, log_schema
 from tendertrace.workspace import stage
@@ -25,6 +26,8 @@ def read_log(spark: SparkSession, path: str, config: Config = PROCUREMENT) -> Da
 
     Text is parsed once, into the shared folder, because most analyses scan their log twice.
     """
+    if files.is_half_written(spark, path):
+        raise FileNotFoundError(f"the log at {path} was not written to its end")
     schema = log_schema(config)
     if is_parquet(path):
         return nan_as_null(spark.read.schema(schema).parquet(path))

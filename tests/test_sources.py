@@ -96,6 +96,12 @@ def test_a_text_log_must_have_all_its_columns(spark, tmp_path):
         read_log(spark, str(tmp_path / "log.csv"))
 
 
+def test_a_half_written_log_is_not_read(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="not written to its end"):
+        read_log(spark, str(tmp_path))
+
+
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     for n_rows in (3, 2):
         write_delimited(spark.range(n_rows), str(tmp_path / "out"))
