@@ -21,6 +21,7 @@ LINKS_PER_TASK = 20_000
 
 _LINKS_PER_BUCKET = 2_000
 _ARROW_BATCHES_AT_ONCE = 50
+_LINKS_PER_PARTITION = 250_000
 
 
 def _join(rows: DataFrame, at_most: int, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,7 +59,8 @@ def chain_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def _smallest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def smallest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, and links that fit into one task: the smallest node that each is connected to."""
     label = np.arange(n_nodes)
     while (label[left] != label[right]).any():
         np.minimum.at(label, np.maximum(label[left], label[right]), np.minimum(label[left], label[right]))
@@ -73,7 +75,7 @@ def _as_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         links = pd.concat(run)
         ends, ranks = np.concatenate([links.a, links.b]), np.concatenate([links.rank_a, links.rank_b])
         nodes = pd.Index(pd.unique(ends[np.argsort(ranks)]))
-        centres = nodes[_smallest_reachable(nodes.get_indexer(links.a), nodes.get_indexer(links.b), len(nodes))]
+        centres = nodes[smallest_reachable(nodes.get_indexer(links.a), nodes.get_indexer(links.b), len(nodes))]
         yield pd.DataFrame({"a": nodes, "b": centres})[nodes != centres]
 
 
@@ -100,7 +102,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, n_links = checkpoint_counting(links.select("a", "b"))
     merges = []
     while n_links:
-        leaders, n_nodes, remaining = _contract(links, seed=len(merges))
+        # The more links a task sees together, the more paths it shortens, so partitions are not left nearly empty.
+        leaders, n_nodes, remaining = _contract(links.coalesce(n_links // _LINKS_PER_PARTITION + 1), seed=len(merges))
         merges.append((leaders, n_nodes))
         links, n_links = checkpoint_counting(remaining)
 
