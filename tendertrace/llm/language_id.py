@@ -135,8 +135,8 @@ def fit_language_model(
     Landmarks are drawn evenly from the languages; allow a dozen or more for each.
     """
     labelled = docs.where("lang IS NOT NULL").selectExpr("doc_id", "text", "lang AS label")
-    sample = balanced_sample(labelled, max_examples).select("label", "turn", _letters("text").alias("letters"))
-    examples = checkpoint(sample).where("letters IS NOT NULL")
+    sample = balanced_sample(labelled, ["doc_id", "text"], max_examples)
+    examples = checkpoint(sample.select("label", "turn", _letters("text").alias("letters"))).where("letters IS NOT NULL")
     languages = sorted(row.label for row in examples.select("label").distinct().collect())
     landmarks = _landmarks(examples, spectrum, n_landmarks)
     if not languages:

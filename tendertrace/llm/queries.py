@@ -5,19 +5,37 @@ from pyspark.sql import functions as F
 
 from tendertrace.llm.decontamination import find_contamination
 from tendertrace.llm.exact_dedup import find_exact_duplicates
+from tendertrace.llm.html_extraction import extract_main_text, fit_extractor
 from tendertrace.llm.language_id import fit_language_model, identify_languages
+from tendertrace.llm.license_model import fit_license_model
+from tendertrace.llm.licenses import scan_licenses
+from tendertrace.llm.lm_scoring import score_documents
 from tendertrace.llm.mixing import Mix, plan_mix
+from tendertrace.llm.page_layouts import labelled_layouts
 from tendertrace.llm.simhash import find_near_duplicates
 from tendertrace.llm.tables import in_fold
 from tendertrace.llm.text import or_empty
+from tendertrace.llm.toxicity import fit_toxicity_model, score_toxicity
+from tendertrace.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 
 TRAINING_MIX = Mix(weights=(5, 2, 1), total_share=1.5, max_epochs=2)
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's main text, from an extractor trained on the built-in layouts."""
+    return extract_main_text(read_table(spark, folder, "pages"), fit_extractor(labelled_layouts(spark)))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, from a model that has not seen the held-out quarter of them."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
@@ -31,6 +49,13 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return find_exact_duplicates(docs, carry=["text_sha256"])
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of the held-out fifth."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    model = fit_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id in its group of near copies."""
     groups = find_near_duplicates(read_table(spark, folder, "documents"))
@@ -42,6 +67,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan_mix(read_table(spark, folder, "documents"), TRAINING_MIX)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability and perplexity, under a model that has not seen the held-out seventh."""
+    return score_documents(read_table(spark, folder, "documents"), held_out=in_fold(7, 2))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return judge_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document declares, or ``unknown``."""
+    return scan_licenses(read_table(spark, folder, "documents"), fit_license_model(spark))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains."""
     return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

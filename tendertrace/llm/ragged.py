@@ -29,6 +29,10 @@ class Ragged:
     def starts(self) -> np.ndarray:
         return np.cumsum(self.lengths) - self.lengths
 
+    def as_lists(self, values: pa.Array) -> pa.Array:
+        """Any values, as Arrow lists of these lengths."""
+        return pa.ListArray.from_arrays(np.append(self.starts, len(values)).astype(np.int32), values)
+
     def sums(self, per_value: np.ndarray, dtype: type | None = None) -> np.ndarray:
         """Add up, list by list, an array with one entry or row per value. An empty list gives zero."""
         totals = np.zeros((len(self.lengths), *per_value.shape[1:]), dtype or per_value.dtype)
@@ -46,18 +50,23 @@ class Ragged:
         shifts = self.starts[rows] - (np.cumsum(lengths) - lengths)
         return Ragged(self.values[np.arange(lengths.sum()) + np.repeat(shifts, lengths)], lengths)
 
-    def pieces(self, n_values: int) -> Iterator[Ragged]:
+    def pieces(self, n_values: int = _VALUES_AT_ONCE) -> Iterator[Ragged]:
         """Consecutive runs of whole lists, each with fewer than ``n_values`` values before its last list."""
         starts = self.starts
         cuts = np.flatnonzero(np.diff(starts // n_values)) + 1
         return map(Ragged, np.split(self.values, starts[cuts]), np.split(self.lengths, cuts))
 
 
+def schema_replacing(rows: DataFrame, column: str, schema: str) -> StructType:
+    """The rows' schema without one column, and with the columns of ``schema`` at its end."""
+    return StructType([*rows.drop(column).schema, *StructType.fromDDL(schema)])
+
+
 def summarize_lists(
     rows: DataFrame, column: str, summarize: Callable[[Ragged], Sequence[np.ndarray]], schema: str
 ) -> DataFrame:
     """Replace a column of lists by the columns of ``schema``, which ``summarize`` computes for a few lists at a time."""
-    result = StructType([*rows.drop(column).schema, *StructType.fromDDL(schema)])
+    result = schema_replacing(rows, column, schema)
 
     def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

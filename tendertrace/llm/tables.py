@@ -64,12 +64,12 @@ def sieve(rows: DataFrame, members: DataFrame, keys: Sequence[str], n_bits: int
     return probed.withColumn("passes", F.getbit("sieve_bits", bit).eqNullSafe(1)).drop(*bit_set.columns)
 
 
-def balanced_sample(examples: DataFrame, n_rows: int) -> DataFrame:
-    """About ``n_rows`` examples or fewer, with an equal quota for each ``label``.
+def balanced_sample(examples: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """About ``n_rows`` examples or fewer, drawn by their keys, with an equal quota for each ``label``.
 
     The added column ``turn`` is roughly a row's rank within its label, so ordering by it takes the labels in turns.
     """
     sizes, n_labels = checkpoint_counting(examples.groupBy("label").agg(F.count("*").alias("n_examples")))
     sized = join_counted(examples, sizes, n_labels, ["label"], "inner")
-    drawn = sized.withColumn("turn", uniform("doc_id", "text") * F.col("n_examples")).drop("n_examples")
+    drawn = sized.withColumn("turn", uniform(*keys) * F.col("n_examples")).drop("n_examples")
     return drawn.where(F.col("turn") * n_labels < n_rows)
