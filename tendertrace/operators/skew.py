@@ -31,6 +31,11 @@ def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
 
 
+def _hash_of_row(rows: DataFrame) -> Column:
+    """A number made of all columns. Spark does not hash maps, so those go in as JSON."""
+    return F.xxhash64(*(F.to_json(quoted(name)) if "map<" in kind else quoted(name) for name, kind in rows.dtypes))
+
+
 def place_of_row(keys: Sequence[str], order: Order) -> Column:
     """A row's place among all rows: by key, then in order."""
     return sort_key([*map(F.col, keys), *order])
@@ -147,7 +152,7 @@ def spread_join(
         rows, distinct = rows.distinct(), False
     if heavy:
         lanes = heavy.slices_of_row()
-        rows = rows.withColumn(_LANE, F.pmod(F.expr(_hash_sql(columns)), lanes).cast("int"))
+        rows = rows.withColumn(_LANE, F.pmod(_hash_of_row(rows), lanes).cast("int"))
         lookup = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     joined = rows.join(lookup, [*keys, _LANE] if heavy else [*keys], how)
     joined = (joined.distinct() if distinct else joined).drop(_LANE)
