@@ -69,6 +69,8 @@ def best_classes(
     without[word, :, current] -= before
     without[word, current, :] -= after
     without[word, current, current] -= repeats
+    occurrences = (after.sum(axis=1) + repeats)[:, None]
+    sizes = matrix.sum(axis=1) - occurrences * np.eye(len(matrix))[current]
     within = without.diagonal(axis1=1, axis2=2)
     gains = (
         _growth(without, before[:, :, None]).sum(axis=1)
@@ -76,7 +78,7 @@ def best_classes(
         + _growth(within, before + after + repeats[:, None])
         - _growth(within, before)
         - _growth(within, after)
-        - 2 * _growth(without.sum(axis=2), (after.sum(axis=1) + repeats)[:, None])
+        - 2 * _growth(sizes, occurrences)
     )
     gains[:, END] = -np.inf
     return gains.argmax(axis=1)
