@@ -22,7 +22,7 @@ from tendertrace.llm.text import terms
 
 HASH_BITS = 24
 
-_BATCH_ROWS = 256
+_ROWS_PER_LABEL = 128
 _INITIAL_FACTOR_SIZE = 0.05
 # Damps the first steps, and those of rare terms, which would otherwise be as large as any.
 _INITIAL_SQUARED_GRADIENT = 1e-4
@@ -72,7 +72,7 @@ class FactorizationMachine:
 
 @dataclass(frozen=True)
 class Training:
-    """How the machine is fitted, by proximal AdaGrad on minibatches.
+    """How the machine is fitted, by proximal AdaGrad on minibatches in which both labels are equally common.
 
     It sees at most ``max_examples`` labelled texts, half of each label where there are enough, and learns the
     terms found in ``min_texts`` of them. Against the summed log loss, ``factor_penalty`` is an L2 penalty and
@@ -83,7 +83,7 @@ class Training:
     min_texts: int = 2
     hash_bits: int = HASH_BITS
     n_factors: int = 4
-    weight_penalty: float = 0.2
+    weight_penalty: float = 0.05
     factor_penalty: float = 2.0
     learning_rate: float = 0.5
     n_steps: int = 600
@@ -113,8 +113,10 @@ def _fit(texts: Ragged, labels: np.ndarray, training: Training) -> Factorization
     weight_penalties = training.weight_penalty * _doubt(texts, labels, len(slots))
     parameters = [(model.bias, 0, 0), (model.weights, weight_penalties, 0), (factors, 0, training.factor_penalty)]
     squares = [np.full(values.shape, _INITIAL_SQUARED_GRADIENT) for values, _, _ in parameters]
+    by_label = [np.flatnonzero(labels == label) for label in np.unique(labels)]
+    n_rows = min(_ROWS_PER_LABEL, len(labels))
     for _ in range(training.n_steps):
-        batch = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
+        batch = np.concatenate([np.resize(random.permutation(rows), n_rows) for rows in by_label])
         slopes = model.gradients(texts.take(batch), labels[batch])
         for (values, l1, l2), square, slope in zip(parameters, squares, slopes):
             square += slope**2
