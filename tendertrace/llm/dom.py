@@ -57,6 +57,8 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A class such as has-sidebar or tag-cookies describes a layout or a topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to convert the longest ones.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # How many values each feature of a node has, in the order of ``Page.features``.
 FEATURE_SIZES = (12, 5 * 2, 8, 5, 6, 4 * 4, 3, 3, 4 * 2)
@@ -107,7 +109,7 @@ class Page(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
-        self.feed(html or "")
+        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
         self.close()
         self._end_block()
         self._measure()

@@ -24,7 +24,7 @@ class _Layout:
         return self.random.random() < chance
 
     def words(self, least: int, most: int) -> str:
-        lengths = self.random.choices(range(3, 9), k=self.random.randint(least, most))
+        lengths = self.random.choices(range(2, 9), k=self.random.randint(least, most))
         return " ".join("".join(self.random.choices(ascii_lowercase, k=length)) for length in lengths)
 
     def box(self, tag: str, names: str, inner: str) -> str:
@@ -101,22 +101,28 @@ class _Layout:
         ]
         return self.random.choices(writers, weights=[8, 2, 2, 1, 1, 1, 1, 1, 3])[0]()
 
-    def article(self) -> str:
-        title = self.block("h1", 1, 12) if self.sometimes(0.85) else ""
+    def story(self) -> str:
+        title = self.block("h1", 1, 12) if self.sometimes(0.75) else ""
         if title and self.sometimes(0.25):
             title = self.box("header", "entry-header headline", title)
         # With nothing to announce it, an article can be recognized only by being the page's largest text.
-        lengths = [(40, 90)] * 3 if self.style == _UNNAMED else [(1, self.random.choice([5, 80]))] * (2 - bool(title))
+        lengths = [(40, 90)] * 3 if self.style == _UNNAMED else [(1, self.random.choice([1, 5, 80]))]
         body = "".join(self.block("p", *length) for length in lengths)
         body += "".join(self.passage() for _ in range(self.random.choice([0, 1, 3, 6, 12])))
         if self.sometimes(0.3):
             body = self.box("div", "entry-content article-body inner", body)
-        return self.box("main" if self.sometimes(0.2) else "article", "post story content", title + body)
+        return title + body
+
+    def article(self) -> str:
+        return self.box("main" if self.sometimes(0.2) else "article", "post story content", self.story())
 
     def page(self) -> str:
         def some(*writers) -> str:
             return "".join(write() for write in writers if self.sometimes(0.55))
 
+        if self.sometimes(0.12):
+            alone = self.random.choice([self.article, self.story, self.story, lambda: self.block("span", 1, 60)])
+            return some(self.menu) + alone() + some(self.footer) * (self.style != _UNNAMED)
         middle = some(self.notice) + self.article() + some(self.notice, self.comments, self.form)
         if self.sometimes(0.5):
             middle = self.box("main", "main column", middle)

@@ -1,5 +1,7 @@
 """Each operator, with its production settings, on the whole tables of a corpus folder."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ URL_RULES = (
 )
 
 
+def sql_definitions() -> dict[str, str]:
+    """The results of those queries that plain DuckDB SQL can state, by function name."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).with_name("sql").glob("*.sql")}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertrace.operators.skew import MAX_BROADCAST_ROWS, join_counted
+from tendertrace.operators.skew import join_counted
 from tendertrace.workspace import checkpoint_counting
 
 SIEVE_BITS = 1 << 28
@@ -44,10 +44,9 @@ def join_computed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
 def select_documents(docs: DataFrame, named: DataFrame, keep: bool) -> DataFrame:
     """Keep, or drop, the documents whose ``identity`` is in the column ``document`` of another table."""
-    named, n_named = checkpoint_counting(named.select("document").distinct())
     packed = docs.select(identity().alias("document"), F.struct("*").alias("row"))
-    lookup = F.broadcast(named) if n_named <= MAX_BROADCAST_ROWS else named
-    return packed.join(lookup, "document", "left_semi" if keep else "left_anti").select("row.*")
+    how = "left_semi" if keep else "left_anti"
+    return join_computed(packed, named.select("document").distinct(), ["document"], how).select("row.*")
 
 
 def sieve(rows: DataFrame, members: DataFrame, keys: Sequence[str], n_bits: int = SIEVE_BITS) -> DataFrame:
