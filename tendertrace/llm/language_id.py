@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.llm.tables import balanced_sample
+from tendertrace.llm.tables import balanced_sample, limit_batch_bytes
 from tendertrace.workspace import checkpoint
 
 UNDETERMINED = "und"
@@ -134,6 +134,7 @@ def fit_language_model(
     Rows with no ``lang`` or no letter teach nothing. Without any other, the model calls every text undetermined.
     Landmarks are drawn evenly from the languages; allow a dozen or more for each.
     """
+    limit_batch_bytes(docs.sparkSession)
     labelled = docs.where("lang IS NOT NULL").selectExpr("doc_id", "text", "lang AS label")
     sample = balanced_sample(labelled, ["doc_id", "text"], max_examples)
     examples = checkpoint(sample.select("label", "turn", _letters("text").alias("letters"))).where("letters IS NOT NULL")
@@ -152,6 +153,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text or one without a letter is ``und`` with score 0. A tie goes to the language that sorts first.
     """
+    limit_batch_bytes(docs.sparkSession)
     return docs.select("doc_id", model.prediction().alias("prediction")).select("doc_id", "prediction.*")
 
 
@@ -159,6 +161,7 @@ def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows identified, with at least ``min_score``, as one of ``languages``: by default any that was learned."""
+    limit_batch_bytes(docs.sparkSession)
     judged = docs.select(F.struct("*").alias("row"), model.prediction().alias("prediction"))
     is_wanted = F.col("prediction.lang_pred").isin(*(model.languages if languages is None else languages))
     return judged.where(is_wanted & (F.col("prediction.score") >= min_score)).select("row.*")

@@ -11,6 +11,14 @@ from tendertrace.workspace import checkpoint_counting
 
 SIEVE_BITS = 1 << 28
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Size the batches sent to Python by bytes, unless the session does. Ten thousand documents can be any size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def identity(id_column: str = "doc_id") -> Column:
     """A short join key for a document. It is never null, and tells apart different texts under one id."""
