@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tendertrace.llm.tables import identity, select_documents, sieve
 from tendertrace.llm.text import shingles, terms
-from tendertrace.operators.skew import find_heavy_keys, join_counted, spread_join
+from tendertrace.operators.skew import join_counted, spread_join
 from tendertrace.workspace import checkpoint, checkpoint_counting
 
 SHINGLE_WORDS = 5
@@ -70,24 +70,31 @@ def _candidates(docs: DataFrame, signatures: DataFrame, shingle_words: int) -> D
     return shared.count().where("count >= needed_values").select("document", "item")
 
 
+def _shared_shingles(docs: DataFrame, items: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame:
+    """For each candidate pair: the item's ``n_shingles``, and exactly how many of them the document holds.
+
+    Only the shingles that some item may have leave the task that reads a document.
+    """
+    sized = items.select("item", F.size("item_shingles").cast("long").alias("n_shingles"), "item_shingles")
+    of_items = sized.withColumn("shingle", F.explode("item_shingles")).drop("item_shingles")
+    suspects = select_documents(docs.select("doc_id", "text"), pairs, keep=True)
+    held = suspects.select(identity().alias("document"), "text").select(
+        "document", F.explode(_shingle_set(shingle_words)).alias("shingle")
+    )
+    relevant = sieve(held, of_items, ["shingle"]).where("passes")
+    shared = spread_join(pairs, of_items, ["item"]).join(relevant, ["document", "shingle"], "left_semi")
+    return shared.groupBy("document", "item", "n_shingles").agg(F.count("*").alias("n_shared"))
+
+
 def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
     items = items.select("item_id", "text").distinct()
     items = items.select(identity("item_id").alias("item"), _shingle_set(shingle_words).alias("item_shingles"))
     items = checkpoint(items).where(F.size("item_shingles") > 0)
-    pairs, n_pairs = checkpoint_counting(_candidates(docs, _signatures(items, min_containment), shingle_words))
-
-    suspects = select_documents(docs.select("doc_id", "text"), pairs, keep=True)
-    suspects = suspects.select(identity().alias("document"), _shingle_set(shingle_words).alias("shingles"))
-    with_items = spread_join(pairs, items, ["item"], heavy=find_heavy_keys(pairs, ["item"], n_rows=n_pairs))
-    compared = with_items.join(suspects.hint("merge"), "document").select(
-        "document",
-        "item",
-        F.size("item_shingles").cast("long").alias("n_shingles"),
-        F.size(F.array_intersect("shingles", "item_shingles")).cast("long").alias("n_shared"),
-    )
-    return compared.where(F.col("n_shared") >= _needed(F.col("n_shingles"), min_containment)).distinct()
+    pairs = checkpoint(_candidates(docs, _signatures(items, min_containment), shingle_words))
+    compared = _shared_shingles(docs, items, pairs, shingle_words)
+    return compared.where(F.col("n_shared") >= _needed(F.col("n_shingles"), min_containment))
 
 
 def find_contamination(
