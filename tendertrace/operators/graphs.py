@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tendertrace.operators.filters import union_all
 from tendertrace.operators.ordered import OrderedGroups, group_size
-from tendertrace.operators.skew import find_heavy_keys, spread_join
-from tendertrace.workspace import checkpoint_counting, checkpoint_tallying
+from tendertrace.operators.skew import find_heavy_keys, join_counted, spread_join
+from tendertrace.workspace import checkpoint, checkpoint_counting, checkpoint_tallying
 
 LINKS_PER_TASK = 20_000
 
@@ -82,13 +82,15 @@ def _as_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, int, DataFrame]:
     """Merge each node into its lowest-ranked neighbour: the merges, their number, and the links that are left."""
     ranked = links.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
-    stars, n_stars = checkpoint_counting(ranked.mapInPandas(_as_stars, links.schema))
+    stars = checkpoint(ranked.mapInPandas(_as_stars, links.schema))
     neighbours = stars.selectExpr("explode(array(a, b)) AS node", "b AS centre")
     leaders, n_nodes = checkpoint_counting(
         neighbours.groupBy("node").agg(F.expr(f"min_by(centre, xxhash64(centre, {seed})) AS leader"))
     )
-    half_merged = _join(stars, n_stars, leaders.toDF("b", "leader_b"), ["b"])
-    merged = half_merged.join(leaders.toDF("a", "leader_a"), "a").where("leader_a != leader_b")
+    merged = stars
+    for end in ("b", "a"):
+        merged = join_counted(merged, leaders.toDF(end, f"leader_{end}"), n_nodes, [end], "inner")
+    merged = merged.where("leader_a != leader_b")
     remaining = merged.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
     return leaders, n_nodes, remaining.distinct()
 
@@ -107,12 +109,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges.append((leaders, n_nodes))
         links, n_links = checkpoint_counting(remaining)
 
-    members, n_nodes = merges.pop() if merges else (links.toDF("node", "leader"), 0)
-    for leaders, n_nodes in reversed(merges):
-        followed = _join(leaders, n_nodes, members.toDF("leader", "final"), ["leader"], "left")
-        members, _ = checkpoint_counting(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
+    members, n_members = merges.pop() if merges else (links.toDF("node", "leader"), 0)
+    for leaders, _ in reversed(merges):
+        followed = join_counted(leaders, members.toDF("leader", "final"), n_members, ["leader"], "left")
+        members, n_members = checkpoint_counting(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
     components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return _join(members, n_nodes, components, ["leader"]).drop("leader")
+    return join_counted(members, *checkpoint_counting(components), ["leader"], "inner").drop("leader")
 
 
 def _search_in_task(links: pd.DataFrame) -> pd.DataFrame:
