@@ -5,7 +5,6 @@ Pages are parsed and judged in the tasks that read them, so nothing is shuffled.
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -137,7 +137,7 @@ def fit_language_model(
     limit_batch_bytes(docs.sparkSession)
     labelled = docs.where("lang IS NOT NULL").selectExpr("doc_id", "text", "lang AS label")
     sample = balanced_sample(labelled, ["doc_id", "text"], max_examples)
-    examples = checkpoint(sample.select("label", "turn", _letters("text").alias("letters"))).where("letters IS NOT NULL")
+    examples = checkpoint(sample.select("label", "turn", _letters("text").alias("letters"))).dropna()
     languages = sorted(row.label for row in examples.select("label").distinct().collect())
     landmarks = _landmarks(examples, spectrum, n_landmarks)
     if not languages:

@@ -108,7 +108,8 @@ def _quotas(drawn: DataFrame, mix: Mix) -> DataFrame:
     targets = checkpoint(_targets(bins.groupBy("pool").agg(F.sum("words").alias("source_size")), mix))
 
     def meeting_budget(parts: DataFrame, order: str) -> DataFrame:
-        return parts.withColumn("budget", F.col("budget") - _words_before(order)).where("0 < budget AND budget <= words")
+        left_on_arrival = parts.withColumn("budget", F.col("budget") - _words_before(order))
+        return left_on_arrival.where("0 < budget AND budget <= words")
 
     last_bins = meeting_budget(bins.join(targets, "pool"), "bin").select("pool", "bin", "budget")
     in_last_bin = join_computed(drawn, last_bins, ["pool", "bin"])
@@ -140,7 +141,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Each row as often as ``plan_mix`` takes it, numbered from 1 in ``epoch``, which replaces a column of that name."""
+    """Each row as often as ``plan_mix`` takes it, numbered from 1 in ``epoch``, which replaces any such column."""
     chosen = _with_copies(docs.select(F.struct("*").alias("row"), *_draws(mix)), _quotas(_drawn(docs, mix), mix))
     repeated = chosen.where("copies > 0").selectExpr("row", "explode(sequence(1, int(copies))) AS epoch")
     return repeated.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")

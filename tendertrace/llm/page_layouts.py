@@ -39,14 +39,16 @@ class _Layout:
         return " | ".join(links) if self.sometimes(0.3) else f"<ul><li>{'<li>'.join(links)}</ul>"
 
     def snippet(self, most_words: int = 25) -> str:
-        return self.random.choice(["{}", "<p>{}</p>", '<p>{} <a href="/">more</a></p>']).format(self.words(2, most_words))
+        frame = self.random.choice(["{}", "<p>{}</p>", '<p>{} <a href="/">more</a></p>'])
+        return frame.format(self.words(2, most_words))
 
     def menu(self) -> str:
         return self.box("nav", "nav menu main-menu breadcrumbs", self.links(2))
 
     def header(self) -> str:
         name = self.random.choice(["{}", "<p>{}</p>", '<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<h2>{}</h2>"])
-        inner = name.format(self.words(1, 6)) + self.snippet(15) * self.sometimes(0.4) + self.menu() * self.sometimes(0.6)
+        inner = name.format(self.words(1, 6)) + self.snippet(15) * self.sometimes(0.4)
+        inner += self.menu() * self.sometimes(0.6)
         return self.box("header", "header site-header masthead", inner)
 
     def footer(self) -> str:
@@ -66,17 +68,17 @@ class _Layout:
 
     def comments(self) -> str:
         most_comments, most_words = (3, 20) if self.style == _UNNAMED else (8, 120)
-        entries = [
-            self.box("article", "comment comment-body item", f"<b>{self.words(1, 2)}</b><p>{self.words(3, most_words)}</p>")
-            for _ in range(self.random.randint(1, most_comments))
-        ]
+        entries = []
+        for _ in range(self.random.randint(1, most_comments)):
+            signed = f"<b>{self.words(1, 2)}</b><p>{self.words(3, most_words)}</p>"
+            entries.append(self.box("article", "comment comment-body item", signed))
         return self.box("div", "comments discussion", f"<h3>{self.words(1, 2)}</h3>{''.join(entries)}")
 
     def interruption(self) -> str:
         """Clutter inside the article."""
         choices = [self.form(), f"<div>{self.links(6)}</div>", f"<div hidden>{self.snippet()}</div>"]
         if self.style != _UNNAMED:
-            named = [self.box("div", "ad share post-meta", self.snippet()), f'<p class="byline">{self.words(2, 20)}</p>']
+            named = [self.box("div", "ad share post-meta", self.snippet()), f"<p class=byline>{self.words(2, 20)}</p>"]
             choices += [*named, self.sidebar(), self.footer(), self.comments()]
         return self.random.choice(choices)
 
@@ -86,6 +88,9 @@ class _Layout:
         n_linked = self.random.randint(0, len(words) // 2) * self.sometimes(0.25)
         return f'<{tag}><a href="/">{" ".join(words[:n_linked])}</a> {" ".join(words[n_linked:])}</{tag}>'
 
+    def table_row(self) -> str:
+        return "<tr>" + self.block("td", 1, 4) + self.block("td", 1, 9)
+
     def passage(self) -> str:
         times = range(self.random.randint(1, 4))
         writers = [
@@ -95,7 +100,7 @@ class _Layout:
             lambda: self.block("span", 1, 60) + "<br>",
             lambda: self.block("h2", 1, 8),
             lambda: f"<ul>{''.join(self.block('li', 1, 20) for _ in times)}</ul>",
-            lambda: f"<table>{''.join('<tr>' + self.block('td', 1, 4) + self.block('td', 1, 9) for _ in times)}</table>",
+            lambda: f"<table>{''.join(self.table_row() for _ in times)}</table>",
             lambda: f"<section>{''.join(self.block('p', 3, 80) for _ in times)}</section>",
             self.interruption,
         ]

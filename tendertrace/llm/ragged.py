@@ -65,7 +65,7 @@ def schema_replacing(rows: DataFrame, column: str, schema: str) -> StructType:
 def summarize_lists(
     rows: DataFrame, column: str, summarize: Callable[[Ragged], Sequence[np.ndarray]], schema: str
 ) -> DataFrame:
-    """Replace a column of lists by the columns of ``schema``, which ``summarize`` computes for a few lists at a time."""
+    """Replace a column of lists by the columns of ``schema``, which ``summarize`` computes a few lists at a time."""
     result = schema_replacing(rows, column, schema)
 
     def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

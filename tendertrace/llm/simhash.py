@@ -37,7 +37,8 @@ def _majority_bits(hashes: Ragged) -> list[np.ndarray]:
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     """A ``fingerprint`` has the bits that are set in over half of the XXH64 hashes of the text's shingles."""
-    hashed = docs.select(identity().alias("document"), shingles(words("text"), shingle_words, F.xxhash64).alias("hashes"))
+    hashes = shingles(words("text"), shingle_words, F.xxhash64)
+    hashed = docs.select(identity().alias("document"), hashes.alias("hashes"))
     return summarize_lists(hashed, "hashes", _majority_bits, "fingerprint long")
 
 
@@ -106,7 +107,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """Each row's ``document`` and ``fingerprint``, and the smallest document of its group as ``leader``."""
     rows = checkpoint(_fingerprinted(docs, shingle_words))
     nulls_last = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
-    classes = checkpoint(rows.groupBy("fingerprint").agg(F.min(nulls_last).alias("first"), F.count("*").alias("n_rows")))
+    figures = [F.min(nulls_last).alias("first"), F.count("*").alias("n_rows")]
+    classes = checkpoint(rows.groupBy("fingerprint").agg(*figures))
     components = connected_components(close_links(classes.select("fingerprint"), max_distance))
     grouped = checkpoint(
         classes.join(components.selectExpr("node AS fingerprint", "component"), "fingerprint", "left")

@@ -74,7 +74,8 @@ class Forest:
 
     def by_feature(self, per_node: np.ndarray) -> np.ndarray:
         """Add up an array over the nodes that have each feature value."""
-        by_profile = np.column_stack([np.bincount(self.profile_of, part) for part in per_node.reshape(len(per_node), -1).T])
+        entries = per_node.reshape(len(per_node), -1).T
+        by_profile = np.column_stack([np.bincount(self.profile_of, entry) for entry in entries])
         totals = np.zeros((sum(FEATURE_SIZES), by_profile.shape[1]))
         np.add.at(totals, self.profiles, by_profile[:, None])
         return totals.reshape(-1, *per_node.shape[1:])
@@ -97,7 +98,8 @@ class TreeModel:
     evidence_weights: np.ndarray
 
     def transitions(self, forest: Forest) -> np.ndarray:
-        return _normalized(_from_logs(self.transition_weights[forest.profiles].sum(axis=1)) * _ALLOWED)[forest.profile_of]
+        by_profile = _from_logs(self.transition_weights[forest.profiles].sum(axis=1)) * _ALLOWED
+        return _normalized(by_profile)[forest.profile_of]
 
     def potentials(self, forest: Forest) -> np.ndarray:
         """For each node, the potential of every pair of its parent's state and its own."""

@@ -58,7 +58,8 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
 def _cuts(entries: DataFrame, n_entries: int) -> list[Cut]:
     """Sorted (key, row) points that divide the entries evenly among the shuffle partitions."""
     n_samples = _SAMPLES_PER_RANGE * int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = entries.where(uniform("key", "row") * n_entries < n_samples).select(F.left("key", F.lit(_CUT_CHARS)), "row")
+    drawn = entries.where(uniform("key", "row") * n_entries < n_samples)
+    sample = drawn.select(F.substring("key", 1, _CUT_CHARS), "row")
     return sorted(map(tuple, sample.collect()))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
 
@@ -111,7 +112,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     depths = rules.agg(F.collect_set("depth")).first()[0]
 
     domains = addresses.withColumn("depth", F.explode(F.lit(depths).cast("array<int>")))
-    keys = domains.where(F.col("depth") <= F.size(_labels())).select(_key(F.slice(_labels(), 1, "depth")), "row", "depth")
+    key = _key(F.slice(_labels(), 1, "depth"))
+    keys = domains.where(F.col("depth") <= F.size(_labels())).select(key, "row", "depth")
     entries = keys.unionByName(rules.withColumn("row", F.lit(_RULE_ROW)), allowMissingColumns=True)
     ranges = _sorted_ranges(entries, _cuts(entries, n_addresses * len(depths) + n_rules))
     fits = ranges.mapInPandas(_sweep, "row long, rule string, depth int, blocks boolean")

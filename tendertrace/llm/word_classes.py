@@ -86,7 +86,8 @@ def best_classes(
 
 def exchange_in_turn(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
     """The classes of the tokens of a small bigram matrix, after moving one word at a time until none gains."""
-    classes = np.concatenate([[END, RARE], FIRST_WORD + np.arange(len(bigrams) - FIRST_WORD) % (n_classes - FIRST_WORD)])
+    dealt = FIRST_WORD + np.arange(len(bigrams) - FIRST_WORD) % (n_classes - FIRST_WORD)
+    classes = np.concatenate([[END, RARE], dealt])
     repeats = bigrams.diagonal()
     others = bigrams - np.diag(repeats)
     membership = np.eye(n_classes)[classes]

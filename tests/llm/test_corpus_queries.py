@@ -35,7 +35,8 @@ def test_query_matches_its_sql(spark, medium_dir, name):
 def test_pages_give_their_articles(spark, medium_dir):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (html.unescape(re.sub("<.*?>", "", block)).split() for block in blocks)
+        return "\n".join(" ".join(words) for words in texts if words)
 
     expected = {row.page_id: article(row.html) for row in queries.read_table(spark, medium_dir, "pages").collect()}
     assert {row.page_id: row.text for row in queries.page_texts(spark, medium_dir).collect()} == expected
@@ -66,7 +67,8 @@ def test_the_class_model_beats_unigrams_on_held_out_texts(spark, medium_dir):
 
 
 def test_fingerprints_are_sixteen_hex_digits(spark, small_dir):
-    assert all(re.fullmatch("[0-9a-f]{16}", row.fingerprint) for row in queries.near_duplicates(spark, small_dir).collect())
+    rows = queries.near_duplicates(spark, small_dir).collect()
+    assert all(re.fullmatch("[0-9a-f]{16}", row.fingerprint) for row in rows)
 
 
 def test_exactly_the_documents_with_a_notice_have_a_license(spark, medium_dir, documents, capsys):

@@ -34,7 +34,8 @@ def test_the_search_finds_all_that_brute_force_finds(spark, without_broadcasts,
         words = item.split()
         quoted = words[rng.randint(0, len(words) // 3) :]
         quoted[rng.randrange(len(quoted))] += rng.choice(["", "", "x"])
-        texts.append(" ".join(random_words(rng, rng.choice([0, 10, 2000])) + quoted + random_words(rng, rng.randrange(9))))
+        before, after = random_words(rng, rng.choice([0, 10, 2000])), random_words(rng, rng.randrange(9))
+        texts.append(" ".join(before + quoted + after))
     docs = list(enumerate(texts))
     expected = brute_force(docs, items, min_containment)
     assert 10 < len(expected) < len(docs)
@@ -43,14 +44,15 @@ def test_the_search_finds_all_that_brute_force_finds(spark, without_broadcasts,
 
 def test_case_and_punctuation_hide_nothing_and_the_threshold_itself_counts(spark):
     items = table(spark, [(1, "a b c d e f g h i")], ITEMS)
-    docs = table(spark, enumerate(["So: A, B;\nC (d) e... F g h i!", "a b c d e f g h", "a b c d e f g", "i h g f e d c b a"]))
+    texts = ["So: A, B;\nC (d) e... F g h i!", "a b c d e f g h", "a b c d e f g", "i h g f e d c b a"]
+    docs = table(spark, enumerate(texts))
     assert rows_of(find_contamination(docs, items).select("doc_id", "containment")) == [(0, 1.0), (1, 0.8)]
 
 
 def test_odd_documents_and_items(spark, odd_docs):
     texts = {doc_id: text for doc_id, text, *_ in odd_documents()}
     end_of_longest = (1, " ".join(texts[8].split()[-12:]))
-    rows = [end_of_longest, end_of_longest, (2, texts[7]), (None, texts[5]), (3, None), (4, " ?"), (5, "one"), (6, "12")]
+    rows = [end_of_longest] * 2 + [(2, texts[7]), (None, texts[5]), (3, None), (4, " ?"), (5, "one"), (6, "12")]
     items = with_clashing_columns(table(spark, rows, ITEMS))
     found = find_contamination(odd_docs, items).select("doc_id", "item_id")
     assert rows_of(found) == in_any_order([(8, 1), (7, 2), (5, None), (6, None), (None, None), (-10, 5)])

@@ -28,7 +28,7 @@ LAYOUTS = {
     f"<div class='wrap has-sidebar'><div class=post-content>{ARTICLE}</div><div class=sidebar>{COMMENT}</div></div>",
     "unnamed": f"<div class=c1>{MENU}</div><div class=c2><div class=c3>{ARTICLE}</div></div><div>Town Post 2024</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>Town Post 2024</table>",
-    "many comments": f"<article>{ARTICLE}</article><section id=comments>{f'<article>{COMMENT}</article>' * 900}</section>",
+    "many comments": f"<article>{ARTICLE}</article><section id=comments>" + f"<article>{COMMENT}</article>" * 900,
     "clutter inside": f"<article>{ARTICLE}<div class=advert>Buy two umbrellas and get a third one free.</div>"
     f"<form><p>Sign up for our letter.</p><input></form><div class=comments>{COMMENT * 5}</div></article>",
     "form around": f"<form><div class=menu>{MENU}</div><div id=content>{ARTICLE}</div></form>",
@@ -88,7 +88,8 @@ def test_markup_is_removed_and_references_are_decoded(model):
         "<ARTICLE><h1> Fish &amp;\n chips </h1><p>Caf&eacute; <b>un</b>closed&#33;<p>a &lt;b&gt;&nbsp;c<br>next</div>"
         "<svg><text>label</text></svg><p style='display: none'>secret</p><p>See <a href=x>this</a> for the whole story"
     )
-    assert main_texts([Page(html)], model) == ["Fish & chips\nCafé unclosed!\na <b> c\nnext\nSee this for the whole story"]
+    blocks = ["Fish & chips", "Café unclosed!", "a <b> c", "next", "See this for the whole story"]
+    assert main_texts([Page(html)], model) == ["\n".join(blocks)]
 
 
 def test_odd_pages(spark, model):
@@ -109,7 +110,8 @@ def test_odd_pages(spark, model):
 
 def test_other_labels_teach_another_extractor(spark):
     html = f"<article>{ARTICLE}</article><aside><p>Weather: wet</p></aside>"
-    labelled = table(spark, [(html, "Weather: wet")] * 5 + [(None, "x"), ("<nav>x</nav>", None)], "html string, text string")
+    rows = [(html, "Weather: wet")] * 5 + [(None, "x"), ("<nav>x</nav>", None)]
+    labelled = table(spark, rows, "html string, text string")
     assert main_texts([Page(html)], fit_extractor(labelled)) == ["Weather: wet"]
     with pytest.raises(ValueError):
         fit_extractor(labelled.limit(0))

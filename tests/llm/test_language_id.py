@@ -20,7 +20,7 @@ def sentence(rng: random.Random, language: str, n_words: int) -> str:
 def corpus(seed: int, n_rows: int) -> list[tuple]:
     rng = random.Random(seed)
     languages = rng.choices(list(SYLLABLES), [20, 3, 1], k=n_rows)
-    return [(doc_id, sentence(rng, language, rng.randint(1, 30)), language) for doc_id, language in enumerate(languages)]
+    return [(doc_id, sentence(rng, lang, rng.randint(1, 30)), lang) for doc_id, lang in enumerate(languages)]
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +58,7 @@ def test_odd_rows_teach_and_are_judged(odd_docs):
     model = fit_language_model(odd_docs)
     found = identify_languages(odd_docs, model).collect()
     assert model.languages == ["en", "fr"] and len(found) == odd_docs.count()
-    assert sorted((row.doc_id, row.score) for row in found if row.lang_pred == "und") == [(1, 0), (2, 0), (3, 0), (4, 0)]
+    assert {row.doc_id: row.score for row in found if row.lang_pred == "und"} == {1: 0, 2: 0, 3: 0, 4: 0}
     assert all(0 <= row.score <= 1 for row in found)
     assert keep_identified(odd_docs, model).dtypes == odd_docs.dtypes
 
@@ -69,5 +69,6 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 
 def test_without_examples_every_text_is_undetermined(odd_docs, no_docs, model):
-    assert rows_of(identify_languages(odd_docs, fit_language_model(no_docs)).drop("doc_id").distinct()) == [("und", 0.0)]
+    found = identify_languages(odd_docs, fit_language_model(no_docs))
+    assert rows_of(found.drop("doc_id").distinct()) == [("und", 0.0)]
     assert identify_languages(no_docs, model).collect() == []

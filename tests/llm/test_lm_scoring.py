@@ -76,7 +76,8 @@ def test_scores_are_class_transitions_times_word_emissions(spark, model, eager_s
     rows = list(enumerate(text for _, text in sentences(1, 30) + sentences(2, 30)))
     found = model.score(model.vocabulary.encode(table(spark, rows), F.lit(True))).collect()
     assert {row.doc_id: row.score for row in found} == pytest.approx({
-        doc_id: sum(math.log10(probability(*step)) for step in pairwise(["", *text.split(), ""])) for doc_id, text in rows
+        doc_id: sum(math.log10(probability(*step)) for step in pairwise(["", *text.split(), ""]))
+        for doc_id, text in rows
     })
     for last in ("", "who_1", "unknown"):
         unknown = model.unseen_count * probability(last, "unknown")

@@ -39,7 +39,8 @@ def test_sources_meet_their_targets_with_whole_epochs_first(spark, uneven_rows):
     by_source = defaultdict(list)
     for row in plan_mix(table(spark, uneven_rows), MIX).collect():
         by_source[row.source].append(row)
-    assert {source: rows[0].target for source, rows in by_source.items()} == pytest.approx(reshared_targets(uneven_rows))
+    targets = {source: rows[0].target for source, rows in by_source.items()}
+    assert targets == pytest.approx(reshared_targets(uneven_rows))
     for rows in by_source.values():
         epochs = rows[0].target // rows[0].source_size
         assert {row.copies for row in rows} <= {epochs, min(epochs + 1, 2)}
@@ -56,7 +57,8 @@ def test_the_plan_depends_on_the_seed_but_not_on_order_or_partitions(spark, unev
 
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "'word' AS text", "IF(id < 30000, 'web', 'other') AS source")
-    mix = Mix({"web": 1}, total_share=0.05, quality=lambda: F.expr("element_at(array(1, 4, NULL), int(doc_id % 3 + 1))"))
+    quality = F.expr("element_at(array(1, 4, NULL), int(doc_id % 3 + 1))")
+    mix = Mix({"web": 1}, total_share=0.05, quality=lambda: quality)
     taken = plan_mix(docs, mix).where("copies > 0").groupBy("source", F.col("doc_id") % 3).count()
     (_, _, plain), (_, _, good) = rows_of(taken)
     assert plain + good == 2000 and 3.2 < good / plain < 4.4
