@@ -5,7 +5,7 @@ decides how rows are spread over tasks: results are exact and complete whatever
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,12 +17,13 @@ from tendertrace.functions.text import to_exact_json
 
 HEAVY_ROWS_SETTING = "spark.tendertrace.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
-MAX_SAMPLE_ROWS = 100_000
 MAX_BROADCAST_ROWS = 200_000
 
 _HITS_OF_HEAVY_KEY = 32
 _HITS_PER_SLICE = 8
-_PARTITIONS_PER_MERGER = 500
+_AMPLE_SAMPLE_ROWS = 100_000
+# At the default rate of sampling, a task that merges samples reads a thirtieth of an average shuffle partition.
+_PARTITIONS_PER_MERGER = 100
 _LANE = "_lane"
 
 
@@ -46,8 +47,8 @@ class HeavyKeys:
     """The heavy keys of a table, with points that cut them into slices of similar size.
 
     ``slices`` maps a heavy key's hash to the number of slices it deserves, and ``cuts`` holds the
-    sorted points, each as the JSON of a ``place_of_row`` in the order ``cut_by``. Both come from at most
-    ``MAX_SAMPLE_ROWS`` rows, whatever the table's size. ``has_copies`` says that some rows tie too
+    sorted points, each as the JSON of a ``place_of_row`` in the order ``cut_by``. Both come from
+    ``sample_size`` rows at most, whatever the table's size. ``has_copies`` says that some rows tie too
     often for a cut to part them.
     """
 
@@ -76,6 +77,11 @@ def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sample_size(partitions: int) -> int:
+    """Enough rows to notice a key of half a partition, where that is cheap, and always enough for a range each."""
+    return max(min(2 * partitions * _HITS_OF_HEAVY_KEY, _AMPLE_SAMPLE_ROWS), partitions * _HITS_PER_SLICE)
+
+
 def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order) -> list[Row]:
     """A uniform sample from one scan of the key and order columns, without counting the table first."""
     # Without an order only the hash is needed, and a key such as a whole trace may be long.
@@ -88,7 +94,7 @@ def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order) -> list[R
         .toDF("key", "place", "start_of_key", "draw")
         .repartition(partitions // _PARTITIONS_PER_MERGER + 1, "draw")
         .orderBy("draw")
-        .limit(min(2 * partitions * _HITS_OF_HEAVY_KEY, MAX_SAMPLE_ROWS))
+        .limit(sample_size(partitions))
         .orderBy("place")
         .withColumn("place", to_exact_json(F.col("place")))
         .collect()
@@ -159,8 +165,18 @@ def spread_join(
     return joined.selectExpr(*map(quoted, dict.fromkeys(columns + joined.columns)))
 
 
-def join_counted(rows: DataFrame, lookup: DataFrame, n_lookup_rows: int, keys: Sequence[str], how: str) -> DataFrame:
-    """Broadcast a table of short rows if its count shows it to be small, and else ``spread_join`` it."""
+def join_counted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    n_lookup_rows: int,
+    keys: Sequence[str],
+    how: str,
+    find_heavy: Callable[[], HeavyKeys | None] = lambda: None,
+) -> DataFrame:
+    """Broadcast a table of short rows if its count shows it to be small, and else ``spread_join`` it.
+
+    ``find_heavy`` is asked for the heavy keys only in that case; by default the rows are sampled.
+    """
     if n_lookup_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return spread_join(rows, lookup, keys, how)
+    return spread_join(rows, lookup, keys, how, find_heavy())

@@ -1,5 +1,6 @@
 """Folder listings and small text files, on whichever file system Spark is configured to reach."""
 
+import io
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -37,9 +38,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def is_half_written(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into this folder is under way or was stopped. Other tools leave no marker either way."""
-    return exists(spark, f"{folder}/_temporary") and not is_complete(spark, folder)
+def require_whole(spark: SparkSession, path: str) -> None:
+    """Refuse a table into which a Spark write is under way or was stopped. Other tools leave no marker either way."""
+    if exists(spark, f"{path}/_temporary") and not is_complete(spark, path):
+        raise FileNotFoundError(f"the table at {path} was not written to its end")
 
 
 def _statuses(spark: SparkSession, path: str) -> list:
@@ -71,13 +73,52 @@ def is_hidden(name: str) -> bool:
     return name.startswith((".", "_"))
 
 
-def data_files(spark: SparkSession, path: str) -> list[Entry]:
-    """The files of a table, which is one file or a folder of parts, in name order."""
-    return [entry for entry in list_entries(spark, path) if not entry.is_folder and not is_hidden(entry.name)]
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The paths of a table's files, in name order. A table is one file or a folder of parts, nested or not."""
+    shown = (entry for entry in list_entries(spark, path) if not is_hidden(entry.name))
+    return [file for entry in shown for file in (data_files(spark, entry.path) if entry.is_folder else [entry.path])]
 
 
-def largest_file_size(spark: SparkSession, path: str) -> int:
-    return max((status.getLen() for status in _statuses(spark, path)), default=0)
+def total_size(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this run has just made removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
+def as_literal_pattern(path: str) -> str:
+    """Escape the characters that Spark's readers would take for wildcards."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+class _JvmStream(io.RawIOBase):
+    def __init__(self, stream) -> None:
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        chunk = self._stream.readNBytes(len(buffer))
+        buffer[: len(chunk)] = chunk
+        return len(chunk)
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()
+
+
+def open_bytes(spark: SparkSession, path: str) -> io.BufferedReader:
+    """Open a file to look at its start. It is decompressed if its name says so."""
+    file_system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    return io.BufferedReader(_JvmStream(codec.createInputStream(stream) if codec else stream))
 
 
 def require_replaceable(spark: SparkSession, path: str, own: Collection[str] = ()) -> None:

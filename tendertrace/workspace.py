@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tendertrace.session import is_local
+from tendertrace.sources import files
 
 T = TypeVar("T")
 
@@ -44,11 +45,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint rows, and compute some aggregates of them in the same pass."""
+    found = Observation()
+    return checkpoint(rows.observe(found, *(value.alias(name) for name, value in aggregates.items()))), found.get
+
+
 def checkpoint_tallying(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
     """Checkpoint rows, and count in the same pass how many meet each condition."""
-    counts = Observation()
-    saved = checkpoint(rows.observe(counts, *(F.count_if(met).alias(name) for name, met in conditions.items())))
-    return saved, counts.get
+    return checkpoint_observing(rows, **{name: F.count_if(met) for name, met in conditions.items()})
 
 
 def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -58,13 +63,35 @@ def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows as Parquet and read them back, for results whose readers prune columns or filter."""
+    """Write rows as Parquet and read them back, for results whose readers prune columns or filter.
+
+    The copy goes when the application ends, if the session has Spark clean up its checkpoints too.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
+    if spark.conf.get("spark.cleaner.referenceTracking.cleanCheckpoints", None) == "true":
+        files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_tallying(rows: DataFrame, purpose: str, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Stage rows, and count in the same pass how many meet each condition."""
+    counts = Observation()
+    observed = rows.observe(counts, *(F.count_if(met).alias(name) for name, met in conditions.items()))
+    return stage(observed, purpose), counts.get
+
+
+def stage_counting(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Stage and count the rows that a loop carries from pass to pass.
+
+    A checkpoint would inherit its plan's estimated size, a product over all joins, whose digits multiply with each
+    pass until planning stalls. A staged table has its real size.
+    """
+    saved, counts = stage_tallying(rows, purpose, n_rows=F.lit(True))
+    return saved, counts["n_rows"]
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions together, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

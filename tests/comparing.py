@@ -2,12 +2,15 @@
 
 import csv
 import io
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
@@ -48,3 +51,20 @@ def read_parts(folder: str | Path) -> list[dict[str, str]]:
     assert parts, f"nothing was written to {folder}"
     texts = (io.StringIO(part.read_bytes().decode(), newline="") for part in parts)
     return [row for text in texts for row in csv.DictReader(text, delimiter=";")]
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that afterwards holds, for each stage run meanwhile, how many rows it read from files."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    counts.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    placed = rows.select(F.spark_partition_id().alias("partition"), *rows.columns).toArrow()
+    sizes = np.bincount(placed["partition"])
+    return max(sizes) / sum(sizes)

@@ -18,7 +18,12 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return create_session("local[*]", settings)
+    session = create_session("local[*]", settings)
+    yield session
+    # Streams call back into Python on threads of their own, which must end before the interpreter does.
+    gateway = session.sparkContext._gateway
+    session.stop()
+    gateway.shutdown_callback_server()
 
 
 @pytest.fixture
@@ -29,6 +34,17 @@ def eager_slicing(spark):
     spark.conf.unset(HEAVY_ROWS_SETTING)
 
 
+@pytest.fixture
+def plain_shuffles(spark):
+    """Show where a shuffle sends rows: no broadcast, and no merging of small partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

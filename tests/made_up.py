@@ -12,7 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tendertrace.procurement import LIFECYCLE
 from tendertrace.sources.schemas import LOG_SCHEMA, SOURCE_SCHEMAS
 
+_REGISTERS = {
+    "economic_operator": "cig codice_fiscale denominazione ruolo tipo_soggetto",
+    "work_category": "cig id_categoria descrizione cod_tipo_categoria descrizione_tipo_categoria",
+    "contracting_authorities": "codice_fiscale denominazione natura_giuridica_codice natura_giuridica_descrizione",
+}
 SCHEMAS = {
+    **{name: pa.schema(dict.fromkeys(columns.split(), pa.string())) for name, columns in _REGISTERS.items()},
     **{name: to_arrow_schema(schema) for name, schema in SOURCE_SCHEMAS.items()},
     "saved_log": to_arrow_schema(LOG_SCHEMA),
     "listed_ids": pa.schema([("cig_ted", pa.string())]),
@@ -104,6 +110,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     for rows in tables.values():
         rows += rng.choices(rows, k=len(rows) // 10)
         rng.shuffle(rows)
+    tables |= {name: [_source_row(rng, name) for _ in range(150)] * 2 for name in _REGISTERS}
+    for row in tables["work_category"]:
+        row["cod_tipo_categoria"] = rng.choice(["P", "P", "S", "p", None])
+    for row in tables["contracting_authorities"]:
+        row["codice_fiscale"] = rng.choice(["B1", " B2", "B3", None])
     return tables
 
 

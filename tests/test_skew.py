@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tendertrace.operators import ordered
 from tendertrace.operators.ordered import OrderedGroups
 from tendertrace.operators.quantiles import exact_quantiles
-from tendertrace.operators.skew import MAX_BROADCAST_ROWS, find_heavy_keys, join_counted, spread_join
-from tests.comparing import assert_same_table, rows_of
+from tendertrace.operators.skew import MAX_BROADCAST_ROWS, find_heavy_keys, join_counted, sample_size, spread_join
+from tests.comparing import assert_same_table, largest_partition_share, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -24,23 +24,6 @@ def table(spark):
     return spark.createDataFrame(rows, "key string, time int, value int").cache()
 
 
-@pytest.fixture
-def plain_shuffles(spark):
-    """Show where a shuffle sends rows: no broadcast, and no merging of small partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
-def largest_partition_share(rows) -> float:
-    placed = rows.select(F.spark_partition_id().alias("partition"), *rows.columns).toArrow()
-    sizes = np.bincount(placed["partition"])
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("plan", [OrderedGroups.of, OrderedGroups.sorting])
 def test_every_measure_equals_the_plain_window(table, eager_slicing, plan, keys):
@@ -127,3 +110,8 @@ def test_quantiles_are_exact(spark, eager_slicing):
     assert {key: quantiles for key, *quantiles in found.collect()} == {
         key: pytest.approx(list(np.quantile(values[key], list(shares.values())))) for key in values
     }
+
+
+@pytest.mark.parametrize("partitions", [8, 8000, 200_000])
+def test_the_sample_allows_a_range_for_every_shuffle_partition(partitions):
+    assert 8 * partitions <= sample_size(partitions) <= 64 * partitions
