@@ -47,17 +47,16 @@ def require_columns(table: str, present: Sequence[str], wanted: Iterable[str]) -
 class TextFormat:
     """How delimited files are laid out. Columns without a declared type stay text.
 
-    ``multiline`` allows line breaks inside quotes. Files larger than ``max_bytes_per_task`` then cost
-    a copy and a shuffle to be read in parallel; turn it off for files without such line breaks.
+    ``multiline`` tells streams to expect line breaks inside quotes, and so to give each file to one task.
+    Batch jobs find that out by themselves.
     """
 
     separator: str = ";"
     multiline: bool = True
     column_types: Mapping[str, str] = field(default_factory=dict)
-    max_bytes_per_task: int = 2**30
 
     def __post_init__(self) -> None:
-        _require(isinstance(self.separator, str) and self.separator, "the separator must be text")
+        _require(isinstance(self.separator, str) and len(self.separator) == 1, "the separator must be one character")
         for name, kind in self.column_types.items():
             _require(kind in COLUMN_TYPES, f"column {name}: type {kind!r} is not one of {COLUMN_TYPES}")
 
@@ -114,6 +113,7 @@ class LogMapping:
     Rows of ``main_table`` that pass ``keep`` select the cases. ``events`` are in lifecycle order,
     which settles ties in time. Cases must begin with ``start_event``, if one is given, and rows
     with an attribute value in ``drop`` leave last. Dates are ISO text unless ``date_format`` says otherwise.
+    Columns in ``exclude`` leave every table that has them first, so rows that differ only in them count once.
     """
 
     main_table: str
@@ -123,6 +123,7 @@ class LogMapping:
     start_event: str | None = None
     drop: Mapping[str, Sequence[str]] = field(default_factory=dict)
     date_format: str | None = None
+    exclude: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         _require(_is_text_list([self.main_table, self.case]), "main_table and case must be names")
@@ -132,6 +133,7 @@ class LogMapping:
         _require_text_lists(self.keep, "keep")
         _require_text_lists(self.drop, "drop")
         _require(set(self.drop) <= set(self.features), "drop may only name features")
+        _require(_is_text_list(self.exclude), "exclude must be a list of columns")
 
     @property
     def lifecycle(self) -> tuple[str, ...]:
@@ -151,6 +153,12 @@ class LogMapping:
         named = dict.fromkeys(name for event in self.events for name in event.features)
         return [name for name in named if name not in (CASE, EVENT, TIME, CASE_LEN)]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that the filter and the events read."""
+        mapped = [name for event in self.events for name in (event.case or self.case, event.time, *event.features)]
+        return [*self.keep, *mapped]
+
     def events_of(self, table: str) -> list[EventSource]:
         return [event for event in self.events if event.table == table]
 
@@ -196,6 +204,9 @@ class Config:
     def __post_init__(self) -> None:
         _require_text_lists(self.profiled_columns, "profiled_columns")
         _require(_is_text_list(self.regions) and _is_text_list(self.central_regions), "regions must be lists of texts")
+        cleaned = [name for table in self.log.tables for name in self.cleaning_of(table).inputs]
+        needed = sorted(set(self.log.exclude) & {*self.log.inputs, *cleaned})
+        _require(not needed, f"the build needs {', '.join(needed)}, which cannot be excluded")
 
     def cleaning_of(self, table: str) -> Cleaning:
         return _of_table(self.cleaning, table, Cleaning())

@@ -11,7 +11,7 @@ from tendertrace.config import Config
 from tendertrace.functions.missing import missing_as_null, nan_as_null
 from tendertrace.procurement import PROCUREMENT
 from tendertrace.sources import files
-from tendertrace.sources.delimited import apply_types, read_delimited, reader_options
+from tendertrace.sources.delimited import apply_types, read_delimited, stream_reader_options
 from tendertrace.sources.logs import is_parquet, read_id_list, read_log
 from tendertrace.sources.schemas import SOURCE_SCHEMAS, column_types, log_schema
 from tendertrace.workspace import concurrently
@@ -68,6 +68,7 @@ class Catalog:
     def raw(self, name: str) -> DataFrame:
         """All of a table's rows, with missing values as null."""
         path = self.path(name)
+        files.require_whole(self.spark, path)
         if is_parquet(path):
             return missing_as_null(self.spark.read.parquet(path))
         return read_delimited(self.spark, path, self.config.text)
@@ -85,6 +86,10 @@ class Catalog:
         present = [name for name in names if name in self]
         return dict(zip(present, concurrently(self.spark, (partial(work, name) for name in present))))
 
+    def source(self, name: str) -> DataFrame:
+        """``raw`` without the columns that the configuration excludes from a build."""
+        return self.raw(name).drop(*self.config.log.exclude)
+
     def mapped_tables(self) -> dict[str, DataFrame]:
         """The tables that a log is built from. Only the main one must be present."""
         mapping = self.config.log
@@ -92,7 +97,7 @@ class Catalog:
             raise FileNotFoundError(f"the main table {mapping.main_table} is not in {self.folder}")
         for absent in (name for name in mapping.tables if name not in self):
             logger.warning("table %s is not in %s, so its events will be missing", absent, self.folder)
-        return self.for_each(mapping.tables, self.raw)
+        return self.for_each(mapping.tables, self.source)
 
     def log(self, name: str = SAVED_LOG) -> DataFrame:
         return read_log(self.spark, self.path(name), self.config)
@@ -117,5 +122,5 @@ class Catalog:
         if is_parquet(path):
             return reader.schema(schema).parquet(pattern)
         as_text = StructType([StructField(column, StringType()) for column in schema.names])
-        rows = reader.schema(as_text).options(**reader_options(self.config.text)).csv(pattern)
+        rows = reader.schema(as_text).options(**stream_reader_options(self.config.text)).csv(pattern)
         return apply_types(rows, column_types(schema), path)

@@ -1,21 +1,21 @@
 """Delimited text that comes back as it was written: quotes, line breaks, edge spaces and leading zeros."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from functools import reduce
+from contextlib import closing
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tendertrace.columns import quoted
 from tendertrace.config import TextFormat
 from tendertrace.functions.missing import missing_as_null, nan_as_null
 from tendertrace.sources import files
-from tendertrace.workspace import stage
+from tendertrace.sources.records import Syntax, find_parts, leading_records, read_records, without_line_end
 
 
-def reader_options(text: TextFormat) -> dict:
+def stream_reader_options(text: TextFormat) -> dict:
     """Doubled quotes, and failure on a row or header that does not fit, where Spark would drop or shift values."""
     return {
         "header": True,
@@ -53,86 +53,43 @@ def apply_types(as_text: DataFrame, column_types: Mapping[str, str], path: str)
     return nan_as_null(missing_as_null(as_text).withColumns(casts))
 
 
-def _is_windows_file(spark: SparkSession, path: str) -> bool:
-    """Whether a table is a single file with CRLF line ends. The parts of a folder need not agree on theirs."""
-    lines = spark.read.text(path, lineSep="\n")
-    return len(lines.inputFiles()) == 1 and any(header.value.endswith("\r") for header in lines.take(1))
+def _as_columns(records: DataFrame, names: Sequence[str], syntax: Syntax) -> DataFrame:
+    """Split records into text columns. A short record is padded with nulls, and a long one fails the job."""
+    # Filters are not pushed below a generator, so each record is split once however its columns are used.
+    split = records.select("file", F.explode(F.array(syntax.fields(F.col("record")))).alias("fields"))
+    complaint = F.raise_error(F.concat("file", F.lit(": a row has more fields than the header: "), F.to_json("fields")))
+    fitting = split.where(F.when(F.size("fields") <= len(names), True).otherwise(complaint))
+    return fitting.selectExpr(*(f"get(fields, {index}) AS {quoted(name)}" for index, name in enumerate(names)))
 
 
-def _read_as_text(spark: SparkSession, path: str, text: TextFormat) -> DataFrame:
-    reader = spark.read.options(**reader_options(text))
-    # Left to detect Windows line ends by itself, Spark would also rewrite those inside quoted fields.
-    if text.multiline and _is_windows_file(spark, path):
-        reader = reader.option("lineSep", "\r\n")
-    return reader.csv(path)
-
-
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of files whose quoted fields hold line breaks, read block by block, with ``is_header``.
+def read_delimited(spark: SparkSession, path: str, text: TextFormat) -> DataFrame:
+    """Read a file, or a folder of parts, with a header. Nothing is inferred, so ids keep their leading zeros.
 
-    Quotes within fields are doubled, so only a line with an odd number of them opens or closes a
-    record of several lines. Counting such lines, within each block and over the blocks before it,
-    tells every line which record it belongs to.
+    Parts may differ in their line ends. A quote that is never closed fails with the file's name.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "value",
-        "_metadata.file_name AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS odd",
-    )
-    # Where blocks begin depends on the cluster's size at the time of a scan, so both counts must come from one scan.
-    lines = stage(lines, "lines")
-    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"))
-    odd_before = F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    offsets = blocks.select("file", "block", odd_before.alias("odd_before"))
-    counted = lines.join(offsets, ["file", "block"]).withColumns({
-        "odd_so_far": F.col("odd_before") + F.sum("odd").over(in_block),
-        "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
-    })
-    is_whole = F.expr("odd = 0 AND odd_so_far % 2 = 0")
-    rejoined = counted.where(~is_whole).groupBy("file", F.expr("(odd_so_far - 1) DIV 2")).agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"], "\n").alias("value"),
-        F.bool_or("is_header").alias("is_header"),
-    )
-    records = counted.where(is_whole).unionByName(rejoined, allowMissingColumns=True)
-    return records.select(F.rtrim("value", F.lit("\r")).alias("value"), "is_header").where("value != ''")
-
-
-def _read_in_blocks(spark: SparkSession, path: str, schema: StructType, text: TextFormat) -> DataFrame:
-    options = {"sep": text.separator, "escape": '"', "mode": "FAILFAST"}
-    rows = _records(spark, path).select(F.from_csv("value", schema.toDDL(), options).alias("row"), "is_header")
-    same_header = F.array("row.*").eqNullSafe(F.lit(schema.names))
-    complaint = F.raise_error(f"{path}: the parts have different headers")
-    return rows.where(F.when(~F.col("is_header"), True).when(~same_header, complaint)).select("row.*")
-
-
-def read_delimited(spark: SparkSession, path: str, text: TextFormat) -> DataFrame:
-    """Read a file, or a folder of parts, with a header. Nothing is inferred, so ids keep their leading zeros."""
-    as_text = _read_as_text(spark, path, text)
-    # Spark's own reader gives a file with line breaks in its fields to one task, however large it is.
-    if text.multiline and files.largest_file_size(spark, path) > text.max_bytes_per_task:
-        as_text = _read_in_blocks(spark, path, as_text.schema, text)
+    syntax = Syntax(text.separator)
+    parts = find_parts(spark, path, syntax)
+    as_text = _as_columns(read_records(spark, parts, syntax), parts[0].column_names(syntax), syntax)
     return apply_types(as_text, text.column_types, path)
 
 
 def read_first_rows(spark: SparkSession, path: str, text: TextFormat, limit: int) -> DataFrame:
     """The distinct rows among a table's first ``limit``, for a trial run on a large table.
 
-    Parts are opened in name order until they have given enough rows. Each is read from its start by
-    a single task, which stops at the limit and makes the result repeatable.
+    Parts are read in name order, from their start and only up to the limit, which makes the result repeatable.
+    The rows are fetched like those of ``DataFrame.take``, so the limit must be one that fits into memory.
     """
-    heads = []
-    for part in files.data_files(spark, path):
-        unsplit = _read_as_text(spark, part.path, replace(text, multiline=True))
-        heads.append(apply_types(unsplit.limit(limit), text.column_types, part.path))
-        limit -= heads[-1].count()
-        if limit == 0:
+    syntax = Syntax(text.separator)
+    parts, heads = find_parts(spark, path, syntax), []
+    for part in parts:
+        with closing(leading_records(spark, part.path, syntax, part.line_end)) as records:
+            wanted = islice(records, 1, 1 + limit - len(heads))
+            heads += [{"file": part.path, "record": without_line_end(record)} for record in wanted]
+        if len(heads) == limit:
             break
-    if not heads:
-        raise FileNotFoundError(f"no data file at {path}")
-    return reduce(DataFrame.unionByName, heads).distinct()
+    schema = pa.schema({"file": pa.string(), "record": pa.string()})
+    records = spark.createDataFrame(pa.Table.from_pylist(heads, schema))
+    return apply_types(_as_columns(records, parts[0].column_names(syntax), syntax), text.column_types, path).distinct()
 
 
 def delimited_writer(rows: DataFrame, separator: str = ";") -> DataFrameWriter:

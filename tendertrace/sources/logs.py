@@ -26,8 +26,7 @@ def read_log(spark: SparkSession, path: str, config: Config = PROCUREMENT) -> Da
 
     Text is parsed once, into the shared folder, because most analyses scan their log twice.
     """
-    if files.is_half_written(spark, path):
-        raise FileNotFoundError(f"the log at {path} was not written to its end")
+    files.require_whole(spark, path)
     schema = log_schema(config)
     if is_parquet(path):
         return nan_as_null(spark.read.schema(schema).parquet(path))
@@ -38,6 +37,7 @@ def read_log(spark: SparkSession, path: str, config: Config = PROCUREMENT) -> Da
 
 def read_id_list(spark: SparkSession, path: str, column: str = LISTED_ID) -> DataFrame:
     """Read comma-separated or Parquet ids as a ``case_id`` column. Repeats stay and missing ids go."""
+    files.require_whole(spark, path)
     if is_parquet(path):
         listed = missing_as_null(spark.read.parquet(path))
     else:

@@ -1,4 +1,7 @@
+import csv
 import gzip
+import io
+import random
 from collections import Counter
 from datetime import datetime
 
@@ -12,8 +15,9 @@ from tendertrace.sources import versioned
 from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.delimited import read_delimited, read_first_rows, write_delimited
 from tendertrace.sources.logs import read_id_list, read_log
-from tendertrace.sources.versioned import VersionedTable
-from tests.comparing import rows_of
+from tendertrace.sources.records import MalformedTextError
+from tendertrace.sources.versioned import VersionedTable, hash_cluster
+from tests.comparing import rows_of, rows_read
 
 AWKWARD_TEXT = st.none() | st.text('a0 ;,"\\\n\r\t#è😀', max_size=6)
 TIMES = st.datetimes(datetime(1678, 1, 1), datetime(2261, 12, 31))
@@ -27,27 +31,82 @@ def tiny_blocks(spark):
     return session
 
 
-@pytest.mark.parametrize("max_bytes", [2**30, 0], ids=["whole files", "in blocks"])
 @settings(max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.tuples(AWKWARD_TEXT, TIMES, st.floats(allow_nan=False), AWKWARD_TEXT), min_size=40, max_size=60))
-def test_values_survive_writing_and_reading(tiny_blocks, tmp_path_factory, max_bytes, rows):
+def test_values_survive_writing_and_reading(tiny_blocks, tmp_path_factory, rows):
     path = str(tmp_path_factory.mktemp("text") / "table.csv")
     rows = [*rows, ('many "lines"\n\n' * 40, datetime(2020, 1, 1), 0.5, "x" * 400)]
     table = tiny_blocks.createDataFrame(rows, "`a.1` string, t timestamp_ntz, x double, b string")
     write_delimited(table.coalesce(2), path)
-    text = TextFormat(column_types={"t": "timestamp_ntz", "x": "double"}, max_bytes_per_task=max_bytes)
+    text = TextFormat(column_types={"t": "timestamp_ntz", "x": "double"})
     expected = [tuple(None if value in MISSING_MARKERS else value for value in row) for row in rows]
     assert Counter(map(tuple, read_delimited(tiny_blocks, path, text).collect())) == Counter(expected)
 
 
-@pytest.mark.parametrize("max_bytes", [2**30, 0], ids=["whole files", "in blocks"])
-def test_windows_files_are_read_and_parts_must_share_their_header(spark, tmp_path, max_bytes):
-    text = TextFormat(max_bytes_per_task=max_bytes)
-    (tmp_path / "1.csv").write_bytes('\ufeffa;b\r\n1;"x\r\ny\nz"\r\n\r\n2;\r\n'.encode())
-    assert rows_of(read_delimited(spark, str(tmp_path), text)) == [("1", "x\r\ny\nz"), ("2", None)]
-    (tmp_path / "2.csv").write_text("b;a\n3;4\n")
-    with pytest.raises(Exception, match="header"):
-        read_delimited(spark, str(tmp_path), text).collect()
+@pytest.fixture(params=[7, 150, 2**27], ids="{} byte blocks".format)
+def read_text(spark, tmp_path, request):
+    """Write the parts of a table and read them, with blocks shorter than a line, of a few lines, or of whole files."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    session.conf.set("spark.sql.files.maxPartitionNum", 4)
+
+    def read(*parts: str) -> list[tuple]:
+        for number, text in enumerate(parts):
+            (tmp_path / f"part [{number}].csv").write_bytes(text.encode())
+        return rows_of(read_delimited(session, str(tmp_path), TextFormat()))
+
+    return read
+
+
+@pytest.mark.parametrize(
+    "parts, rows",
+    [
+        (['a;b\nB"2;TUBO 12" ACCIAIO\n3;"x"y"\n4; "z"'], [("3", 'xy"'), ("4", ' "z"'), ('B"2', 'TUBO 12" ACCIAIO')]),
+        (["a;b\r1;2\r3;4\r"], [("1", "2"), ("3", "4")]),
+        (
+            ["\n\na;b;c\n1\n\n2;x\n \n;;\n", "", "a;b;c"],
+            [(" ", None, None), ("1", None, None), ("2", "x", None), (None, None, None)],
+        ),
+        (["a;b\na;b\n1;2\na;b\n"], [("1", "2"), ("a", "b"), ("a", "b")]),
+        (
+            ['\ufeffa;b\r\n1;"x\r\n\r\ny\nz"\r\n\r\n', '"a";b\r2;"x\r""y""\n"\r', 'a;b\n3";"x\r\n"\n'],
+            [("1", "x\r\n\r\ny\nz"), ("2", 'x\r"y"\n'), ('3"', "x\r\n")],
+        ),
+        (['"a\n1";b\n1;2\n'], [("1", "2")]),
+    ],
+    ids=["stray quotes", "CR", "short and blank", "rows like the header", "mixed line ends", "header of two lines"],
+)
+def test_irregular_text_gives_the_same_rows_at_every_block_size(read_text, parts, rows):
+    assert read_text(*parts) == rows
+
+
+def test_random_quoting_is_read_as_another_parser_reads_it(read_text):
+    # Deliberately chaotic text, made up for the test.
+    rng = random.Random(1)
+    body = "".join(rng.choices(['"', ";", "\n", "x", '";"', '\n"'], [4, 2, 3, 3, 1, 1], k=900))
+    *rows, last = csv.reader(io.StringIO(f"{body}\nend"), delimiter=";")
+    ending = "\nend" if last == ["end"] else '\nend"'
+    width = max(map(len, [*rows, last]))
+    expected = [tuple(value or None for value in row + [""] * (width - len(row))) for row in [*rows, last] if row]
+    assert read_text(";".join(f"c{n}" for n in range(width)) + "\n" + body + ending) == sorted(expected, key=repr)
+
+
+def test_a_quote_that_is_never_closed_names_its_file(read_text):
+    with pytest.raises(MalformedTextError, match="1.*csv: a quote is never closed"):
+        read_text('a;b\n1;"x\ny"\n', 'a;b\n1;"x\n' + "2;y\n" * 50)
+
+
+def test_parts_must_share_their_header(read_text):
+    with pytest.raises(MalformedTextError, match="header differs"):
+        read_text("a;b\n1;2\n", "b;a\n3;4\n")
+
+
+def test_text_without_quoted_line_breaks_is_neither_shuffled_nor_copied(spark, tmp_path, capsys):
+    (tmp_path / "ids.csv").write_text('cig_ted\nA1\nB"2\n' + "C3\n" * 100_000)
+    ids = read_id_list(spark, str(tmp_path / "ids.csv"))
+    ids.explain()
+    assert "Exchange" not in capsys.readouterr().out and ids.inputFiles()[0].endswith("ids.csv")
+    assert ids.count() == 100_002
 
 
 def test_a_catalog_finds_its_tables_and_types_them_by_name(spark, tmp_path):
@@ -96,10 +155,11 @@ def test_a_text_log_must_have_all_its_columns(spark, tmp_path):
         read_log(spark, str(tmp_path / "log.csv"))
 
 
-def test_a_half_written_log_is_not_read(spark, tmp_path):
-    (tmp_path / "_temporary").mkdir()
+@pytest.mark.parametrize("read", [Catalog.raw, Catalog.log, Catalog.listed_ids])
+def test_a_half_written_table_is_not_read(spark, tmp_path, read):
+    (tmp_path / "table.parquet" / "_temporary").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="not written to its end"):
-        read_log(spark, str(tmp_path))
+        read(Catalog(spark, str(tmp_path)), "table")
 
 
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
@@ -153,3 +213,17 @@ class TestVersionedTable:
         assert rows_of(table.written_after(1)) == [("a", 2), ("a", 3)]
         assert len(table.superseded_folders()) == 3
         assert not any(old in used for old in table.superseded_folders() for used in table.read(2).inputFiles())
+
+    def test_small_changes_are_merged_without_rewriting_or_reading_the_bulk(self, spark, tmp_path, rows, monkeypatch):
+        monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
+        table = VersionedTable(spark, str(tmp_path), self.SCHEMA, ["key"], hash_cluster("key"))
+        table.replace(spark.range(500_000).selectExpr("id AS key", "0 AS value"), 0)
+        table.change(rows(("1", 1)), 1, cleared=rows(("2", 0)))
+        for version in (2, 3):
+            table.change(rows(("3", version)), version)
+        assert [path.name for path in tmp_path.glob("*-full")] == [f"{0:012d}-full"]
+        assert table.read().count() == 499_999
+        with rows_read(spark) as scanned:
+            near = table.read(near=rows(("1", 0), ("2", 0), ("3", 0))).collect()
+        assert sorted(tuple(row) for row in near if len(row.key) == 1) == [("1", 1), ("3", 3)]
+        assert 0 < max(scanned) <= 60_000
