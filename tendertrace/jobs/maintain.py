@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tendertrace.columns import CASE, CASE_LEN, quoted
+from tendertrace.columns import CASE, CASE_LEN, EVENT, quoted
 from tendertrace.config import Config
 from tendertrace.functions.text import DIGEST_TYPE
 from tendertrace.operators.cases import join_cases, rows_of_cases
@@ -16,7 +16,7 @@ from tendertrace.operators.filters import union_all
 from tendertrace.operators.skew import spread_join
 from tendertrace.procurement import PROCUREMENT
 from tendertrace.sources.schemas import log_schema
-from tendertrace.sources.versioned import VersionedTable
+from tendertrace.sources.versioned import VERSION, VersionedTable, hash_cluster
 from tendertrace.workspace import checkpoint, checkpoint_tallying
 
 KEPT, REPLACED, ADDED = "kept", "replaced", "added"
@@ -25,13 +25,14 @@ logger = logging.getLogger(__name__)
 
 
 class LogStore:
-    """A log into which newer logs are merged. ``origin`` tells how each case last came in."""
+    """A log into which newer logs are merged. ``origin`` tells what the latest merge did with each case."""
 
     def __init__(self, spark: SparkSession, path: str, config: Config = PROCUREMENT):
         self.table = VersionedTable(spark, path, log_schema(config).add("origin", "string"), key=[CASE])
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        origin = F.when(F.col(VERSION) == self.table.version, F.col("origin")).otherwise(KEPT)
+        return self.table.read_versioned().withColumn("origin", origin).drop(VERSION)
 
     def start_from(self, log: DataFrame) -> None:
         """Make a log's distinct rows the whole store."""
@@ -63,29 +64,34 @@ class IncrementalLog:
         extracted = StructType([column for column in schema if column.name != CASE_LEN])
         extracted.add(SOURCE_DIGEST, DIGEST_TYPE).add(DATE_TEXT, "string")
         self.config = config
-        self.events = VersionedTable(spark, f"{path}/events", extracted)
-        self.log = VersionedTable(spark, f"{path}/log", schema, key=[CASE])
+        self.events = VersionedTable(spark, f"{path}/events", extracted, cluster=hash_cluster(CASE))
+        self.log = VersionedTable(spark, f"{path}/log", schema, key=[CASE], cluster=hash_cluster(CASE))
 
     def read(self) -> DataFrame:
         return self.log.read()
 
+    def _unseen(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        delivered = checkpoint(union_all([self.events.empty(), candidate_events(tables, self.config)]).distinct())
+        return delivered.join(self.events.read(near=delivered), [CASE, EVENT, SOURCE_DIGEST], "left_anti")
+
     def deliver(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """Store a delivery of any of the tables and rebuild the cases it names; return ``compare_logs`` of the effect.
+        """Store the new rows of any of the tables and rebuild their cases; return ``compare_logs`` of the effect.
 
-        Rows delivered before count once. After a stop, deliver again: whatever the log lacks is caught up.
+        Rows delivered before change nothing. After a stop, deliver again: whatever the log lacks is caught up.
+        Only the clusters of the named cases are read, until the caller asks the result for the unchanged ones.
         """
         version, built = self.events.version + 1, self.log.version
-        self.events.change(union_all([self.events.empty(), candidate_events(tables, self.config)]), version)
-        before = self.log.read(built)
+        self.events.change(self._unseen(tables), version)
         if built < 0:
             self.log.replace(assemble_log(self.events.read(), self.config.log), version)
-            return compare_logs(before, self.log.read(version))
+            return compare_logs(self.log.empty(), self.log.read(version))
 
-        named = self.events.written_after(built).select(CASE).distinct()
-        events = checkpoint(rows_of_cases(self.events.read(), named))
+        named = checkpoint(self.events.written_after(built).select(CASE).distinct())
+        events = checkpoint(rows_of_cases(self.events.read(near=named), named))
         self.log.change(assemble_log(events, self.config.log), version, cleared=named)
-        rebuilt = compare_logs(spread_join(before, named, [CASE], "left_semi"), self.log.written_after(built))
-        others = before.groupBy(CASE).count().join(named, CASE, "left_anti")
+        before = spread_join(self.log.read(built, near=named), named, [CASE], "left_semi")
+        others = self.log.read(built).groupBy(CASE).count().join(named, CASE, "left_anti")
+        rebuilt = compare_logs(before, self.log.written_after(built))
         return rebuilt.union(others.select(CASE, F.lit("unchanged"), "count", "count"))
 
 

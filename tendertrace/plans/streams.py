@@ -21,7 +21,7 @@ def stream_threshold_routing(spark: SparkSession, data_dir: str, output_dir: str
     """Route the arriving rows of listed cases into logs above and below their type's threshold."""
     catalog = Catalog(spark, data_dir)
     job = ThresholdRouting(spark, output_dir or new_folder(spark, "stream"))
-    return job.catch_up(catalog.log_stream(), catalog.listed_ids())
+    return job.catch_up(catalog.log_stream(), catalog.listed_ids(), catalog.log)
 
 
 def stream_notice_award_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

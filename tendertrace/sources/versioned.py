@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,14 +12,22 @@ from tendertrace.operators.skew import spread_join
 from tendertrace.sources import files
 
 MAX_CHANGE_FOLDERS = 32
+VERSION = "_version"
 
-_VERSION, _LIVE, _NEWEST = "_version", "_live", "_newest"
-_FULL, _CHANGES = "full", "changes"
-_FOLDER_NAME = re.compile(rf"\d+-({_FULL}|{_CHANGES})")
+_LIVE, _NEWEST, _CLUSTER = "_live", "_newest", "_cluster"
+_FULL, _CHANGES, _SINCE = "full", "changes", "since"
+_FOLDER_NAME = re.compile(rf"(\d+)-(?:{_FULL}|{_CHANGES}|{_SINCE}(\d+))")
+_HASH_CLUSTERS = 1 << 16
 
 
-def _version_of(folder: str) -> int:
-    return int(folder.partition("-")[0])
+def hash_cluster(column: str) -> Column:
+    """A cluster number for tables that are looked up by an id."""
+    return F.pmod(F.xxhash64(column), F.lit(_HASH_CLUSTERS))
+
+
+def _versions_in(folder: str) -> range:
+    last, first = _FOLDER_NAME.fullmatch(folder).groups()
+    return range(0 if folder.endswith(_FULL) else int(first or last), int(last) + 1)
 
 
 class VersionedTable:
@@ -29,29 +37,42 @@ class VersionedTable:
     the new one. Writing a version that exists does nothing, which makes a replayed micro-batch
     harmless. Changes to a table with a ``key`` replace all rows of their keys; without one they are
     appended. There is one writer at a time. Old versions stay readable and are never deleted here.
+
+    Rows are stored in the order of ``cluster``, a number with a bounded range that follows from the key if
+    there is one. Parquet's own statistics then let a read of a few clusters skip all the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        cluster: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self.cluster = cluster
 
     @property
     def version(self) -> int:
         """The newest complete version, or -1 for a table that has none."""
         folders = self._folders()
-        return _version_of(folders[0]) if folders else -1
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows now, or as of a version."""
-        folders = self._folders(version)
-        rows = self._scan(folders)
-        if self.key and len(folders) > 1:
-            # Only the changes are aggregated, so the oldest and largest folder joins a small table.
-            newest = self._scan(folders[:-1]).groupBy(*self.key).agg(F.max(_VERSION).alias(_NEWEST))
-            rows = spread_join(rows, newest, self.key, "left").where(f"{_NEWEST} IS NULL OR {_VERSION} = {_NEWEST}")
-        return rows.where(_LIVE).select(*map(quoted, self.schema.names))
+        return _versions_in(folders[0])[-1] if folders else -1
+
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows now, or as of a version. With ``near``, only those that share a cluster with one of its rows."""
+        return self.read_versioned(version, near).drop(VERSION)
+
+    def read_versioned(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """``read``, with the version that wrote each row."""
+        folders, wanted = self._folders(version), "true"
+        if folders and near is not None:
+            (clusters,) = near.agg(F.collect_set(self.cluster)).first()
+            wanted = f"{_CLUSTER} IS NULL OR {_CLUSTER} IN ({', '.join(map(str, clusters))})" if clusters else "false"
+        return self._current(folders, wanted).where(_LIVE).drop(_LIVE, _CLUSTER)
 
     def empty(self) -> DataFrame:
         """The table's columns, without rows."""
@@ -59,27 +80,37 @@ class VersionedTable:
 
     def written_after(self, version: int) -> DataFrame:
         """The rows that changes after a version brought."""
-        later = [name for name in self._names() if _version_of(name) > version and name.endswith(_CHANGES)]
+        later = [name for name in self._names() if _versions_in(name)[0] > version and name.endswith(_CHANGES)]
         return self._scan(list(filter(self._is_complete, later))).where(_LIVE).select(*map(quoted, self.schema.names))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make these rows the whole table."""
-        self._write(self._live(rows), version, _FULL)
+        self._write(self._live(rows, version), version, _FULL)
 
     def change(self, rows: DataFrame, version: int, cleared: DataFrame | None = None) -> None:
         """Upsert or append rows. Keys in ``cleared`` lose their old rows even if they get no new ones."""
-        changes = self._live(rows)
+        changes = self._live(rows, version)
         if cleared is not None:
-            tombstones = cleared.select(*self.key, F.lit(False).alias(_LIVE))
+            tombstones = cleared.selectExpr(*self.key, f"false AS {_LIVE}", f"{version}L AS {VERSION}")
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._write(changes, version, _CHANGES)
-        if len(self._folders(version)) > MAX_CHANGE_FOLDERS:
-            self.replace(self.read(version), version)
+        if len(folders := self._folders(version)) > MAX_CHANGE_FOLDERS:
+            self._merge_newest(folders, version)
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither this version nor the one before needs, for a retention job to remove."""
         needed = self._folders(self.version - 1)
-        return [f"{self.path}/{name}" for name in self._names() if needed and name < needed[-1]]
+        return [f"{self.path}/{name}" for name in self._names() if needed and name < needed[0] and name not in needed]
+
+    def _merge_newest(self, folders: Sequence[str], version: int) -> None:
+        """Merge up to a folder that is larger than all newer ones together, so old rows are seldom rewritten."""
+        sizes = [files.total_size(self.spark, f"{self.path}/{name}") for name in folders]
+        n_merged = next((n for n in range(2, len(sizes)) if sizes[n] > sum(sizes[:n])), len(sizes))
+        rows = self._current(folders[:n_merged])
+        if n_merged == len(folders):
+            self._write(rows.where(_LIVE), version, _FULL)
+        else:
+            self._write(rows, version, f"{_SINCE}{_versions_in(folders[n_merged - 1])[0]}")
 
     def _names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if _FOLDER_NAME.fullmatch(name)]
@@ -91,21 +122,34 @@ class VersionedTable:
         """The complete folders that make up a version, newest first."""
         folders = []
         for name in reversed(self._names()):
-            if (version is None or _version_of(name) <= version) and self._is_complete(name):
+            if (version is None or _versions_in(name)[-1] <= version) and self._is_complete(name):
                 folders.append(name)
-                if name.endswith(_FULL):
-                    break
+                version = _versions_in(name)[0] - 1
         return folders
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        stored = StructType(list(self.schema)).add(_LIVE, "boolean").add(_VERSION, "long")
+        stored = StructType(list(self.schema)).add(_LIVE, "boolean").add(VERSION, "long").add(_CLUSTER, "integer")
         return self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _live(self, rows: DataFrame) -> DataFrame:
+    def _current(self, folders: Sequence[str], wanted: str = "true") -> DataFrame:
+        """The rows and tombstones of some folders that no newer one among them replaces."""
+        rows = self._scan(folders).where(wanted)
+        if not self.key or len(folders) < 2:
+            return rows
+        # Only the changes are aggregated, so the oldest and largest folder joins a small table.
+        newest = self._scan(folders[:-1]).where(wanted).groupBy(*self.key).agg(F.max(VERSION).alias(_NEWEST))
+        joined = spread_join(rows, newest, self.key, "left")
+        return joined.where(f"{_NEWEST} IS NULL OR {VERSION} = {_NEWEST}").drop(_NEWEST)
+
+    def _live(self, rows: DataFrame, version: int) -> DataFrame:
         typed = (F.col(quoted(column.name)).cast(column.dataType) for column in self.schema)
-        return rows.select(*typed, F.lit(True).alias(_LIVE))
+        return rows.select(*typed, F.lit(True).alias(_LIVE), F.lit(version).cast("bigint").alias(VERSION))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{version:012d}-{kind}"
+        if self.cluster is not None:
+            clustered = rows.withColumn(_CLUSTER, self.cluster.cast("int"))
+            within_cluster = F.xxhash64(*map(quoted, self.schema.names))
+            rows = clustered.repartitionByRange(_CLUSTER, within_cluster).sortWithinPartitions(_CLUSTER)
         if not files.is_complete(self.spark, folder):
-            files.write_parquet(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), folder)
+            files.write_parquet(rows, folder)

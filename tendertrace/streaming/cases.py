@@ -1,16 +1,18 @@
 """Streams that keep a table about each case current: its state, its overdue signing and its bursts of activity."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tendertrace.columns import CASE, EVENT, TIME
-from tendertrace.functions.dates import days
+from tendertrace.functions.dates import day_bucket, days, moment
 from tendertrace.functions.ordering import event_order, first_time_of, last_time_of, sort_key
 from tendertrace.mining.timing import events_as_bursts, merge_bursts
 from tendertrace.operators.cases import event_columns
 from tendertrace.procurement import AWARD, CONTRACT_END, CONTRACT_START, LIFECYCLE, REPRISE, SUSPENSION, TESTING
+from tendertrace.sources.versioned import hash_cluster
 from tendertrace.streaming.job import StreamJob, each_batch, first_arrivals
+from tendertrace.workspace import checkpoint
 
 
 class CaseStates(StreamJob):
@@ -41,7 +43,14 @@ class CaseStates(StreamJob):
             F.max(TIME).alias("current_since"),
             F.count("*").alias("n_events"),
         )
-        return each_batch(states, "update", self.states.change)
+        return states.writeStream.outputMode("update").foreachBatch(self._store)
+
+    def _store(self, states: DataFrame, number: int) -> None:
+        if number > self.states.version:
+            self.states.change(states, number)
+        else:
+            # A replayed batch is stored already, but must still be computed for the stream's state to be committed.
+            states.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         return self.states.read()
@@ -58,8 +67,10 @@ class OverdueSignings(StreamJob):
         super().__init__(spark, folder)
         self.within_days = within_days
         schema = f"{CASE} string, awarded_at timestamp_ntz, deadline timestamp_ntz, signed_at timestamp_ntz"
-        self.awarded = self._table("awarded", schema, key=[CASE])
-        self.alerts = self._table("alerts", f"{schema}, status string", key=[CASE])
+        self.awarded = self._table("awarded", schema, [CASE], hash_cluster(CASE))
+        by_day = day_bucket("deadline", 1)
+        self.deadlines = self._table("deadlines", f"{CASE} string, deadline timestamp_ntz", cluster=by_day)
+        self.alerts = self._table("alerts", f"{schema}, status string", [CASE], hash_cluster(CASE))
         self.clock = self._table("clock", "latest timestamp_ntz")
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
@@ -71,18 +82,25 @@ class OverdueSignings(StreamJob):
         )
         return each_batch(cases, "update", self._store)
 
+    def _time_at(self, number: int) -> Column:
+        (latest,) = self.clock.read(number).agg(F.max("latest")).first()
+        return F.lit(None) if latest is None else moment(latest)
+
     def _store(self, cases: DataFrame, number: int) -> None:
-        clock_before = self.clock.read(number - 1)
-        self.clock.replace(clock_before.union(cases.select("latest")).agg(F.max("latest").alias("latest")), number)
-        now, then = self.clock.read(number).scalar(), clock_before.scalar()
+        times = self.clock.read(number - 1).union(cases.select("latest"))
+        self.clock.replace(times.agg(F.max("latest").alias("latest")), number)
+        then, is_past = self._time_at(number - 1), F.col("deadline") < self._time_at(number)
 
         touched = cases.drop("latest").dropna(subset=["awarded_at"])
         self.awarded.change(touched, number)
-        not_yet_judged = self.awarded.read(number - 1).where(F.col("deadline") >= then).join(touched, CASE, "left_anti")
+        self.deadlines.change(touched, number)
+        just_passed = self.deadlines.read(number - 1).where(is_past & (F.col("deadline") >= then))
+        silent = checkpoint(just_passed.select(CASE).distinct().join(touched, CASE, "left_anti"))
+        judged = touched.unionByName(self.awarded.read(number - 1, near=silent).join(silent, CASE, "left_semi"))
         status = F.when(F.isnull("signed_at"), "unsigned").when(F.col("signed_at") > F.col("deadline"), "signed_late")
-        due = touched.unionByName(not_yet_judged).where(F.col("deadline") < now).withColumn("status", status)
-        withdrawn = self.alerts.read(number - 1).join(touched, CASE, "left_semi")
-        self.alerts.change(due.dropna(subset=["status"]), number, cleared=withdrawn)
+        due = judged.where(is_past).withColumn("status", status).dropna(subset=["status"])
+        withdrawn = self.alerts.read(number - 1, near=touched).join(touched, CASE, "left_semi")
+        self.alerts.change(due, number, cleared=withdrawn)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -95,13 +113,13 @@ class CaseBursts(StreamJob):
         super().__init__(spark, folder)
         self.gap_days = gap_days
         schema = f"{CASE} string, burst_start timestamp_ntz, burst_end timestamp_ntz, n_events bigint"
-        self.bursts = self._table("bursts", schema, key=[CASE])
+        self.bursts = self._table("bursts", schema, [CASE], hash_cluster(CASE))
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         return each_batch(first_arrivals(event_columns(log)), "append", self._store)
 
     def _store(self, events: DataFrame, number: int) -> None:
-        stored = self.bursts.read(number - 1).join(events.select(CASE).distinct(), CASE, "left_semi")
+        stored = self.bursts.read(number - 1, near=events).join(events.select(CASE).distinct(), CASE, "left_semi")
         self.bursts.change(merge_bursts(stored.unionByName(events_as_bursts(events)), self.gap_days), number)
 
     def read(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streams that add rows to stored tables: events, routed log rows and matched awards."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,14 @@ from tendertrace.operators.extraction import (
     event_dates,
     has_invalid_date,
 )
-from tendertrace.operators.skew import spread_join
+from tendertrace.operators.skew import find_heavy_keys, join_counted, spread_join
 from tendertrace.operators.thresholds import own_side
 from tendertrace.procurement import AWARD_ID, PROCUREMENT, TENDER, THRESHOLDS, TYPE
 from tendertrace.sources import files
 from tendertrace.sources.schemas import LOG_SCHEMA
+from tendertrace.sources.versioned import hash_cluster
 from tendertrace.streaming.job import StreamJob, each_batch, first_arrivals
+from tendertrace.workspace import checkpoint_counting
 
 UNROUTED = "unrouted"
 
@@ -70,7 +72,14 @@ class ThresholdRouting(StreamJob):
         self.thresholds = thresholds
         self.path = f"{folder}/routed"
 
-    def writer(self, log: DataFrame, listed: DataFrame) -> DataStreamWriter:
+    def writer(self, log: DataFrame, listed: DataFrame, so_far: Callable[[], DataFrame]) -> DataStreamWriter:
+        """Unlisted rows go before they reach any state.
+
+        A stream cannot be sampled. If the list is too long to broadcast, the cases that need several lanes in the
+        join are found in ``so_far()``, the rows that have arrived until now, anew at each start.
+        """
+        listed, n_listed = checkpoint_counting(listed.distinct())
+        wanted = join_counted(log, listed, n_listed, [CASE], "left_semi", lambda: find_heavy_keys(so_far(), [CASE]))
         side = own_side(self.thresholds)
         route = {
             "type": F.when(side.isNotNull(), F.col(TYPE)).otherwise(UNROUTED),
@@ -78,57 +87,58 @@ class ThresholdRouting(StreamJob):
         }
 
         def store(batch: DataFrame, number: int) -> None:
-            rows = spread_join(batch, listed.distinct(), [CASE], "left_semi")
-            writer = rows.withColumns({**route, "batch": F.lit(number)}).write.partitionBy(*route, "batch")
+            writer = batch.withColumns({**route, "batch": F.lit(number)}).write.partitionBy(*route, "batch")
             # A replayed batch replaces its own folders and no others.
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
-        return each_batch(first_arrivals(log), "append", store)
+        return each_batch(first_arrivals(wanted), "append", store)
 
     def read(self) -> DataFrame:
         stored = StructType(list(LOG_SCHEMA)).add("side", "string")
         return _stored_rows(self.spark, self.path, stored).select("side", *LOG_SCHEMA.names)
 
 
+def match_awards(awards: DataFrame, notices: DataFrame, within_days: int) -> DataFrame:
+    """Every award with each notice of its tender in the preceding days.
+
+    Both sides are keyed by tender and stretch of time, so an award meets only notices that could match it. A
+    busy stretch gets as many lanes as its awards need, and only its own notices are copied into them.
+    """
+    last_moment = F.col("notice_time") + days(within_days)
+    stretches = F.sequence(day_bucket("notice_time", within_days), day_bucket(last_moment, within_days))
+    published = notices.select(TENDER, "notice_time", F.explode(stretches).alias("stretch"))
+    awarded = awards.select(TENDER, AWARD_ID, "award_time", day_bucket("award_time", within_days).alias("stretch"))
+    in_time = F.col("award_time").between(F.col("notice_time"), last_moment)
+    waited = days_between("notice_time", "award_time").alias("days_to_award")
+    matches = spread_join(awarded, published, [TENDER, "stretch"]).where(in_time)
+    return matches.select(TENDER, "notice_time", AWARD_ID, "award_time", waited)
+
+
 class NoticeAwardMatches(StreamJob):
     """Matches each award with its tender's notices of the preceding days, whichever arrives first.
 
-    Both sides are keyed by tender and stretch of time, so an award meets only notices that could
-    match it, and a busy tender spreads over state partitions. Within a stretch its awards are dealt
-    into ``lanes``, each of which keeps a copy of the notices. Neither setting may change on a restart.
+    A batch matches its new awards with all notices of their tenders, and its new notices with the earlier awards.
     """
 
-    _SCHEMA = (
-        f"{TENDER} string, notice_time timestamp_ntz, "
-        f"{AWARD_ID} bigint, award_time timestamp_ntz, days_to_award double"
-    )
-
-    def __init__(self, spark: SparkSession, folder: str, within_days: int = 180, lanes: int = 2):
+    def __init__(self, spark: SparkSession, folder: str, within_days: int = 180):
         super().__init__(spark, folder)
         self.within_days = within_days
-        self.lanes = lanes
-        self.path = f"{folder}/matches"
+        schema = f"{TENDER} string, notice_time timestamp_ntz, {AWARD_ID} bigint, award_time timestamp_ntz"
+        self.arrived = self._table("arrived", schema, cluster=hash_cluster(TENDER))
+        self.matches = self._table("matches", f"{schema}, days_to_award double")
 
     def writer(self, notices: DataFrame, awards: DataFrame) -> DataStreamWriter:
         notices = notices.select(TENDER, parse_time("data_pubblicazione").alias("notice_time"))
         awards = awards.select(TENDER, AWARD_ID, parse_time("data_aggiudicazione_definitiva").alias("award_time"))
-        last_moment = F.col("notice_time") + days(self.within_days)
-        stretches = F.sequence(day_bucket("notice_time", self.within_days), day_bucket(last_moment, self.within_days))
-        published = (
-            first_arrivals(notices.dropna())
-            .withColumn("stretch", F.explode(stretches))
-            .withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
-        )
-        awarded = (
-            first_arrivals(awards.dropna(subset=[TENDER, "award_time"]))
-            .withColumn("stretch", day_bucket("award_time", self.within_days))
-            .withColumn("lane", F.pmod(F.hash(AWARD_ID, "award_time"), F.lit(self.lanes)))
-        )
-        in_time = F.col("award_time").between(F.col("notice_time"), last_moment)
-        matches = published.join(awarded, [TENDER, "stretch", "lane"]).where(in_time)
-        waited = days_between("notice_time", "award_time").alias("days_to_award")
-        rows = matches.select(TENDER, "notice_time", AWARD_ID, "award_time", waited)
-        return rows.writeStream.format("parquet").option("path", self.path)
+        both = notices.dropna().unionByName(awards.dropna(subset=[TENDER, "award_time"]), allowMissingColumns=True)
+        return each_batch(first_arrivals(both), "append", self._store)
+
+    def _store(self, new: DataFrame, number: int) -> None:
+        self.arrived.change(new, number)
+        old, is_award = self.arrived.read(number - 1, near=new), F.isnotnull("award_time")
+        of_awards = match_awards(new.where(is_award), old.unionByName(new).where(~is_award), self.within_days)
+        of_notices = match_awards(old.where(is_award), new.where(~is_award), self.within_days)
+        self.matches.change(of_awards.union(of_notices), number)
 
     def read(self) -> DataFrame:
-        return _stored_rows(self.spark, self.path, self._SCHEMA)
+        return self.matches.read()

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tendertrace.sources.versioned import VersionedTable
@@ -63,9 +63,9 @@ class StreamJob(ABC):
         self.start(*inputs).awaitTermination()
         return self.read()
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
+    def _table(self, name: str, schema: str, key: Sequence[str] = (), cluster: Column | None = None) -> VersionedTable:
         """A table whose versions are batch numbers, so that a replayed batch writes nothing twice."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, cluster)
 
 
 def _distinct_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from tendertrace.mining.maps import FROM, TO, marked_steps
 from tendertrace.operators.cases import END, START, case_bounds, event_columns
 from tendertrace.operators.skew import spread_join
 from tendertrace.procurement import LIFECYCLE
+from tendertrace.sources.versioned import hash_cluster
 from tendertrace.streaming.job import StreamJob, each_batch, first_arrivals
 from tendertrace.workspace import checkpoint
 
@@ -48,7 +49,8 @@ class ProcessMap(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lifecycle: Sequence[str] = LIFECYCLE):
         super().__init__(spark, folder)
         self.lifecycle = lifecycle
-        self.events = self._table("events", f"{CASE} string, {EVENT} string, {TIME} timestamp_ntz")
+        events = f"{CASE} string, {EVENT} string, {TIME} timestamp_ntz"
+        self.events = self._table("events", events, cluster=hash_cluster(CASE))
         self.steps = self._table("steps", f"{FROM} string, {TO} string, n_steps bigint")
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
@@ -72,7 +74,7 @@ class ProcessMap(StreamJob):
         if number == 0:
             steps = counted(new, 1)
         else:
-            old = checkpoint(self._around(new, self.events.read(number - 1)))
+            old = checkpoint(self._around(new, self.events.read(number - 1, near=new)))
             steps = self.steps.read(number - 1).union(counted(old, -1)).union(counted(old.union(new), 1))
         self.steps.replace(steps.groupBy(FROM, TO).agg(F.sum("n_steps").alias("n_steps")).where("n_steps > 0"), number)
 

@@ -1,8 +1,8 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
+from tendertrace.config import parse_config
 from tendertrace.jobs.exchange import export_log
 from tendertrace.jobs.maintain import IncrementalLog, LogStore, compare_logs
 from tendertrace.operators.cases import cases_with_endpoints, repair_log
@@ -13,7 +13,7 @@ from tendertrace.procurement import PROCUREMENT
 from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.schemas import SOURCE_SCHEMAS
 from tendertrace.workspace import checkpoint
-from tests.comparing import assert_same_table, read_parts, rows_of, run_sql
+from tests.comparing import assert_same_table, read_parts, rows_of, rows_read, run_sql
 from tests.made_up import as_log, odd_tables, trace_rows, write_tables
 
 
@@ -28,6 +28,9 @@ def test_a_merge_replaces_cases_whole_and_can_be_repeated(spark, tmp_path):
     ]
     assert store.merge(update) == {"kept": 1, "replaced": 2, "added": 0}
     assert_same_table(store.read().drop("origin"), merged.drop("origin"))
+    assert store.merge(as_log(spark, trace_rows("later", "Z"))) == {"kept": 3, "replaced": 0, "added": 1}
+    origins = store.read().select("case_id", "origin").distinct()
+    assert rows_of(origins.groupBy("origin").count()) == [("added", 1), ("kept", 3)]
 
 
 def test_deliveries_add_up_to_a_full_build_despite_stops_and_repeats(spark, odd_dir, tmp_path, monkeypatch):
@@ -49,12 +52,26 @@ def test_deliveries_add_up_to_a_full_build_despite_stops_and_repeats(spark, odd_
     store.deliver(last)
     assert_same_table(store.read(), run_sql(sql_definitions()["build_event_log"], odd_dir))
 
+    n_stored = store.events.read().count()
+    assert rows_of(store.deliver(last).select("change").distinct()) == [("unchanged",)]
+    assert store.events.read().count() == n_stored and store.log.written_after(2).isEmpty()
+
     one_case = store.read().first().case_id
-    changes = store.deliver({name: rows.where(F.col("cig") == one_case) for name, rows in last.items()})
-    assert rows_of(changes.select("change").distinct()) == [("unchanged",)]
+    store.deliver({"testing": spark.createDataFrame([(one_case, "2100-01-01", "new")], SOURCE_SCHEMAS["testing"])})
     assert rows_of(store.log.written_after(2).select("case_id").distinct()) == [(one_case,)]
 
 
+def test_a_delivery_of_one_case_reads_little_of_a_large_store(spark, tmp_path):
+    events = [{"name": "A", "table": "t", "time": "day"}]
+    config = parse_config({"log": {"main_table": "t", "case": "id", "events": events}})
+    store = IncrementalLog(spark, str(tmp_path), config)
+    store.deliver({"t": spark.range(400_000).selectExpr("string(id) AS id", "'2020-01-01' AS day")})
+    with rows_read(spark) as scanned:
+        store.deliver({"t": spark.range(1).selectExpr("'7' AS id", "'2020-01-02' AS day")})
+    assert 0 < max(scanned) <= 40_000
+    assert rows_of(store.read().where("case_len > 1").select("case_id")) == [("7",), ("7",)]
+
+
 def test_logs_are_compared_as_multisets(spark):
     same = trace_rows("same", "AB")
     before = as_log(spark, same + trace_rows("gone", "A") + trace_rows("doubled", "A") + trace_rows("other", "A"))

@@ -2,13 +2,15 @@
 
 import pytest
 
+from tendertrace.operators import skew
 from tendertrace.plans import streams
 from tendertrace.plans.definitions import sql_definitions
 from tendertrace.sources.catalog import Catalog
 from tendertrace.streaming.cases import CaseBursts, CaseStates, OverdueSignings
-from tendertrace.streaming.ingestion import SourceEvents
-from tests.comparing import assert_same_table, rows_of, run_sql
-from tests.made_up import log_rows, odd_tables, write_part
+from tendertrace.streaming.ingestion import SourceEvents, ThresholdRouting, match_awards
+from tendertrace.streaming.summaries import ProcessMap
+from tests.comparing import assert_same_table, largest_partition_share, rows_of, rows_read, run_sql
+from tests.made_up import log_rows, odd_tables, trace_rows, write_part
 
 DEFINITIONS = {name: sql for name, sql in sql_definitions().items() if name.startswith("stream_")}
 
@@ -35,10 +37,12 @@ def test_shuffled_repeated_and_replayed_batches_give_the_batch_answer(spark, odd
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    def arrive(job, *events):
+    def arrive(kind, *events, read=True):
         folder = tmp_path / "in" / "saved_log.parquet"
         write_part(folder / f"part-{len(list(folder.glob('*')))}.parquet", "saved_log", log_rows(*events))
-        return job(spark, str(tmp_path / "job")).catch_up(Catalog(spark, str(folder.parent)).log_stream())
+        job = kind(spark, str(tmp_path / "job"))
+        job.start(Catalog(spark, str(folder.parent)).log_stream()).awaitTermination()
+        return job.read() if read else None
 
     return arrive
 
@@ -58,6 +62,36 @@ def test_a_late_event_unites_two_bursts(feed):
     assert rows_of(feed(CaseBursts, ("A", "VARIANTS", "2020-03-31")).select("n_events")) == [(3,)]
 
 
+@pytest.mark.parametrize("job", [CaseBursts, OverdueSignings, ProcessMap])
+def test_a_batch_of_one_case_reads_little_of_a_large_store(spark, feed, tmp_path, job):
+    awarded = "timestamp_ntz '2020-01-01' + make_dt_interval(int(id % 1000)) AS event_timestamp"
+    history = spark.range(400_000).selectExpr("string(id) AS case_id", "'AWARDS' AS event_name", awarded)
+    history.write.parquet(str(tmp_path / "in" / "saved_log.parquet"))
+    feed(job)
+    with rows_read(spark) as scanned:
+        feed(job, ("7", "CONTRACT_START", "2020-01-09"), read=False)
+    assert 0 < max(scanned) <= 100_000
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 10], ids=["long list", "short list"])
+def test_unlisted_rows_never_enter_the_state(spark, tmp_path, eager_slicing, monkeypatch, most_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
+    rows = trace_rows("listed", "A" * 100) + trace_rows("unlisted", "A" * 300)
+    write_part(tmp_path / "saved_log.parquet", "saved_log", rows)
+    catalog, listed = Catalog(spark, str(tmp_path)), spark.createDataFrame([("listed",)], "case_id string")
+    query = ThresholdRouting(spark, str(tmp_path / "job")).start(catalog.log_stream(), listed, catalog.log)
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 100
+
+
+def test_a_tender_with_a_third_of_the_awards_is_spread(spark, plain_shuffles):
+    day = "timestamp_ntz '2020-01-01'"
+    columns = ["IF(id % 3 = 0, 0, id) AS cig", "id AS id_aggiudicazione", f"{day} AS award_time"]
+    awards = spark.range(900_000).selectExpr(*columns)
+    notices = spark.range(900_000).selectExpr("id AS cig", f"{day} AS notice_time")
+    assert largest_partition_share(match_awards(awards, notices, within_days=180)) < 0.25
+
+
 def test_a_watching_job_picks_up_new_files(spark, tmp_path):
     folder = tmp_path / "in" / "saved_log.parquet"
     write_part(folder / "part-0.parquet", "saved_log", log_rows(("A", "AWARDS", "2020-02-01")))
