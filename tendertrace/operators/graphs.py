@@ -1,11 +1,10 @@
-"""Chains, components and distances in graphs of any size and depth.
+"""Chains and components in graphs of any size and depth.
 
-Each pass of an iteration is checkpointed, and each join spreads nodes with very many links.
+Each pass of an iteration is saved in the shared folder, and each join spreads nodes with very many links.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -13,13 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.operators.filters import union_all
-from tendertrace.operators.ordered import OrderedGroups, group_size
 from tendertrace.operators.skew import find_heavy_keys, join_counted, spread_join
-from tendertrace.workspace import checkpoint, checkpoint_counting, checkpoint_tallying
+from tendertrace.workspace import checkpoint, checkpoint_counting, stage_counting, stage_tallying
 
-LINKS_PER_TASK = 20_000
-
-_LINKS_PER_BUCKET = 2_000
 _ARROW_BATCHES_AT_ONCE = 50
 _LINKS_PER_PARTITION = 250_000
 
@@ -49,7 +44,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
             "depth + coalesce(next_depth, 0) AS depth",
             "coalesce(next_ended, true) AS ended",
         )
-        jumped, counts = checkpoint_tallying(jumped, ended=F.col("ended"))
+        jumped, counts = stage_tallying(jumped, "chains", ended=F.col("ended"))
         if not counts["ended"]:
             break
         finished.append(jumped.where("ended"))
@@ -107,7 +102,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # The more links a task sees together, the more paths it shortens, so partitions are not left nearly empty.
         leaders, n_nodes, remaining = _contract(links.coalesce(n_links // _LINKS_PER_PARTITION + 1), seed=len(merges))
         merges.append((leaders, n_nodes))
-        links, n_links = checkpoint_counting(remaining)
+        links, n_links = stage_counting(remaining, "links")
 
     members, n_members = merges.pop() if merges else (links.toDF("node", "leader"), 0)
     for leaders, _ in reversed(merges):
@@ -115,48 +110,3 @@ def connected_components(links: DataFrame) -> DataFrame:
         members, n_members = checkpoint_counting(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
     components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return join_counted(members, *checkpoint_counting(components), ["leader"], "inner").drop("leader")
-
-
-def _search_in_task(links: pd.DataFrame) -> pd.DataFrame:
-    targets = defaultdict(list)
-    for graph, source, target in zip(links.graph, links.source, links.target):
-        targets[None if pd.isna(source) else (graph, source)].append((graph, target))
-    hops, frontier = {}, {None}
-    for distance in count():
-        frontier = {target for node in frontier for target in targets[node] if target not in hops}
-        if not frontier:
-            return pd.DataFrame([(*node, steps) for node, steps in hops.items()], columns=["graph", "target", "hops"])
-        hops.update(dict.fromkeys(frontier, distance))
-
-
-def _search_by_joins(links: DataFrame, n_links: int) -> Iterator[DataFrame]:
-    frontier = links.where("source IS NULL")
-    for distance in count():
-        reached, n_reached = checkpoint_counting(frontier.select("graph", "target").distinct())
-        if not n_reached:
-            return
-        yield reached.withColumn("hops", F.lit(distance))
-        links, n_links = checkpoint_counting(_join(links, n_links, reached, ["graph", "target"], "left_anti"))
-        frontier = _join(links, n_links, reached.toDF("graph", "source"), ["graph", "source"], "left_semi")
-
-
-def fewest_hops(links: DataFrame, origins: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For each ``node`` of each ``graph``: the fewest links that lead to it from an origin, or null.
-
-    ``links`` has ``graph``, ``source`` and ``target``; ``origins`` has ``graph`` and ``node``. Graphs
-    counted to be small are searched many at a time inside tasks, in one shuffle whatever their
-    depth. Larger ones are searched level by level with joins.
-    """
-    entries = union_all([links.select("graph", "source", "target"), origins.selectExpr("graph", "node AS target")])
-    graphs = OrderedGroups.of(entries, ["graph"], ["target", "source"])
-    is_large = F.col("n_links") > links_per_task
-    sized, counts = checkpoint_tallying(
-        graphs.scan(entries, {"n_links": group_size()}, distinct=True), large=is_large, small=~is_large
-    )
-    bucket = F.pmod(F.xxhash64("graph"), F.lit(counts["small"] // _LINKS_PER_BUCKET + 1))
-    schema = entries.select("graph", "target", F.lit(0).alias("hops")).schema
-    reached = [sized.where(~is_large).groupBy(bucket.alias("bucket")).applyInPandas(_search_in_task, schema)]
-    if counts["large"]:
-        reached.extend(_search_by_joins(sized.where(is_large), counts["large"]))
-    nodes = sized.where("source IS NOT NULL").selectExpr("graph", "explode(array(source, target)) AS node").distinct()
-    return nodes.join(union_all(reached).withColumnRenamed("target", "node"), ["graph", "node"], "left")

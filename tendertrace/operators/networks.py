@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.operators.graphs import chain_roots, connected_components, fewest_hops
+from tendertrace.operators.distances import fewest_hops
+from tendertrace.operators.graphs import chain_roots, connected_components
 from tendertrace.operators.skew import spread_join
 from tendertrace.procurement import FIRM, FRAMEWORK_TENDER, GIVING_FIRM, TENDER
 

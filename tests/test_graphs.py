@@ -1,9 +1,11 @@
 import random
+from collections import defaultdict
 
 import pytest
 
-from tendertrace.operators import graphs
-from tendertrace.operators.graphs import chain_roots, connected_components, fewest_hops
+from tendertrace.operators import distances, graphs
+from tendertrace.operators.distances import fewest_hops
+from tendertrace.operators.graphs import chain_roots, connected_components
 
 
 def test_chains_of_any_length_end_at_their_root_unless_a_ring_intervenes(spark, eager_slicing):
@@ -21,6 +23,7 @@ def test_chains_of_any_length_end_at_their_root_unless_a_ring_intervenes(spark,
 
 def test_components_of_paths_stars_and_pairs_scattered_over_tasks(spark, eager_slicing, monkeypatch):
     monkeypatch.setattr(graphs, "_ARROW_BATCHES_AT_ONCE", 1)
+    monkeypatch.setattr(graphs, "_LINKS_PER_PARTITION", 30)
     rng = random.Random(1)
     names = [f"{number:04d}" for number in rng.sample(range(5000), 720)]
     path, star, pairs = names[:400], names[400:700], list(zip(names[700:710], names[710:]))
@@ -49,7 +52,37 @@ def test_fewest_hops_stay_within_their_graph(spark, eager_slicing, links_per_tas
     )
 
 
-def test_hops_have_no_limit(spark):
-    links = spark.range(3000).selectExpr("'g' AS graph", "string(id) AS source", "string(id + 1) AS target")
-    found = fewest_hops(links, spark.createDataFrame([("g", "0")], "graph string, node string")).collect()
-    assert sorted((int(row.node), row.hops) for row in found) == [(n, n) for n in range(3001)]
+def breadth_first(links: list[tuple[int, int]]) -> dict[int, int | None]:
+    onward = defaultdict(list)
+    for source, target in links:
+        onward[source].append(target)
+    hops, queue = {0: 0}, [0]
+    for node in queue:
+        for target in onward[node]:
+            if target not in hops:
+                hops[target] = hops[node] + 1
+                queue.append(target)
+    return {node: hops.get(node) for link in links for node in link}
+
+
+CHAIN = [(n, n + 1) for n in range(5000)]
+RING = [(-1 - n, -1 - (n + 1) % 999) for n in range(999)]
+SHAPES = {
+    "chain with leaves": CHAIN + [(n % 5000, 5001 + n) for n in range(45_000)],
+    "chain in both directions": CHAIN + [(b, a) for a, b in CHAIN],
+    "ladder beside a ring": CHAIN + [(n, n + 2) for n in range(5000)] + RING,
+    "dense": [(n // 8, random.Random(n).randrange(1000)) for n in range(8000)],
+}
+
+
+@pytest.mark.parametrize("shape, links_per_task", [*((shape, 2000) for shape in SHAPES), ("chain with leaves", None)])
+def test_deep_graphs_take_few_passes(spark, monkeypatch, shape, links_per_task):
+    def few_times(links, n_links, seed, shrink=distances._shrink):
+        assert seed < (15 if links_per_task else 0)
+        return shrink(links, n_links, seed)
+
+    monkeypatch.setattr(distances, "_shrink", few_times)
+    links = spark.createDataFrame(SHAPES[shape], "source long, target long").selectExpr("'g' AS graph", "*")
+    origins = spark.createDataFrame([("g", 0)], "graph string, node long")
+    found = fewest_hops(links, origins, links_per_task or distances.LINKS_PER_TASK).collect()
+    assert sorted((row.node, row.hops) for row in found) == sorted(breadth_first(SHAPES[shape]).items())
