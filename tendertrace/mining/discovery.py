@@ -1,17 +1,20 @@
 """Discover a process model for each group of cases, and check it against all of them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tendertrace.columns import CASE
 from tendertrace.functions.numbers import sum_or_zero
 from tendertrace.functions.ordering import earliest_value
+from tendertrace.mining.automaton import AUTOMATON_TYPE, automaton_of
 from tendertrace.mining.maps import FROM, TO, marked_steps
-from tendertrace.mining.process_tree import find_tree, without_rare
+from tendertrace.mining.process_tree import Tree, find_tree, without_rare
+from tendertrace.mining.replay import replay_cases
 from tendertrace.operators.skew import join_counted
 from tendertrace.procurement import LIFECYCLE
 from tendertrace.workspace import checkpoint, checkpoint_counting
@@ -19,15 +22,14 @@ from tendertrace.workspace import checkpoint, checkpoint_counting
 _NODE_COLUMNS = ("node_id", "parent_id", "position", "operator", "event_name", "model")
 _NODES = (
     "label string, node_id int, parent_id int, position int, operator string, event_name string, model string, "
-    f"activities array<string>, allowed array<struct<{FROM}: string, {TO}: string>>"
+    f"activities array<string>, allowed array<struct<{FROM}: string, {TO}: string>>, automaton {AUTOMATON_TYPE}"
 )
 
 
-def _footprints(log: DataFrame, by: str, lifecycle: Sequence[str]) -> DataFrame:
+def _footprints(log: DataFrame, labels: DataFrame, lifecycle: Sequence[str]) -> DataFrame:
     """How many cases of each group have each set of steps. Even the longest case has few distinct steps."""
     distinct_steps = F.sort_array(F.collect_set(F.struct(FROM, TO)))
     cases = marked_steps(log, lifecycle).groupBy(CASE).agg(distinct_steps.alias("steps"))
-    labels = log.dropna(subset=[by]).groupBy(CASE).agg(earliest_value(by).alias("label"))
     return cases.join(labels, CASE).groupBy("label", "steps").agg(F.count("*").alias("n"))
 
 
@@ -48,6 +50,7 @@ def _tree_nodes(steps: pd.DataFrame, noise: float, rare: float) -> pd.DataFrame:
             "model": str(node),
             "activities": sorted(node.activities),
             "allowed": [] if path else [{FROM: source, TO: target} for source, target in node.steps],
+            "automaton": None if path else automaton_of(node),
         }
         for path, node in nodes.items()
     )
@@ -59,19 +62,38 @@ def discover_trees(
     """A process tree for each earliest value of a case attribute, one row per node; node 0 is the root.
 
     ``model`` spells out a node's subtree and ``n_cases`` counts the cases with any of its activities.
-    ``fitness`` is the share of the group's cases all of whose steps the whole tree allows. Steps
+    ``fitness`` is the share of the group's cases that the whole tree accepts when they are replayed, and
+    ``step_fitness`` the larger share in which it allows each pair of neighbouring events. Steps
     weigh once per case, so no long case shapes the model. Activities that less than ``rare`` of
     the cases enter are left out, as are steps below ``noise`` times their alternatives.
     """
-    footprints = checkpoint(_footprints(log, by, lifecycle))
+    labels = checkpoint(log.dropna(subset=[by]).groupBy(CASE).agg(earliest_value(by).alias("label")))
+    footprints = checkpoint(_footprints(log, labels, lifecycle))
     steps = footprints.select("label", "n", F.inline("steps")).groupBy("label", FROM, TO).agg(F.sum("n").alias("n"))
     trees = steps.groupBy("label").applyInPandas(lambda graph: _tree_nodes(graph, noise, rare), _NODES)
     nodes, n_nodes = checkpoint_counting(trees)
     enters = F.arrays_overlap(f"steps.{TO}", "activities")
     fits = (F.col("node_id") == 0) & (F.size(F.array_except("steps", "allowed")) == 0)
-    checked = join_counted(footprints, nodes, n_nodes, ["label"], "inner").groupBy("label", *_NODE_COLUMNS).agg(
+    against_nodes = join_counted(footprints, nodes.drop("automaton"), n_nodes, ["label"], "inner")
+    checked = against_nodes.groupBy("label", *_NODE_COLUMNS).agg(
         sum_or_zero(F.when(enters, F.col("n"))).alias("n_cases"),
-        (sum_or_zero(F.when(fits, F.col("n"))) / F.sum("n")).alias("fitness"),
+        (sum_or_zero(F.when(fits, F.col("n"))) / F.sum("n")).alias("step_fitness"),
     )
-    fitness_of_tree = F.max("fitness").over(Window.partitionBy("label"))
-    return checked.withColumn("fitness", fitness_of_tree).withColumnRenamed("label", by)
+    automata = nodes.where("node_id = 0").select("label", "automaton")
+    with_automaton = partial(join_counted, lookup=automata, n_lookup_rows=n_nodes, keys=["label"], how="inner")
+    replayed = replay_cases(log, labels, with_automaton, lifecycle)
+    of_tree = checked.withColumn("step_fitness", F.max("step_fitness").over(Window.partitionBy("label")))
+    return of_tree.join(replayed.select("label", "fitness"), "label").withColumnRenamed("label", by)
+
+
+def tree_of_nodes(nodes: Iterable[Row]) -> Tree:
+    """Put the rows that ``discover_trees`` gives for one group together again, to replay other cases on the tree."""
+    nodes = sorted(nodes, key=lambda node: node.position)
+
+    def children_of(parent_id: int | None) -> tuple[Tree, ...]:
+        below = (node for node in nodes if node.parent_id == parent_id)
+        return tuple(Tree(node.operator, children_of(node.node_id), node.event_name) for node in below)
+
+    if len({node.node_id for node in nodes}) < len(nodes) or len(roots := children_of(None)) != 1:
+        raise ValueError("the rows are not those of exactly one tree")
+    return roots[0]

@@ -1,46 +1,30 @@
 """Process maps: which activity follows which.
 
-The log is reduced to figures per pair of activities first. Windows without a partition and matrices
-in NumPy only ever see those, whose number depends on the activities and not on the size of the log.
+The log is reduced to figures per pair of activities first. It may have any number of activities.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertrace.columns import CASE, EVENT, TIME
 from tendertrace.functions.dates import days_between
 from tendertrace.functions.ordering import event_order, sort_key
-from tendertrace.operators.cases import (
-    END,
-    START,
-    cases_in_order,
-    distinct_events,
-    event_columns,
-    scan_events,
-    time_bounds,
-)
+from tendertrace.operators.cases import END, START, distinct_events, scan_events, time_bounds
 from tendertrace.operators.filters import union_all
-from tendertrace.operators.ordered import following, overall, previous, running_count
+from tendertrace.operators.linear import solve_sparse
+from tendertrace.operators.ordered import following, group_size, overall, position, previous, scan_computed
 from tendertrace.operators.quantiles import exact_quantiles
+from tendertrace.operators.skew import join_counted
 from tendertrace.procurement import LIFECYCLE
-from tendertrace.workspace import checkpoint
+from tendertrace.workspace import checkpoint, checkpoint_counting, checkpoint_observing
 
 FROM, TO = "from_event", "to_event"
-MAX_ACTIVITIES = 2000
 
-_COUNTERS_PER_SCAN = 48
-
-
-def activities_of(rows: DataFrame) -> list[str]:
-    """The distinct activities. Thousands of them mean that the column holds something else, such as ids."""
-    names = [row[0] for row in rows.select(EVENT).distinct().orderBy(EVENT).take(MAX_ACTIVITIES + 1)]
-    if len(names) > MAX_ACTIVITIES:
-        raise ValueError(f"a matrix of activities needs a log with at most {MAX_ACTIVITIES} of them")
-    return names
+_PLACES_PER_BLOCK = 1024
 
 
 def marked_steps(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
@@ -91,31 +75,49 @@ def directly_follows(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> Da
     return pairs.select(FROM, TO, "n_steps", "n_cases", "mean_days", "median_days", "max_days")
 
 
+def _blocks(occurrences: DataFrame) -> DataFrame:
+    """Gather consecutive places of each case into blocks, with where and how often each activity occurs in them."""
+    block = [CASE, "n_events", "place"]
+    by_activity = occurrences.groupBy(CASE, "n_events", F.expr(f"place DIV {_PLACES_PER_BLOCK}"), EVENT).agg(
+        F.sum("n"), F.min("place"), F.max("place"), F.collect_list(F.struct("place", "n"))
+    )
+    activity = [EVENT, "n", "first", "last", "places"]
+    return by_activity.toDF(*block, *activity).groupBy(*block).agg(F.collect_list(F.struct(*activity)).alias("held"))
+
+
+def _pairs_in_order() -> Column:
+    """How often activity ``a`` is at an earlier place than ``b``, by one sweep over the places of both."""
+    both = " || ".join(f"transform({side}.places, x -> (x.place, {side == 'a'} AS is_a, x.n))" for side in "ab")
+    step = "(sums.seen + IF(x.is_a, x.n, 0) AS seen, sums.pairs + IF(x.is_a, 0, sums.seen * x.n) AS pairs)"
+    swept = f"aggregate(sort_array({both}), (0L AS seen, 0L AS pairs), (sums, x) -> {step}).pairs"
+    return F.expr(f"IF(a.last < b.first, a.n * b.n, {swept})")
+
+
+def _pairs_within(blocks: DataFrame) -> DataFrame:
+    both = blocks.selectExpr(CASE, "explode(held) AS a", "held").selectExpr(CASE, "a", "explode(held) AS b")
+    pairs = both.where("a.first < b.last").select(CASE, f"a.{EVENT}", f"b.{EVENT}", _pairs_in_order())
+    return pairs.toDF(CASE, FROM, TO, "n_pairs")
+
+
 def eventually_follows(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
     """How often, and in how many cases, one activity is followed by another at any distance.
 
-    Pairs of events are never formed. Each event carries a running count per activity, which is the
-    number of pairs that it closes, so the work is linear in the length of a case.
+    The log is scanned once, and pairs of events are never formed. Each block of a case counts them for the
+    activities that it holds. A long case's blocks then become the places of larger blocks, until one is left.
     """
-    names = activities_of(log) or [""]
-    cases = cases_in_order(log, lifecycle)
-
-    def pairs_from(sources: Sequence[str]) -> DataFrame:
-        is_source = {f"n{index}": F.col(EVENT) == name for index, name in enumerate(sources)}
-        counters = {n: running_count(match) for n, match in is_source.items()}
-        seen = cases.scan(event_columns(log), counters, distinct=True)
-        per_case = seen.groupBy(CASE, EVENT).agg(
-            *(F.sum(F.col(n) - match.cast("int")).alias(n) for n, match in is_source.items())
-        )
-        totals = [
-            F.struct(F.lit(name).alias(FROM), F.expr(f"sum({n}) AS n_pairs"), F.expr(f"count_if({n} > 0) AS n_cases"))
-            for name, n in zip(sources, is_source)
-        ]
-        per_target = per_case.groupBy(F.col(EVENT).alias(TO)).agg(F.array(*totals).alias("sources"))
-        return per_target.select(TO, F.inline("sources"))
-
-    batches = (names[start : start + _COUNTERS_PER_SCAN] for start in range(0, len(names), _COUNTERS_PER_SCAN))
-    return union_all(map(pairs_from, batches)).where("n_pairs > 0").select(FROM, TO, "n_pairs", "n_cases")
+    events = scan_events(log, {"place": position(), "n_events": group_size()}, lifecycle)
+    occurrences = events.selectExpr(CASE, "n_events", "place - 1 AS place", EVENT, "1L AS n")
+    blocks, found = checkpoint_observing(_blocks(occurrences), longest=F.max("n_events"))
+    reach, of_long_cases = _PLACES_PER_BLOCK, []
+    per_case = _pairs_within(blocks.where(F.col("n_events") <= reach))
+    blocks = blocks.where(F.col("n_events") > reach)
+    while reach < (found["longest"] or 0):
+        of_long_cases.append(_pairs_within(blocks))
+        blocks, reach = _blocks(blocks.selectExpr(CASE, "n_events", "place", "inline(held)")), reach * _PLACES_PER_BLOCK
+    if of_long_cases:
+        levels = union_all([*of_long_cases, _pairs_within(blocks)])
+        per_case = per_case.union(levels.groupBy(CASE, FROM, TO).agg(F.sum("n_pairs")))
+    return per_case.groupBy(FROM, TO).agg(F.sum("n_pairs").alias("n_pairs"), F.count("*").alias("n_cases"))
 
 
 def dependencies(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
@@ -130,6 +132,7 @@ def dependencies(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFr
     empty_cells = (
         steps.agg(F.collect_set("event_b").alias("names"))
         .select(F.explode("names").alias("event_a"), "names")
+        .repartition("event_a")
         .select("event_a", F.explode("names").alias("event_b"))
     )
     cells = union_all([steps, reversed_steps, empty_cells]).dropna(subset=["event_a", "event_b"]).fillna(0)
@@ -175,26 +178,25 @@ def yearly_drift(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFr
 
 
 def expected_remainder(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
-    """The steps and days expected after each activity, taking the process map as an absorbing Markov chain."""
-    events = scan_events(log, {TO: following(EVENT), "until": following(TIME)}, lifecycle)
-    moves = checkpoint(
-        events.groupBy(EVENT, TO).agg(F.count("*").alias("n"), F.sum(days_between(TIME, "until")).alias("days"))
-    )
-    names = activities_of(moves)
-    index = {name: number for number, name in enumerate(names)}
-    n_events, waited = np.zeros(len(names), dtype=np.int64), np.zeros(len(names))
-    onward = np.zeros((len(names), len(names)))
-    for source, target, n, days in moves.collect():
-        n_events[index[source]] += n
-        if target is not None:
-            onward[index[source], index[target]] = n
-            waited[index[source]] += days
-    # Every case ends, so every activity leads to an end and the system has exactly one solution.
-    steps, days = np.linalg.solve(np.diag(n_events) - onward, np.column_stack([onward.sum(axis=1), waited])).T
-    columns = {
-        EVENT: pa.array(names, pa.string()),
-        "n_events": n_events,
-        "expected_steps": steps,
-        "expected_days": days,
-    }
-    return log.sparkSession.createDataFrame(pa.table(columns))
+    """The steps and days expected after each activity, taking the process map as an absorbing Markov chain.
+
+    Every case ends, so every activity leads to an end and the equations have exactly one solution.
+    """
+    events = scan_events(log, {TO: following(EVENT), "until": following(TIME), END: overall(F.max, TIME)}, lifecycle)
+    waited, left = (F.sum(days_between(TIME, moment)) for moment in ("until", END))
+    moves = checkpoint(events.groupBy(EVENT, TO).agg(F.count("*").alias("n"), waited.alias("days"), left.alias("left")))
+    totals = ["sum(n) AS n_events", f"sum(IF({TO} IS NULL, 0D, n)) AS steps", "coalesce(sum(days), 0) AS days"]
+    by_activity = moves.groupBy(EVENT).agg(*map(F.expr, totals), F.expr("sum(left) / sum(n) AS left"))
+    # Numbered by the time that usually remains after them, activities lie near those that they lead to.
+    numbered = scan_computed(by_activity, [], [F.col("left"), F.col(EVENT)], {"row": position()})
+    activities, n_activities = checkpoint_counting(numbered.withColumn("row", F.col("row") - 1))
+
+    for end, number in ((EVENT, "row"), (TO, "column")):
+        moves = join_counted(moves, activities.select(EVENT, "row").toDF(end, number), n_activities, [end], "inner")
+    diagonal = activities.select("row", "row", "n_events")
+    entries = moves.selectExpr("row", "column", "-double(n) AS value").union(diagonal)
+    targets = activities.select("row", "steps", "days").toArrow().sort_by("row")
+    steps, days = solve_sparse(checkpoint(entries), np.column_stack([targets["steps"], targets["days"]])).T
+    solution = pa.table({"row": targets["row"], "expected_steps": steps, "expected_days": days})
+    solved = activities.join(log.sparkSession.createDataFrame(solution), "row")
+    return solved.select(EVENT, "n_events", "expected_steps", "expected_days")

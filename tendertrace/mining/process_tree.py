@@ -25,6 +25,22 @@ class Tree:
     children: tuple[Tree, ...] = ()
     activity: str | None = None
 
+    def __post_init__(self) -> None:
+        least_children = {SEQUENCE: 1, CHOICE: 1, PARALLEL: 1, LOOP: 2, ACTIVITY: 0, SILENT: 0}.get(self.operator)
+        if least_children is None or len(self.children) < least_children or self.children and not least_children:
+            raise ValueError(f"a process tree has no {self.operator!r} with {len(self.children)} children")
+        if not (isinstance(self.children, tuple) and all(isinstance(child, Tree) for child in self.children)):
+            raise ValueError(f"the children of a {self.operator} must be a tuple of trees")
+        if isinstance(self.activity, str) != (self.operator == ACTIVITY):
+            raise ValueError("activities, and nothing else in a process tree, must have a name")
+
+    @classmethod
+    def of(cls, nested: Tree | Sequence | str | None) -> Tree:
+        """A tree as JSON can spell it: a name is an activity, None is silent, and a list starts with its operator."""
+        if isinstance(nested, (list, tuple)) and nested:
+            return cls(str(nested[0]), tuple(map(cls.of, nested[1:])))
+        return nested if isinstance(nested, Tree) else cls(SILENT if nested is None else ACTIVITY, activity=nested)
+
     def __str__(self) -> str:
         if self.children:
             return f"{self.operator}({', '.join(map(str, self.children))})"

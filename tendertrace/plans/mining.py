@@ -1,9 +1,12 @@
 """The shape of the process: maps, traces, conformance and models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tendertrace.mining import alignment, conformance, discovery, maps, traces
-from tendertrace.procurement import TYPE
+from tendertrace.mining import alignment, conformance, discovery, maps, replay, traces
+from tendertrace.mining.process_tree import Tree
+from tendertrace.procurement import REGULAR_COURSE, TYPE
 from tendertrace.sources.catalog import Catalog
 
 
@@ -63,5 +66,10 @@ def score_unusual_cases(spark: SparkSession, data_dir: str, top_percent: float =
 
 
 def discover_process_model(spark: SparkSession, data_dir: str, noise: float = 0.1) -> DataFrame:
-    """A sound process tree for each contract type, one row per node, with the share of cases that fit it."""
+    """A sound process tree for each contract type, one row per node, with the share of cases that it accepts."""
     return discovery.discover_trees(Catalog(spark, data_dir).log(), TYPE, noise)
+
+
+def replay_process_model(spark: SparkSession, data_dir: str, tree: Tree | Sequence = REGULAR_COURSE) -> DataFrame:
+    """For each contract type, the exact share of cases that a process tree accepts from start to end."""
+    return replay.replay_tree(Catalog(spark, data_dir).log(), Tree.of(tree), TYPE)

@@ -5,6 +5,8 @@ from tendertrace.config import load_config
 PROCUREMENT = load_config("procurement")
 LIFECYCLE = PROCUREMENT.log.lifecycle
 THRESHOLDS = PROCUREMENT.thresholds
+# The tables that describe firms, kinds of work and buyers, but give no events.
+REGISTERS = ("economic_operator", "work_category", "contracting_authorities")
 
 # Activities, in lifecycle order.
 NOTICE = "TENDER_NOTICE"
@@ -20,6 +22,26 @@ VARIANT = "VARIANTS"
 CONTRACT_END = "CONTRACT_END"
 TESTING = "TESTING"
 
+# The regular course of a tender, as a process tree.
+_CONTRACT = [
+    "sequence",
+    CONTRACT_START,
+    [
+        "parallel",
+        ["loop", None, ["choice", SUBCONTRACT, PROGRESS]],
+        ["loop", None, ["sequence", SUSPENSION, REPRISE]],
+        ["choice", VARIANT, None],
+    ],
+    CONTRACT_END,
+    ["choice", TESTING, None],
+]
+REGULAR_COURSE = [
+    "sequence",
+    ["loop", NOTICE, None],
+    ["parallel", ["choice", EU_PUBLICATION, None], ["choice", NATIONAL_PUBLICATION, None], AWARD],
+    ["choice", None, _CONTRACT],
+]
+
 # Columns of the catalogue and the log, by their English meaning.
 TENDER = "cig"
 FRAMEWORK_TENDER = "cig_accordo_quadro"

@@ -1,17 +1,20 @@
 """The analyses that SQL cannot state, against brute force."""
 
 import math
+import random
 import re
 from collections import Counter
 from datetime import timedelta
-from functools import cache
-from itertools import pairwise, product
+from functools import cache, reduce
+from itertools import combinations, pairwise, product
 
+import numpy as np
 import pytest
 
-from tendertrace.mining import maps
+from tendertrace.mining import maps, replay
 from tendertrace.mining.alignment import Phase, alignment_costs
-from tendertrace.mining.discovery import discover_trees
+from tendertrace.mining.discovery import discover_trees, tree_of_nodes
+from tendertrace.mining.process_tree import Tree
 from tendertrace.operators import ordered
 from tendertrace.plans import mining
 from tendertrace.plans.definitions import sql_definitions
@@ -21,6 +24,11 @@ from tests.made_up import as_log, cases_of, odd_tables, trace_rows
 
 CASES = cases_of(odd_tables(seed=1)["saved_log"])
 TRACES = {case: [name for _, name in events] for case, events in CASES.items()}
+TYPED_TRACES = f"""
+    SELECT list(event_name ORDER BY event_timestamp, list_position({list(LIFECYCLE)}, event_name), event_name) AS trace,
+           (SELECT any_value({TYPE} ORDER BY event_timestamp, {TYPE}) FROM saved_log WHERE case_id = e.case_id) AS type
+    FROM (SELECT DISTINCT case_id, event_name, event_timestamp FROM saved_log) AS e GROUP BY case_id
+"""
 
 # The standard lifecycle as an automaton: from each state, where an activity leads. It accepts in 4 and 5.
 MOVES = [
@@ -91,12 +99,123 @@ def test_surprise_is_the_mean_cost_of_a_step(spark, odd_dir, eager_slicing):
     assert flagged == pytest.approx(sorted(surprise.values())[-math.ceil(len(paths) * 7 / 100) :])
 
 
-def test_eventual_pairs_do_not_depend_on_how_many_activities_a_scan_counts(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(maps, "_COUNTERS_PER_SCAN", 5)
+def test_eventual_pairs_do_not_depend_on_the_size_of_blocks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(maps, "_PLACES_PER_BLOCK", 5)
     expected = run_sql(sql_definitions()["eventually_follows_graph"], odd_dir)
     assert_same_table(mining.eventually_follows_graph(spark, odd_dir), expected)
 
 
+@pytest.fixture(scope="module")
+def many_activities(spark):
+    """The traces of a log with 3,000 activities, in a long chain of cases and in random ones, and the log."""
+    rng = random.Random(1)
+    traces = [list(range(start, min(start + 11, 3000))) for start in range(0, 3000, 10)]
+    traces += [rng.choices(range(3000), k=rng.randint(1, 9)) for _ in range(1000)] + [[5, 2995] * 100]
+    rows = [row for case, trace in enumerate(traces) for row in trace_rows(str(case), map(str, trace))]
+    return traces, as_log(spark, rows)
+
+
+def test_eventual_pairs_of_thousands_of_activities(many_activities):
+    traces, log = many_activities
+    pairs = Counter(pair for trace in traces for pair in combinations(trace, 2))
+    cases = Counter(pair for trace in traces for pair in set(combinations(trace, 2)))
+    found = {(int(a), int(b)): counts for a, b, *counts in maps.eventually_follows(log).collect()}
+    assert found == {pair: [n, cases[pair]] for pair, n in pairs.items()}
+
+
+def test_expected_remainders_of_thousands_of_activities(many_activities):
+    traces, log = many_activities
+    onward = np.zeros((3000, 3000))
+    np.add.at(onward, tuple(zip(*(step for trace in traces for step in pairwise(trace)))), 1)
+    steps = np.linalg.solve(np.diag(np.bincount(np.concatenate(traces))) - onward, onward.sum(axis=1))
+    found = sorted(maps.expected_remainder(log).collect(), key=lambda row: int(row.event_name))
+    np.testing.assert_allclose([row[2:] for row in found], np.column_stack([steps, steps / 24]), rtol=1e-9, atol=1e-9)
+
+
+def language(tree: Tree, longest: int) -> set[str]:
+    """All traces of a tree of one-letter activities, up to a length."""
+
+    def interleavings(left: str, right: str) -> set[str]:
+        if not (left and right):
+            return {left + right}
+        either_first = ((left, right), (right, left))
+        return {one[0] + rest for one, other in either_first for rest in interleavings(one[1:], other)}
+
+    def combined(lefts: set[str], rights: set[str]) -> set[str]:
+        pairs = ((left, right) for left in lefts for right in rights if len(left + right) <= longest)
+        if tree.operator == "parallel":
+            return {both for pair in pairs for both in interleavings(*pair)}
+        return set(map("".join, pairs))
+
+    first, *others = [language(child, longest) for child in tree.children] or [{tree.activity or ""}]
+    if tree.operator == "choice":
+        return first.union(*others)
+    if tree.operator == "loop":
+        others = [{"", *combined(set().union(*others), first)}] * longest
+    return reduce(combined, others, first)
+
+
+@pytest.mark.parametrize(
+    "nested",
+    [
+        ["sequence", "a", ["parallel", "b", ["loop", "c", None]], ["choice", "a", None]],
+        ["loop", ["parallel", ["choice", "a", None], ["sequence", "b", "b"]], "c", None],
+        ["loop", ["choice", None, "a"], ["loop", None, ["sequence", "b", "c"]]],
+        ["parallel", ["sequence", "a", "b"], ["sequence", "a", "c"], ["loop", None, "b"]],
+    ],
+)
+@pytest.mark.parametrize("block_events", [2, 1024])
+def test_replay_accepts_exactly_the_traces_of_a_tree(spark, monkeypatch, nested, block_events):
+    monkeypatch.setattr(replay, "BLOCK_EVENTS", block_events)
+    monkeypatch.setattr(replay, "_EVENTS_FROM_ALL_STATES", 1)
+    traces = ["".join(letters) for length in range(1, 6) for letters in product("abc", repeat=length)] + ["abzc"]
+    log = as_log(spark, [row for trace in traces for row in trace_rows(trace, trace, **{TYPE: trace})])
+    accepted = replay.replay_tree(log, Tree.of(nested), TYPE).where("n_accepted = 1").collect()
+    assert {row[TYPE] for row in accepted} == language(Tree.of(nested), 5) - {""}
+
+
+@pytest.mark.parametrize("nested", [["loop", "a"], ["sequence"], ["either", "a", "b"], ["silent", "a"], [], 7])
+def test_a_malformed_tree_is_rejected(nested):
+    with pytest.raises(ValueError):
+        Tree.of(nested)
+
+
+def test_a_case_of_allowed_steps_may_still_be_rejected(spark):
+    traces = enumerate(Counter({"abcd": 49, "acbd": 49, "abd": 1, "abcbd": 1}).elements())
+    log = as_log(spark, [row for case, trace in traces for row in trace_rows(str(case), trace, **{TYPE: "W"})])
+    nodes = discover_trees(log, TYPE).collect()
+    assert (nodes[0].step_fitness, nodes[0].fitness) == (1.0, 0.98)
+    assert tree_of_nodes(nodes) == Tree.of(["sequence", "a", ["parallel", "b", "c"], "d"])
+
+
+def accepts(tree: Tree, trace: tuple[str, ...]) -> bool:
+    """Replay by trying every split, for a tree that names each activity once."""
+    if not tree.children or not set(trace) <= tree.activities:
+        return not tree.children and trace == tuple(tree.activities)
+    if tree.operator == "choice":
+        return any(accepts(child, trace) for child in tree.children)
+    if tree.operator == "loop":
+        body, redo = tree.children[0], Tree("choice", tree.children[1:])
+        reached = {(0, 0)}
+        for end, _, turn in product(range(len(trace) + 1), range(2), range(2)):
+            starts = (start for start in range(end, -1, -1) if (start, turn) in reached)
+            if any(accepts((body, redo)[turn], trace[start:end]) for start in starts):
+                reached.add((end, 1 - turn))
+        return (len(trace), 1) in reached
+    parts = [tuple(filter(child.activities.__contains__, trace)) for child in tree.children]
+    return (tree.operator == "parallel" or sum(parts, ()) == trace) and all(map(accepts, tree.children, parts))
+
+
+def test_discovered_fitness_equals_an_independent_replay(spark, small_dir):
+    typed = run_sql(TYPED_TRACES, small_dir).to_pylist()
+    nodes = mining.discover_process_model(spark, small_dir).collect()
+    for label in ("W", "S", "U"):
+        own = [node for node in nodes if node[TYPE] == label]
+        tree = tree_of_nodes(own)
+        traces = [tuple(case["trace"]) for case in typed if case["type"] == label]
+        assert own[0].fitness == np.mean([accepts(tree, trace) for trace in traces])
+
+
 def test_discovery_finds_the_trees_that_made_a_log_and_ignores_noise(spark):
     behaviour = {
         "branching": {"abcef": 20, "acbef": 20, "adef": 20, "ade": 20},
@@ -128,4 +247,5 @@ def test_discovered_nodes_form_trees_that_name_each_activity_once(spark, request
         for number, node in tree.items():
             assert children[number] == 0 if node.operator in ("activity", "silent") else children[number] >= 2
         if folder == "medium_dir":
-            assert tree[0].model.startswith("sequence(TENDER_NOTICE") and tree[0].fitness > 0.75
+            assert tree[0].model.startswith("sequence(TENDER_NOTICE") and tree[0].step_fitness > 0.75
+            assert 0.5 < tree[0].fitness <= tree[0].step_fitness
