@@ -27,12 +27,11 @@ CATEGORIES = (TYPE, REGION, PROCEDURE, DIVISION)
 _HASHED_FEATURES = 512
 # Amounts enter on a logarithmic scale around that of a typical lot, which also stands in for an unusable one.
 _TYPICAL_LOG_AMOUNT = 12
-_LARGEST_AMOUNT = 1e10
 
 
 def lot_size() -> Column:
-    size = F.log(F.least(F.col(AMOUNT), F.lit(_LARGEST_AMOUNT))) - _TYPICAL_LOG_AMOUNT
-    return F.when(F.col(AMOUNT) >= 1, size).otherwise(0.0)
+    is_usable = (F.col(AMOUNT) >= 1) & (F.col(AMOUNT) < float("inf"))
+    return F.when(is_usable, F.log(AMOUNT) - _TYPICAL_LOG_AMOUNT).otherwise(0.0)
 
 
 def with_feature_vector(examples: DataFrame, categories: Sequence[str], numbers: Sequence[Column]) -> DataFrame:

@@ -6,6 +6,7 @@ the model as reloaded, and saves how well it did beside the model as ``metrics.j
 
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -30,6 +31,7 @@ from tendertrace.learning.features import (
     with_feature_vector,
 )
 from tendertrace.operators.cases import START
+from tendertrace.operators.quantiles import exact_quantiles
 from tendertrace.operators.skew import spread_join
 from tendertrace.procurement import TYPE
 from tendertrace.sources import files
@@ -41,7 +43,6 @@ PREDICTED_DAYS = "predicted_days"
 _RIDGE_PENALTY = 0.01
 # Days are fitted as ln(days + 30): effects multiply, yet the last days before an end do not dominate.
 _DAYS_OFFSET = 30
-_LONGEST_FORECAST_DAYS = 36500
 
 logger = logging.getLogger(__name__)
 
@@ -76,10 +77,11 @@ def _forecast_days(
     regression = GeneralizedLinearRegression(regParam=_RIDGE_PENALTY, weightCol="weight")
     model, (constant,) = concurrently(spark, [
         lambda: _fit_and_reload(regression, with_feature_vector(weighted, categories, numbers), output_dir),
-        cases.agg(F.percentile_approx("mean_days", 0.5)).first,
+        lambda: exact_quantiles(cases.groupBy("mean_days").count(), [], "mean_days", "count", {"median": 0.5}).first(),
     ])
 
-    forecast = F.greatest(F.least(F.exp("prediction") - _DAYS_OFFSET, F.lit(_LONGEST_FORECAST_DAYS)), F.lit(0))
+    # The upper bound only turns an overflow to infinity into a finite number.
+    forecast = F.greatest(F.least(F.exp("prediction") - _DAYS_OFFSET, F.lit(sys.float_info.max)), F.lit(0))
     scored = model.transform(with_feature_vector(scored, categories, numbers)).withColumn(PREDICTED_DAYS, forecast)
     guesses = {"model_error_days": F.col(PREDICTED_DAYS), "baseline_error_days": F.lit(constant)}
     errors = scored.groupBy(CASE).agg(
