@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tendertrace.columns import CASE, EVENT
-from tendertrace.operators.extraction import DATE_TEXT, assemble_log, blocking_dates, candidate_events
+from tendertrace.operators.extraction import DATE_TEXT, assemble_log, blocking_dates, staged_candidates
 from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.delimited import write_delimited
-from tendertrace.workspace import checkpoint, concurrently, stage
+from tendertrace.workspace import checkpoint, concurrently
 
 EVENT_LOG = "event_log.csv"
 CASE_IDS = "case_ids.csv"
@@ -30,7 +30,7 @@ def build_log(catalog: Catalog, output_dir: str, strict: bool = False, distinct_
     def save(rows: DataFrame, name: str) -> None:
         write_delimited(rows, f"{output_dir}/{name}", catalog.config.text.separator)
 
-    candidates = stage(candidate_events(catalog.mapped_tables(), catalog.config), "events")
+    candidates = staged_candidates(catalog.mapped_tables(), catalog.config)
     invalid = blocking_dates(candidates, mapping)
     if strict and (example := invalid.first()):
         save(invalid, INVALID_DATES)

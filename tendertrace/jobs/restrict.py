@@ -4,9 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from tendertrace.columns import CASE
 from tendertrace.config import Config
 from tendertrace.functions.missing import missing_as_null
-from tendertrace.operators.cases import count_cases, rows_of_cases, sort_log
+from tendertrace.operators.cases import count_cases, endpoints_are, rows_of_cases, sorted_cases
 from tendertrace.procurement import REGION
 from tendertrace.sources.delimited import write_delimited
 from tendertrace.workspace import checkpoint, concurrently
@@ -17,11 +18,23 @@ REGIONS = "regions.csv"
 logger = logging.getLogger(__name__)
 
 
-def restrict_log(log: DataFrame, listed: DataFrame, output_dir: str, config: Config) -> DataFrame:
-    """Save the distinct rows of the listed cases, and the regions of the whole log; log how many cases were kept."""
-    log = missing_as_null(log)
-    restricted = checkpoint(sort_log(rows_of_cases(log, listed), config.log.lifecycle, part_of=log))
-    separator = config.text.separator
+def restrict_and_count(
+    log: DataFrame,
+    listed: DataFrame,
+    output_dir: str,
+    config: Config,
+    first: str | None = None,
+    last: str | None = None,
+) -> tuple[DataFrame, dict[str, int]]:
+    """Save the distinct rows of the listed cases, and the regions of the whole log; return the rows and their counts.
+
+    With ``first`` or ``last``, a case must also start or end with that activity.
+    """
+    log, lifecycle, separator = missing_as_null(log), config.log.lifecycle, config.text.separator
+    if first is not None or last is not None:
+        listed = endpoints_are(log, first, last, lifecycle).join(listed.select(CASE).distinct(), CASE, "left_semi")
+    cases = sorted_cases(log, lifecycle)
+    restricted = checkpoint(cases.scan(rows_of_cases(log, listed, cases.heavy), {}, distinct=True))
     kept, *_ = concurrently(log.sparkSession, [
         count_cases(restricted).first,
         lambda: write_delimited(restricted, f"{output_dir}/{RESTRICTED_LOG}", separator),
@@ -29,4 +42,16 @@ def restrict_log(log: DataFrame, listed: DataFrame, output_dir: str, config: Con
     ])
     logger.info("the log's regions are listed in %s/%s", output_dir, REGIONS)
     logger.info("kept %d cases with %d rows", kept.n_cases, kept.n_rows)
-    return restricted
+    return restricted, kept.asDict()
+
+
+def restrict_log(
+    log: DataFrame,
+    listed: DataFrame,
+    output_dir: str,
+    config: Config,
+    first: str | None = None,
+    last: str | None = None,
+) -> DataFrame:
+    """``restrict_and_count``, for a caller that needs only the rows."""
+    return restrict_and_count(log, listed, output_dir, config, first, last)[0]

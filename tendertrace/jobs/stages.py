@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendertrace.config import TextFormat
 from tendertrace.jobs.build import CASE_IDS, EVENT_LOG, INVALID_DATES, build_log
 from tendertrace.jobs.report import DURATION_REPORT, THRESHOLD_SPLITS, split_and_report
-from tendertrace.jobs.restrict import REGIONS, RESTRICTED_LOG, restrict_log
+from tendertrace.jobs.restrict import REGIONS, RESTRICTED_LOG, restrict_and_count
 from tendertrace.operators.cases import count_cases
 from tendertrace.sources import files
 from tendertrace.sources.catalog import Catalog
@@ -27,6 +27,8 @@ _REPORT_TYPES = {
     "std_dev_duration": "double",
 }
 
+CountedLog = tuple[DataFrame | None, dict[str, int]]
+
 logger = logging.getLogger(__name__)
 
 
@@ -42,19 +44,19 @@ class _Run:
     output_dir: str
     rules: str
 
-    def stage(self, name: str, inputs: Sequence[str], outputs: Sequence[str], job: Callable[[], DataFrame]):
-        """The log that the job returns, or None if the stage was already done."""
+    def stage(self, name: str, inputs: Sequence[str], outputs: Sequence[str], job: Callable[[], CountedLog]):
+        """The log and counts that the job returns. If the stage was already done, the log is None."""
         receipt_path = f"{self.output_dir}/{RECEIPTS}/{name}.json"
         outputs = [f"{self.output_dir}/{output}" for output in outputs]
         state = {"inputs": self._fingerprint(inputs), "outputs": self._fingerprint(outputs)}
         receipt, log = self._read_receipt(receipt_path), None
         if not state.items() <= receipt.items():
-            log = job()
-            receipt = {**state, "outputs": self._fingerprint(outputs), **count_cases(log).first().asDict()}
+            log, counts = job()
+            receipt = {**state, "outputs": self._fingerprint(outputs), **counts}
             files.write_text(self.spark, receipt_path, json.dumps(receipt, indent=2))
         outcome = "already done" if log is None else "done"
         logger.info("stage %s %s: %d rows, %d cases", name, outcome, receipt["n_rows"], receipt["n_cases"])
-        return log
+        return log, {name: receipt[name] for name in ("n_rows", "n_cases")}
 
     def _read_receipt(self, path: str) -> dict:
         try:
@@ -79,21 +81,22 @@ def run_stages(catalog: Catalog, listed_ids: str, output_dir: str, strict: bool
     run = _Run(spark, output_dir, rules=repr((config, strict)))
     built_path, restricted_path = f"{output_dir}/{EVENT_LOG}", f"{output_dir}/{RESTRICTED_LOG}"
 
-    def build() -> DataFrame:
-        return build_log(catalog, output_dir, strict)
+    def build() -> CountedLog:
+        log = build_log(catalog, output_dir, strict)
+        return log, count_cases(log).first().asDict()
 
-    def restrict() -> DataFrame:
+    def restrict() -> CountedLog:
         log = read_log(spark, built_path, config) if built is None else built
-        return restrict_log(log, read_id_list(spark, listed_ids), output_dir, config)
+        return restrict_and_count(log, read_id_list(spark, listed_ids), output_dir, config)
 
-    def report() -> DataFrame:
+    def report() -> CountedLog:
         log = read_log(spark, restricted_path, config) if restricted is None else restricted
         split_and_report(log, output_dir, config)
-        return log
+        return log, kept
 
     sources = [catalog.path(name) for name in config.log.tables if name in catalog]
-    built = run.stage("build", sources, [EVENT_LOG, CASE_IDS, INVALID_DATES], build)
-    restricted = run.stage("restrict", [built_path, listed_ids], [RESTRICTED_LOG, REGIONS], restrict)
+    built, _ = run.stage("build", sources, [EVENT_LOG, CASE_IDS, INVALID_DATES], build)
+    restricted, kept = run.stage("restrict", [built_path, listed_ids], [RESTRICTED_LOG, REGIONS], restrict)
     run.stage("report", [restricted_path], [THRESHOLD_SPLITS, DURATION_REPORT], report)
     report_format = TextFormat(config.text.separator, column_types=_REPORT_TYPES)
     return read_delimited(spark, f"{output_dir}/{DURATION_REPORT}", report_format)

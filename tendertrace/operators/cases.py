@@ -23,8 +23,9 @@ from tendertrace.operators.ordered import (
     position,
     scan_computed,
 )
-from tendertrace.operators.skew import find_heavy_keys, spread_join
+from tendertrace.operators.skew import HeavyKeys, find_heavy_keys, spread_join
 from tendertrace.procurement import LIFECYCLE
+from tendertrace.workspace import checkpoint
 
 START, END = "start_time", "end_time"
 
@@ -114,9 +115,9 @@ def restrict_to_cases(log: DataFrame, cases: DataFrame) -> DataFrame:
     return join_cases(log, cases.select(CASE).distinct(), "left_semi")
 
 
-def rows_of_cases(log: DataFrame, cases: DataFrame) -> DataFrame:
+def rows_of_cases(log: DataFrame, cases: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """``restrict_to_cases`` for a caller that drops repeated rows itself; only masses of them go here."""
-    heavy = find_heavy_keys(log, [CASE], [F.col(TIME)])
+    heavy = find_heavy_keys(log, [CASE], [F.col(TIME)]) if heavy is None else heavy
     return spread_join(log, cases.select(CASE).distinct(), [CASE], "left_semi", heavy, distinct=heavy.has_copies)
 
 
@@ -125,16 +126,21 @@ def attach_case_bounds(log: DataFrame) -> DataFrame:
     return join_cases(log, case_bounds(log))
 
 
-def cases_with_endpoints(
-    log: DataFrame, first: str | None = None, last: str | None = None, lifecycle: Sequence[str] = LIFECYCLE
-) -> DataFrame:
-    """The distinct rows of the cases that start and end with the given activities; ``None`` allows any."""
+def endpoints_are(log: DataFrame, first: str | None, last: str | None, lifecycle: Sequence[str]) -> DataFrame:
+    """The ids of the cases that start and end with the given activities; ``None`` allows any."""
     cases = case_endpoints(log, lifecycle)
     if first is not None:
         cases = cases.where(F.col("first_event") == first)
     if last is not None:
         cases = cases.where(F.col("last_event") == last)
-    return restrict_to_cases(log, cases)
+    return cases.select(CASE)
+
+
+def cases_with_endpoints(
+    log: DataFrame, first: str | None = None, last: str | None = None, lifecycle: Sequence[str] = LIFECYCLE
+) -> DataFrame:
+    """The distinct rows of the cases that start and end with the given activities; ``None`` allows any."""
+    return restrict_to_cases(log, endpoints_are(log, first, last, lifecycle))
 
 
 def cases_in_period(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -166,13 +172,14 @@ def scan_filling(
     return scanned.withColumns(dict(zip(attributes, map(F.coalesce, earlier, first)))).drop(*earlier, *first)
 
 
-def sort_log(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE, part_of: DataFrame | None = None) -> DataFrame:
-    """A log's distinct rows, sorted by case and time across its partitions, in one shuffle.
+def sorted_cases(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> OrderedGroups:
+    """The ranges by which to sort this log, or any part of it."""
+    return OrderedGroups.sorting(log, [CASE], order_of_rows(log, lifecycle))
+
 
-    If the log is ``part_of`` one that is cheaper to read, that one is sampled for the ranges.
-    """
-    sampled = log if part_of is None else part_of
-    return OrderedGroups.sorting(sampled, [CASE], order_of_rows(log, lifecycle)).scan(log, {}, distinct=True)
+def sort_log(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
+    """A log's distinct rows, sorted by case and time across its partitions, in one shuffle."""
+    return sorted_cases(log, lifecycle).scan(log, {}, distinct=True)
 
 
 def number_rows(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
@@ -196,4 +203,6 @@ def repair_log(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFram
     """Fill attributes, drop the repeats that this uncovers, and recount. A second repair changes nothing."""
     rows = log.drop(CASE_LEN)
     cases = _rows_in_order(rows, lifecycle)
-    return cases.scan(scan_filling(cases, rows, attributes_of(rows)), {CASE_LEN: group_size()}, distinct=True)
+    filled = scan_filling(cases, rows, attributes_of(rows))
+    # A scan of sliced cases reads its input twice. Without any, both scans share one shuffle.
+    return cases.scan(checkpoint(filled) if cases.heavy else filled, {CASE_LEN: group_size()}, distinct=True)

@@ -14,7 +14,8 @@ from tendertrace.operators.cases import restrict_to_cases, scan_filling
 from tendertrace.operators.cleaning import clean_table
 from tendertrace.operators.filters import drop_values, passes, union_all
 from tendertrace.operators.ordered import OrderedGroups, first_known, group_size
-from tendertrace.workspace import stage
+from tendertrace.operators.skew import MAX_BROADCAST_ROWS
+from tendertrace.workspace import stage_tallying
 
 DATE_TEXT = "date_text"
 SOURCE_TABLE, SOURCE_COLUMN, SOURCE_ROW, SOURCE_DIGEST = "table_name", "column_name", "source_row", "source_digest"
@@ -92,6 +93,19 @@ def selected_cases(candidates: DataFrame, mapping: LogMapping) -> DataFrame:
     return candidates.where(F.col(EVENT).isin(mapping.main_events)).select(CASE)
 
 
+def staged_candidates(tables: Mapping[str, DataFrame], config: Config) -> DataFrame:
+    """``candidate_events`` from one reading of the tables.
+
+    If the cohort is small enough to broadcast, other cases' events go here, before any shuffle. Otherwise
+    ``assemble_log`` drops them within the shuffle that it needs anyway.
+    """
+    in_cohort = F.col(EVENT).isin(config.log.main_events)
+    candidates, counts = stage_tallying(candidate_events(tables, config), "events", cohort=in_cohort)
+    if counts["cohort"] > MAX_BROADCAST_ROWS:
+        return candidates
+    return candidates.join(F.broadcast(selected_cases(candidates, config.log)), CASE, "left_semi")
+
+
 def blocking_dates(candidates: DataFrame, mapping: LogMapping) -> DataFrame:
     """The invalid dates of selected cases, once per distinct source row."""
     invalid = candidates.where(has_invalid_date()).select(CASE, EVENT, TIME, DATE_TEXT, SOURCE_DIGEST)
@@ -120,4 +134,4 @@ def assemble_log(candidates: DataFrame, mapping: LogMapping) -> DataFrame:
 
 def event_log(tables: Mapping[str, DataFrame], config: Config) -> DataFrame:
     """The event log of some source tables, which are read once."""
-    return assemble_log(stage(candidate_events(tables, config), "events"), config.log)
+    return assemble_log(staged_candidates(tables, config), config.log)
