@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendertrace.config import Config, ConfigError, load_config
 from tendertrace.jobs.build import EVENT_LOG, InvalidDateError, build_log
-from tendertrace.jobs.exchange import export_log, ingest_catalog
+from tendertrace.jobs.enrich import enrich_log
+from tendertrace.jobs.exchange import export_log, export_xes, ingest_catalog
 from tendertrace.jobs.maintain import IncrementalLog, LogStore
 from tendertrace.jobs.profile import save_frequency_reports, save_missing_reports
 from tendertrace.jobs.report import save_own_type_splits, split_and_report
 from tendertrace.jobs.restrict import RESTRICTED_LOG, restrict_log
+from tendertrace.jobs.search import save_mentioned_ids
 from tendertrace.jobs.stages import run_stages
 from tendertrace.plans import catalog, durations, learning, logs, mining, oversight, steps, streams
 from tendertrace.session import create_session
@@ -22,6 +24,7 @@ from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.delimited import read_first_rows
 from tendertrace.sources.files import write_parquet
 from tendertrace.sources.logs import read_id_list, read_log
+from tendertrace.sources.records import MalformedTextError
 
 _OPTIONS = {
     "catalog": {"help": "folder of source tables"},
@@ -31,7 +34,14 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on an invalid date in a selected case"},
     "distinct-ids": {"action": "store_true", "help": "list each case id once instead of once per event"},
     "own-type": {"action": "store_true", "help": "also split by each row's own contract type"},
+    "first": {"help": "keep only the cases that start with this activity"},
+    "last": {"help": "keep only the cases that end with this activity"},
+    "texts": {"required": True, "help": "folder with one plain text file per notice"},
+    "xes": {"action": "store_true", "help": "write XES for process-mining tools instead of delimited text"},
 }
+_MISTAKES = (
+    ConfigError, InvalidDateError, MalformedTextError, FileExistsError, FileNotFoundError, SparkRuntimeException
+)
 
 logger = logging.getLogger(__name__)
 
@@ -73,10 +83,20 @@ class Commands:
         """Build the event log from a catalogue."""
         build_log(self._catalog(), self._folder("output"), self.options.strict, self.options.distinct_ids)
 
+    def search(self) -> None:
+        """Search texts for a log's case ids, and save the list of those that they mention."""
+        texts = self.spark.read.text(self.options.texts, wholetext=True, recursiveFileLookup=True).toDF("text")
+        save_mentioned_ids(texts, self._log(EVENT_LOG), self._folder("output"))
+
     def restrict(self) -> None:
         """Keep the listed cases of a log."""
         listed = read_id_list(self.spark, self._folder("listed_ids"))
-        restrict_log(self._log(EVENT_LOG), listed, self._folder("output"), self.config)
+        endpoints = self.options.first, self.options.last
+        restrict_log(self._log(EVENT_LOG), listed, self._folder("output"), self.config, *endpoints)
+
+    def enrich(self) -> None:
+        """Add each tender's buyer, legal form, main work category and number of firms to a log."""
+        enrich_log(self._log(EVENT_LOG), self._catalog(), self._folder("output"))
 
     def report(self) -> None:
         """Split a log at the thresholds and report its case durations."""
@@ -90,15 +110,16 @@ class Commands:
         tables = self._catalog()
         save_missing_reports(tables, tables.names, self._folder("output"))
         if any(map(self.config.profiled_columns_of, tables.names)):
-            save_frequency_reports(tables, self._folder("output"))
+            save_frequency_reports(tables, tables.names, self._folder("output"))
 
     def ingest(self) -> None:
         """Turn a catalogue of delimited files into typed Parquet tables."""
         ingest_catalog(self._catalog(), self._folder("output")).show(1000, truncate=False)
 
     def export(self) -> None:
-        """Write a log as numbered text in one global order."""
-        export_log(self._log(EVENT_LOG), self._folder("output"), self.config)
+        """Write a log as numbered text in one global order, or as XES."""
+        export = export_xes if self.options.xes else export_log
+        export(self._log(EVENT_LOG), self._folder("output"), self.config)
 
     def merge(self) -> None:
         """Merge a log into the stored log in the output folder, replacing its cases whole."""
@@ -108,7 +129,7 @@ class Commands:
         """Bring the incremental log in the output folder up to date with a catalogue of new source rows."""
         delivery = self._catalog()
         store = IncrementalLog(self.spark, f"{self._folder('output')}/incremental_log", self.config)
-        store.deliver(delivery.for_each(self.config.log.tables, delivery.raw)).groupBy("change").count().show()
+        store.deliver(delivery.for_each(self.config.log.tables, delivery.source)).groupBy("change").count().show()
 
     def head(self) -> None:
         """Show the distinct rows among the first ones of a delimited file."""
@@ -141,11 +162,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add(Commands.run, "catalog", "listed-ids", "output", "strict")
     add(Commands.build, "catalog", "output", "strict", "distinct-ids")
-    add(Commands.restrict, "log", "listed-ids", "output")
+    add(Commands.search, "log", "texts", "output")
+    add(Commands.restrict, "log", "listed-ids", "output", "first", "last")
+    add(Commands.enrich, "log", "catalog", "output")
     add(Commands.report, "log", "output", "own-type")
     add(Commands.profile, "catalog", "output")
     add(Commands.ingest, "catalog", "output")
-    add(Commands.export, "log", "output")
+    add(Commands.export, "log", "output", "xes")
     add(Commands.merge, "log", "output")
     add(Commands.deliver, "catalog", "output")
     head = add(Commands.head)
@@ -166,7 +189,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         config = load_config(options.config)
         options.command(Commands(create_session(options.master), config, options))
-    except (ConfigError, InvalidDateError, FileExistsError, FileNotFoundError, SparkRuntimeException) as error:
+    except _MISTAKES as error:
         logger.error("%s", error)
         return 1
     return 0

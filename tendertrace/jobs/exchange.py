@@ -1,4 +1,4 @@
-"""Take delimited files in as typed tables, and hand a log out as delimited files."""
+"""Take delimited files in as typed tables, and hand a log out as delimited files or XES."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,9 +12,11 @@ from tendertrace.operators.profiling import column_contents
 from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.delimited import read_delimited, write_delimited
 from tendertrace.sources.files import write_parquet
-from tendertrace.sources.schemas import column_types
+from tendertrace.sources.schemas import column_types, log_schema
+from tendertrace.sources.xes import read_xes, write_xes
 
 SORTED_LOG = "sorted_log.csv"
+XES_LOG = "log.xes"
 
 
 def ingest_catalog(catalog: Catalog, output_dir: str) -> DataFrame:
@@ -40,3 +42,9 @@ def export_log(log: DataFrame, output_dir: str, config: Config) -> DataFrame:
     numbered = number_rows(log, config.log.lifecycle)
     write_delimited(numbered, path, separator)
     return read_delimited(log.sparkSession, path, TextFormat(separator, column_types=column_types(numbered.schema)))
+
+
+def export_xes(log: DataFrame, output_dir: str, config: Config) -> DataFrame:
+    """Save a log as XES files for process-mining tools; return its events as read back from them."""
+    write_xes(log, f"{output_dir}/{XES_LOG}", config.log.lifecycle)
+    return read_xes(log.sparkSession, f"{output_dir}/{XES_LOG}", log_schema(config))

@@ -31,7 +31,7 @@ def save_missing_reports(catalog: Catalog, names: Sequence[str], output_dir: str
     return stack_tables(catalog.for_each(names, profile))
 
 
-def save_frequency_reports(catalog: Catalog, output_dir: str) -> DataFrame:
+def save_frequency_reports(catalog: Catalog, names: Sequence[str], output_dir: str) -> DataFrame:
     """Save a ``<table>_stats_distinct`` report for each table that has profiled columns; return them all."""
     config = catalog.config
 
@@ -44,7 +44,7 @@ def save_frequency_reports(catalog: Catalog, output_dir: str) -> DataFrame:
         write_delimited(report, f"{output_dir}/{name}_stats_distinct.csv", config.text.separator)
         return shares.select(column_name(columns), "value", "n_rows", "frequency_pct")
 
-    return stack_tables(catalog.for_each(filter(config.profiled_columns_of, catalog.names), profile))
+    return stack_tables(catalog.for_each(filter(config.profiled_columns_of, names), profile))
 
 
 def save_quarantine(catalog: Catalog, output_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Clean, profile and check the source tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from tendertrace.jobs.profile import save_frequency_reports, save_missing_report
 from tendertrace.operators import quality, sketches
 from tendertrace.operators.cleaning import clean_table, normalize_flag
 from tendertrace.operators.filters import stack_tables, union_all
-from tendertrace.procurement import AWARD_ID, BUYER, FIRM, FRAMEWORK_TENDER, PROCUREMENT, TENDER
+from tendertrace.procurement import AWARD_ID, BUYER, FIRM, FRAMEWORK_TENDER, PROCUREMENT, REGISTERS, TENDER
 from tendertrace.sources.catalog import Catalog
-from tendertrace.workspace import new_folder
+from tendertrace.workspace import concurrently, new_folder
 
 NOTICES = PROCUREMENT.log.main_table
 TITLE_AND_PRODUCT = ("oggetto_lotto", "cod_cpv", "descrizione_cpv", "flag_prevalente", "citta_codice")
@@ -43,7 +44,16 @@ def profile_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def profile_value_frequencies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each value's share in the profiled columns, saved as one report per table."""
-    return save_frequency_reports(Catalog(spark, data_dir), output_dir or new_folder(spark, "profile"))
+    output_dir = output_dir or new_folder(spark, "profile")
+    return save_frequency_reports(Catalog(spark, data_dir), PROCUREMENT.log.tables, output_dir)
+
+
+def profile_operators_and_authorities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each value's share in the profiled columns of the three registers; their missing values are reported too."""
+    arguments = Catalog(spark, data_dir), REGISTERS, output_dir or new_folder(spark, "profile")
+    reports = (partial(save, *arguments) for save in (save_frequency_reports, save_missing_reports))
+    frequencies, _ = concurrently(spark, reports)
+    return frequencies
 
 
 def source_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

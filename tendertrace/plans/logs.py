@@ -1,5 +1,6 @@
 """Build, restrict, split, export and maintain event logs."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tendertrace.columns import CASE
 from tendertrace.config import Config, load_config
 from tendertrace.jobs.build import build_log
-from tendertrace.jobs.exchange import export_log
+from tendertrace.jobs.enrich import enrich_log
+from tendertrace.jobs.exchange import export_log, export_xes
 from tendertrace.jobs.maintain import LogStore
 from tendertrace.jobs.report import save_own_type_splits, save_threshold_splits
 from tendertrace.jobs.restrict import restrict_log
@@ -17,7 +19,14 @@ from tendertrace.operators.extraction import event_log
 from tendertrace.operators.profiling import attribute_overview, preview
 from tendertrace.procurement import CONTRACT_END, NOTICE, PROCUREMENT, REGION, TYPE
 from tendertrace.sources.catalog import LISTED_IDS, Catalog
-from tendertrace.workspace import concurrently, new_folder
+from tendertrace.workspace import checkpoint, concurrently, new_folder
+
+# Columns in which source rows differ although they record the same event.
+INCIDENTAL_COLUMNS = (
+    "oggetto_lotto", "descrizione_cpv", "flag_prevalente", "id_aggiudicazione", "criterio_aggiudicazione",
+    "asta_elettronica", "importo_aggiudicazione", "codice_fiscale", "cf_subappaltante", "progressivo_sal",
+    "importo_sal", "citta_codice",
+)
 
 
 def build_event_log(
@@ -42,6 +51,20 @@ def restrict_log_to_listed_cases(spark: SparkSession, data_dir: str, output_dir:
     return restrict_log(catalog.log(), catalog.listed_ids(), output_dir or new_folder(spark, "restrict"), PROCUREMENT)
 
 
+def build_completed_listed_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the log without incidental columns; keep the listed cases that run from notice to contract end."""
+    config = replace(PROCUREMENT, log=replace(PROCUREMENT.log, exclude=INCIDENTAL_COLUMNS))
+    catalog, output_dir = Catalog(spark, data_dir, config), output_dir or new_folder(spark, "completed")
+    return restrict_log(build_log(catalog, output_dir), catalog.listed_ids(), output_dir, config, NOTICE, CONTRACT_END)
+
+
+def enrich_log_from_registers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the log, and save it with each tender's buyer, legal form, main work category and number of firms."""
+    catalog = Catalog(spark, data_dir)
+    log = checkpoint(event_log(catalog.mapped_tables(), PROCUREMENT))
+    return enrich_log(log, catalog, output_dir or new_folder(spark, "enrich"))
+
+
 def split_log_by_threshold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the regional rows above and below each of the three thresholds as six logs."""
     return save_threshold_splits(Catalog(spark, data_dir).log(), output_dir or new_folder(spark, "split"), PROCUREMENT)
@@ -63,6 +86,11 @@ def export_sorted_log(spark: SparkSession, data_dir: str, output_dir: str | None
     return export_log(Catalog(spark, data_dir).log(), output_dir or new_folder(spark, "export"), PROCUREMENT)
 
 
+def export_log_as_xes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the log in XES, the exchange format of process-mining tools, and return it as read back."""
+    return export_xes(Catalog(spark, data_dir).log(), output_dir or new_folder(spark, "export"), PROCUREMENT)
+
+
 def upsert_log_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a newly built log into a store that starts as the saved log, replacing reissued cases whole."""
     catalog, store = Catalog(spark, data_dir), LogStore(spark, output_dir or new_folder(spark, "store"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendertrace.operators import execution, networks, sketches, thresholds
+from tendertrace.operators import execution, networks, registers, sketches, thresholds
 from tendertrace.operators.cleaning import clean_table
 from tendertrace.procurement import AMOUNT, DIVISION, PROCUREMENT, TYPE
 from tendertrace.sources.catalog import Catalog
@@ -65,3 +65,9 @@ def subcontract_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 def subcontract_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hand-overs separate each firm on a tender from that tender's winner."""
     return networks.firm_tiers(*Catalog(spark, data_dir).tables("awards", "subcontracts"))
+
+
+def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each buyer's awarded money goes to few firms, with joint awards shared among their members."""
+    tables = Catalog(spark, data_dir).tables("tender_notice", "awards", "economic_operator")
+    return registers.buyer_concentration(*tables)

@@ -42,6 +42,12 @@ raw_ends AS (SELECT IF(COLUMNS('(.*)')::VARCHAR IN (FROM markers), NULL, COLUMNS
 
 raw_testing AS (SELECT IF(COLUMNS('(.*)')::VARCHAR IN (FROM markers), NULL, COLUMNS('(.*)')) AS "\1" FROM testing),
 
+raw_operators AS (SELECT IF(COLUMNS('(.*)')::VARCHAR IN (FROM markers), NULL, COLUMNS('(.*)')) AS "\1" FROM economic_operator),
+
+raw_categories AS (SELECT IF(COLUMNS('(.*)')::VARCHAR IN (FROM markers), NULL, COLUMNS('(.*)')) AS "\1" FROM work_category),
+
+raw_authorities AS (SELECT IF(COLUMNS('(.*)')::VARCHAR IN (FROM markers), NULL, COLUMNS('(.*)')) AS "\1" FROM contracting_authorities),
+
 listed AS (SELECT cig_ted AS case_id FROM listed_ids WHERE cig_ted NOT IN (FROM markers)),
 
 -- The saved log's distinct rows, as they read from text and as they stand.
