@@ -1,5 +1,7 @@
 """A Spark session with settings that suit these jobs. The library also runs in any other session."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 _AT_STARTUP = {
@@ -13,6 +15,8 @@ _AT_STARTUP = {
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    # Py4J logs the closing of a connection from a thread that has ended, for which Python prints errors at exit.
+    logging.getLogger("py4j.clientserver").setLevel(logging.WARNING)
     builder = SparkSession.builder.appName("tendertrace").config(map={**_AT_STARTUP, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     if is_local(spark):

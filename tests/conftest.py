@@ -20,10 +20,7 @@ def spark():
     }
     session = create_session("local[*]", settings)
     yield session
-    # Streams call back into Python on threads of their own, which must end before the interpreter does.
-    gateway = session.sparkContext._gateway
     session.stop()
-    gateway.shutdown_callback_server()
 
 
 @pytest.fixture
