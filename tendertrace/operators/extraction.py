@@ -14,7 +14,7 @@ from tendertrace.operators.cases import restrict_to_cases, scan_filling
 from tendertrace.operators.cleaning import clean_table
 from tendertrace.operators.filters import drop_values, passes, union_all
 from tendertrace.operators.ordered import OrderedGroups, first_known, group_size
-from tendertrace.operators.skew import MAX_BROADCAST_ROWS
+from tendertrace.operators.skew import fits_broadcast
 from tendertrace.workspace import stage_tallying
 
 DATE_TEXT = "date_text"
@@ -101,7 +101,7 @@ def staged_candidates(tables: Mapping[str, DataFrame], config: Config) -> DataFr
     """
     in_cohort = F.col(EVENT).isin(config.log.main_events)
     candidates, counts = stage_tallying(candidate_events(tables, config), "events", cohort=in_cohort)
-    if counts["cohort"] > MAX_BROADCAST_ROWS:
+    if not fits_broadcast(counts["cohort"]):
         return candidates
     return candidates.join(F.broadcast(selected_cases(candidates, config.log)), CASE, "left_semi")
 

@@ -165,6 +165,10 @@ def spread_join(
     return joined.selectExpr(*map(quoted, dict.fromkeys(columns + joined.columns)))
 
 
+def fits_broadcast(n_short_rows: int) -> bool:
+    return n_short_rows <= MAX_BROADCAST_ROWS
+
+
 def join_counted(
     rows: DataFrame,
     lookup: DataFrame,
@@ -177,6 +181,6 @@ def join_counted(
 
     ``find_heavy`` is asked for the heavy keys only in that case; by default the rows are sampled.
     """
-    if n_lookup_rows <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(n_lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return spread_join(rows, lookup, keys, how, find_heavy())

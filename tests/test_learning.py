@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tendertrace.learning import clustering
+from tendertrace.learning.features import lot_size
 from tendertrace.plans import learning
 from tendertrace.procurement import AMOUNT, LIFECYCLE, TYPE
 from tests.comparing import read_parts
@@ -161,3 +162,20 @@ def test_a_far_longer_case_than_any_in_training_falls_back_on_its_activity(spark
     learning.predict_next_activity(spark, write_tables(tmp_path, {"saved_log": rows}), str(tmp_path))
     metrics = json.loads((tmp_path / "metrics.json").read_text())
     assert metrics["model_accuracy"] >= metrics["baseline_accuracy"] - 0.01 > 0.98
+
+
+def test_only_unusable_amounts_are_replaced(spark):
+    amounts = spark.createDataFrame(zip([1e10, 1e15, float("inf"), float("nan"), None]), f"{AMOUNT} double")
+    sizes = [row[0] for row in amounts.select(lot_size()).collect()]
+    assert sizes == pytest.approx([np.log(1e10) - 12, np.log(1e15) - 12, 0, 0, 0])
+
+
+def test_forecasts_have_no_upper_limit_and_the_baseline_is_the_exact_median(spark, tmp_path):
+    def case(name: str, start: datetime, days: int) -> list[dict]:
+        return log_rows((name, "TENDER_NOTICE", str(start)), (name, "CONTRACT_END", str(start + timedelta(days))))
+
+    early, late = datetime(2020, 1, 1), datetime(2022, 1, 1)
+    rows = case("short", early, 50_000) + case("long", early, 52_000) + case("scored", late, 51_000)
+    folder = write_tables(tmp_path / "in", {"saved_log": rows})
+    assert 50_000 < learning.predict_case_duration(spark, folder, str(tmp_path)).first().predicted_days < 52_000
+    assert json.loads((tmp_path / "metrics.json").read_text())["baseline_error_days"] == 0

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tendertrace.config import ConfigError
-from tendertrace.operators import extraction
+from tendertrace.operators import extraction, skew
 from tendertrace.plans import catalog, logs
 from tendertrace.plans.definitions import sql_definitions
 from tendertrace.procurement import PROCUREMENT, REGISTERS
@@ -48,7 +48,7 @@ def test_a_repair_with_a_heavy_case_scans_the_log_twice(spark, odd_dir, eager_sl
 def test_a_small_cohort_filters_events_before_the_sort_and_a_large_one_gives_the_same_log(spark, odd_dir, monkeypatch):
     tables = Catalog(spark, odd_dir).mapped_tables()
     filtered = extraction.staged_candidates(tables, PROCUREMENT)
-    monkeypatch.setattr(extraction, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     unfiltered = extraction.staged_candidates(tables, PROCUREMENT)
     assert filtered.count() < unfiltered.count()
     assert_same_table(*(extraction.assemble_log(events, PROCUREMENT.log) for events in (filtered, unfiltered)))

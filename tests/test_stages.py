@@ -176,7 +176,7 @@ def test_a_run_resumes_and_repeats_only_what_is_stale(project, monkeypatch, capl
         raise KeyboardInterrupt
 
     with monkeypatch.context() as stopping, pytest.raises(KeyboardInterrupt):
-        stopping.setattr(stages, "restrict_log", stop)
+        stopping.setattr(stages, "restrict_and_count", stop)
         project.run("run")
     assert stages_run() == ["restrict", "report"]
     assert "stage build already done: 17 rows, 8 cases" in caplog.text
@@ -206,6 +206,35 @@ def test_the_other_commands(finished, spark, capsys):
     assert "PA BOLZANO" in capsys.readouterr().out
 
 
+def test_found_ids_and_endpoints_restrict_a_saved_log(project, caplog):
+    notices = project.catalog.parent / "notices"
+    notices.mkdir()
+    (notices / "1.txt").write_text("Lots C01,C02 and\nC08 (but not xC03, c04 or C050)")
+    assert [project.run("build"), project.run("search", "--texts", str(notices))] == [0, 0]
+    assert sorted(project.column("listed_ids.csv", "cig_ted")) == ["C01", "C02", "C08"]
+    options = ["--listed-ids", str(project.out / "listed_ids.csv"), "--first", "TENDER_NOTICE"]
+    with caplog.at_level(logging.INFO):
+        assert project.run("restrict", *options, "--last", "CONTRACT_END") == 0
+    assert set(project.column("restricted_log.csv")) == {"C01"} and "kept 1 cases with 3 rows" in caplog.text
+
+
+def test_a_saved_log_is_enriched_and_exported_as_xes(project):
+    registers = {
+        "economic_operator": "cig;codice_fiscale\nC01;F1\nC01;F2\nC01;F2\n",
+        "work_category": "cig;id_categoria;cod_tipo_categoria\nC01;01;S\nC01;OG3;P\n",
+        "contracting_authorities": "codice_fiscale;natura_giuridica_codice\nB1;10\nB1;02\n",
+        "TENDER_NOTICE": "cf_amministrazione_appaltante;" + FILES["TENDER_NOTICE"].replace("\nC", "\nB1;C"),
+    }
+    assert project.run("build") == 0
+    for name, text in registers.items():
+        (project.catalog / f"{name}.csv").write_text(text)
+    assert [project.run("enrich"), project.run("export", "--xes")] == [0, 0]
+    enriched = project.values("enriched_log.csv")
+    assert [row[:-4] for row in enriched] == project.values("event_log.csv")
+    assert enriched[0][-4:] == ["B1", "02", "OG3", "2"] and enriched[-1][-4:] == ["B1", "02", "", "0"]
+    assert sum(file.read_text().count("<trace>") for file in project.out.glob("log.xes/*.xes")) == 8
+
+
 class TestAnotherDomain:
     MAPPING = {
         "main_table": "tickets",
