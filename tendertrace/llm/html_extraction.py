@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.llm.dom import Page
+from tendertrace.llm.tables import limit_batch_bytes
 from tendertrace.llm.text import or_empty
 from tendertrace.llm.tree_model import CONTENT, TABLE_WIDTH, Forest, TreeModel, node_table, true_states
 
@@ -67,5 +68,6 @@ def extract_main_text(pages: DataFrame, model: TreeModel, min_probability: float
         groups = _in_groups(map(Page, html))
         return pd.Series([text for group in groups for text in main_texts(group, model, min_probability)], dtype=object)
 
+    limit_batch_bytes(pages.sparkSession)
     extracted = pages.select("page_id", "url", F.pandas_udf(extract, "string")("html").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.llm.ragged import Ragged, schema_replacing, summarize_lists
+from tendertrace.llm.tables import limit_batch_bytes
 from tendertrace.llm.text import words
 from tendertrace.llm.word_classes import END, FIRST_WORD, RARE, bigram_matrix, cluster_words
 from tendertrace.operators.skew import spread_join
@@ -82,6 +83,7 @@ class Vocabulary:
                 lists = [texts.as_lists(pa.array(texts.values)), texts.where(is_rare).as_lists(spelled.filter(is_rare))]
                 yield pa.record_batch([batch["doc_id"], batch["held_out"], *lists], names=schema.names)
 
+        limit_batch_bytes(docs.sparkSession)
         split = docs.select("doc_id", held_out.alias("held_out"), _tokens().alias("words"))
         schema = schema_replacing(split, "words", "tokens array<int>, rare_words array<string>")
         return stage(split.mapInArrow(by_batch, schema).withColumn("row", F.monotonically_increasing_id()), "tokens")

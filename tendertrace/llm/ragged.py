@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tendertrace.llm.tables import limit_batch_bytes
+
 _VALUES_AT_ONCE = 1 << 15
 
 
@@ -74,4 +76,5 @@ def summarize_lists(
             added = [pa.array(np.concatenate(parts)) for parts in zip(*summaries)]
             yield pa.record_batch([*batch.drop_columns(column).columns, *added], names=result.names)
 
+    limit_batch_bytes(rows.sparkSession)
     return rows.mapInArrow(by_batch, result)
