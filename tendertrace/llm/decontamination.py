@@ -12,10 +12,10 @@ holds. Jaccard signatures of one fixed length cannot see a sentence in a book, s
 A match cannot lack a whole signature, so the search finds every pair that brute force finds.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendertrace.llm.tables import identity, select_documents, sieve
+from tendertrace.llm.tables import identity, join_computed, select_documents, sieve
 from tendertrace.llm.text import shingles, terms
 from tendertrace.operators.skew import join_counted, spread_join
 from tendertrace.workspace import checkpoint, checkpoint_counting
@@ -25,6 +25,7 @@ MIN_CONTAINMENT = 0.8
 
 # A candidate shares at least this many values where the item has them, so one stock phrase does not make one.
 _SPARE_VALUES = 2
+_MANY_ITEMS = 16
 _ROUNDING = 1e-9
 
 
@@ -38,18 +39,27 @@ def _needed(size: Column, min_containment: float) -> Column:
 
 
 def _signatures(items: DataFrame, min_containment: float) -> DataFrame:
-    """One row per MinHash ``value`` of each item, with the number of them that a match must share."""
-    size = F.size("item_shingles")
+    """One row per MinHash ``value`` of each item, with the number of them that a match must share.
+
+    The wording that many items have in common is taken last, or it would pair all of them with every document
+    that uses it.
+    """
+    size = F.col("size")
+    values = items.select("item", F.size("item_shingles").alias("size"), F.explode("item_shingles").alias("value"))
+    values = values.withColumn("value", F.xxhash64("value"))
+    common = values.groupBy("value").agg(F.count("*").alias("n_items")).where(F.col("n_items") > _MANY_ITEMS)
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.asc_nulls_first("n_items"), "value"))
+
     partition = F.ceil(F.log2(size))
     largest = F.pow(2, partition)
     length = F.least(size, largest - _needed(largest, min_containment) + _SPARE_VALUES).cast("int")
-    hashes = F.sort_array(F.transform("item_shingles", lambda shingle: F.xxhash64(shingle)))
-    return items.select(
+    lowest = join_computed(values, common, ["value"], "left").withColumn("rank", rank).where(F.col("rank") <= length)
+    return lowest.select(
         "item",
         partition.alias("partition"),
         _needed(size, min_containment).alias("needed_shingles"),
         (length - size + _needed(size, min_containment)).alias("needed_values"),
-        F.explode(F.slice(hashes, 1, length)).alias("value"),
+        "value",
     )
 
 

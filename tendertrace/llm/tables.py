@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertrace.operators.skew import join_counted
+from tendertrace.operators.skew import fits_broadcast, join_counted, spread_join
 from tendertrace.workspace import checkpoint_counting
 
 SIEVE_BITS = 1 << 28
@@ -50,13 +50,6 @@ def join_computed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return join_counted(rows, *checkpoint_counting(lookup), keys, how)
 
 
-def select_documents(docs: DataFrame, named: DataFrame, keep: bool) -> DataFrame:
-    """Keep, or drop, the documents whose ``identity`` is in the column ``document`` of another table."""
-    packed = docs.select(identity().alias("document"), F.struct("*").alias("row"))
-    how = "left_semi" if keep else "left_anti"
-    return join_computed(packed, named.select("document").distinct(), ["document"], how).select("row.*")
-
-
 def sieve(rows: DataFrame, members: DataFrame, keys: Sequence[str], n_bits: int = SIEVE_BITS) -> DataFrame:
     """Add ``passes``, which is true for every row whose keys are among the members, and by chance for a few others.
 
@@ -71,6 +64,21 @@ def sieve(rows: DataFrame, members: DataFrame, keys: Sequence[str], n_bits: int
     return probed.withColumn("passes", F.getbit("sieve_bits", bit).eqNullSafe(1)).drop(*bit_set.columns)
 
 
+def select_documents(docs: DataFrame, named: DataFrame, keep: bool) -> DataFrame:
+    """Keep, or drop, the documents whose ``identity`` is in the column ``document`` of another table.
+
+    If too many are named to broadcast them, only the texts that pass their sieve are shuffled to meet them.
+    """
+    named, n_named = checkpoint_counting(named.select("document").distinct())
+    packed = docs.select(identity().alias("document"), F.struct("*").alias("row"))
+    how = "left_semi" if keep else "left_anti"
+    if fits_broadcast(n_named):
+        return packed.join(F.broadcast(named), "document", how).select("row.*")
+    sieved = sieve(packed, named, ["document"])
+    checked = spread_join(sieved.where("passes"), named, ["document"], how)
+    return (checked if keep else checked.union(sieved.where("NOT passes"))).select("row.*")
+
+
 def balanced_sample(examples: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """About ``n_rows`` examples or fewer, drawn by their keys, with an equal quota for each ``label``.
 

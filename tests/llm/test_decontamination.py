@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from tendertrace.llm import decontamination
 from tendertrace.llm.decontamination import drop_contaminated, find_contamination
 from tests.comparing import rows_of
 from tests.llm.made_up import in_any_order, odd_documents, prose, random_words, table, with_clashing_columns
@@ -49,7 +50,19 @@ def test_case_and_punctuation_hide_nothing_and_the_threshold_itself_counts(spark
     assert rows_of(find_contamination(docs, items).select("doc_id", "containment")) == [(0, 1.0), (1, 0.8)]
 
 
-def test_odd_documents_and_items(spark, odd_docs):
+def test_wording_that_all_items_share_is_not_searched_for(spark):
+    rng, prompt = random.Random(2), "which of the following statements is true"
+    items = list(enumerate([prompt, *(f"{prompt} {prose(rng, 12)}" for _ in range(100))]))
+    shingled = table(spark, items, ITEMS).select("item_id", decontamination._shingle_set(5))
+    indexed = shingled.toDF("item", "item_shingles")
+    assert rows_of(decontamination._signatures(indexed, 0.8).groupBy("value").count().where("count > 1")) == []
+    docs = [(1, f"{prompt} nobody knows"), (2, items[7][1])]
+    assert rows_of(find_contamination(table(spark, docs), table(spark, items, ITEMS))) == brute_force(docs, items, 0.8)
+
+
+@pytest.mark.parametrize("joins", ["spark", "without_broadcasts"])
+def test_odd_documents_and_items(spark, odd_docs, request, joins):
+    request.getfixturevalue(joins)
     texts = {doc_id: text for doc_id, text, *_ in odd_documents()}
     end_of_longest = (1, " ".join(texts[8].split()[-12:]))
     rows = [end_of_longest] * 2 + [(2, texts[7]), (None, texts[5]), (3, None), (4, " ?"), (5, "one"), (6, "12")]
