@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.llm.dom import Page
-from tendertrace.llm.tables import limit_batch_bytes
+from tendertrace.llm.tables import limit_batch_bytes, uniform
 from tendertrace.llm.text import or_empty
 from tendertrace.llm.tree_model import CONTENT, TABLE_WIDTH, Forest, TreeModel, node_table, true_states
 
@@ -30,7 +30,8 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 1_000) -> TreeModel:
             yield pd.DataFrame(rows, columns=["nodes", "states"])
 
     usable = labelled.where("html IS NOT NULL").select("html", or_empty("text").alias("text"))
-    sample = usable.orderBy(F.xxhash64("html", "text")).limit(max_pages)
+    draw = uniform("html", "text")
+    sample = usable.where(draw * usable.count() < max_pages).orderBy(draw).limit(max_pages)
     examples = sample.mapInPandas(labelled_tables, "nodes array<int>, states array<int>").toArrow().to_pandas()
     if examples.empty:
         raise ValueError("there is no labelled page to learn from")

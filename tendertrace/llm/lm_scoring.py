@@ -48,6 +48,13 @@ def _tokens() -> Column:
     return F.concat(words("text"), F.array(F.lit(_END_WORD)))
 
 
+def _most_frequent(counts: DataFrame, n_words: int) -> pa.Table:
+    """The top words. Their least count is found first, or every partition would send its own top words to one task."""
+    histogram = counts.groupBy("n").count().orderBy(F.desc("n")).limit(n_words).toArrow()
+    enough = histogram["n"].filter(np.cumsum(histogram["count"]) >= n_words).to_pylist()
+    return counts.where(F.col("n") >= max(enough, default=0)).orderBy(F.desc("n"), "word").limit(n_words).toArrow()
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The count ``n`` of every training ``word``, the lexicon by token number, and totals over all words."""
@@ -66,8 +73,7 @@ class Vocabulary:
         is_end = F.col("word") == _END_WORD
         totals = counts.agg(F.sum(F.when(is_end, F.col("n"))), F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1))
         n_texts, *totals = (total or 0 for total in totals.first())
-        frequent = counts.where(~is_end & (F.col("n") >= clustering.min_count))
-        ranked = frequent.orderBy(F.desc("n"), "word").limit(clustering.lexicon_size).toArrow()
+        ranked = _most_frequent(counts.where(~is_end & (F.col("n") >= clustering.min_count)), clustering.lexicon_size)
         lexicon = pa.array([_END_WORD, _RARE_WORD, *ranked["word"].to_pylist()])
         return cls(counts, lexicon, np.concatenate([[n_texts, 0], ranked["n"].to_numpy()]), *totals)
 
