@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -60,8 +61,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # No character has such a number, and Python refuses to convert the longest ones.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
+# Where a node lies, seen from an element that is likely to be the article.
+_NO_ANCHOR, _OUTSIDE, _AROUND, _ITSELF, _INSIDE = range(5)
 # How many values each feature of a node has, in the order of ``Page.features``.
-FEATURE_SIZES = (12, 5 * 2, 8, 5, 6, 4 * 4, 3, 3, 4 * 2)
+FEATURE_SIZES = (12 * 2, 5 * 2, 8, 5, 6, 4 * 4, 3, 4 * 2, 4 * 5, 5, 5, 5**3)
 
 
 @dataclass(slots=True)
@@ -69,8 +72,7 @@ class Node:
     """An element or a text block. Once a page is read, the measures cover all of a node's descendants.
 
     ``prose`` counts the characters outside links and announced clutter, and ``landmark`` is the strongest
-    announcement of content: 3 for an article, 2 for main and 1 for a class name. ``n_passages`` counts the
-    children that are paragraphs, headings or bare text.
+    ``announcement`` within. Passages are the children that are paragraphs, headings or bare text.
     """
 
     parent: int
@@ -80,10 +82,17 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     prose: int = 0
-    landmark: int = 0
-    has_title: bool = False
-    largest_child: int = 0
+    title_prose: int = 0
+    passage_prose: int = 0
     n_passages: int = 0
+    largest_child: int = 0
+    landmark: int = 0
+    in_landmark: bool = False
+
+    @property
+    def announcement(self) -> int:
+        """How clearly the element itself says that it holds content, from 0 to 3."""
+        return 3 if self.kind == ARTICLE else 2 if self.kind == MAIN else int(self.hint == CONTENT_HINT)
 
 
 def _hint(attributes: list[tuple[str, str | None]]) -> int:
@@ -124,7 +133,9 @@ class Page(HTMLParser):
             if tag not in _BREAKS:
                 while self._open[-1][0] == "p" or self._open[-1][0] in _ENDED_BY.get(tag, ()):
                     self._end_element()
-                self.nodes.append(Node(self._open[-1][1], _KINDS.get(tag, CONTAINER), _hint(attrs)))
+                node = Node(self._open[-1][1], _KINDS.get(tag, CONTAINER), _hint(attrs))
+                node.in_landmark = self.nodes[node.parent].in_landmark or node.announcement > 0
+                self.nodes.append(node)
                 self._open.append((tag, len(self.nodes) - 1))
                 self._n_open[tag] += 1
 
@@ -162,32 +173,70 @@ class Page(HTMLParser):
 
     def _measure(self) -> None:
         for node in reversed(self.nodes[1:]):
+            node.landmark = max(node.landmark, node.announcement)
+            heads_the_site = (node.kind == HEADER or node.hint == HEADER_HINT) and not node.in_landmark
+            node.title_prose = node.chars if node.kind == TITLE else node.title_prose
+            wraps_content = node.title_prose and node.landmark and node.hint != HIDDEN
+            if (node.hint >= CLUTTER_HINT or node.kind >= MARGIN or heads_the_site) and not wraps_content:
+                node.prose = node.title_prose = node.landmark = 0
+
             parent = self.nodes[node.parent]
             parent.chars += node.chars
             parent.link_chars += node.link_chars
-            announced = 3 if node.kind == ARTICLE else 2 if node.kind == MAIN else int(node.hint == CONTENT_HINT)
-            node.landmark = max(node.landmark, announced)
-            node.has_title |= node.kind == TITLE
-            wraps_content = node.has_title and node.landmark and node.hint != HIDDEN
-            if (node.hint >= CLUTTER_HINT or node.kind >= MARGIN) and not wraps_content:
-                node.prose, node.landmark, node.has_title = 0, 0, False
             parent.prose += node.prose
+            parent.title_prose += node.title_prose
             parent.landmark = max(parent.landmark, node.landmark)
-            parent.has_title |= node.has_title
             parent.largest_child = max(parent.largest_child, node.prose)
-            parent.n_passages += TEXT <= node.kind <= HEADING and node.prose > 0
-
-    def features(self, node: Node) -> tuple[int, ...]:
-        """Kind, hint, length, link density, share of the page's prose, landmark, title, rank and children."""
+            if TEXT <= node.kind <= HEADING and node.prose:
+                parent.n_passages += 1
+                parent.passage_prose += node.prose
+
+    def _anchors(self) -> list[int | None]:
+        """Three guesses at the article: the best announced element, a title's own, and that of the most passages."""
+        shown = {}
+        for index, node in enumerate(self.nodes):
+            if node.prose and not TEXT <= node.kind <= HEADING and (index == 0 or node.parent in shown):
+                shown[index] = node
+        announced = {index for index, node in shown.items() if node.announcement}
+        titled = {index for index, node in shown.items() if 0 < node.title_prose < node.prose}
+
+        def by_passages(index: int) -> tuple:
+            return shown[index].passage_prose, index
+
+        def by_announcement(index: int) -> tuple:
+            return shown[index].announcement, shown[index].title_prose > 0, *by_passages(index)
+
+        return [
+            max(announced, key=by_announcement, default=None),
+            max(titled - {shown[index].parent for index in titled}, key=lambda index: shown[index].prose, default=None),
+            max(shown, key=by_passages, default=None),
+        ]
+
+    def _places(self, anchor: int | None) -> list[int]:
+        if anchor is None:
+            return [_NO_ANCHOR] * len(self.nodes)
+        places = [_OUTSIDE] * anchor + [_ITSELF]
+        for node in self.nodes[anchor + 1 :]:
+            places.append(_INSIDE if places[node.parent] >= _ITSELF else _OUTSIDE)
+        while (anchor := self.nodes[anchor].parent) >= 0:
+            places[anchor] = _AROUND
+        return places
+
+    def features(self) -> Iterator[tuple[int, ...]]:
+        """For each node: kind, hint, length, link density, share of the prose, landmark, rank, children and places."""
         root = self.nodes[0]
-        return (
-            node.kind,
-            2 * node.hint + (node.prose > 0),
-            min(node.chars.bit_length() // 2, 7),
-            4 * node.link_chars // (node.chars or 1),
-            node.prose and 1 + 4 * node.prose // max(root.prose, node.prose),
-            4 * root.landmark + node.landmark,
-            root.has_title + node.has_title,
-            node.prose and 1 + (node.prose == self.nodes[node.parent].largest_child),
-            2 * min(node.n_passages, 3) + (node.prose == node.largest_child),
-        )
+        for node, by_landmark, by_title, by_passages in zip(self.nodes, *map(self._places, self._anchors())):
+            yield (
+                2 * node.kind + (node.prose > 0),
+                2 * node.hint + (node.prose > 0),
+                min(node.chars.bit_length() // 2, 7),
+                4 * node.link_chars // (node.chars or 1),
+                node.prose and 1 + 4 * node.prose // max(root.prose, node.prose),
+                4 * root.landmark + node.landmark,
+                node.prose and 1 + (node.prose == self.nodes[node.parent].largest_child),
+                2 * min(node.n_passages, 3) + (node.prose == node.largest_child),
+                5 * root.landmark + by_landmark,
+                by_title,
+                by_passages,
+                25 * by_landmark + 5 * by_title + by_passages,
+            )

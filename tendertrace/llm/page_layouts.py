@@ -1,7 +1,7 @@
 """Labelled pages in the web's common layouts, to train an extractor where no hand-labelled pages exist.
 
-The words are random letters, since the model looks at structure alone. A page is written in one of three
-styles: with semantic elements, with ``div`` elements and telling class names, or with meaningless ones.
+The words are random letters, since the model looks at structure alone. An article and its clutter are each
+written in one of three styles: with semantic elements, with telling class names, or with meaningless ones.
 """
 
 import random
@@ -17,7 +17,10 @@ class _Layout:
 
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)
-        self.style = self.random.choice([_SEMANTIC, _SEMANTIC, _NAMED, _NAMED, _UNNAMED])
+        self.style, self.article_style = self.random.choices([_SEMANTIC, _NAMED, _UNNAMED], k=2)
+        self.has_title = self.sometimes(0.7)
+        # With nothing to announce it, an article can be recognized only by being the page's largest text.
+        self.is_announced = self.has_title or self.article_style != _UNNAMED
         self.main_text: list[str] = []
 
     def sometimes(self, chance: float) -> bool:
@@ -27,11 +30,12 @@ class _Layout:
         lengths = self.random.choices(range(2, 9), k=self.random.randint(least, most))
         return " ".join("".join(self.random.choices(ascii_lowercase, k=length)) for length in lengths)
 
-    def box(self, tag: str, names: str, inner: str) -> str:
-        """An element in the page's style: the given tag, or a ``div`` with one of the names or a meaningless one."""
-        if self.style == _SEMANTIC and tag != "div":
+    def box(self, tag: str, names: str, inner: str, of_article: bool = False) -> str:
+        """An element in its style: the given tag, or a ``div`` with one of the names or a meaningless one."""
+        style = self.article_style if of_article else self.style
+        if style == _SEMANTIC and tag != "div":
             return f"<{tag}>{inner}</{tag}>"
-        name = f"x{self.random.randrange(99)}" if self.style == _UNNAMED else self.random.choice(names.split())
+        name = f"x{self.random.randrange(99)}" if style == _UNNAMED else self.random.choice(names.split())
         return f'<div class="{name}">{inner}</div>'
 
     def links(self, most_words: int) -> str:
@@ -55,19 +59,21 @@ class _Layout:
         return self.box("footer", "footer site-footer", self.snippet() + self.links(2) * self.sometimes(0.5))
 
     def sidebar(self) -> str:
-        about = self.snippet(25 if self.style == _UNNAMED else 90) * self.sometimes(0.6)
+        about = self.snippet(90 if self.is_announced or self.style != _UNNAMED else 25) * self.sometimes(0.6)
         return self.box("aside", "sidebar related widget", f"<h3>{self.words(1, 3)}</h3>{about}{self.links(8)}")
 
     def notice(self) -> str:
         if self.sometimes(0.3):
             return self.random.choice(["<div>{}</div>", "<section>{}</section>", "<hr>{}<hr>"]).format(self.snippet())
+        if self.is_announced and self.sometimes(0.2):
+            return f"<div>{''.join(f'<p>{self.words(5, 70)}' for _ in range(self.random.randint(1, 4)))}</div>"
         return self.box("div", "ad cookie-notice promo", self.snippet() + "<button>ok</button>" * self.sometimes(0.3))
 
     def form(self) -> str:
         return f"<form>{self.snippet()}<label>{self.words(1, 3)}</label><input><button>go</button></form>"
 
     def comments(self) -> str:
-        most_comments, most_words = (3, 20) if self.style == _UNNAMED else (8, 120)
+        most_comments, most_words = (8, 120) if self.is_announced or self.style != _UNNAMED else (6, 30)
         entries = []
         for _ in range(self.random.randint(1, most_comments)):
             signed = f"<b>{self.words(1, 2)}</b><p>{self.words(3, most_words)}</p>"
@@ -107,19 +113,20 @@ class _Layout:
         return self.random.choices(writers, weights=[8, 2, 2, 1, 1, 1, 1, 1, 3])[0]()
 
     def story(self) -> str:
-        title = self.block("h1", 1, 12) if self.sometimes(0.75) else ""
+        title = self.block("h1", 1, 12) if self.has_title else ""
         if title and self.sometimes(0.25):
-            title = self.box("header", "entry-header headline", title)
-        # With nothing to announce it, an article can be recognized only by being the page's largest text.
-        lengths = [(40, 90)] * 3 if self.style == _UNNAMED else [(1, self.random.choice([1, 5, 80]))]
+            title = self.box("header", "entry-header headline", title, of_article=True)
+        long_enough = [(30, 90)] * self.random.randint(1, 4)
+        lengths = [(1, self.random.choice([1, 5, 80]))] if self.is_announced else long_enough
         body = "".join(self.block("p", *length) for length in lengths)
         body += "".join(self.passage() for _ in range(self.random.choice([0, 1, 3, 6, 12])))
         if self.sometimes(0.3):
-            body = self.box("div", "entry-content article-body inner", body)
+            body = self.box("div", "entry-content article-body inner", body, of_article=True)
         return title + body
 
     def article(self) -> str:
-        return self.box("main" if self.sometimes(0.2) else "article", "post story content", self.story())
+        tag = "main" if self.sometimes(0.3) else "article"
+        return self.box(tag, "post story content", self.story(), of_article=True)
 
     def page(self) -> str:
         def some(*writers) -> str:
@@ -128,9 +135,12 @@ class _Layout:
         if self.sometimes(0.12):
             alone = self.random.choice([self.article, self.story, self.story, lambda: self.block("span", 1, 60)])
             return some(self.menu) + alone() + some(self.footer) * (self.style != _UNNAMED)
+        if self.article_style == _UNNAMED and self.sometimes(0.2):
+            cells = f"<tr><td>{self.snippet(8)}<tr><td>{self.links(2)}<td>{self.story()}<tr><td>{self.snippet()}"
+            return f"<table>{cells}</table>"
         middle = some(self.notice) + self.article() + some(self.notice, self.comments, self.form)
-        if self.sometimes(0.5):
-            middle = self.box("main", "main column", middle)
+        if self.sometimes(0.4):
+            middle = self.box("main", "main column", middle, of_article=True)
         columns = self.random.sample([middle, some(self.sidebar)], 2)
         frames = ["{}{}", "{}{}", "<div>{}{}</div>", "<div>{}</div><div>{}</div>", "<table><tr><td>{}<td>{}</table>"]
         body = some(self.notice, self.header, self.menu) + self.random.choice(frames).format(*columns)
@@ -147,6 +157,6 @@ def labelled_page(seed: int) -> tuple[str, str]:
     return layout.page(), "\n".join(layout.main_text)
 
 
-def labelled_layouts(spark: SparkSession, n_pages: int = 600) -> DataFrame:
+def labelled_layouts(spark: SparkSession, n_pages: int = 1_000) -> DataFrame:
     """A table of ``html`` and its main ``text``, the same on every call."""
     return spark.createDataFrame(map(labelled_page, range(n_pages)), "html string, text string")

@@ -32,9 +32,9 @@ TABLE_WIDTH = _FEATURES + len(FEATURE_SIZES)
 def node_table(page: Page) -> np.ndarray:
     """All that the model needs of a page, as one row of integers per node."""
     rows = []
-    for node in page.nodes:
+    for node, features in zip(page.nodes, page.features()):
         depth = rows[node.parent][_DEPTH] + 1 if rows else 0
-        rows.append((node.parent, depth, node.chars, page.nodes[0].chars, *page.features(node)))
+        rows.append((node.parent, depth, node.chars, page.nodes[0].chars, *features))
     return np.array(rows)
 
 

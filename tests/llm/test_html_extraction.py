@@ -31,6 +31,8 @@ LAYOUTS = {
     "many comments": f"<article>{ARTICLE}</article><section id=comments>" + f"<article>{COMMENT}</article>" * 900,
     "clutter inside": f"<article>{ARTICLE}<div class=advert>Buy two umbrellas and get a third one free.</div>"
     f"<form><p>Sign up for our letter.</p><input></form><div class=comments>{COMMENT * 5}</div></article>",
+    "longer text beside": f"<div>{COMMENT}</div><article>{ARTICLE}</article><div class=box>{COMMENT * 9}</div>",
+    "unnamed comments": f"<div class=c1>{ARTICLE}</div><div class=c2>" + f"<div class=c3>{COMMENT * 3}</div>" * 9,
     "form around": f"<form><div class=menu>{MENU}</div><div id=content>{ARTICLE}</div></form>",
 }
 
