@@ -64,8 +64,8 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
     if isinstance(weights, Mapping):
         rows = [{"name": name, "weight": weight} for name, weight in weights.items()]
         named = constant_table(sources.sparkSession, rows, "name string, weight double")
-        return sources.join(named, F.expr("pool.source <=> name"), "left").drop("name").fillna({"weight": 0.0})
-    numbered = scan_computed(sources, [], [F.col("pool.source")], {"number": position()})
+        return sources.join(named, F.expr("source <=> name"), "left").drop("name").fillna({"weight": 0.0})
+    numbered = scan_computed(sources, [], ["source"], {"number": position()})
     weight = F.get(F.lit([float(weight) for weight in weights]), ((F.col("number") - 1) % len(weights)).cast("int"))
     return numbered.withColumn("weight", weight).drop("number")
 
@@ -76,14 +76,15 @@ def _targets(sources: DataFrame, mix: Mix) -> DataFrame:
     Sources reach their limit in the order of size per weight. Supposing that all before some source are full
     gives a number of words per unit of weight for the rest, and the true number is the largest of these.
     """
-    sources = checkpoint(_weighted(sources, mix.weights))
+    weighted = _weighted(sources.withColumn("source", F.col("pool.source")), mix.weights)
+    sources = checkpoint(weighted.withColumn("size_per_weight", F.try_divide("source_size", "weight")))
     sums = {
         "size_so_far": running_sum("source_size"),
         "weight_so_far": running_sum("weight"),
         "all_size": overall(F.sum, "source_size"),
         "all_weight": overall(F.sum, "weight"),
     }
-    filling = scan_computed(sources, [], [F.try_divide("source_size", "weight"), F.col("pool.source")], sums)
+    filling = scan_computed(sources, [], ["size_per_weight", "source"], sums)
     words_left = F.col("all_size") * float(mix.total_share) - F.expr("size_so_far - source_size") * mix.max_epochs
     per_weight = F.try_divide(words_left, F.expr("all_weight - weight_so_far + weight"))
     level = filling.where("weight > 0").agg(F.max(per_weight)).first()[0] or 0.0

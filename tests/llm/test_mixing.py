@@ -47,6 +47,12 @@ def test_sources_meet_their_targets_with_whole_epochs_first(spark, uneven_rows):
         assert abs(sum(row.taken for row in rows) - rows[0].target) <= 40
 
 
+def test_sources_too_many_for_one_task_get_the_same_targets(spark, without_broadcasts):
+    rows = [(doc_id, "word " * (doc_id % 17), "en", f"site{doc_id}" if doc_id > 3 else None) for doc_id in range(300)]
+    plan = plan_mix(table(spark, rows), MIX).collect()
+    assert {row.source: row.target for row in plan} == pytest.approx(reshared_targets(rows))
+
+
 def test_the_plan_depends_on_the_seed_but_not_on_order_or_partitions(spark, uneven_rows, without_broadcasts):
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "1")
