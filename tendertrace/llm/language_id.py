@@ -131,12 +131,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a sample of about ``max_examples`` rows at most, balanced by language.
 
-    Rows with no ``lang`` or no letter teach nothing. Without any other, the model calls every text undetermined.
-    Landmarks are drawn evenly from the languages; allow a dozen or more for each.
+    Copies of a text count once, and rows with no ``lang`` or no letter teach nothing. Without any other row, the
+    model calls every text undetermined. Landmarks are drawn evenly from the languages; allow a dozen for each.
     """
     limit_batch_bytes(docs.sparkSession)
-    labelled = docs.where("lang IS NOT NULL").selectExpr("doc_id", "text", "lang AS label")
-    sample = balanced_sample(labelled, ["doc_id", "text"], max_examples)
+    labelled = docs.where("lang IS NOT NULL").selectExpr("text", "lang AS label")
+    sample = balanced_sample(labelled, ["text"], max_examples).distinct()
     examples = checkpoint(sample.select("label", "turn", _letters("text").alias("letters"))).dropna()
     languages = sorted(row.label for row in examples.select("label").distinct().collect())
     landmarks = _landmarks(examples, spectrum, n_landmarks)
