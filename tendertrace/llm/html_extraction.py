@@ -62,7 +62,8 @@ def extract_main_text(pages: DataFrame, model: TreeModel, min_probability: float
 
     The whole page is read, however long or deeply nested. Character references are decoded, white space within
     a block becomes one space, and blocks, which ``<br>`` also ends, are joined by a line feed. A block exactly at
-    ``min_probability`` stays. Null HTML, and a page with nothing but clutter, give an empty text.
+    ``min_probability`` stays. Null HTML, and a page with nothing but clutter, give an empty text. Bytes that
+    are not UTF-8 become U+FFFD.
     """
 
     def extract(html: pd.Series) -> pd.Series:
@@ -70,5 +71,6 @@ def extract_main_text(pages: DataFrame, model: TreeModel, min_probability: float
         return pd.Series([text for group in groups for text in main_texts(group, model, min_probability)], dtype=object)
 
     limit_batch_bytes(pages.sparkSession)
-    extracted = pages.select("page_id", "url", F.pandas_udf(extract, "string")("html").alias("text"))
+    text = F.pandas_udf(extract, "string")(F.make_valid_utf8("html"))
+    extracted = pages.select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -110,6 +110,12 @@ def test_odd_pages(spark, model):
     assert extract_main_text(table(spark, [], PAGES), model).collect() == []
 
 
+def test_broken_encoding_is_replaced(spark, model):
+    # The byte is deliberately not UTF-8.
+    pages = spark.sql("SELECT 1 AS page_id, 'u' AS url, '<article><p>Caf' || string(X'E9') || ' au lait' AS html")
+    assert extract_main_text(pages, model).first().text == "Caf� au lait"
+
+
 def test_other_labels_teach_another_extractor(spark):
     html = f"<article>{ARTICLE}</article><aside><p>Weather: wet</p></aside>"
     rows = [(html, "Weather: wet")] * 5 + [(None, "x"), ("<nav>x</nav>", None)]
