@@ -1,14 +1,18 @@
-"""Turn a process tree into a table of moves, so that Spark can replay a trace with one lookup per event.
+"""A process tree as an automaton that takes one lookup per event.
 
 A state is the set of trees that may remain to be run (Antimirov's partial derivatives). The number of
-states depends on the tree alone, and about doubles with each branch of a parallel block.
+states doubles with each branch of a parallel block, so they are worked out only as traces reach them.
 """
 
+from collections.abc import Iterable
+
 from tendertrace.mining.process_tree import ACTIVITY, CHOICE, LOOP, PARALLEL, SEQUENCE, SKIP, Tree
 
-AUTOMATON_TYPE = "struct<alphabet: array<string>, moves: array<array<int>>, accepts: array<boolean>>"
+TABLE_TYPE = "struct<alphabet: array<string>, moves: array<array<int>>, accepts: array<boolean>>"
 REJECTED, START_STATE = 0, 1
 
+State = frozenset[Tree]
+
 
 def _may_end(tree: Tree) -> bool:
     if tree.operator == CHOICE:
@@ -23,36 +27,58 @@ def _block(operator: str, *parts: Tree) -> Tree:
     return Tree(operator, children) if len(children) > 1 else next(iter(children), SKIP)
 
 
-def _remainders(tree: Tree) -> list[tuple[str, Tree]]:
-    """Each activity that can come first, with what then remains of the tree."""
+def _remainders(tree: Tree, name: str) -> list[Tree]:
+    """What may remain of a tree once an activity has come first."""
     if tree.operator == ACTIVITY:
-        return [(tree.activity, SKIP)]
+        return [SKIP] if tree.activity == name else []
     if tree.operator == LOOP:
         body, redo = tree.children[0], Tree(CHOICE, tree.children[1:])
         again = Tree(CHOICE, (SKIP, Tree(SEQUENCE, (redo, tree))))
         ways = [(body, again), (redo, tree)] if _may_end(body) else [(body, again)]
-        return [(name, _block(SEQUENCE, rest, then)) for first, then in ways for name, rest in _remainders(first)]
+        return [_block(SEQUENCE, rest, then) for first, then in ways for rest in _remainders(first, name)]
     found = []
     for index, child in enumerate(tree.children):
         before = tree.children[:index] if tree.operator == PARALLEL else ()
-        for name, rest in _remainders(child):
-            others = (*before, rest, *tree.children[index + 1 :])
-            found.append((name, rest if tree.operator == CHOICE else _block(tree.operator, *others)))
+        for rest in _remainders(child, name):
+            parts = (*before, rest, *tree.children[index + 1 :])
+            found.append(rest if tree.operator == CHOICE else _block(tree.operator, *parts))
         if tree.operator == SEQUENCE and not _may_end(child):
             break
     return found
 
 
-def automaton_of(tree: Tree) -> dict:
-    """``moves[state][symbol]`` is the next state. Symbols number the ``alphabet`` from 1, and 0 is any other name."""
-    alphabet = sorted(tree.activities)
-    states = [frozenset(), frozenset([tree])]
-    numbers, moves = {state: number for number, state in enumerate(states)}, []
-    for state in states:
-        remainders = [step for remaining in state for step in _remainders(remaining)]
-        onward = [frozenset(rest for first, rest in remainders if first == name) for name in alphabet]
-        for target in onward:
-            if numbers.setdefault(target, len(states)) == len(states):
-                states.append(target)
-        moves.append([REJECTED, *map(numbers.get, onward)])
-    return {"alphabet": alphabet, "moves": moves, "accepts": [any(map(_may_end, state)) for state in states]}
+class Automaton:
+    """Follows traces through a tree, and remembers the moves that it has made."""
+
+    def __init__(self, tree: Tree) -> None:
+        self.tree = tree
+        self._start = frozenset([tree])
+        self._states = {self._start: self._start}
+        self._moves: dict[tuple[State, str], State] = {}
+
+    def _after(self, state: State, names: Iterable[str]) -> State:
+        for name in names:
+            if (state, name) not in self._moves:
+                reached = frozenset(rest for tree in state for rest in _remainders(tree, name))
+                self._moves[state, name] = self._states.setdefault(reached, reached)
+            state = self._moves[state, name]
+        return state
+
+    def accepts(self, trace: Iterable[str]) -> bool:
+        return any(map(_may_end, self._after(self._start, trace)))
+
+    def table_after(self, opening: Iterable[str], later_names: Iterable[str]) -> dict:
+        """All moves that some activities can make after a trace's opening, as ``moves[state][symbol]``.
+
+        Symbols number the ``alphabet`` from 1, and 0 is any other name.
+        """
+        alphabet = sorted(self.tree.activities.intersection(later_names))
+        states = [frozenset(), self._after(self._start, opening)]
+        numbers, moves = {state: number for number, state in enumerate(states)}, []
+        for state in states:
+            onward = [self._after(state, [name]) for name in alphabet]
+            for target in onward:
+                if numbers.setdefault(target, len(states)) == len(states):
+                    states.append(target)
+            moves.append([REJECTED, *map(numbers.get, onward)])
+        return {"alphabet": alphabet, "moves": moves, "accepts": [any(map(_may_end, state)) for state in states]}

@@ -1,5 +1,6 @@
 """Discover a process model for each group of cases, and check it against all of them."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from tendertrace.columns import CASE
 from tendertrace.functions.numbers import sum_or_zero
 from tendertrace.functions.ordering import earliest_value
-from tendertrace.mining.automaton import AUTOMATON_TYPE, automaton_of
 from tendertrace.mining.maps import FROM, TO, marked_steps
 from tendertrace.mining.process_tree import Tree, find_tree, without_rare
 from tendertrace.mining.replay import replay_cases
@@ -22,7 +22,7 @@ from tendertrace.workspace import checkpoint, checkpoint_counting
 _NODE_COLUMNS = ("node_id", "parent_id", "position", "operator", "event_name", "model")
 _NODES = (
     "label string, node_id int, parent_id int, position int, operator string, event_name string, model string, "
-    f"activities array<string>, allowed array<struct<{FROM}: string, {TO}: string>>, automaton {AUTOMATON_TYPE}"
+    f"activities array<string>, allowed array<struct<{FROM}: string, {TO}: string>>, tree string"
 )
 
 
@@ -50,7 +50,7 @@ def _tree_nodes(steps: pd.DataFrame, noise: float, rare: float) -> pd.DataFrame:
             "model": str(node),
             "activities": sorted(node.activities),
             "allowed": [] if path else [{FROM: source, TO: target} for source, target in node.steps],
-            "automaton": None if path else automaton_of(node),
+            "tree": None if path else json.dumps(node.as_nested()),
         }
         for path, node in nodes.items()
     )
@@ -74,14 +74,14 @@ def discover_trees(
     nodes, n_nodes = checkpoint_counting(trees)
     enters = F.arrays_overlap(f"steps.{TO}", "activities")
     fits = (F.col("node_id") == 0) & (F.size(F.array_except("steps", "allowed")) == 0)
-    against_nodes = join_counted(footprints, nodes.drop("automaton"), n_nodes, ["label"], "inner")
+    against_nodes = join_counted(footprints, nodes.drop("tree"), n_nodes, ["label"], "inner")
     checked = against_nodes.groupBy("label", *_NODE_COLUMNS).agg(
         sum_or_zero(F.when(enters, F.col("n"))).alias("n_cases"),
         (sum_or_zero(F.when(fits, F.col("n"))) / F.sum("n")).alias("step_fitness"),
     )
-    automata = nodes.where("node_id = 0").select("label", "automaton")
-    with_automaton = partial(join_counted, lookup=automata, n_lookup_rows=n_nodes, keys=["label"], how="inner")
-    replayed = replay_cases(log, labels, with_automaton, lifecycle)
+    roots = nodes.where("node_id = 0").select("label", "tree")
+    with_tree = partial(join_counted, lookup=roots, n_lookup_rows=n_nodes, keys=["label"], how="inner")
+    replayed = replay_cases(log, labels, with_tree, lifecycle)
     of_tree = checked.withColumn("step_fitness", F.max("step_fitness").over(Window.partitionBy("label")))
     return of_tree.join(replayed.select("label", "fitness"), "label").withColumnRenamed("label", by)
 

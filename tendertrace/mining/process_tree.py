@@ -41,6 +41,10 @@ class Tree:
             return cls(str(nested[0]), tuple(map(cls.of, nested[1:])))
         return nested if isinstance(nested, Tree) else cls(SILENT if nested is None else ACTIVITY, activity=nested)
 
+    def as_nested(self) -> list | str | None:
+        """The spelling that ``of`` reads."""
+        return [self.operator, *(child.as_nested() for child in self.children)] if self.children else self.activity
+
     def __str__(self) -> str:
         if self.children:
             return f"{self.operator}({', '.join(map(str, self.children))})"

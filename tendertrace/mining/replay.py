@@ -1,24 +1,25 @@
 """Replay whole cases on process trees.
 
-Ordinary cases are replayed once per distinct trace. A long case is cut into blocks, each of which becomes,
-in its own task, a map from the state before it to the state after it. These maps are then composed in order.
+Ordinary cases are replayed once per distinct trace. A long case is cut into blocks. Each block after the first
+becomes, in its own task, a map from the state before it to the state after it, and these are composed in order.
 """
 
 import json
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.columns import CASE, EVENT
 from tendertrace.functions.numbers import sum_or_zero
-from tendertrace.mining.automaton import AUTOMATON_TYPE, START_STATE, automaton_of
+from tendertrace.mining.automaton import START_STATE, TABLE_TYPE, Automaton
 from tendertrace.mining.process_tree import Tree
 from tendertrace.operators.cases import scan_events
 from tendertrace.operators.ordered import group_size, position
-from tendertrace.operators.skew import find_heavy_keys, spread_join
+from tendertrace.operators.skew import find_heavy_keys, join_counted, spread_join
 from tendertrace.procurement import LIFECYCLE
-from tendertrace.workspace import checkpoint_observing
+from tendertrace.workspace import checkpoint_counting, checkpoint_observing
 
 BLOCK_EVENTS = 1024
 
@@ -26,24 +27,37 @@ BLOCK_EVENTS = 1024
 _EVENTS_FROM_ALL_STATES = 8
 
 
+def _automata(trees: pd.Series) -> pd.Series:
+    return trees.map({tree: Automaton(Tree.of(json.loads(tree))) for tree in trees.unique()})
+
+
+def _accepts(trees: pd.Series, traces: pd.Series) -> pd.Series:
+    return pd.Series(map(Automaton.accepts, _automata(trees), traces), dtype=bool)
+
+
+def _tables(trees: pd.Series, openings: pd.Series, later_names: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(map(Automaton.table_after, _automata(trees), openings, later_names))
+
+
 def _run(symbols: Column, state: Column) -> Column:
-    return F.aggregate(symbols, state, lambda at, symbol: F.col("automaton.moves")[at][symbol])
+    return F.aggregate(symbols, state, lambda at, symbol: F.col("table.moves")[at][symbol])
 
 
 def _symbols() -> Column:
-    return F.expr("transform(names, name -> int(array_position(automaton.alphabet, name)))")
+    return F.expr("transform(names, name -> int(array_position(table.alphabet, name)))")
 
 
 def _in_order(value: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("place", value)))[value]
 
 
-def _end_states_of_long_cases(blocks: DataFrame, n_blocks: int) -> DataFrame:
+def _end_states(blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """The state to which each case's blocks lead, given its ``table`` of moves on every block."""
     head = F.slice("symbols", 1, _EVENTS_FROM_ALL_STATES)
     tail = F.slice("symbols", _EVENTS_FROM_ALL_STATES + 1, BLOCK_EVENTS)
     maps = (
         blocks.withColumn("symbols", _symbols())
-        .withColumn("early", F.transform("automaton.moves", lambda _, state: _run(head, state)))
+        .withColumn("early", F.transform("table.moves", lambda _, state: _run(head, state)))
         .withColumn("left", F.array_distinct("early"))
         .withColumn("late", F.map_from_arrays("left", F.transform("left", lambda state: _run(tail, state))))
         .selectExpr(CASE, "label", "place", "transform(early, state -> late[state]) AS leads_to")
@@ -54,18 +68,28 @@ def _end_states_of_long_cases(blocks: DataFrame, n_blocks: int) -> DataFrame:
         maps = runs.agg(_in_order("leads_to").alias("maps"))
         maps = maps.selectExpr(CASE, "label", "run AS place", f"{composed} AS leads_to")
         n_blocks = -(-n_blocks // BLOCK_EVENTS)
-    return maps.selectExpr("label", f"leads_to[{START_STATE}] AS state", "1L AS count")
+    return maps.selectExpr(CASE, "label", f"leads_to[{START_STATE}] AS state")
+
+
+def _judge_long_cases(openings: DataFrame, later: DataFrame, n_blocks: int) -> DataFrame:
+    case = [CASE, "label"]
+    occurring = later.select(*case, F.explode(F.array_distinct("names")).alias("name"))
+    described = openings.join(occurring.groupBy(*case).agg(F.collect_set("name").alias("later_names")), case)
+    table = F.pandas_udf(_tables, TABLE_TYPE)("tree", "names", "later_names")
+    tables, n_tables = checkpoint_counting(described.select(*case, table.alias("table")))
+    ends = _end_states(join_counted(later, tables, n_tables, case, "inner"), n_blocks)
+    return ends.join(tables, case).selectExpr("label", "table.accepts[state] AS accepted", "1L AS count")
 
 
 def replay_cases(
     log: DataFrame,
     members: DataFrame,
-    with_automaton: Callable[[DataFrame], DataFrame],
+    with_tree: Callable[[DataFrame], DataFrame],
     lifecycle: Sequence[str] = LIFECYCLE,
 ) -> DataFrame:
     """For each ``label``: ``n_cases``, ``n_accepted``, and their ratio as ``fitness``.
 
-    ``members`` gives cases their labels, and ``with_automaton`` adds its label's ``automaton`` to each row.
+    ``members`` gives cases their labels, and ``with_tree`` adds its label's ``tree``, in JSON, to each row.
     """
     events = scan_events(log, {"place": position(), "n_events": group_size()}, lifecycle)
     in_blocks = events.groupBy(CASE, "n_events", F.expr(f"(place - 1) DIV {BLOCK_EVENTS} AS block"))
@@ -76,19 +100,19 @@ def replay_cases(
     )
     labelled = spread_join(blocks, members, [CASE], heavy=find_heavy_keys(blocks, [CASE], n_rows=found["n_rows"]))
     is_long = F.col("n_events") > BLOCK_EVENTS
-    traces = with_automaton(labelled.where(~is_long).groupBy("label", "names").count())
-    ends = traces.select("label", _run(_symbols(), F.lit(START_STATE)).alias("state"), "count")
+    traces = with_tree(labelled.where(~is_long).groupBy("label", "names").count())
+    judged = traces.select("label", F.pandas_udf(_accepts, "boolean")("tree", "names").alias("accepted"), "count")
     if found["last_place"]:
-        ends = ends.union(_end_states_of_long_cases(with_automaton(labelled.where(is_long)), found["last_place"] + 1))
-    tally = with_automaton(ends.groupBy("label", "state").agg(F.sum("count").alias("count")))
-    accepted = sum_or_zero(F.expr("IF(automaton.accepts[state], count, 0)"))
-    counts = tally.groupBy("label").agg(F.sum("count").alias("n_cases"), accepted.alias("n_accepted"))
+        openings = with_tree(labelled.where(is_long & (F.col("place") == 0)))
+        judged = judged.union(_judge_long_cases(openings, labelled.where("place > 0"), found["last_place"] + 1))
+    accepted = sum_or_zero(F.expr("IF(accepted, count, 0)"))
+    counts = judged.groupBy("label").agg(F.sum("count").alias("n_cases"), accepted.alias("n_accepted"))
     return counts.withColumn("fitness", F.col("n_accepted") / F.col("n_cases"))
 
 
 def replay_tree(log: DataFrame, tree: Tree, by: str, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
     """How many cases one tree accepts from start to end. A case counts once under each value of ``by`` on its rows."""
-    automaton = F.from_json(F.lit(json.dumps(automaton_of(tree))), AUTOMATON_TYPE)
+    spelled = F.lit(json.dumps(tree.as_nested()))
     members = log.select(CASE, F.col(by).alias("label")).dropna().distinct()
-    counts = replay_cases(log, members, lambda rows: rows.withColumn("automaton", automaton), lifecycle)
+    counts = replay_cases(log, members, lambda rows: rows.withColumn("tree", spelled), lifecycle)
     return counts.withColumnRenamed("label", by)

@@ -174,6 +174,14 @@ def test_replay_accepts_exactly_the_traces_of_a_tree(spark, monkeypatch, nested,
     assert {row[TYPE] for row in accepted} == language(Tree.of(nested), 5) - {""}
 
 
+def test_a_wide_parallel_block_is_replayed_without_listing_its_states(spark):
+    names = [f"step{number}" for number in range(40)]
+    tree = Tree.of(["parallel", *names, ["loop", "x", None]])
+    traces = {"short": ["x", *names[::-1]], "long": [*names[3:], *"x" * 3000, *names[:3]], "lacking": ["x"] * 3000}
+    log = as_log(spark, [row for case, trace in traces.items() for row in trace_rows(case, trace, **{TYPE: "W"})])
+    assert replay.replay_tree(log, tree, TYPE).first()[1:3] == (3, 2)
+
+
 @pytest.mark.parametrize("nested", [["loop", "a"], ["sequence"], ["either", "a", "b"], ["silent", "a"], [], 7])
 def test_a_malformed_tree_is_rejected(nested):
     with pytest.raises(ValueError):
