@@ -5,7 +5,7 @@ They share these rules, and each docstring adds its own:
 
 * Other columns never affect a result, whatever their names. Operators that judge documents return their
   own columns; those that filter documents return the input's columns unchanged.
-* A null text is an empty text, and a null id is an id like any other.
+* Texts are processed whole, however long. A null text is an empty one, and a null id is an id like any other.
 * An empty table gives an empty result with the usual columns.
 * Results depend neither on row order nor on partitioning, so a retried task repeats its work exactly.
 

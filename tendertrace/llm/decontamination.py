@@ -114,7 +114,8 @@ def find_contamination(
 
     ``items`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored, and a containment equal
     to ``min_containment`` counts. A text without words matches nothing. An item shorter than a shingle matches
-    only a document of just its words. Repeated rows of either table count once.
+    only a document of just its words. Repeated rows of either table count once, and null ids are reported as null.
+    Documents are searched to their end. Other columns are ignored, and if either table is empty so is the result.
     """
     return _matches(docs, items, shingle_words, min_containment).selectExpr(
         "document.doc_id", "item.item_id", "n_shingles", "n_shared", "n_shared / n_shingles AS containment"

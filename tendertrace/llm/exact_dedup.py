@@ -38,8 +38,9 @@ def refine(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, sieve_bits: int =
 def find_exact_duplicates(docs: DataFrame, carry: Sequence[str] = (), **refinement: int) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, and the columns named in ``carry``.
 
-    Texts are compared byte for byte, null as empty. Of equal texts the largest id is kept; a null id loses to
-    any other. Repeated rows each count in ``group_size`` and get the same verdict.
+    Texts of any length are compared byte for byte, null as empty. Of equal texts the largest id is kept; a null
+    id loses to any other. Repeated rows each count in ``group_size`` and get the same verdict.
+    Other columns are ignored, and no rows give no rows.
     """
     carried = F.struct("row.doc_id", *(f"row.{quoted(name)}" for name in carry))
     refined = checkpoint(refine(docs, **refinement).withColumn("row", carried))

@@ -63,7 +63,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel, min_probability: float
     The whole page is read, however long or deeply nested. Character references are decoded, white space within
     a block becomes one space, and blocks, which ``<br>`` also ends, are joined by a line feed. A block exactly at
     ``min_probability`` stays. Null HTML, and a page with nothing but clutter, give an empty text. Bytes that
-    are not UTF-8 become U+FFFD.
+    are not UTF-8 become U+FFFD. Null ids and URLs stay null. Other columns are ignored, and no rows give no rows.
     """
 
     def extract(html: pd.Series) -> pd.Series:

@@ -152,6 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row, repeats included: ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1, from the whole text.
 
     A null text or one without a letter is ``und`` with score 0. A tie goes to the language that sorts first.
+    A null id stays null. Other columns are ignored, and no rows give no rows.
     """
     limit_batch_bytes(docs.sparkSession)
     return docs.select("doc_id", model.prediction().alias("prediction")).select("doc_id", "prediction.*")

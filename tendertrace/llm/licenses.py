@@ -85,7 +85,8 @@ def scan_licenses(
     Returns ``doc_id``, ``family``, ``license``, ``probability``, ``similarity``, ``paragraph``, ``families`` and
     ``n_unconfirmed``, the paragraphs that look like a licence but match no template. Of equally likely paragraphs
     the first counts. Without a confirmed one, as in a null or empty text, the family is ``unknown``, ``families``
-    is empty and the finding's other columns are null.
+    is empty and the finding's other columns are null. Every paragraph is read, however long the text.
+    A null id stays null. Other columns are ignored, and no rows give no rows.
     """
     finding = F.when(F.col("confirmed"), F.struct("family", "license", "probability", "similarity", "paragraph"))
     rank = F.when(F.col("confirmed"), F.struct("probability", -F.col("paragraph")))

@@ -172,6 +172,7 @@ def score_documents(docs: DataFrame, held_out: Column, clustering: Clustering =
     ``score``, and its ``perplexity``. An unknown word is as likely as a rare word seen once. A null or blank text
     is just an end. Repeated rows each count and are each scored. Words that tie in frequency rank by spelling.
     With nothing to learn from, the end and any word each have probability one half.
+    A null id stays null. Other columns are ignored, and no rows give no rows.
     """
     held_out = held_out.eqNullSafe(True)
     vocabulary = Vocabulary.of(docs.where(~held_out), clustering)

@@ -134,6 +134,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     Documents are taken whole, so a source misses its target by at most half of one document. Null is a source
     of its own. A null or blank text has size 0, and a source of only such texts gives nothing. Repeated rows
     each count, and rows that tie on their key are taken or left together.
+    Other columns are ignored, and no rows give no rows.
     """
     drawn = _drawn(docs, mix)
     return _with_copies(drawn, _quotas(drawn, mix)).selectExpr(

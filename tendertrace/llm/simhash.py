@@ -127,6 +127,7 @@ def find_near_duplicates(
 
     Fingerprints link if at most ``max_distance`` bits differ. Null and blank texts have fingerprint zero and
     link like any other. A null id names a group only if the group has no other. Repeated rows get equal results.
+    All shingles of a text vote, and a tied bit is 0. Other columns are ignored, and no rows give no rows.
     """
     led = _with_leaders(docs, shingle_words, max_distance)
     return led.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

@@ -150,6 +150,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """For every row, repeats included: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, 1 from 0.5 upwards.
 
     Every term of the text counts, however long it is. A null or empty text gets the score of the bias alone.
+    A null id stays null. Other columns are ignored, and no rows give no rows.
     """
     hashed = docs.select("doc_id", hashed_terms("text", model.hash_bits).alias("slots"))
     scored = summarize_lists(hashed, "slots", lambda texts: [model.probabilities(model.known(texts))], "score double")

@@ -101,7 +101,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     fits its host and all subdomains if the path starts with its own. Hosts ignore the case of A to Z. The rule
     with the longest text wins, then the one with the deeper host, and of two equal rules the one that blocks.
     Where none fits, ``rule`` is null and the verdict is ``default``. A null URL, or one without ``://``, has an
-    empty host and path.
+    empty host and path. URLs may have any length. Other columns are ignored, and no rows give no rows.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")

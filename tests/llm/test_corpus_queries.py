@@ -103,6 +103,13 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, small_dir):
         assert docs.count() > 0.85 * before.count()
 
 
+@pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_by_itself_and_leaves_them_unchanged(spark, small_dir, odd_docs, name, apply):
+    kept = stage(apply(spark, odd_docs, small_dir), name).drop("epoch")
+    given, rows = odd_docs.collect(), kept.collect()
+    assert kept.dtypes == odd_docs.dtypes and rows and all(row in given for row in rows)
+
+
 @pytest.mark.parametrize("fixture, survivors", [("odd_docs", {6, 8, 9, -10, None}), ("no_docs", set())])
 def test_the_pipeline_takes_odd_and_empty_tables(spark, request, tmp_path, fixture, survivors):
     docs = request.getfixturevalue(fixture)
