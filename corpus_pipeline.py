@@ -1,8 +1,9 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir`` is the
-corpus folder, which holds ``documents.parquet`` and ``benchmark.parquet``. Every stage returns its input's
-columns, extra ones included, and gives an empty table for an empty one.
+corpus folder, which holds ``documents.parquet`` and ``benchmark.parquet``. Every stage reads texts whole,
+takes a null id like any other, returns its input's columns, extra ones included whatever their names, and gives
+an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,22 +27,31 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, the one with the largest id. Null and empty texts are the same text."""
+    """Keep one row of each text, the one with the largest id, once. Null and empty texts are the same text."""
     return drop_exact_duplicates(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Texts without words are one group."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Texts without words are one group. Repeated rows share their fate.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% or more of a benchmark item's five-word shingles. Null texts stay."""
+    """Drop the documents that hold 80% or more of a benchmark item's five-word shingles.
+
+    Null and empty texts stay. Repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), shingle_words=5, min_containment=0.8)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source, null included, meets its target. Adds ``epoch``."""
+    """Repeat or leave out documents so that each source, null included, meets its target. Adds ``epoch``.
+
+    Null and empty texts count as no words. Repeated rows each count, and share their fate.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
