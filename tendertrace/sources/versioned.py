@@ -18,6 +18,8 @@ _LIVE, _NEWEST, _CLUSTER = "_live", "_newest", "_cluster"
 _FULL, _CHANGES, _SINCE = "full", "changes", "since"
 _FOLDER_NAME = re.compile(rf"(\d+)-(?:{_FULL}|{_CHANGES}|{_SINCE}(\d+))")
 _HASH_CLUSTERS = 1 << 16
+# A longer list of clusters takes seconds to plan, and lets few pages be skipped.
+_MOST_CLUSTERS_LISTED = 1 << 13
 
 
 def hash_cluster(column: str) -> Column:
@@ -63,15 +65,13 @@ class VersionedTable:
         return _versions_in(folders[0])[-1] if folders else -1
 
     def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The rows now, or as of a version. With ``near``, only those that share a cluster with one of its rows."""
+        """The rows now, or as of a version. Clusters in which ``near`` has no row may be left out."""
         return self.read_versioned(version, near).drop(VERSION)
 
     def read_versioned(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """``read``, with the version that wrote each row."""
-        folders, wanted = self._folders(version), "true"
-        if folders and near is not None:
-            (clusters,) = near.agg(F.collect_set(self.cluster)).first()
-            wanted = f"{_CLUSTER} IS NULL OR {_CLUSTER} IN ({', '.join(map(str, clusters))})" if clusters else "false"
+        folders = self._folders(version)
+        wanted = self._clusters_of(near) if folders and near is not None else "true"
         return self._current(folders, wanted).where(_LIVE).drop(_LIVE, _CLUSTER)
 
     def empty(self) -> DataFrame:
@@ -102,6 +102,13 @@ class VersionedTable:
         needed = self._folders(self.version - 1)
         return [f"{self.path}/{name}" for name in self._names() if needed and name < needed[0] and name not in needed]
 
+    def _clusters_of(self, rows: DataFrame) -> str:
+        """A filter that keeps at least the clusters of these rows, and all that was stored without one."""
+        (clusters,) = rows.agg(F.collect_set(self.cluster)).first()
+        if len(clusters) > _MOST_CLUSTERS_LISTED:
+            return "true"
+        return f"{_CLUSTER} IS NULL OR {_CLUSTER} IN ({', '.join(map(str, clusters))})" if clusters else "false"
+
     def _merge_newest(self, folders: Sequence[str], version: int) -> None:
         """Merge up to a folder that is larger than all newer ones together, so old rows are seldom rewritten."""
         sizes = [files.total_size(self.spark, f"{self.path}/{name}") for name in folders]
