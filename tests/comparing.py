@@ -3,12 +3,13 @@
 import csv
 import io
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +61,7 @@ def rows_read(spark: SparkSession) -> Iterator[list[int]]:
     first = context.dagScheduler().nextStageId()
     yield counts
     context.listenerBus().waitUntilEmpty()
-    stages = range(first, context.dagScheduler().nextStageId())
-    counts.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
-
-
-def largest_partition_share(rows: DataFrame) -> float:
-    placed = rows.select(F.spark_partition_id().alias("partition"), *rows.columns).toArrow()
-    sizes = np.bincount(placed["partition"])
-    return max(sizes) / sum(sizes)
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        # Once a session has run a thousand stages, Spark forgets the skipped ones, which read nothing, at once.
+        with suppress(Py4JJavaError):
+            counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
