@@ -226,4 +226,5 @@ class TestVersionedTable:
         with rows_read(spark) as scanned:
             near = table.read(near=rows(("1", 0), ("2", 0), ("3", 0))).collect()
         assert sorted(tuple(row) for row in near if len(row.key) == 1) == [("1", 1), ("3", 3)]
-        assert 0 < max(scanned) <= 60_000
+        # One Parquet page of the bulk for each key, and the three stored changes.
+        assert 0 < max(scanned) <= 3 * 20_000 + 3
