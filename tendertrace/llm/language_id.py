@@ -4,12 +4,18 @@ The blended-spectrum presence kernel of two texts counts the character n-grams,
 limit, that both hold, scaled so that a text has 1 with itself. N-grams are hashed to a fixed number of
 slots, which makes the kernels of a batch of texts one matrix product. Following Nyström, a text is
 compared with a few landmark texts only, so the model's size is independent of the training data.
+
+A book would fill every slot, and so would an article in a script with thousands of letters. A long text is
+therefore read passage by passage, and its kernel is the mean of theirs. That also weighs the languages of a
+mixed text by how much of it they make up, which presence alone cannot see.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -22,8 +28,7 @@ from tendertrace.workspace import checkpoint
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 
-_TEXTS_AT_ONCE = 256
-_CHARS_AT_ONCE = 1 << 20
+_PASSAGES_AT_ONCE = 256
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 # Ridge outputs aim at 0 and 1. With this factor, a lead of one half over three rivals is a score of 0.95.
 _SHARPNESS = 8.0
@@ -42,27 +47,39 @@ class Spectrum:
     longest: int = 4
     slot_bits: int = 14
 
-    def presence(self, texts: Sequence[str | None]) -> np.ndarray:
-        """A row for each text, true in the slots of its n-grams."""
-        present = np.zeros((len(texts), 1 << self.slot_bits), bool)
-        for slots, text in zip(present, texts):
-            for start in range(0, len(text or ""), _CHARS_AT_ONCE):
-                piece = text[start : start + _CHARS_AT_ONCE + self.longest - 1]
-                chars = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
-                hashes = np.zeros(len(chars) + 1, np.uint32)
-                for offset in range(self.longest):
-                    hashes = (hashes[:-1] + chars[offset:]) * _HASH_MULTIPLIER
-                    slots[(hashes >> (32 - self.slot_bits)).astype(np.intp)] = True
+    def passages(self, text: str | None) -> Iterator[str]:
+        """A whole text in even parts with about one n-gram per slot at most. They overlap, so no n-gram is cut."""
+        if text:
+            step = ceil(len(text) / ceil(len(text) * self.longest / (1 << self.slot_bits)))
+            yield from (text[start : start + step + self.longest - 1] for start in range(0, len(text), step))
+
+    def presence(self, passages: Sequence[str]) -> np.ndarray:
+        """A row for each passage, true in the slots of its n-grams."""
+        present = np.zeros((len(passages), 1 << self.slot_bits), bool)
+        for slots, passage in zip(present, passages):
+            chars = np.frombuffer(passage.encode("utf-32-le"), np.uint32)
+            hashes = np.zeros(len(chars) + 1, np.uint32)
+            for offset in range(self.longest):
+                hashes = (hashes[:-1] + chars[offset:]) * _HASH_MULTIPLIER
+                slots[(hashes >> (32 - self.slot_bits)).astype(np.intp)] = True
         return present
 
+    def landmark(self, text: str) -> np.ndarray:
+        """The presence row of the text's most varied passage."""
+        return max((self.presence([passage])[0] for passage in self.passages(text)), key=np.count_nonzero)
+
     def kernels(self, texts: pd.Series, landmarks: np.ndarray) -> np.ndarray:
-        """The kernel of every text with every landmark, given the landmarks' presence rows."""
-        kernels = np.empty((len(texts), len(landmarks)))
+        """The kernel of every text with every landmark, given the landmarks' presence rows. A null text has 0."""
+        totals, n_passages = np.zeros((len(texts), len(landmarks))), np.zeros(len(texts))
         scaled = (landmarks / _norms(landmarks)).astype(np.float32).T
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            present = self.presence(texts.iloc[start : start + _TEXTS_AT_ONCE].tolist())
-            kernels[start : start + _TEXTS_AT_ONCE] = present.astype(np.float32) @ scaled / _norms(present)
-        return kernels
+        numbered = ((row, passage) for row, text in enumerate(texts) for passage in self.passages(text))
+        while batch := list(islice(numbered, _PASSAGES_AT_ONCE)):
+            owners, passages = zip(*batch)
+            rows, starts, counts = np.unique(owners, return_index=True, return_counts=True)
+            present = self.presence(passages)
+            totals[rows] += np.add.reduceat(present.astype(np.float32) @ scaled / _norms(present), starts)
+            n_passages[rows] += counts
+        return totals / np.maximum(n_passages, 1)[:, None]
 
 
 def _norms(present: np.ndarray) -> np.ndarray:
@@ -94,7 +111,7 @@ class LanguageModel:
 
 def _landmarks(examples: DataFrame, spectrum: Spectrum, n_landmarks: int) -> np.ndarray:
     def packed_presence(texts: pd.Series) -> pd.Series:
-        return pd.Series(map(bytes, np.packbits(spectrum.presence(texts.tolist()), axis=1)))
+        return pd.Series([np.packbits(spectrum.landmark(text)).tobytes() for text in texts], dtype=object)
 
     chosen = examples.orderBy("turn").limit(n_landmarks).select(F.pandas_udf(packed_presence, "binary")("letters"))
     packed = b"".join(sorted({bytes(row[0]) for row in chosen.collect()}))

@@ -4,10 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tendertrace.llm import language_id
 from tendertrace.llm.language_id import Spectrum, fit_language_model, identify_languages, keep_identified
 from tests.comparing import rows_of
-from tests.llm.made_up import in_any_order, table
+from tests.llm.made_up import in_any_order, prose, table
 
 # Made-up languages. The first two have the same letters, and differ only in their order.
 SYLLABLES = {"up": ["abc", "cde", "efa"], "down": ["cba", "edc", "afe"], "far": ["жук", "мир", "да"]}
@@ -28,14 +27,32 @@ def model(spark):
     return fit_language_model(table(spark, corpus(1, 900)), max_examples=150, n_landmarks=30)
 
 
-def test_the_kernel_is_the_scaled_number_of_shared_ngrams(monkeypatch):
-    monkeypatch.setattr(language_id, "_CHARS_AT_ONCE", 5)
+def test_the_kernel_is_the_scaled_number_of_shared_ngrams():
     texts, spectrum = ["banana bread", "bandana", "ñ😀", "a"], Spectrum(longest=3, slot_bits=20)
     grams = [{text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1)} for text in texts]
     expected = [[len(one & other) / (len(one) * len(other)) ** 0.5 for other in grams] for one in grams]
     np.testing.assert_allclose(spectrum.kernels(pd.Series(texts), spectrum.presence(texts)), expected, rtol=1e-5)
 
 
+@pytest.mark.parametrize("n_chars", [1, 63, 64, 65, 129, 5000])
+def test_passages_hold_every_ngram_of_their_text(n_chars):
+    def ngrams(text: str) -> set[str]:
+        return {text[at : at + n] for n in (1, 2, 3, 4) for at in range(len(text))}
+
+    text = prose(random.Random(6), n_chars)[:n_chars]
+    passages = list(Spectrum(longest=4, slot_bits=8).passages(text))
+    assert set().union(*map(ngrams, passages)) == ngrams(text) and max(map(len, passages)) <= 64 + 3
+
+
+def test_the_kernel_of_a_long_text_is_the_mean_over_its_passages_however_they_are_batched():
+    rng, spectrum = random.Random(7), Spectrum(slot_bits=8)
+    texts, landmarks = [prose(rng, n_words) for n_words in (3, 6000, 40)], spectrum.presence(["abc def", "ghi"])
+    means = [spectrum.kernels(pd.Series([text]), landmarks)[0] for text in texts]
+    present = spectrum.presence(list(spectrum.passages(texts[1]))).astype(float)
+    means[1] = (present @ landmarks.T / np.sqrt(np.outer(present.sum(axis=1), landmarks.sum(axis=1)))).mean(axis=0)
+    np.testing.assert_allclose(spectrum.kernels(pd.Series([*texts, None]), landmarks), [*means, [0, 0]], rtol=1e-4)
+
+
 def test_held_out_texts_are_identified_without_their_labels(spark, model):
     rows = corpus(2, 400)
     found = identify_languages(table(spark, [(doc_id, text, "up") for doc_id, text, _ in rows]), model)
@@ -48,6 +65,27 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert identify_languages(table(spark, [(1, text)]), model).first().lang_pred == "far"
 
 
+def test_long_texts_in_scripts_with_thousands_of_letters_are_told_apart(spark):
+    rng, first_letters = random.Random(4), {"han": 0x4E00, "hangul": 0xAC00}
+
+    def text(language: str, n_chars: int) -> str:
+        """Made-up text: random letters of a real script, a few of them far more common than the rest."""
+        ranks = rng.choices(range(3000), [1 / rank for rank in range(1, 3001)], k=n_chars)
+        return "".join(chr(first_letters[language] + rank) for rank in ranks)
+
+    model = fit_language_model(table(spark, [(0, text(lang, 60_000), lang) for lang in list(first_letters) * 8]))
+    rows = [(n_chars, text(lang, n_chars), lang) for lang in first_letters for n_chars in (300, 30_000, 500_000)]
+    found = identify_languages(table(spark, rows), model).where("score > 0.9")
+    assert rows_of(found.select("doc_id", "lang_pred")) == in_any_order((doc_id, lang) for doc_id, _, lang in rows)
+
+
+def test_quotations_do_not_outweigh_the_bulk_of_a_long_text(spark, model):
+    rng = random.Random(5)
+    text = " ".join([sentence(rng, "far", 60), sentence(rng, "down", 20_000), sentence(rng, "up", 60)])
+    found = identify_languages(table(spark, [(1, text)]), model).first()
+    assert found.lang_pred == "down" and found.score > 0.9
+
+
 def test_letterless_foreign_and_unwanted_texts_are_rejected(spark, model):
     docs = table(spark, enumerate([None, "", "42 ?", "νύχτα", "abccde efa", "жук мир"]))
     assert rows_of(keep_identified(docs, model).select("doc_id")) == [(4,), (5,)]
