@@ -5,13 +5,13 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tendertrace.config import Config
 from tendertrace.functions.missing import missing_as_null, nan_as_null
 from tendertrace.procurement import PROCUREMENT
 from tendertrace.sources import files
-from tendertrace.sources.delimited import apply_types, read_delimited, stream_reader_options
+from tendertrace.sources.delimited import apply_types, read_delimited, stream_delimited
 from tendertrace.sources.logs import is_parquet, read_id_list, read_log
 from tendertrace.sources.schemas import SOURCE_SCHEMAS, column_types, log_schema
 from tendertrace.workspace import concurrently
@@ -121,6 +121,5 @@ class Catalog:
         pattern = f"{self.folder}/{{{self.file_name(name)}}}"
         if is_parquet(path):
             return reader.schema(schema).parquet(pattern)
-        as_text = StructType([StructField(column, StringType()) for column in schema.names])
-        rows = reader.schema(as_text).options(**stream_reader_options(self.config.text)).csv(pattern)
-        return apply_types(rows, column_types(schema), path)
+        as_text = stream_delimited(reader, pattern, schema.names, self.config.text)
+        return apply_types(as_text, column_types(schema), path)

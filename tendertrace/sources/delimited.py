@@ -7,6 +7,7 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tendertrace.columns import quoted
 from tendertrace.config import TextFormat
@@ -14,17 +15,7 @@ from tendertrace.functions.missing import missing_as_null, nan_as_null
 from tendertrace.sources import files
 from tendertrace.sources.records import Syntax, find_parts, leading_records, read_records, without_line_end
 
-
-def stream_reader_options(text: TextFormat) -> dict:
-    """Doubled quotes, and failure on a row or header that does not fit, where Spark would drop or shift values."""
-    return {
-        "header": True,
-        "sep": text.separator,
-        "escape": '"',
-        "multiLine": text.multiline,
-        "mode": "FAILFAST",
-        "enforceSchema": False,
-    }
+_MISFIT = "_misfit"
 
 
 def _typed_or_null(text: Column, kind: str) -> Column:
@@ -73,6 +64,36 @@ def read_delimited(spark: SparkSession, path: str, text: TextFormat) -> DataFram
     return apply_types(as_text, text.column_types, path)
 
 
+def stream_delimited(reader: DataStreamReader, path: str, names: Sequence[str], text: TextFormat) -> DataFrame:
+    """The text columns of a table's present and future files, whose headers must have these names.
+
+    As in ``read_delimited``, a short row is padded with nulls. A long one, or one that is short because a quote
+    is never closed, fails with the file's name.
+    """
+    syntax, misfit = Syntax(text.separator), F.col(_MISFIT)
+    schema = ", ".join(f"{quoted(name)} string" for name in [*names, _MISFIT])
+    # With pruning, Spark would count only the fields that a query uses, and miss rows of another length.
+    rows = reader.schema(schema).option("columnPruning", False).csv(
+        path,
+        header=True,
+        enforceSchema=False,
+        sep=text.separator,
+        escape='"',
+        multiLine=text.multiline,
+        columnNameOfCorruptRecord=_MISFIT,
+    )
+
+    def refusal(reason: str) -> Column:
+        return F.raise_error(F.concat(F.col("_metadata.file_path"), F.lit(f": {reason}")))
+
+    fits = (
+        F.when(syntax.ends_inside(misfit, starts_inside=False), refusal("a quote is never closed"))
+        .when(F.size(syntax.fields(misfit)) > len(names), refusal("a row has more fields than the header"))
+        .otherwise(True)
+    )
+    return rows.where(fits).select(*map(quoted, names))
+
+
 def read_first_rows(spark: SparkSession, path: str, text: TextFormat, limit: int) -> DataFrame:
     """The distinct rows among a table's first ``limit``, for a trial run on a large table.
 

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import StreamingQueryException
 
 from tendertrace.config import ConfigError, TextFormat
 from tendertrace.functions.missing import MISSING_MARKERS
@@ -228,3 +229,35 @@ class TestVersionedTable:
         assert sorted(tuple(row) for row in near if len(row.key) == 1) == [("1", 1), ("3", 3)]
         # One Parquet page of the bulk for each key, and the three stored changes.
         assert 0 < max(scanned) <= 3 * 20_000 + 3
+
+
+def streamed(spark, folder, content: str, *columns: str) -> list[tuple]:
+    """Some columns of the publications that a stream reads from one file."""
+    (folder / "publications.csv").write_bytes(content.encode())
+    writer = Catalog(spark, folder).stream("publications").select(*columns).writeStream.trigger(availableNow=True)
+    writer.start(str(folder / "read"), "parquet", checkpointLocation=str(folder / "state")).awaitTermination()
+    return rows_of(spark.read.parquet(str(folder / "read")))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_stream_pads_short_rows_as_a_batch_does(spark, tmp_path, line_end):
+    lines = ["cig;data_guce;data_guri", "1", "2;a", '"3;;;;";"b""c"', '4;12" pipe', "5;a;b", '6;"last"']
+    rows = streamed(spark, tmp_path, line_end.join(lines), "*")
+    assert rows == rows_of(Catalog(spark, tmp_path).raw("publications"))
+    assert len(rows) == 6 and rows[:3] == [("1", None, None), ("2", "a", None), ("3;;;;", 'b"c', None)]
+
+
+@pytest.mark.parametrize(
+    "content, complaint",
+    [
+        # Files that are corrupted on purpose, made up for the test.
+        ("cig;data_guce;data_guri\n1;a;b;c\n", "publications.csv: a row has more fields"),
+        ('cig;data_guce;data_guri\n1;"a\n2;a;b\n', "publications.csv: a quote is never closed"),
+        ('cig;data_guce;data_guri\n1;"a\n' + "2;a;b\n" * 400_000, "publications.csv: a quote is never closed"),
+        ("cig;data_guri;data_guce\n1;a;b\n", "publications.csv"),
+    ],
+    ids=["long row", "open quote", "open quote in a large file", "other header"],
+)
+def test_a_stream_refuses_text_that_it_would_have_to_guess_at(spark, tmp_path, content, complaint):
+    with pytest.raises(StreamingQueryException, match=complaint):
+        streamed(spark, tmp_path, content, "cig")
