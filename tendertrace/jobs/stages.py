@@ -1,25 +1,17 @@
 """All three stages in order, resuming after a stop."""
 
-import hashlib
-import json
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tendertrace.config import TextFormat
 from tendertrace.jobs.build import CASE_IDS, EVENT_LOG, INVALID_DATES, build_log
+from tendertrace.jobs.receipts import CountedRows, ResumableRun
 from tendertrace.jobs.report import DURATION_REPORT, THRESHOLD_SPLITS, split_and_report
 from tendertrace.jobs.restrict import REGIONS, RESTRICTED_LOG, restrict_and_count
 from tendertrace.operators.cases import count_cases
-from tendertrace.sources import files
 from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.delimited import read_delimited
 from tendertrace.sources.logs import read_id_list, read_log
 
-RECEIPTS = "_stages"
-
 _REPORT_TYPES = {
     "case_len": "bigint",
     "mean_duration": "double",
@@ -27,50 +19,6 @@ _REPORT_TYPES = {
     "std_dev_duration": "double",
 }
 
-CountedLog = tuple[DataFrame | None, dict[str, int]]
-
-logger = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class _Run:
-    """Runs a stage unless its receipt shows that it finished, under these rules, with these very files.
-
-    The receipt is written last and names the inputs and outputs by size and modification time. A
-    half-written, edited or missing output, a new input and a changed rule therefore all void it.
-    """
-
-    spark: SparkSession
-    output_dir: str
-    rules: str
-
-    def stage(self, name: str, inputs: Sequence[str], outputs: Sequence[str], job: Callable[[], CountedLog]):
-        """The log and counts that the job returns. If the stage was already done, the log is None."""
-        receipt_path = f"{self.output_dir}/{RECEIPTS}/{name}.json"
-        outputs = [f"{self.output_dir}/{output}" for output in outputs]
-        state = {"inputs": self._fingerprint(inputs), "outputs": self._fingerprint(outputs)}
-        receipt, log = self._read_receipt(receipt_path), None
-        if not state.items() <= receipt.items():
-            log, counts = job()
-            receipt = {**state, "outputs": self._fingerprint(outputs), **counts}
-            files.write_text(self.spark, receipt_path, json.dumps(receipt, indent=2))
-        outcome = "already done" if log is None else "done"
-        logger.info("stage %s %s: %d rows, %d cases", name, outcome, receipt["n_rows"], receipt["n_cases"])
-        return log, {name: receipt[name] for name in ("n_rows", "n_cases")}
-
-    def _read_receipt(self, path: str) -> dict:
-        try:
-            return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else {}
-        except json.JSONDecodeError:
-            return {}
-
-    def _fingerprint(self, paths: Sequence[str]) -> str:
-        digest = hashlib.sha256(self.rules.encode())
-        for entry in (entry for path in paths for entry in files.list_entries(self.spark, path)):
-            contents = self._fingerprint([entry.path]) if entry.is_folder else (entry.size, entry.modified)
-            digest.update(repr((entry.path, contents)).encode())
-        return digest.hexdigest()
-
 
 def run_stages(catalog: Catalog, listed_ids: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Build, restrict, split and report; return the saved duration report.
@@ -78,18 +26,18 @@ def run_stages(catalog: Catalog, listed_ids: str, output_dir: str, strict: bool
     A stage hands its log straight to the next one. The saved text is parsed only when resuming.
     """
     spark, config = catalog.spark, catalog.config
-    run = _Run(spark, output_dir, rules=repr((config, strict)))
+    run = ResumableRun(spark, output_dir, rules=repr((config, strict)))
     built_path, restricted_path = f"{output_dir}/{EVENT_LOG}", f"{output_dir}/{RESTRICTED_LOG}"
 
-    def build() -> CountedLog:
+    def build() -> CountedRows:
         log = build_log(catalog, output_dir, strict)
         return log, count_cases(log).first().asDict()
 
-    def restrict() -> CountedLog:
+    def restrict() -> CountedRows:
         log = read_log(spark, built_path, config) if built is None else built
         return restrict_and_count(log, read_id_list(spark, listed_ids), output_dir, config)
 
-    def report() -> CountedLog:
+    def report() -> CountedRows:
         log = read_log(spark, restricted_path, config) if restricted is None else restricted
         split_and_report(log, output_dir, config)
         return log, kept
