@@ -4,16 +4,28 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 corpus folder, which holds ``documents.parquet`` and ``benchmark.parquet``. Every stage reads texts whole,
 takes a null id like any other, returns its input's columns, extra ones included whatever their names, and gives
 an empty table for an empty one.
+
+As a job: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
+import argparse
+import inspect
+import logging
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tendertrace import __version__
+from tendertrace.jobs.receipts import CountedRows, ResumableRun
 from tendertrace.llm.decontamination import drop_contaminated
 from tendertrace.llm.exact_dedup import drop_exact_duplicates
 from tendertrace.llm.language_id import fit_language_model, keep_identified
 from tendertrace.llm.mixing import mix_sources
 from tendertrace.llm.queries import TRAINING_MIX, read_table
 from tendertrace.llm.simhash import drop_near_duplicates
+from tendertrace.session import create_session
+from tendertrace.sources.files import write_parquet
 from tendertrace.workspace import stage
 
 
@@ -62,6 +74,9 @@ STAGES = [
     ("benchmark_decontamination", benchmark_decontamination),
     ("source_mixing", source_mixing),
 ]
+# What a stage's result depends on besides its documents and its own code: other tables, and settings.
+_SIDE_TABLES = {"benchmark_decontamination": ["benchmark"]}
+_SETTINGS = {"source_mixing": TRAINING_MIX}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,3 +85,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def save_stages(spark: SparkSession, corpus_dir: str, output_dir: str) -> DataFrame:
+    """``run``, but keeping each stage's result as ``<stage>.parquet`` in ``output_dir``, and logging its rows.
+
+    Called again, it resumes after the last stage that was completely saved. A stage is also repeated, with all
+    after it, if its input files, its function here, the mix's numbers or the library's version have changed.
+    """
+
+    def save(apply: Callable, source: str, target: str) -> CountedRows:
+        saved = write_parquet(apply(spark, spark.read.parquet(source), corpus_dir), target)
+        return saved, {"n_rows": saved.count()}
+
+    source = f"{corpus_dir}/documents.parquet"
+    for name, apply in STAGES:
+        resumable = ResumableRun(spark, output_dir, repr((__version__, inspect.getsource(apply), _SETTINGS.get(name))))
+        inputs = [source, *(f"{corpus_dir}/{table}.parquet" for table in _SIDE_TABLES.get(name, ()))]
+        target = f"{output_dir}/{name}.parquet"
+        resumable.stage(name, inputs, [f"{name}.parquet"], partial(save, apply, source, target))
+        source = target
+    return spark.read.parquet(source)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix. Run it again to resume.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's result; the mix is source_mixing.parquet")
+    arguments = parser.parse_args()
+    logging.basicConfig(level=logging.INFO, format="%(message)s")
+    spark = create_session()
+    save_stages(spark, arguments.corpus, arguments.output)
+    spark.stop()
+
+
+if __name__ == "__main__":
+    main()

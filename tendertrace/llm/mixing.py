@@ -10,7 +10,7 @@ one last key, and the texts are then chosen by comparison, where they lie.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ class Mix:
     weights: Mapping[str | None, float] | Sequence[float]
     total_share: float = 1.0
     max_epochs: int = 2
-    quality: Callable[[], Column] = prose_quality
+    quality: Callable[[], Column] = field(default=prose_quality, repr=False)
     seed: int = 0
 
     def __post_init__(self) -> None:
