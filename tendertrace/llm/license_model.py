@@ -64,6 +64,7 @@ class LicenseModel:
 
     ``weights`` has a row per n-gram and a column per class, of which the first is ``unknown``. Each of
     ``templates`` has a ``family``, a ``license`` and the ``features`` of its text, as positions in ``ngrams``.
+    ``fallbacks`` are the families that apply only where no other is declared.
     """
 
     classes: Sequence[str]
@@ -71,6 +72,7 @@ class LicenseModel:
     weights: Sequence[Sequence[float]]
     intercepts: Sequence[float]
     templates: Sequence[Mapping]
+    fallbacks: Sequence[str]
 
 
 def _passages(entry: Mapping) -> list[str]:
@@ -139,4 +141,5 @@ def fit_license_model(spark: SparkSession, catalogue: Mapping | None = None, pen
     intercepts = scale * fitted.interceptVector.toArray()
     intercepts[0] += offset
     weights = (scale * fitted.coefficientMatrix.toArray().T).round(3)
-    return LicenseModel(classes, ngrams, weights.tolist(), intercepts.tolist(), _templates(spark, catalogue, ngrams))
+    templates, fallbacks = _templates(spark, catalogue, ngrams), catalogue.get("fallbacks", [])
+    return LicenseModel(classes, ngrams, weights.tolist(), intercepts.tolist(), templates, fallbacks)

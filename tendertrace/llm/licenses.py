@@ -80,16 +80,17 @@ def scan_licenses(
     min_probability: float = MIN_PROBABILITY,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """For every row, repeats included: its likeliest confirmed finding, and all confirmed ``families``.
+    """For every row, repeats included: the licence that it declares first, and all confirmed ``families``.
 
     Returns ``doc_id``, ``family``, ``license``, ``probability``, ``similarity``, ``paragraph``, ``families`` and
-    ``n_unconfirmed``, the paragraphs that look like a licence but match no template. Of equally likely paragraphs
-    the first counts. Without a confirmed one, as in a null or empty text, the family is ``unknown``, ``families``
+    ``n_unconfirmed``, the paragraphs that look like a licence but match no template. The first confirmed one
+    counts, since licence texts go on to name other licences; but "All rights reserved" yields to any grant.
+    Without a confirmed paragraph, as in a null or empty text, the family is ``unknown``, ``families``
     is empty and the finding's other columns are null. Every paragraph is read, however long the text.
     A null id stays null. Other columns are ignored, and no rows give no rows.
     """
     finding = F.when(F.col("confirmed"), F.struct("family", "license", "probability", "similarity", "paragraph"))
-    rank = F.when(F.col("confirmed"), F.struct("probability", -F.col("paragraph")))
+    rank = F.when(F.col("confirmed"), F.struct(~F.col("family").isin(*model.fallbacks), -F.col("paragraph")))
     by_document = (
         _findings(docs, model, min_probability, min_similarity)
         .groupBy("document")

@@ -48,6 +48,16 @@ def test_a_prediction_that_no_template_confirms_is_only_listed_for_review(spark,
     assert rows_of(scan_licenses(docs, model).select("family", "families", "n_unconfirmed")) == [("unknown", [], 1)]
 
 
+def test_the_first_grant_counts_and_not_later_mentions_or_a_reservation_of_rights(spark, model):
+    mention = "You may prefer the GNU Lesser General Public License as published by the Free Software Foundation."
+    texts = [
+        f"We chose the GNU General Public License, version 2, for the kernel.\n\n{mention}",
+        "All rights reserved.\n\nEverything here comes with the MIT licence, so enjoy.",
+    ]
+    found = scan_licenses(table(spark, enumerate(texts)), model).select("doc_id", "license", "families")
+    assert rows_of(found) == [(0, "GPL-2.0", ["GPL", "LGPL"]), (1, "MIT", ["MIT", "Proprietary"])]
+
+
 def test_every_paragraph_of_odd_rows_is_scanned(spark, model):
     notice, long_text = "Released under the MIT License.", prose(random.Random(1), 60_000)
     rows = [
