@@ -46,11 +46,29 @@ class Ragged:
         """The same lists with only the wanted values."""
         return Ragged(self.values[wanted], self.sums(wanted, np.int64))
 
+    def runs(self, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
+        """Runs of ``values``, which may overlap, each as a list."""
+        shifts = starts - (np.cumsum(lengths) - lengths)
+        return Ragged(self.values[np.arange(lengths.sum()) + np.repeat(shifts, lengths)], lengths)
+
     def take(self, rows: np.ndarray) -> Ragged:
         """The lists at some positions."""
-        lengths = self.lengths[rows]
-        shifts = self.starts[rows] - (np.cumsum(lengths) - lengths)
-        return Ragged(self.values[np.arange(lengths.sum()) + np.repeat(shifts, lengths)], lengths)
+        return self.runs(self.starts[rows], self.lengths[rows])
+
+    def parts(self, most: int, overlap: int) -> tuple[Ragged, np.ndarray]:
+        """Each list in even parts of up to ``most`` values and the next ``overlap``; and where its first part is."""
+        n_parts = np.maximum(-(-self.lengths // most), 1)
+        firsts = np.cumsum(n_parts) - n_parts
+        owner = np.repeat(np.arange(len(n_parts)), n_parts)
+        number, length = np.arange(len(owner)) - firsts[owner], self.lengths[owner]
+        start = number * length // n_parts[owner]
+        end = np.minimum((number + 1) * length // n_parts[owner] + overlap, length)
+        return self.runs(self.starts[owner] + start, end - start), firsts
+
+    def distinct(self) -> Ragged:
+        """Each list sorted and without repeats. The values must be integers from 0 to below 2 ** 32."""
+        keys = np.sort(np.repeat(np.arange(len(self.lengths)), self.lengths) << 32 | self.values)
+        return Ragged(keys & 0xFFFFFFFF, self.lengths).where(np.diff(keys, prepend=-1) > 0)
 
     def pieces(self, n_values: int = _VALUES_AT_ONCE) -> Iterator[Ragged]:
         """Consecutive runs of whole lists, each with fewer than ``n_values`` values before its last list."""

@@ -6,6 +6,9 @@ which additive weights cannot express. The sum over all pairs takes time linear
 
 A term's weight counts in full however long the text is. The pairs' sum is divided by the number of
 terms, since two terms have less to do with each other in a long text than in a short one.
+
+A long text is as toxic as its worst passage. Scored as one, a book would add up many faint cues to a
+false alarm, or hide an insult behind its harmless words.
 """
 
 from __future__ import annotations
@@ -21,7 +24,10 @@ from tendertrace.llm.tables import balanced_sample, join_computed
 from tendertrace.llm.text import terms
 
 HASH_BITS = 24
+PASSAGE_TERMS = 1024
 
+# Passages overlap, so that two terms of one sentence always meet in some passage.
+_OVERLAP_TERMS = 64
 _ROWS_PER_LABEL = 128
 _INITIAL_FACTOR_SIZE = 0.05
 # Damps the first steps, and those of rare terms, which would otherwise be as large as any.
@@ -29,8 +35,8 @@ _INITIAL_SQUARED_GRADIENT = 1e-4
 
 
 def hashed_terms(text: Column | str, hash_bits: int = HASH_BITS) -> Column:
-    """The distinct slots of a text's terms."""
-    return F.array_distinct(F.transform(terms(text), lambda term: F.pmod(F.hash(term), F.lit(1 << hash_bits))))
+    """The slots of a text's terms, in their order."""
+    return F.transform(terms(text), lambda term: F.pmod(F.hash(term), F.lit(1 << hash_bits)))
 
 
 @dataclass(frozen=True)
@@ -138,7 +144,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     sample = balanced_sample(present, ["doc_id"], training.max_examples)
     examples = (
         join_computed(docs.select("doc_id", "text"), sample, ["doc_id"])
-        .select("turn", "label", hashed_terms("text", training.hash_bits).alias("slots"))
+        .select("turn", "label", F.array_distinct(hashed_terms("text", training.hash_bits)).alias("slots"))
         .orderBy("turn", "label", "slots")
         .limit(training.max_examples)
         .toArrow()
@@ -146,12 +152,18 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     return _fit(Ragged.of(examples["slots"].combine_chunks()), examples["label"].to_numpy(), training)
 
 
-def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: FactorizationMachine, passage_terms: int = PASSAGE_TERMS) -> DataFrame:
     """For every row, repeats included: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, 1 from 0.5 upwards.
 
-    Every term of the text counts, however long it is. A null or empty text gets the score of the bias alone.
+    The whole text is read, however long it is, in passages of about ``passage_terms`` terms at most, and the highest
+    of their scores counts. A null or empty text gets the score of the bias alone.
     A null id stays null. Other columns are ignored, and no rows give no rows.
     """
+
+    def of_worst_passage(texts: Ragged) -> list[np.ndarray]:
+        passages, firsts = texts.parts(passage_terms, _OVERLAP_TERMS)
+        return [np.maximum.reduceat(model.probabilities(model.known(passages.distinct())), firsts)]
+
     hashed = docs.select("doc_id", hashed_terms("text", model.hash_bits).alias("slots"))
-    scored = summarize_lists(hashed, "slots", lambda texts: [model.probabilities(model.known(texts))], "score double")
+    scored = summarize_lists(hashed, "slots", of_worst_passage, "score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -70,6 +70,22 @@ def test_an_insult_at_the_end_of_a_very_long_text_is_caught_by_a_sampled_model(s
     assert predictions(spark, model, [long_text, long_text + " BLOCKHEAD!", "", None]) == [0, 1, 0, 0]
 
 
+def test_words_that_offend_only_together_count_side_by_side_but_not_chapters_apart(spark):
+    rng, cues = random.Random(4), {"rotten gnomes": 1, "rotten": 0, "gnomes": 0, "": 0}
+    model = fitted(spark, [(" ".join([cue, *rng.sample(FILLER, 20)]), cues[cue]) for cue in list(cues) * 150])
+    # The pair stands at each place around the cut between the first two passages.
+    together = [" ".join([*["so"] * at, "rotten gnomes", *["so"] * (2046 - at)]) for at in range(1020, 1028)]
+    apart = " ".join(["rotten", *["so"] * 5000, "gnomes"])
+    assert predictions(spark, model, [*together, apart]) == [1] * len(together) + [0]
+
+
+def test_passages_cover_each_text_and_count_a_term_once():
+    passages, firsts = Ragged(np.array([5, 5, 4, 3, 2, 1, 0, 9]), np.array([7, 0, 1])).parts(most=3, overlap=1)
+    terms = passages.distinct()
+    assert [list(part) for part in np.split(terms.values, terms.starts[1:])] == [[4, 5], [2, 3, 4], [0, 1, 2], [], [9]]
+    assert list(firsts) == [0, 3, 4]
+
+
 def test_odd_documents_and_labels(spark, odd_docs):
     rows = [(1, 0), (5, 0), (6, None), (7, 1), (7, 1), (8, 0), (9, 0), (9, 1), (None, 1), (99, 1), (4, 7)]
     model = fit_toxicity_model(odd_docs, with_clashing_columns(table(spark, rows, LABELS)))
