@@ -2,7 +2,8 @@
 
 Every training word is counted, and the counts stay distributed. The most frequent words form a lexicon of
 bounded size that travels to the tasks, so the words that would skew a join never enter one. All others
-share the class of rare words, and get their exact counts from a join.
+are clustered by the same rule, and get their classes and exact counts from a join. The lexicon's size thus
+affects only the speed, not the scores.
 """
 
 from __future__ import annotations
@@ -19,7 +20,16 @@ from pyspark.sql import functions as F
 from tendertrace.llm.ragged import Ragged, schema_replacing, summarize_lists
 from tendertrace.llm.tables import limit_batch_bytes
 from tendertrace.llm.text import words
-from tendertrace.llm.word_classes import END, FIRST_WORD, RARE, bigram_matrix, cluster_words
+from tendertrace.llm.word_classes import (
+    END,
+    FIRST_WORD,
+    RARE,
+    bigram_matrix,
+    exchange_in_parallel,
+    exchange_spelled,
+    starting_classes,
+    with_stand_ins,
+)
 from tendertrace.operators.skew import spread_join
 from tendertrace.workspace import stage
 
@@ -31,7 +41,10 @@ _PRIOR_BIGRAMS = 50.0
 
 @dataclass(frozen=True)
 class Clustering:
-    """The lexicon is the ``lexicon_size`` most frequent words seen ``min_count`` times. See ``cluster_words``."""
+    """Every word seen ``min_count`` times is clustered: ``n_leading`` in turn, the rest in ``n_passes`` passes.
+
+    The lexicon holds the ``lexicon_size`` most frequent of them, and always the leading ones.
+    """
 
     n_classes: int = 32
     lexicon_size: int = 1 << 17
@@ -65,15 +78,18 @@ class Vocabulary:
     n_tokens: int
     n_words: int
     n_seen_once: int
+    n_clustered: int
 
     @classmethod
     def of(cls, docs: DataFrame, clustering: Clustering) -> Vocabulary:
         occurrences = docs.select(F.explode(_tokens()).alias("word"))
         counts = stage(occurrences.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
         is_end = F.col("word") == _END_WORD
-        totals = counts.agg(F.sum(F.when(is_end, F.col("n"))), F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1))
+        is_clustered = ~is_end & (F.col("n") >= clustering.min_count)
+        word_totals = F.count("*"), F.count_if(F.col("n") == 1), F.count_if(is_clustered)
+        totals = counts.agg(F.sum(F.when(is_end, F.col("n"))), F.sum("n"), *word_totals)
         n_texts, *totals = (total or 0 for total in totals.first())
-        ranked = _most_frequent(counts.where(~is_end & (F.col("n") >= clustering.min_count)), clustering.lexicon_size)
+        ranked = _most_frequent(counts.where(is_clustered), max(clustering.lexicon_size, clustering.n_leading))
         lexicon = pa.array([_END_WORD, _RARE_WORD, *ranked["word"].to_pylist()])
         return cls(counts, lexicon, np.concatenate([[n_texts, 0], ranked["n"].to_numpy()]), *totals)
 
@@ -94,21 +110,73 @@ class Vocabulary:
         schema = schema_replacing(split, "words", "tokens array<int>, rare_words array<string>")
         return stage(split.mapInArrow(by_batch, schema).withColumn("row", F.monotonically_increasing_id()), "tokens")
 
+    def look_up(self, encoded: DataFrame, spelled_classes: DataFrame, keep_words: bool = False) -> DataFrame:
+        """Give each text's ``rare_words`` the stand-in tokens of their classes, and add sums over their counts."""
+        first_stand_in = len(self.lexicon)
+
+        def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts, moves = Ragged.of(batch["tokens"]), Ragged.of(batch["moves"])
+                tokens, is_rare = texts.values.copy(), texts.values == RARE
+                places = np.repeat(texts.where(is_rare).starts, moves.lengths) + (moves.values >> 32)
+                tokens[np.flatnonzero(is_rare)[places]] = first_stand_in + (moves.values & 0xFFFFFFFF)
+                others = batch.drop_columns(["tokens", "moves"]).columns
+                yield pa.record_batch([*others, texts.as_lists(pa.array(tokens))], names=schema.names)
+
+        rare = encoded.select("row", F.posexplode("rare_words").alias("place", "word"))
+        known = spread_join(rare, self.counts.join(spelled_classes, "word", "left"), ["word"])
+        move = F.expr(f"IF(word_class != {RARE}, shiftleft(bigint(place), 32) + word_class, NULL) AS move")
+        sums = ["count(*) AS n_rare", "sum(log10(n + 1)) AS rare_log_counts", "sum(log10(n)) AS rare_score"]
+        # The join scatters a text's words over all tasks, so there is little to add up before the shuffle.
+        by_text = known.select("row", "n", move).repartition("row").groupBy("row")
+        found = by_text.agg(F.collect_list("move").alias("moves"), *map(F.expr, sums))
+        joined = (encoded if keep_words else encoded.drop("rare_words")).join(found, "row", "left")
+        joined = joined.fillna(0, ["n_rare", "rare_log_counts", "rare_score"])
+        joined = joined.withColumn("moves", F.coalesce("moves", F.array()))
+        schema = schema_replacing(joined.drop("moves"), "tokens", "tokens array<int>")
+        return joined.mapInArrow(by_batch, schema)
+
+
+def _cluster_words(vocabulary: Vocabulary, training: DataFrame, clustering: Clustering) -> tuple[np.ndarray, DataFrame]:
+    """The class of each token number, and the ``word_class`` of each clustered ``word`` outside the lexicon."""
+    n_classes, n_numbered = clustering.n_classes, len(vocabulary.lexicon)
+    n_first, n_all = min(n_numbered, FIRST_WORD + clustering.n_leading), FIRST_WORD + vocabulary.n_clustered
+    n_spelled = vocabulary.n_tokens - int(vocabulary.lexicon_counts.sum())
+    classes = starting_classes(training, n_numbered, n_classes, n_first)
+    spelled_classes = vocabulary.counts.select("word", F.lit(RARE).alias("word_class")).limit(0)
+    for n_done in range(clustering.n_passes if n_first < n_all else 0):
+        texts = training
+        if n_done and n_numbered < n_all:
+            texts = stage(vocabulary.look_up(training, spelled_classes, keep_words=True), "classed-tokens")
+        matrix = bigram_matrix(texts, with_stand_ins(classes, n_classes), n_classes)
+        if n_numbered < n_all:
+            moved = exchange_spelled(texts, classes, matrix, clustering.min_count, n_spelled)
+            spelled_classes = stage(moved, "word-classes")
+        classes = exchange_in_parallel(texts, classes, matrix, n_first)
+    return classes, spelled_classes
+
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The class of each token number, and how often each class follows each other in the training texts."""
+    """The classes of token numbers and of other words, and how often each class follows each other in training.
+
+    ``texts`` are those given to ``fit``, already looked up, so that scoring them does not repeat the join.
+    """
 
     vocabulary: Vocabulary
     classes: np.ndarray
+    spelled_classes: DataFrame
     class_bigrams: np.ndarray
+    texts: DataFrame
 
     @classmethod
     def fit(cls, vocabulary: Vocabulary, encoded: DataFrame, clustering: Clustering) -> ClassModel:
-        """Cluster the words of the encoded texts that the vocabulary was counted on."""
+        """Cluster the words of the encoded texts that are not held out, on which the vocabulary was counted."""
         n_classes = clustering.n_classes
-        classes = cluster_words(encoded, len(vocabulary.lexicon), n_classes, clustering.n_leading, clustering.n_passes)
-        return cls(vocabulary, classes, bigram_matrix(encoded, classes, n_classes))
+        classes, spelled_classes = _cluster_words(vocabulary, encoded.where("NOT held_out"), clustering)
+        texts = stage(vocabulary.look_up(encoded, spelled_classes), "classed-tokens")
+        bigrams = bigram_matrix(texts.where("NOT held_out"), with_stand_ins(classes, n_classes), n_classes)
+        return cls(vocabulary, classes, spelled_classes, bigrams, texts)
 
     @property
     def unseen_count(self) -> int:
@@ -127,10 +195,12 @@ class ClassModel:
         smoothed = self.class_bigrams + _PRIOR_BIGRAMS * self.class_counts / self.class_counts.sum()
         return np.log10(np.maximum(smoothed / smoothed.sum(axis=1, keepdims=True), np.finfo(float).tiny))
 
-    def _lexicon_sums(self, encoded: DataFrame) -> DataFrame:
+    def _lexicon_sums(self, looked_up: DataFrame) -> DataFrame:
         """Each text's sums over all its tokens, but for the counts of its rare words."""
-        classes, counts, transitions = self.classes, self.vocabulary.lexicon_counts, self.log_transitions
-        emissions = np.log10(np.maximum(counts, 1) / self.class_counts[classes])
+        n_classes, transitions = len(self.class_bigrams), self.log_transitions
+        classes = with_stand_ins(self.classes, n_classes)
+        counts = np.pad(self.vocabulary.lexicon_counts, (0, n_classes))
+        emissions = np.log10(np.maximum(counts, 1) / np.maximum(self.class_counts[classes], 1))
         log_counts = np.log10(counts + 1)
 
         def add_up(texts: Ragged) -> list[np.ndarray]:
@@ -139,20 +209,14 @@ class ClassModel:
             return [texts.lengths, texts.sums(counts[tokens] > 0, np.int64), texts.sums(log_counts[tokens]), scores]
 
         sums = "n_tokens long, n_known long, log_counts double, score double"
-        return summarize_lists(encoded.drop("rare_words"), "tokens", add_up, sums)
-
-    def _rare_sums(self, encoded: DataFrame) -> DataFrame:
-        rare = encoded.select("row", F.explode("rare_words").alias("word"))
-        counted = spread_join(rare, self.vocabulary.counts, ["word"])
-        sums = ["count(*) AS n_rare", "sum(log10(n + 1)) AS rare_log_counts", "sum(log10(n)) AS rare_score"]
-        return counted.groupBy("row").agg(*map(F.expr, sums))
+        return summarize_lists(looked_up, "tokens", add_up, sums)
 
-    def score(self, encoded: DataFrame) -> DataFrame:
-        """Score texts that this model's vocabulary has encoded. The columns are those of ``score_documents``."""
+    def score(self, encoded: DataFrame | None = None) -> DataFrame:
+        """Score texts that this model's vocabulary has encoded, or else its own, as ``score_documents`` does."""
         n_train = self.vocabulary.n_tokens
-        sums = self._lexicon_sums(encoded).join(self._rare_sums(encoded), "row", "left")
+        texts = self.texts if encoded is None else self.vocabulary.look_up(encoded, self.spelled_classes)
         log_total = float(np.log10(n_train + self.vocabulary.n_words + 1))
-        scored = sums.fillna(0, ["n_rare", "rare_log_counts", "rare_score"]).select(
+        scored = self._lexicon_sums(texts).select(
             "doc_id",
             "held_out",
             "n_tokens",
@@ -177,4 +241,4 @@ def score_documents(docs: DataFrame, held_out: Column, clustering: Clustering =
     held_out = held_out.eqNullSafe(True)
     vocabulary = Vocabulary.of(docs.where(~held_out), clustering)
     encoded = vocabulary.encode(docs, held_out)
-    return ClassModel.fit(vocabulary, encoded.where("NOT held_out"), clustering).score(encoded)
+    return ClassModel.fit(vocabulary, encoded, clustering).score()

@@ -4,6 +4,9 @@ Texts are lists of token numbers, ranked by frequency, each list closed by ``END
 bigrams over all texts. The most frequent words are exchanged one by one until none moves, since moving
 several of them at once would make the classes swing. All other words are then exchanged in parallel
 tasks, each against the class counts as they stood before the pass.
+
+A word without a number is spelled out in its text's ``rare_words``, and its class stays in a table. Its token is
+``RARE``, or, once it has left that class, the stand-in for its new class. See ``with_stand_ins``.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.llm.ragged import Ragged
+from tendertrace.llm.tables import limit_batch_bytes
 
 # These two tokens keep the classes of the same numbers. A text's end also stands before its first word.
 END, RARE = 0, 1
@@ -22,10 +26,17 @@ FIRST_WORD = 2
 
 _MAX_SWEEPS = 20
 _WORDS_PER_GROUP = 128
+_OCCURRENCES_PER_GROUP = 1 << 13
+_GROUPS_PER_PARTITION = 8
 
 Cells = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
 
+def with_stand_ins(classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """The classes of the numbered tokens, then one more token per class that stands for its spelled words."""
+    return np.append(classes, np.arange(n_classes))
+
+
 def _partial_counts(texts: DataFrame, cells_of: Cells, n_cells: int) -> DataFrame:
     """Count bigrams in the cells that ``cells_of`` names for them: one row per ``cell`` and task, not per bigram."""
 
@@ -56,6 +67,18 @@ def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return (counts + added) * np.log(np.maximum(counts + added, 1)) - counts * np.log(np.maximum(counts, 1))
 
 
+def _incoming_growth(
+    matrix: np.ndarray, current: np.ndarray, before: np.ndarray, after: np.ndarray, repeats: np.ndarray
+) -> np.ndarray:
+    """The growth of the bigrams into each class if a word joins it. Only the classes seen before the word add any."""
+    word, source = np.nonzero(before)
+    added, is_own = before[word, source], source == current[word]
+    without = matrix[source]
+    without[is_own] -= after[word[is_own]]
+    without[np.arange(len(word)), current[word]] -= added + is_own * repeats[word]
+    return Ragged(source, np.count_nonzero(before, axis=1)).sums(_growth(without, added[:, None]))
+
+
 def best_classes(
     matrix: np.ndarray, current: np.ndarray, before: np.ndarray, after: np.ndarray, repeats: np.ndarray
 ) -> np.ndarray:
@@ -64,17 +87,13 @@ def best_classes(
     ``before`` and ``after`` count, by class, the other tokens next to each word, and ``repeats`` how often
     it follows itself. ``matrix`` holds the class bigrams with each word in its ``current`` class.
     """
-    word = np.arange(len(current))
-    without = np.tile(matrix, (len(current), 1, 1))
-    without[word, :, current] -= before
-    without[word, current, :] -= after
-    without[word, current, current] -= repeats
+    membership = np.eye(len(matrix))[current]
     occurrences = (after.sum(axis=1) + repeats)[:, None]
-    sizes = matrix.sum(axis=1) - occurrences * np.eye(len(matrix))[current]
-    within = without.diagonal(axis1=1, axis2=2)
+    sizes = matrix.sum(axis=1) - occurrences * membership
+    within = matrix.diagonal() - (before + after + repeats[:, None]) * membership
     gains = (
-        _growth(without, before[:, :, None]).sum(axis=1)
-        + _growth(without, after[:, None, :]).sum(axis=2)
+        _incoming_growth(matrix, current, before, after, repeats)
+        + _incoming_growth(matrix.T, current, after, before, repeats)
         + _growth(within, before + after + repeats[:, None])
         - _growth(within, before)
         - _growth(within, after)
@@ -107,15 +126,15 @@ def exchange_in_turn(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
     return classes
 
 
-def exchange_in_parallel(texts: DataFrame, classes: np.ndarray, n_classes: int, first_movable: int) -> np.ndarray:
-    """The classes after one pass in which every token from ``first_movable`` on may move."""
-    matrix = bigram_matrix(texts, classes, n_classes)
-    width = 2 * n_classes + 1
+def exchange_in_parallel(texts: DataFrame, classes: np.ndarray, matrix: np.ndarray, first_movable: int) -> np.ndarray:
+    """The classes after one pass in which every numbered word from ``first_movable`` on may move."""
+    n_classes = len(matrix)
+    class_of, width = with_stand_ins(classes, n_classes), 2 * n_classes + 1
 
     def context_cells(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
         differ = left != right
-        as_follower = right * width + np.where(differ, classes[left], width - 1)
-        return [as_follower, (left * width + n_classes + classes[right])[differ]]
+        as_follower = right * width + np.where(differ, class_of[left], width - 1)
+        return [as_follower, (left * width + n_classes + class_of[right])[differ]]
 
     def exchange(cells: pd.DataFrame) -> pd.DataFrame:
         tokens, row = np.unique(cells.cell // width, return_inverse=True)
@@ -125,8 +144,8 @@ def exchange_in_parallel(texts: DataFrame, classes: np.ndarray, n_classes: int,
         return pd.DataFrame({"token": tokens, "best": best})
 
     moves = (
-        _partial_counts(texts, context_cells, len(classes) * width)
-        .where(F.col("cell") >= first_movable * width)
+        _partial_counts(texts, context_cells, len(class_of) * width)
+        .where(F.col("cell").between(first_movable * width, len(classes) * width - 1))
         .withColumn("group", F.expr(f"cell DIV {width} % {len(classes) // _WORDS_PER_GROUP + 1}"))
         .repartition("group")
         .groupBy("group", "cell")
@@ -140,13 +159,56 @@ def exchange_in_parallel(texts: DataFrame, classes: np.ndarray, n_classes: int,
     return moved
 
 
-def cluster_words(texts: DataFrame, n_tokens: int, n_classes: int, n_leading: int, n_passes: int) -> np.ndarray:
-    """The class of each token number. Words after the ``n_leading`` most frequent start out in the class ``RARE``."""
-    n_first = min(n_tokens, FIRST_WORD + n_leading)
+def exchange_spelled(
+    texts: DataFrame, classes: np.ndarray, matrix: np.ndarray, min_count: int, n_occurrences: int
+) -> DataFrame:
+    """The same pass for every spelled ``word`` seen ``min_count`` times, giving its ``word_class``.
+
+    ``n_occurrences`` counts the texts' spelled words, and sets into how many groups they are dealt.
+    """
+    n_classes = len(matrix)
+    class_of = with_stand_ins(classes, n_classes)
+    # A context is a word's class and those of its two neighbours, with one more value for the word itself.
+    itself, shape = n_classes, (n_classes, n_classes + 1, n_classes + 1)
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, spelled = batch["tokens"].flatten().to_numpy().copy(), batch["rare_words"].flatten()
+            path = class_of[tokens]
+            at = np.flatnonzero((tokens == RARE) | (tokens >= len(classes)))
+            tokens[at] = len(classes) + spelled.dictionary_encode().indices.to_numpy()
+            sides = (np.where(tokens[side] == tokens[at], itself, path[side]) for side in (at - 1, at + 1))
+            yield pa.record_batch({"word": spelled, "context": np.ravel_multi_index((path[at], *sides), shape)})
+
+    def exchange(group: pa.Table) -> pa.Table:
+        spelled = group["word"].combine_chunks().dictionary_encode()
+        numbers = spelled.indices.to_numpy()
+        movable = np.bincount(numbers) >= min_count
+        word, n_words = (np.cumsum(movable) - 1)[numbers[movable[numbers]]], movable.sum()
+        own, left, right = np.unravel_index(group["context"].to_numpy()[movable[numbers]], shape)
+        current, (before, after) = np.zeros(n_words, np.int64), np.zeros((2, n_words, n_classes + 1))
+        current[word] = own
+        np.add.at(before, (word, left), 1.0)
+        np.add.at(after, (word, right), 1.0)
+        best = best_classes(matrix, current, before[:, :itself], after[:, :itself], before[:, itself])
+        return pa.table({"word": spelled.dictionary.filter(movable), "word_class": best})
+
+    limit_batch_bytes(texts.sparkSession)
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_groups = max(n_occurrences // _OCCURRENCES_PER_GROUP, n_partitions * _GROUPS_PER_PARTITION)
+    return (
+        texts.select("tokens", "rare_words")
+        .mapInArrow(contexts, "word string, context long")
+        .withColumn("group", F.pmod(F.xxhash64("word"), F.lit(n_groups)))
+        .groupBy("group")
+        .applyInArrow(exchange, "word string, word_class long")
+    )
+
+
+def starting_classes(texts: DataFrame, n_tokens: int, n_classes: int, n_first: int) -> np.ndarray:
+    """The class of each token number after the first ``n_first`` are exchanged in turn. The rest are in ``RARE``."""
     numbers = np.arange(n_tokens)
     classes = np.full(n_tokens, RARE)
     leading_bigrams = bigram_matrix(texts, np.where(numbers < n_first, numbers, RARE), n_first)
     classes[:n_first] = exchange_in_turn(leading_bigrams, n_classes)
-    for _ in range(n_passes if n_first < n_tokens else 0):
-        classes = exchange_in_parallel(texts, classes, n_classes, n_first)
     return classes

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -59,6 +60,32 @@ def test_exchange_puts_the_words_of_each_role_into_one_class(model):
     assert len(model.classes) == 38 and len(roles) == len({number for _, number in roles}) == 3
 
 
+def test_words_outside_the_lexicon_join_the_class_of_their_role(spark, model):
+    docs, clustering = table(spark, sentences(1, 600)), replace(CLUSTERING, lexicon_size=20)
+    vocabulary = Vocabulary.of(docs, clustering)
+    small = ClassModel.fit(vocabulary, vocabulary.encode(docs, F.lit(False)), clustering)
+    assert len(vocabulary.lexicon) == 22 and (small.class_bigrams == model.class_bigrams).all()
+    found = dict([*zip(vocabulary.lexicon.to_pylist(), small.classes), *small.spelled_classes.collect()])
+    assert found == dict(zip(model.vocabulary.lexicon.to_pylist(), model.classes))
+    new = table(spark, sentences(2, 30))
+    scores = [sorted(each.score(each.vocabulary.encode(new, F.lit(True))).collect()) for each in (small, model)]
+    assert [row.score for row in scores[0]] == pytest.approx([row.score for row in scores[1]])
+
+
+@pytest.mark.parametrize("lexicon_size, n_passes", [(3, 1), (25, 3)])
+def test_scores_do_not_depend_on_the_size_of_the_lexicon(spark, eager_slicing, lexicon_size, n_passes):
+    rng = random.Random(3)
+    # Made-up texts of ever rarer words, some of them said twice in a row.
+    drawn = (rng.choices(range(400), [1 / rank for rank in range(1, 401)], k=rng.randrange(25)) for _ in range(300))
+    docs = table(spark, enumerate("".join(f"w{word} " * rng.choice([1, 1, 1, 2]) for word in text) for text in drawn))
+    ample = Clustering(n_classes=7, min_count=3, n_leading=12, n_passes=n_passes)
+    found, expected = (
+        {row.doc_id: row.score for row in score_documents(docs, F.col("doc_id") % 7 == 2, clustering).collect()}
+        for clustering in (replace(ample, lexicon_size=lexicon_size), ample)
+    )
+    assert len(found) == 300 and found == pytest.approx(expected)
+
+
 def test_scores_are_class_transitions_times_word_emissions(spark, model, eager_slicing):
     class_of = dict(zip(model.vocabulary.lexicon.to_pylist(), model.classes))
     training = [["", *text.split(), ""] for _, text in sentences(1, 600)]
