@@ -52,7 +52,7 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% or more of a benchmark item's five-word shingles.
+    """Drop the documents that hold 80% or more of a benchmark item's five-word shingles, or a shorter item whole.
 
     Null and empty texts stay. Repeated rows share their fate.
     """

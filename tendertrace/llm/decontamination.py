@@ -10,13 +10,18 @@ holds. Jaccard signatures of one fixed length cannot see a sentence in a book, s
 * Pairs whose signatures share enough values are candidates, and their shingles are compared as text.
 
 A match cannot lack a whole signature, so the search finds every pair that brute force finds.
+
+An item with fewer words than a shingle is one shingle of its own width. Documents give shingles of every
+width that some item has, and of no other.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertrace.llm.tables import identity, join_computed, select_documents, sieve
-from tendertrace.llm.text import shingles, terms
+from tendertrace.llm.text import computed_once, shingles, terms
 from tendertrace.operators.skew import join_counted, spread_join
 from tendertrace.workspace import checkpoint, checkpoint_counting
 
@@ -29,8 +34,18 @@ _MANY_ITEMS = 16
 _ROUNDING = 1e-9
 
 
-def _shingle_set(shingle_words: int) -> Column:
-    return F.array_distinct(shingles(terms("text"), shingle_words))
+def _all_shingles(widths: Sequence[int], encode: Callable[[Column], Column] = lambda shingle: shingle) -> Column:
+    return computed_once(terms("text"), lambda bound: F.concat(*(shingles(bound, width, encode) for width in widths)))
+
+
+def _shingle_set(*widths: int) -> Column:
+    return F.array_distinct(_all_shingles(widths))
+
+
+def _widths(items: DataFrame) -> list[int]:
+    """The numbers of words in the items' shingles."""
+    width = F.size(F.split(F.get("item_shingles", 0), " "))
+    return sorted(items.agg(F.collect_set(width)).first()[0])
 
 
 def _needed(size: Column, min_containment: float) -> Column:
@@ -63,12 +78,12 @@ def _signatures(items: DataFrame, min_containment: float) -> DataFrame:
     )
 
 
-def _candidates(docs: DataFrame, signatures: DataFrame, shingle_words: int) -> DataFrame:
+def _candidates(docs: DataFrame, signatures: DataFrame, widths: Sequence[int]) -> DataFrame:
     index, n_values = checkpoint_counting(signatures)
     # An array has under 2 ** 31 elements, so there are at most 32 partitions.
     partitions = index.groupBy("partition").agg(F.min("needed_shingles"), F.max("value")).collect()
     ceilings = [F.when(F.size("hashes") >= needed, highest) for _, needed, highest in partitions]
-    hashes = shingles(terms("text"), shingle_words, F.xxhash64)
+    hashes = _all_shingles(widths, F.xxhash64)
     values = (
         docs.select(identity().alias("document"), hashes.alias("hashes"))
         .withColumn("ceiling", F.array_max(F.array(*ceilings).cast("array<long>")))
@@ -80,7 +95,7 @@ def _candidates(docs: DataFrame, signatures: DataFrame, shingle_words: int) -> D
     return shared.count().where("count >= needed_values").select("document", "item")
 
 
-def _shared_shingles(docs: DataFrame, items: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame:
+def _shared_shingles(docs: DataFrame, items: DataFrame, pairs: DataFrame, widths: Sequence[int]) -> DataFrame:
     """For each candidate pair: the item's ``n_shingles``, and exactly how many of them the document holds.
 
     Only the shingles that some item may have leave the task that reads a document.
@@ -89,7 +104,7 @@ def _shared_shingles(docs: DataFrame, items: DataFrame, pairs: DataFrame, shingl
     of_items = sized.withColumn("shingle", F.explode("item_shingles")).drop("item_shingles")
     suspects = select_documents(docs.select("doc_id", "text"), pairs, keep=True)
     held = suspects.select(identity().alias("document"), "text").select(
-        "document", F.explode(_shingle_set(shingle_words)).alias("shingle")
+        "document", F.explode(_shingle_set(*widths)).alias("shingle")
     )
     relevant = sieve(held, of_items, ["shingle"]).where("passes")
     shared = spread_join(pairs, of_items, ["item"]).join(relevant, ["document", "shingle"], "left_semi")
@@ -102,8 +117,9 @@ def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_containm
     items = items.select("item_id", "text").distinct()
     items = items.select(identity("item_id").alias("item"), _shingle_set(shingle_words).alias("item_shingles"))
     items = checkpoint(items).where(F.size("item_shingles") > 0)
-    pairs = checkpoint(_candidates(docs, _signatures(items, min_containment), shingle_words))
-    compared = _shared_shingles(docs, items, pairs, shingle_words)
+    widths = _widths(items) or [shingle_words]
+    pairs = checkpoint(_candidates(docs, _signatures(items, min_containment), widths))
+    compared = _shared_shingles(docs, items, pairs, widths)
     return compared.where(F.col("n_shared") >= _needed(F.col("n_shingles"), min_containment))
 
 
@@ -114,7 +130,7 @@ def find_contamination(
 
     ``items`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored, and a containment equal
     to ``min_containment`` counts. A text without words matches nothing. An item shorter than a shingle matches
-    only a document of just its words. Repeated rows of either table count once, and null ids are reported as null.
+    wherever all its words stand in a row. Repeated rows of either table count once, and null ids are reported as null.
     Documents are searched to their end. Other columns are ignored, and if either table is empty so is the result.
     """
     return _matches(docs, items, shingle_words, min_containment).selectExpr(

@@ -3,9 +3,9 @@ import re
 
 import pytest
 
-from tendertrace.llm import decontamination
+from tendertrace.llm import decontamination, queries
 from tendertrace.llm.decontamination import drop_contaminated, find_contamination
-from tests.comparing import rows_of
+from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.llm.made_up import in_any_order, odd_documents, prose, random_words, table, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -50,6 +50,20 @@ def test_case_and_punctuation_hide_nothing_and_the_threshold_itself_counts(spark
     assert rows_of(find_contamination(docs, items).select("doc_id", "containment")) == [(0, 1.0), (1, 0.8)]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, tmp_path):
+    wanted = ["a", "b c", "d e f", "g h i j", "k l m n o p"]
+    texts = ["A x x x x x x", "x x x B, c x x b c", "x x x x d e f", "x g h i j k l m n o p a", "x b c"]
+    near_misses = ["x aa c b x b x c", "d e x f g h i x h i j", "k l m n", "d e", None]
+    docs, items = table(spark, enumerate(texts + near_misses)), table(spark, enumerate(wanted, 1), ITEMS)
+    docs.toPandas().to_parquet(tmp_path / "documents.parquet")
+    items.toPandas().to_parquet(tmp_path / "benchmark.parquet")
+    found = find_contamination(docs, items)
+    short = [(doc_id, item_id, 1, 1, 1.0) for doc_id, item_id in [(0, 1), (1, 2), (2, 3), (3, 1), (3, 4), (4, 2)]]
+    assert rows_of(found) == in_any_order([*short, (3, 5, 2, 2, 1.0)])
+    assert_same_table(found, run_sql(queries.sql_definitions()["benchmark_contamination"], str(tmp_path)))
+    assert {row.text for row in drop_contaminated(docs, items).collect()} == set(near_misses)
+
+
 def test_wording_that_all_items_share_is_not_searched_for(spark):
     rng, prompt = random.Random(2), "which of the following statements is true"
     items = list(enumerate([prompt, *(f"{prompt} {prose(rng, 12)}" for _ in range(100))]))
@@ -68,10 +82,10 @@ def test_odd_documents_and_items(spark, odd_docs, request, joins):
     rows = [end_of_longest] * 2 + [(2, texts[7]), (None, texts[5]), (3, None), (4, " ?"), (5, "one"), (6, "12")]
     items = with_clashing_columns(table(spark, rows, ITEMS))
     found = find_contamination(odd_docs, items).select("doc_id", "item_id")
-    assert rows_of(found) == in_any_order([(8, 1), (7, 2), (5, None), (6, None), (None, None), (-10, 5)])
+    assert rows_of(found) == in_any_order([(8, 1), (7, 2), (5, None), (6, None), (None, None), (-10, 5), (4, 6)])
     clean = drop_contaminated(odd_docs, items)
     assert clean.dtypes == odd_docs.dtypes
-    assert rows_of(clean.select("doc_id")) == in_any_order((doc_id,) for doc_id in (1, 2, 3, 4, 9, 9, None))
+    assert rows_of(clean.select("doc_id")) == in_any_order((doc_id,) for doc_id in (1, 2, 3, 9, 9, None))
 
 
 def test_either_table_may_be_empty(spark, odd_docs, no_docs):
