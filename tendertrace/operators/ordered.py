@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from tendertrace.functions.ordering import Order, ascending, first_known_by, last_known_by, sort_key
 from tendertrace.operators.skew import HeavyKeys, find_heavy_keys, find_ranges, place_of_row
+from tendertrace.sizing import deal
 from tendertrace.workspace import checkpoint_counting
 
 BLOCK_ROWS = 4096
@@ -257,7 +258,7 @@ class OrderedGroups:
         if self.sorts_table:
             sliced = sliced.repartitionById(len(self.heavy.cuts) + 1, _SLICE)
         elif self._slice_keys:
-            sliced = sliced.repartition(*self._slice_keys)
+            sliced = deal(sliced, self.heavy.n_tasks, *self._slice_keys)
         arranged = sliced.withColumns(self._computed_order).sortWithinPartitions(*self._slice_keys, *self._sort_order)
         if not distinct:
             return arranged

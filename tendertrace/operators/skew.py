@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tendertrace.columns import quoted
 from tendertrace.functions.ordering import Order, sort_key
 from tendertrace.functions.text import to_exact_json
+from tendertrace.sizing import shuffle_partitions, tasks_for
 
 HEAVY_ROWS_SETTING = "spark.tendertrace.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
@@ -49,7 +50,7 @@ class HeavyKeys:
     ``slices`` maps a heavy key's hash to the number of slices it deserves, and ``cuts`` holds the
     sorted points, each as the JSON of a ``place_of_row`` in the order ``cut_by``. Both come from
     ``sample_size`` rows at most, whatever the table's size. ``has_copies`` says that some rows tie too
-    often for a cut to part them.
+    often for a cut to part them. ``n_tasks`` is ``tasks_for`` the size that the sample suggests.
     """
 
     keys: Sequence[str]
@@ -57,6 +58,7 @@ class HeavyKeys:
     cuts: Sequence[str] = ()
     cut_by: Order = ()
     has_copies: bool = False
+    n_tasks: int | None = None
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -73,8 +75,8 @@ def _heavy_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _sampling_rate(rows: DataFrame) -> float:
+    return min(1.0, _HITS_OF_HEAVY_KEY / _heavy_rows(rows))
 
 
 def sample_size(partitions: int) -> int:
@@ -82,14 +84,13 @@ def sample_size(partitions: int) -> int:
     return max(min(2 * partitions * _HITS_OF_HEAVY_KEY, _AMPLE_SAMPLE_ROWS), partitions * _HITS_PER_SLICE)
 
 
-def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order) -> list[Row]:
+def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order, partitions: int) -> list[Row]:
     """A uniform sample from one scan of the key and order columns, without counting the table first."""
     # Without an order only the hash is needed, and a key such as a whole trace may be long.
     start_of_key = place_of_row(keys if order else (), [F.lit(None)])
     place = place_of_row(keys, order) if order else start_of_key
-    partitions = _partitions(rows)
     return (
-        rows.sample(min(1.0, _HITS_OF_HEAVY_KEY / _heavy_rows(rows)), seed=1)
+        rows.sample(_sampling_rate(rows), seed=1)
         .select(F.expr(_hash_sql(keys)), place, to_exact_json(start_of_key), F.rand(2))
         .toDF("key", "place", "start_of_key", "draw")
         .repartition(partitions // _PARTITIONS_PER_MERGER + 1, "draw")
@@ -101,12 +102,24 @@ def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order) -> list[R
     )
 
 
+def _sample_and_tasks(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[list[Row], int | None]:
+    """A sample and the tasks that the table needs. If they outnumber the partitions, it is sampled again for them."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    sample = _sorted_sample(rows, keys, order, partitions)
+    # A full sample holds the smallest draws, so the largest of them is its share of the rows that were drawn.
+    share_kept = max(row.draw for row in sample) if len(sample) == sample_size(partitions) else 1.0
+    n_tasks = tasks_for(rows.sparkSession, len(sample) / share_kept / _sampling_rate(rows))
+    if n_tasks and n_tasks > partitions and share_kept < 1:
+        sample = _sorted_sample(rows, keys, order, n_tasks)
+    return sample, n_tasks
+
+
 def _examine_by(rows: DataFrame, keys: Sequence[str], cut_by: Order) -> tuple[list[Row], HeavyKeys]:
-    sample = _sorted_sample(rows, keys, cut_by)
+    sample, n_tasks = _sample_and_tasks(rows, keys, cut_by)
     hits = Counter(row.key for row in sample)
     slices = {key: count // _HITS_PER_SLICE for key, count in hits.items() if count >= _HITS_OF_HEAVY_KEY}
     cuts = [row.place for row in sample[_HITS_PER_SLICE::_HITS_PER_SLICE] if row.key in slices]
-    return sample, HeavyKeys(keys, slices, cuts, cut_by, has_copies=len(set(cuts)) < len(cuts))
+    return sample, HeavyKeys(keys, slices, cuts, cut_by, has_copies=len(set(cuts)) < len(cuts), n_tasks=n_tasks)
 
 
 def _examine(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[list[Row], HeavyKeys]:
@@ -132,7 +145,7 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Order = (), n_r
 def find_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> HeavyKeys:
     """``find_heavy_keys`` with cuts that divide the whole table evenly. Only heavy keys are cut through."""
     sample, heavy = _examine(rows, keys, order)
-    stride = max(_HITS_PER_SLICE, len(sample) // (2 * _partitions(rows)))
+    stride = max(_HITS_PER_SLICE, len(sample) // (2 * shuffle_partitions(rows.sparkSession)))
     cuts = (row.place if row.key in heavy.slices else row.start_of_key for row in sample[stride::stride])
     return replace(heavy, cuts=list(dict.fromkeys(cuts)))
 

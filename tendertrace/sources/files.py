@@ -84,6 +84,13 @@ def total_size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def matching_size(spark: SparkSession, pattern: str) -> int:
+    """The bytes below a path that may hold wildcards, as Spark's readers take it."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch folder that this run has just made removed when the application ends."""
     file_system, location = _locate(spark, path)

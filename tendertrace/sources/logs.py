@@ -11,6 +11,7 @@ from tendertrace.columns import CASE, quoted
 from tendertrace.config import Config, TextFormat, require_columns
 from tendertrace.functions.missing import missing_as_null, nan_as_null
 from tendertrace.procurement import LISTED_ID, PROCUREMENT
+from tendertrace.sizing import read_parquet
 from tendertrace.sources import files
 from tendertrace.sources.delimited import read_delimited, write_delimited
 from tendertrace.sources.schemas import column_types, log_schema
@@ -29,7 +30,7 @@ def read_log(spark: SparkSession, path: str, config: Config = PROCUREMENT) -> Da
     files.require_whole(spark, path)
     schema = log_schema(config)
     if is_parquet(path):
-        return nan_as_null(spark.read.schema(schema).parquet(path))
+        return nan_as_null(read_parquet(spark, path, schema=schema))
     log = read_delimited(spark, path, replace(config.text, column_types=column_types(schema)))
     require_columns(path, log.columns, schema.names)
     return stage(log.select(*map(quoted, schema.names)), "log")

@@ -67,6 +67,21 @@ def rows_read(spark: SparkSession) -> Iterator[list[int]]:
             counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
 
 
+@contextmanager
+def task_loads(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
+    """Gives a list that afterwards holds, for each task run meanwhile, its rows from files and from shuffles."""
+    context, loads = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield loads
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        tasks = context.statusStore().taskList(stage, 0, 10_000)
+        for index in range(tasks.size()):
+            if (recorded := tasks.apply(index).taskMetrics()).isDefined():
+                metrics = recorded.get()
+                loads.append((metrics.inputMetrics().recordsRead(), metrics.shuffleReadMetrics().recordsRead()))
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     placed = rows.select(F.spark_partition_id().alias("partition"), *rows.columns).toArrow()
     sizes = np.bincount(placed["partition"])
