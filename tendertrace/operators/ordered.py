@@ -270,7 +270,8 @@ class OrderedGroups:
     ) -> DataFrame:
         heavy_rows = sliced.where(self.heavy.contain_row())
         if distinct and not self.heavy.has_copies and any(each.counts_repeats for each in measures.values()):
-            heavy_rows = heavy_rows.distinct()
+            # Where all rows are heavy this is the scan's own shuffle, which Spark reuses.
+            heavy_rows = self._arranged(heavy_rows, distinct=True)
         slices_in_order = Window.partitionBy(*self.keys).orderBy(_SLICE)
         across = (
             heavy_rows.withColumn(_PLACE, sort_key(self.order))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tendertrace.operators.skew import HEAVY_ROWS_SETTING
-from tendertrace.plans import steps
+from tendertrace.plans import logs, steps
 from tendertrace.plans.definitions import sql_definitions
 from tendertrace.procurement import AMOUNT, AWARD, CONTRACT_END, NOTICE, REGION, TYPE
 from tendertrace.sizing import TASK_ROWS_SETTING
@@ -19,6 +19,7 @@ N_ROWS, TASK_ROWS = 30_000, 1000
 DEFINITIONS = sql_definitions()
 BOUNDED_QUERIES = [
     steps.fill_case_attributes,
+    logs.repair_saved_log,
 ]
 
 
