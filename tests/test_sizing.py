@@ -20,6 +20,7 @@ DEFINITIONS = sql_definitions()
 BOUNDED_QUERIES = [
     steps.fill_case_attributes,
     logs.repair_saved_log,
+    logs.split_log_by_threshold,
 ]
 
 
