@@ -21,6 +21,7 @@ BOUNDED_QUERIES = [
     steps.fill_case_attributes,
     logs.repair_saved_log,
     logs.split_log_by_threshold,
+    steps.threshold_report,
 ]
 
 
