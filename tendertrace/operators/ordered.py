@@ -220,6 +220,20 @@ class OrderedGroups:
         slices = combine(blocks, self._slice_keys, "_block", reduce_parts)
         return combine(slices, self.keys, _SLICE, reduce_parts) if self.heavy else slices.drop(_SLICE)
 
+    def blocks(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Each group's distinct rows as blocks of at most ``BLOCK_ROWS``, which hold an ordered array per column.
+
+        ``place`` orders the blocks of a group.
+        """
+        arranged = self._arranged(self._sliced(rows, distinct=True), distinct=True)
+        gathered = (
+            arranged.withColumn("_row", F.row_number().over(self._window))
+            .groupBy(*self._slice_keys, F.expr(f"(_row - 1) DIV {BLOCK_ROWS}").alias("_block"))
+            .agg(F.sort_array(F.collect_list(F.struct("_row", *columns))).alias("_rows"))
+        )
+        place = F.struct(*self._slice_keys[len(self.keys) :], "_block").alias("place")
+        return gathered.select(*self.keys, place, *(F.col("_rows")[name].alias(name) for name in columns))
+
     @property
     def _slice_keys(self) -> list[str]:
         return [*self.keys, _SLICE] if self.heavy or self.sorts_table else [*self.keys]

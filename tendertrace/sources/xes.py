@@ -3,22 +3,29 @@
 A trace is never held as one value: it is written as a run of sorted lines, and read back event by event.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tendertrace.columns import CASE, CASE_LEN, EVENT, TIME, attributes_of, quoted
-from tendertrace.functions.ordering import event_order
+from tendertrace.functions.ordering import ascending, lifecycle_rank
 from tendertrace.functions.text import replace_all
-from tendertrace.operators.cases import distinct_events, first_values
+from tendertrace.operators.cases import cases_in_order, event_columns, first_values
 from tendertrace.operators.filters import union_all
-from tendertrace.operators.ordered import last_known, position, scan_computed
+from tendertrace.operators.ordered import OrderedGroups, first_known
+from tendertrace.operators.skew import join_counted
 from tendertrace.procurement import LIFECYCLE
+from tendertrace.sizing import read_in_splits, shuffle_partitions
 from tendertrace.sources import files
 from tendertrace.sources.schemas import LOG_SCHEMA
+from tendertrace.workspace import checkpoint_counting
 
+_FILE, _IN_FILE = "_file", "_in_file"
 _NAME, _TIMESTAMP = "concept:name", "time:timestamp"
 _TRACE_TAG, _EVENT_TAG = r"<trace\s*>", r"<event\s*>"
 _LOG_START = (
@@ -39,7 +46,7 @@ def _attribute(key: str, column: str, kind: str = "string") -> Column:
     """One attribute element, or null for a null value."""
     text = F.col(quoted(column)).cast("string")
     if kind == "timestamp_ntz":
-        text = F.concat(replace_all(text, [(" ", "T")]), F.lit("+00:00"))
+        text = F.concat(replace_all(text, [(" ", "T")]), F.lit("Z"))
     elif kind == "double":
         text = replace_all(text, [("Infinity", "INF")])
     else:
@@ -48,33 +55,81 @@ def _attribute(key: str, column: str, kind: str = "string") -> Column:
     return F.concat(F.lit(opening), text, F.lit('"/>'))
 
 
+def _trace_start(log: DataFrame) -> Column:
+    kinds = dict(log.dtypes)
+    attributes = (_attribute(name, name, kinds[name]) for name in attributes_of(log))
+    return F.concat_ws("", F.lit("<trace>"), _attribute(_NAME, CASE), *attributes)
+
+
+def _event() -> Column:
+    contents = [_attribute(_NAME, EVENT), _attribute(_TIMESTAMP, TIME, "timestamp_ntz")]
+    return F.concat_ws("", F.lit("<event>"), *contents, F.lit("</event>"))
+
+
+def _in_files(rows: DataFrame, case: str, n_files: int) -> DataFrame:
+    """One partition per file: whole cases, and two more rows that ``_IN_FILE`` sorts before and after them."""
+    file_of_case = F.pmod(F.xxhash64(case), F.lit(n_files)).cast("int")
+    frames = rows.sparkSession.range(n_files).selectExpr(f"int(id) AS {_FILE}", f"explode(array(-1, 1)) AS {_IN_FILE}")
+    placed = rows.select(file_of_case.alias(_FILE), F.lit(0).alias(_IN_FILE), "*")
+    return union_all([placed, frames]).repartitionById(n_files, _FILE)
+
+
+def _framed(text: Column) -> Column:
+    """The text of a row of ``_in_files``."""
+    return F.when(F.col(_IN_FILE) < 0, _LOG_START).when(F.col(_IN_FILE) > 0, "</log>").otherwise(text).alias("text")
+
+
+def _ordinary_traces(log: DataFrame, lifecycle: Sequence[str], n_files: int) -> DataFrame:
+    """The text of cases that fit a task. Dropping repeats, finding first values and sorting share one shuffle."""
+    attributes = attributes_of(log)
+    # As one value, what the rows of a case have in common compresses to almost nothing in the shuffle.
+    packed = log.select(TIME, F.struct(CASE, *map(quoted, attributes)).alias("_case"), EVENT)
+    rows = _in_files(packed, f"_case.{CASE}", n_files).select(
+        _FILE, _IN_FILE, "_case.*", EVENT, TIME, lifecycle_rank(lifecycle).alias("_rank")
+    )
+    order = ascending([F.col(TIME), F.col("_rank"), F.col(EVENT), *attributes])
+    trace, event = Window.partitionBy(_FILE, _IN_FILE, CASE).orderBy(*order), F.struct(EVENT, TIME)
+    scanned = rows.select(
+        _IN_FILE, CASE, EVENT, TIME,
+        F.lag(event).over(trace).alias("_before"),
+        F.isnull(F.lead(_FILE).over(trace)).alias("_closes"),
+        F.struct(*(first_known(quoted(name)).within(trace).alias(name) for name in attributes)).alias("_first"),
+    )
+    is_new = ~F.col("_before").eqNullSafe(event)
+    lines = [
+        F.when(F.isnull("_before"), _trace_start(log)), F.when(is_new, _event()), F.when(F.col("_closes"), "</trace>")
+    ]
+    text = F.when(F.col(_IN_FILE) == 0, F.array(*lines)).otherwise(F.array(_framed(F.lit(None))))
+    return scanned.select("*", "_first.*").select(F.explode(text).alias("text")).dropna()
+
+
+def _heavy_traces(log: DataFrame, lifecycle: Sequence[str], cases: OrderedGroups) -> DataFrame:
+    """The text of heavy cases. Many tasks sort their events into blocks, and a file's task only orders the blocks."""
+    blocks = cases.blocks(event_columns(log), [EVENT, TIME]).withColumn("in_trace", F.lit(0))
+    tags = F.stack(F.lit(2), F.lit(-1), _trace_start(log), F.lit(1), F.lit("</trace>")).alias("in_trace", "tag")
+    pieces = union_all([blocks, first_values(log, lifecycle).select(CASE, tags)])
+    # At least two files, since a union may merge tables of a single partition.
+    in_order = _in_files(pieces, CASE, len(cases.heavy.slices) + 1).sortWithinPartitions(
+        _IN_FILE, CASE, "in_trace", "place"
+    )
+    lines = in_order.select(_IN_FILE, "tag", F.inline_outer(F.arrays_zip(EVENT, TIME)))
+    return lines.select(_framed(F.coalesce("tag", _event())))
+
+
 def write_xes(log: DataFrame, path: str, lifecycle: Sequence[str] = LIFECYCLE) -> None:
-    """Write a log's distinct events in place of an earlier export, as one well-formed file per shuffle partition.
+    """Write a log's distinct events in place of an earlier export, as one well-formed file per task.
 
     A trace carries its case's first known attribute values. The format needs it whole in one file, so one task
-    sorts and writes all events of a case, spilling if it must.
+    writes all events of a case. Heavy cases go to files of their own.
     """
-    spark, kinds = log.sparkSession, dict(log.dtypes)
+    spark = log.sparkSession
     files.require_replaceable(spark, path)
-    n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    file_of_case = F.pmod(F.xxhash64(CASE), F.lit(n_files)).cast("int").alias("file")
-
-    attributes = (_attribute(name, name, kinds[name]) for name in attributes_of(log))
-    opening = F.concat_ws("", F.lit("<trace>"), _attribute(_NAME, CASE), *attributes)
-    traces = first_values(log, lifecycle).select(
-        file_of_case, CASE, F.stack(F.lit(2), F.lit(-1), opening, F.lit(1), F.lit("</trace>")).alias("in_trace", "line")
-    )
-    contents = [_attribute(_NAME, EVENT), _attribute(_TIMESTAMP, TIME, "timestamp_ntz")]
-    event = F.concat_ws("", F.lit("<event>"), *contents, F.lit("</event>"))
-    frames = spark.range(n_files).select(
-        F.col("id").cast("int").alias("file"),
-        F.stack(F.lit(2), F.lit(-1), F.lit(_LOG_START), F.lit(1), F.lit("</log>")).alias("in_file", "line"),
-    )
-    rows = union_all([distinct_events(log).select(file_of_case, "*"), traces, frames])
-    by_file = rows.fillna(0, ["in_file", "in_trace"]).repartitionById(n_files, "file")
-    in_order = by_file.sortWithinPartitions("in_file", CASE, "in_trace", *event_order(lifecycle))
-    writer = in_order.select(F.coalesce("line", event)).write.options(**_AS_LINES, **files.MARK_SUCCESS)
-    writer.csv(path, mode="overwrite")
+    cases = cases_in_order(log, lifecycle)
+    is_heavy = cases.heavy.contain_row() if cases.heavy else F.lit(False)
+    text = _ordinary_traces(log.where(~is_heavy), lifecycle, max(shuffle_partitions(spark), cases.heavy.n_tasks or 0))
+    if cases.heavy:
+        text = _heavy_traces(log.where(is_heavy), lifecycle, cases).union(text)
+    text.write.options(**_AS_LINES, **files.MARK_SUCCESS).csv(path, mode="overwrite")
 
 
 def _attributes_in(fragment: Column) -> Column:
@@ -96,24 +151,64 @@ def _in_utc(written: Column) -> Column:
     return F.convert_timezone(zone, F.lit("UTC"), written.cast("timestamp_ntz"))
 
 
-def _events(spark: SparkSession, path: str, of_trace: Sequence[StructField]) -> DataFrame:
-    """Each event with its ``place`` in its ``file``. The first of a trace also has what the trace ``opened`` with."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("piece"))
-    event = F.regexp_extract("value", f"(?s){_EVENT_TAG}(.*)", 1)
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The text up to the end of each event, in order, with its ``file`` and its ``block`` in that file."""
+
+    def read(reader: DataFrameReader) -> DataFrame:
+        columns = ["value", "_metadata.file_path AS file", "_metadata.file_block_start AS block"]
+        return reader.text(path, lineSep="</event>").selectExpr(*columns)
+
+    return read_in_splits(spark, spark.sparkContext.defaultParallelism, read).where(F.col("value").rlike(_EVENT_TAG))
+
+
+def _opened_trace(of_trace: Sequence[StructField]) -> Column:
+    """The id and attributes of the trace that a piece opens, or null."""
     header = F.regexp_extract("value", f"(?s)^.*{_TRACE_TAG}(.*?){_EVENT_TAG}", 1)
-    parsed = spark.read.text(path, lineSep="</event>").where(F.col("value").rlike(_EVENT_TAG)).select(
-        F.col("_metadata.file_path").alias("file"),
-        place.alias("place"),
-        _attributes_in(event).alias("event"),
-        F.when(F.col("value").rlike(_TRACE_TAG), _attributes_in(header)).alias("trace"),
+
+    def typed(found: Column) -> Column:
+        keys = (_NAME if column.name == CASE else column.name for column in of_trace)
+        return F.struct(*(found[key].cast(column.dataType).alias(column.name) for key, column in zip(keys, of_trace)))
+
+    return F.when(F.col("value").rlike(_TRACE_TAG), F.transform(F.array(_attributes_in(header)), typed)[0])
+
+
+def _open_traces(pieces: DataFrame, of_trace: Sequence[StructField]) -> DataFrame:
+    """For each block: the trace that is ``open`` where it begins, and that trace's events in earlier blocks."""
+    opens = F.col("value").rlike(_TRACE_TAG)
+    numbered = pieces.withColumns({"piece": F.monotonically_increasing_id(), "value": F.when(opens, F.col("value"))})
+    opening = F.when(F.isnotnull("value"), F.col("piece"))
+    blocks = numbered.groupBy("file", "block").agg(
+        F.max_by("value", opening).alias("value"),
+        (F.max("piece") - F.coalesce(F.max(opening), F.min("piece")) + 1).alias("n_last"),
     )
+    in_file, in_trace = (Window.partitionBy(*keys).orderBy("block") for keys in (["file"], ["file", "n_opened"]))
+    ends = blocks.withColumns({"trace": _opened_trace(of_trace), "n_opened": F.count("value").over(in_file)}).select(
+        "file", "block", F.first("trace").over(in_trace).alias("trace"), F.sum("n_last").over(in_trace).alias("n")
+    )
+    return ends.select(
+        "file", "block", F.lag("trace").over(in_file).alias("open"), F.lag("n", 1, 0).over(in_file).alias("n_before")
+    )
+
+
+def _within_blocks(events: DataFrame) -> DataFrame:
+    """Hand each ``trace`` on to the events after it in its block, and number them, in the task that reads them."""
 
-    def typed(column: StructField) -> Column:
-        return F.col("trace")[_NAME if column.name == CASE else column.name].cast(column.dataType).alias(column.name)
+    def hand_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_row = []
+        for batch in filter(len, batches):
+            rows = pa.concat_batches([*last_row, batch])
+            starts = np.array(rows["trace"].is_valid())
+            for name in ("file", "block"):
+                starts[1:] |= np.array(pc.not_equal(rows[name][1:], rows[name][:-1]))
+            index = np.arange(len(rows))
+            start = np.maximum.accumulate(np.where(starts, index, 0))
+            position = pa.array(rows["position"].to_numpy()[start] + index - start)
+            rows = pa.record_batch([*rows.columns[:-2], rows["trace"].take(start), position], schema=rows.schema)
+            yield rows.slice(len(last_row))
+            last_row = [rows.slice(len(rows) - 1)]
 
-    trace = F.struct(F.col("place").alias("start"), F.struct(*map(typed, of_trace)).alias("case"))
-    name, time = F.col("event")[_NAME].alias(EVENT), _in_utc(F.col("event")[_TIMESTAMP]).alias(TIME)
-    return parsed.select("file", "place", name, time, F.when(F.isnotnull("trace"), trace).alias("opened"))
+    numbered = events.select("file", "block", EVENT, TIME, "trace", F.lit(1).cast("bigint").alias("position"))
+    return numbered.mapInArrow(hand_on, numbered.schema)
 
 
 def read_xes(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) -> DataFrame:
@@ -121,11 +216,16 @@ def read_xes(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) ->
 
     ``schema`` names and types the attributes. Times are given in UTC. Files are cut at the ends of events, so even
     one trace is read by many tasks; comments that hold the tags of traces or events are not understood.
+    No event is shuffled: a first scan finds what each block of a file must know of those before it.
     """
     files.require_whole(spark, path)
-    of_trace, order = [column for column in schema if column.name not in (EVENT, TIME, CASE_LEN)], [F.col("place")]
-    in_files = scan_computed(_events(spark, path, of_trace), ["file"], order, {"trace": last_known("opened")})
-    in_traces = in_files.select("file", "place", EVENT, TIME, "trace.*")
-    numbered = scan_computed(in_traces, ["file", "start"], order, {"position": position()})
-    case_id, *attributes = (f"case.{quoted(column.name)}" for column in of_trace)
-    return numbered.select(case_id, "position", EVENT, TIME, *attributes)
+    of_trace, pieces = [column for column in schema if column.name not in (EVENT, TIME, CASE_LEN)], _pieces(spark, path)
+    parsed = pieces.withColumn("event", _attributes_in(F.regexp_extract("value", f"(?s){_EVENT_TAG}(.*)", 1)))
+    name, time = F.col("event")[_NAME], _in_utc(F.col("event")[_TIMESTAMP])
+    events = _within_blocks(parsed.withColumns({EVENT: name, TIME: time, "trace": _opened_trace(of_trace)}))
+    placed = join_counted(events, *checkpoint_counting(_open_traces(pieces, of_trace)), ["file", "block"], "left")
+    continued = placed.withColumns({
+        "position": F.expr("position + IF(trace IS NULL, n_before, 0)"), "trace": F.coalesce("trace", "open")
+    })
+    case_id, *attributes = (f"trace.{quoted(column.name)}" for column in of_trace)
+    return continued.select(case_id, "position", EVENT, TIME, *attributes)

@@ -1,6 +1,7 @@
 """A larger table gets more tasks, not larger ones, and its rows are shuffled few times."""
 
 from datetime import datetime, timedelta
+from xml.etree import ElementTree
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -69,3 +70,20 @@ def test_a_log_is_read_in_small_splits_and_the_session_stays_as_it_is(spark, lon
     log = read_log(spark, f"{long_dir}/saved_*.parquet")
     assert log.rdd.getNumPartitions() >= N_ROWS // TASK_ROWS and log.count() == N_ROWS
     assert log.sparkSession is spark and spark.conf.getAll == settings
+
+
+def rows_shuffled(loads: list[tuple[int, int]]) -> int:
+    return sum(from_shuffles for _, from_shuffles in loads)
+
+
+def test_an_xes_export_and_its_import_shuffle_the_log_once(spark, long_dir, small_tasks):
+    loads = checked_loads(spark, logs.export_log_as_xes, long_dir)
+    assert rows_shuffled(loads) < 1.2 * N_ROWS
+    assert max(from_shuffles for _, from_shuffles in loads) < 2.5 * TASK_ROWS
+
+
+def test_a_heavy_trace_is_whole_in_a_well_formed_file(spark, long_dir, small_tasks, tmp_path):
+    logs.export_log_as_xes(spark, long_dir, str(tmp_path))
+    parts = map(ElementTree.parse, tmp_path.glob("log.xes/*.xes"))
+    lengths = [len(trace.findall("{*}event")) for part in parts for trace in part.iterfind("{*}trace")]
+    assert sorted(lengths) == [58] * 450 + [2998]
