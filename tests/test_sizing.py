@@ -23,6 +23,7 @@ BOUNDED_QUERIES = [
     logs.repair_saved_log,
     logs.split_log_by_threshold,
     steps.threshold_report,
+    logs.split_log_by_own_type,
 ]
 
 
