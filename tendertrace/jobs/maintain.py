@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tendertrace.columns import CASE, CASE_LEN, EVENT, quoted
 from tendertrace.config import Config
 from tendertrace.functions.text import DIGEST_TYPE
-from tendertrace.operators.cases import join_cases, rows_of_cases
+from tendertrace.operators.cases import distinct_rows, join_cases, rows_of_cases
 from tendertrace.operators.extraction import DATE_TEXT, SOURCE_DIGEST, assemble_log, candidate_events
 from tendertrace.operators.filters import union_all
 from tendertrace.operators.skew import spread_join
@@ -36,7 +36,7 @@ class LogStore:
 
     def start_from(self, log: DataFrame) -> None:
         """Make a log's distinct rows the whole store."""
-        self.table.replace(log.distinct().withColumn("origin", F.lit(KEPT)), self.table.version + 1)
+        self.table.replace(distinct_rows(log).withColumn("origin", F.lit(KEPT)), self.table.version + 1)
 
     def merge(self, update: DataFrame) -> dict[str, int]:
         """Replace or add the update's cases whole; return how many cases were kept, replaced and added."""

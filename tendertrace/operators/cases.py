@@ -23,7 +23,7 @@ from tendertrace.operators.ordered import (
     position,
     scan_computed,
 )
-from tendertrace.operators.skew import HeavyKeys, find_heavy_keys, spread_join
+from tendertrace.operators.skew import HeavyKeys, find_heavy_keys, hash_of_row, spread_distinct, spread_join
 from tendertrace.procurement import LIFECYCLE
 from tendertrace.workspace import checkpoint
 
@@ -38,6 +38,15 @@ def distinct_events(log: DataFrame) -> DataFrame:
     return event_columns(log).distinct()
 
 
+def heavy_cases(log: DataFrame) -> HeavyKeys:
+    return find_heavy_keys(log, [CASE], [F.col(TIME), hash_of_row(log)])
+
+
+def distinct_rows(log: DataFrame) -> DataFrame:
+    """A log without its repeated rows."""
+    return spread_distinct(log, heavy_cases(log))
+
+
 def order_of_rows(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> Order:
     """The order within a case in which only repeated rows tie: by event, then by all other columns."""
     return row_order(lifecycle, [name for name in log.columns if name not in (CASE, EVENT, TIME)])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tendertrace.columns import quoted
 from tendertrace.functions.ordering import Order, sort_key
 from tendertrace.functions.text import to_exact_json
-from tendertrace.sizing import shuffle_partitions, tasks_for
+from tendertrace.sizing import deal, shuffle_partitions, tasks_for
 
 HEAVY_ROWS_SETTING = "spark.tendertrace.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
@@ -33,7 +33,7 @@ def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
 
 
-def _hash_of_row(rows: DataFrame) -> Column:
+def hash_of_row(rows: DataFrame) -> Column:
     """A number made of all columns. Spark does not hash maps, so those go in as JSON."""
     return F.xxhash64(*(F.to_json(quoted(name)) if "map<" in kind else quoted(name) for name, kind in rows.dtypes))
 
@@ -151,6 +151,25 @@ def find_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> HeavyKeys
     return replace(heavy, cuts=list(dict.fromkeys(cuts)))
 
 
+def _lane_of_row(rows: DataFrame, heavy: HeavyKeys) -> Column:
+    return F.pmod(hash_of_row(rows), heavy.slices_of_row()).cast("int")
+
+
+def spread_distinct(rows: DataFrame, heavy: HeavyKeys, summed: Sequence[str] = ()) -> DataFrame:
+    """Merge equal rows; the ``summed`` columns are added up and not compared.
+
+    The rows of a light key stay together, so they compress far better than after a shuffle by all columns. Those of
+    a heavy key are dealt into lanes. Masses of one row get the plain aggregation, which shrinks them before they move.
+    """
+    if not heavy.has_copies:
+        lanes = {_LANE: _lane_of_row(rows.drop(*summed), heavy)} if heavy else {}
+        rows = deal(rows.withColumns(lanes), heavy.n_tasks, *heavy.keys, *lanes)
+    if not summed:
+        return rows.distinct().drop(_LANE)
+    equal_rows = rows.groupBy(*map(quoted, rows.drop(*summed).columns))
+    return equal_rows.agg(*(F.sum(name).alias(name) for name in summed)).drop(_LANE)
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -158,6 +177,7 @@ def spread_join(
     how: str = "inner",
     heavy: HeavyKeys | None = None,
     distinct: bool = False,
+    short_rows: bool = False,
 ) -> DataFrame:
     """Join rows to a table with few rows per key, as an inner, left, semi or anti join.
 
@@ -165,16 +185,19 @@ def spread_join(
     alike, and the key's lookup rows are copied into each lane. Pass ``heavy`` if the keys are
     known, or cheaper to find in an ancestor of ``rows``. Spark still chooses the join algorithm.
     ``distinct`` drops repeated rows within the join's own shuffle, or before it if there are masses of them.
+    For ``short_rows``, such as a log's, that shuffle is sized by their number and not by their bytes.
     """
     heavy = find_heavy_keys(rows, keys) if heavy is None else heavy
     columns = rows.columns
     if distinct and heavy.has_copies:
         rows, distinct = rows.distinct(), False
     if heavy:
-        lanes = heavy.slices_of_row()
-        rows = rows.withColumn(_LANE, F.pmod(_hash_of_row(rows), lanes).cast("int"))
-        lookup = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    joined = rows.join(lookup, [*keys, _LANE] if heavy else [*keys], how)
+        keys, rows = [*keys, _LANE], rows.withColumn(_LANE, _lane_of_row(rows, heavy))
+        lookup = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), heavy.slices_of_row() - 1)))
+    if short_rows and heavy.n_tasks:
+        # The rows follow the lookup's partitions, or stay where they are if it is broadcast.
+        lookup = deal(lookup, max(heavy.n_tasks, shuffle_partitions(rows.sparkSession)), *keys)
+    joined = rows.join(lookup, list(keys), how)
     joined = (joined.distinct() if distinct else joined).drop(_LANE)
     return joined.selectExpr(*map(quoted, dict.fromkeys(columns + joined.columns)))
 

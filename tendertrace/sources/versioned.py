@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tendertrace.columns import quoted
 from tendertrace.operators.skew import spread_join
+from tendertrace.sizing import read_parquet
 from tendertrace.sources import files
 
 MAX_CHANGE_FOLDERS = 32
@@ -136,7 +137,7 @@ class VersionedTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = StructType(list(self.schema)).add(_LIVE, "boolean").add(VERSION, "long").add(_CLUSTER, "integer")
-        return self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in folders))
+        return read_parquet(self.spark, *(f"{self.path}/{name}" for name in folders), schema=stored)
 
     def _current(self, folders: Sequence[str], wanted: str = "true") -> DataFrame:
         """The rows and tombstones of some folders that no newer one among them replaces."""
@@ -145,7 +146,7 @@ class VersionedTable:
             return rows
         # Only the changes are aggregated, so the oldest and largest folder joins a small table.
         newest = self._scan(folders[:-1]).where(wanted).groupBy(*self.key).agg(F.max(VERSION).alias(_NEWEST))
-        joined = spread_join(rows, newest, self.key, "left")
+        joined = spread_join(rows, newest, self.key, "left", short_rows=True)
         return joined.where(f"{_NEWEST} IS NULL OR {VERSION} = {_NEWEST}").drop(_NEWEST)
 
     def _live(self, rows: DataFrame, version: int) -> DataFrame:

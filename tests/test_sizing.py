@@ -17,6 +17,10 @@ from tests.comparing import assert_same_table, run_sql, task_loads
 from tests.made_up import SCHEMAS, trace_rows
 
 N_ROWS, TASK_ROWS = 30_000, 1000
+SELECTED = {
+    "anno_pubblicazione": "2020", "settore": "SETTORI ORDINARI", "cod_tipo_scelta_contraente": "1",
+    "cod_modalita_realizzazione": "1",
+}
 DEFINITIONS = sql_definitions()
 BOUNDED_QUERIES = [
     steps.fill_case_attributes,
@@ -37,6 +41,8 @@ def long_dir(tmp_path_factory) -> str:
         names = [NOTICE] + [AWARD] * n_awards + [CONTRACT_END] * (length - n_awards - 3)
         rows = trace_rows(case, names, start, **{TYPE: "WSU"[number % 3], AMOUNT: number * 2e4, REGION: "LAZIO"})
         tables["saved_log"] += [*rows, rows[1], rows[2] | {AMOUNT: None}]
+        tables["tender_notice"].append({"cig": case, "data_pubblicazione": str(start), **SELECTED})
+        tables["testing"] += [{"cig": case, "data_cert_collaudo": str(row["event_timestamp"])} for row in rows[1:]]
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), folder / f"{name}.parquet", row_group_size=250)
     return str(folder)
@@ -88,3 +94,11 @@ def test_a_heavy_trace_is_whole_in_a_well_formed_file(spark, long_dir, small_tas
     parts = map(ElementTree.parse, tmp_path.glob("log.xes/*.xes"))
     lengths = [len(trace.findall("{*}event")) for part in parts for trace in part.iterfind("{*}trace")]
     assert sorted(lengths) == [58] * 450 + [2998]
+
+
+def test_a_store_keeps_each_ordinary_case_in_one_file(spark, long_dir, small_tasks, plain_shuffles, tmp_path):
+    merged = logs.upsert_log_cases(spark, long_dir, str(tmp_path))
+    assert_same_table(merged, run_sql(DEFINITIONS["upsert_log_cases"], long_dir))
+    parts = [pq.read_table(part)["case_id"].to_pylist() for part in tmp_path.glob("*-full/part-*")]
+    assert sum(len(set(part) - {"case000"}) for part in parts) == 450
+    assert max(map(len, parts)) < 3 * TASK_ROWS
