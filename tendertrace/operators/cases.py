@@ -116,7 +116,7 @@ def first_values(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFr
 
 def join_cases(rows: DataFrame, cases: DataFrame, how: str = "inner") -> DataFrame:
     """Join the distinct rows of a log to a table with one row per case."""
-    return spread_join(rows, cases, [CASE], how, find_heavy_keys(rows, [CASE], [F.col(TIME)]), distinct=True)
+    return spread_join(rows, cases, [CASE], how, heavy_cases(rows), distinct=True, short_rows=True)
 
 
 def restrict_to_cases(log: DataFrame, cases: DataFrame) -> DataFrame:
@@ -126,8 +126,9 @@ def restrict_to_cases(log: DataFrame, cases: DataFrame) -> DataFrame:
 
 def rows_of_cases(log: DataFrame, cases: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """``restrict_to_cases`` for a caller that drops repeated rows itself; only masses of them go here."""
-    heavy = find_heavy_keys(log, [CASE], [F.col(TIME)]) if heavy is None else heavy
-    return spread_join(log, cases.select(CASE).distinct(), [CASE], "left_semi", heavy, distinct=heavy.has_copies)
+    heavy = heavy_cases(log) if heavy is None else heavy
+    named = cases.select(CASE).distinct()
+    return spread_join(log, named, [CASE], "left_semi", heavy, distinct=heavy.has_copies, short_rows=True)
 
 
 def attach_case_bounds(log: DataFrame) -> DataFrame:

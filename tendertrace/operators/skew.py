@@ -194,7 +194,9 @@ def spread_join(
     if heavy:
         keys, rows = [*keys, _LANE], rows.withColumn(_LANE, _lane_of_row(rows, heavy))
         lookup = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), heavy.slices_of_row() - 1)))
-    if short_rows and heavy.n_tasks:
+    if short_rows and heavy.n_tasks and distinct:
+        rows, distinct = deal(rows, heavy.n_tasks, *keys).distinct(), False
+    elif short_rows and heavy.n_tasks:
         # The rows follow the lookup's partitions, or stay where they are if it is broadcast.
         lookup = deal(lookup, max(heavy.n_tasks, shuffle_partitions(rows.sparkSession)), *keys)
     joined = rows.join(lookup, list(keys), how)

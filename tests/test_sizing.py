@@ -28,6 +28,7 @@ BOUNDED_QUERIES = [
     logs.split_log_by_threshold,
     steps.threshold_report,
     logs.split_log_by_own_type,
+    steps.cases_starting_with,
 ]
 
 
