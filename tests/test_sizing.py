@@ -29,6 +29,7 @@ BOUNDED_QUERIES = [
     steps.threshold_report,
     logs.split_log_by_own_type,
     steps.cases_starting_with,
+    logs.filter_cases_in_period,
 ]
 
 
