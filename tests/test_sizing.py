@@ -30,6 +30,7 @@ BOUNDED_QUERIES = [
     logs.split_log_by_own_type,
     steps.cases_starting_with,
     logs.filter_cases_in_period,
+    steps.attach_case_bounds,
 ]
 
 
