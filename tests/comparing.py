@@ -54,6 +54,18 @@ def read_parts(folder: str | Path) -> list[dict[str, str]]:
     return [row for text in texts for row in csv.DictReader(text, delimiter=";")]
 
 
+@contextmanager
+def rows_sent(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that afterwards holds, for each stage run meanwhile, how many rows it wrote to a shuffle."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        with suppress(Py4JJavaError):
+            counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 @contextmanager
 def rows_read(spark: SparkSession) -> Iterator[list[int]]:
     """Gives a list that afterwards holds, for each stage run meanwhile, how many rows it read from files."""

@@ -13,7 +13,7 @@ from tendertrace.plans.definitions import sql_definitions
 from tendertrace.procurement import AMOUNT, AWARD, CONTRACT_END, NOTICE, REGION, TYPE
 from tendertrace.sizing import TASK_ROWS_SETTING
 from tendertrace.sources.logs import read_log
-from tests.comparing import assert_same_table, run_sql, task_loads
+from tests.comparing import assert_same_table, rows_sent, run_sql, task_loads
 from tests.made_up import SCHEMAS, trace_rows
 
 N_ROWS, TASK_ROWS = 30_000, 1000
@@ -105,3 +105,9 @@ def test_a_store_keeps_each_ordinary_case_in_one_file(spark, long_dir, small_tas
     parts = [pq.read_table(part)["case_id"].to_pylist() for part in tmp_path.glob("*-full/part-*")]
     assert sum(len(set(part) - {"case000"}) for part in parts) == 450
     assert max(map(len, parts)) < 3 * TASK_ROWS
+
+
+def test_a_numbered_export_shuffles_the_log_once(spark, long_dir, small_tasks):
+    with rows_sent(spark) as sent:
+        checked_loads(spark, logs.export_sorted_log, long_dir)
+    assert N_ROWS <= sum(sent) < 1.2 * N_ROWS
