@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertrace.columns import CASE, EVENT, TIME, literals
-from tendertrace.mining.maps import FROM, TO, marked_steps
+from tendertrace.mining.maps import FROM, TO, steps_per_case
 from tendertrace.operators.cases import scan_events
 from tendertrace.operators.ordered import Measure, overall, position, running_count, scan_computed
 from tendertrace.operators.skew import join_counted
@@ -93,8 +93,7 @@ def surprise_scores(log: DataFrame, top_percent: float = 1, lifecycle: Sequence[
 
     The ``top_percent`` most surprising cases are flagged. Ties go to the smaller case id.
     """
-    per_case = marked_steps(log, lifecycle).groupBy(CASE, F.struct(FROM, TO).alias("step")).agg(F.count("*").alias("n"))
-    per_case, counts = checkpoint_tallying(per_case, cases=F.isnull(f"step.{FROM}"))
+    per_case, counts = checkpoint_tallying(steps_per_case(log, lifecycle), cases=F.isnull(f"step.{FROM}"))
     n_outcomes = F.size(F.collect_set(f"step.{TO}").over(Window.partitionBy())) + 1
     n_leaving = F.sum("n").over(Window.partitionBy(f"step.{FROM}"))
     costs, n_costs = checkpoint_counting(

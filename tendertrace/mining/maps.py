@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from tendertrace.columns import CASE, EVENT, TIME
 from tendertrace.functions.dates import days_between
 from tendertrace.functions.ordering import event_order, sort_key
-from tendertrace.operators.cases import END, START, distinct_events, scan_events, time_bounds
+from tendertrace.operators.cases import (
+    END,
+    START,
+    cases_in_order,
+    distinct_events,
+    event_columns,
+    scan_events,
+    time_bounds,
+)
 from tendertrace.operators.filters import union_all
 from tendertrace.operators.linear import solve_sparse
 from tendertrace.operators.ordered import following, group_size, overall, position, previous, scan_computed
@@ -34,6 +42,15 @@ def marked_steps(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFr
     return events.selectExpr(CASE, "after", into_and_out).where(f"{TO} IS NOT NULL OR after IS NULL").drop("after")
 
 
+def steps_per_case(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
+    """The number ``n`` of times that each case takes each ``step`` of ``marked_steps``."""
+    into = F.struct(F.col("before").alias(FROM), F.col(EVENT).alias(TO))
+    out = F.struct(F.col(EVENT).alias(FROM), F.col("after").alias(TO))
+    steps = F.when(F.isnull("after"), F.array(into, out)).when(F.isnotnull(EVENT), F.array(into))
+    neighbours = {"before": previous(EVENT), "after": following(EVENT)}
+    return cases_in_order(log, lifecycle).tally(event_columns(log), neighbours, steps).withColumnRenamed("item", "step")
+
+
 def summarize_activities(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFrame:
     """Per activity: its events and cases, and how often it starts a case, ends one or recurs within one."""
     per_case = distinct_events(log).groupBy(CASE, EVENT).agg(F.count("*").alias("n"), *time_bounds())

@@ -179,12 +179,20 @@ class OrderedGroups:
 
     def scan(self, rows: DataFrame, measures: Mapping[str, Measure], distinct: bool = False) -> DataFrame:
         """Add one column per measure. ``distinct`` first drops repeated rows; keys and order must cover all columns."""
-        sliced = self._sliced(rows, distinct)
-        arranged = self._arranged(sliced, distinct)
-        scanned = arranged.select("*", *(each.within(self._window).alias(name) for name, each in measures.items()))
-        if self.heavy and measures:
-            scanned = self._with_other_slices(scanned, sliced, measures, distinct)
-        return scanned.drop(_SLICE, *self._computed_order)
+        return self._scanned(rows, measures, distinct).drop(_SLICE, *self._computed_order)
+
+    def tally(self, rows: DataFrame, measures: Mapping[str, Measure], items: Column) -> DataFrame:
+        """Per group and ``item``: the number ``n`` of times that the arrays ``items`` of its distinct rows hold it.
+
+        ``items`` may use the measures. Each slice is counted where it was sorted, so only counts move again.
+        """
+        scanned = self._scanned(rows, measures, distinct=True)
+        listed = scanned.select(*self._slice_keys, F.explode(items).alias("item"))
+        counts = listed.groupBy(*self._slice_keys, "item").agg(F.count("*").alias("n"))
+        if _SLICE not in self._slice_keys:
+            return counts
+        by = [*self.keys, "item"]
+        return deal(counts, self.heavy.n_tasks, *by).groupBy(*by).agg(F.sum("n").alias("n"))
 
     def fold(
         self,
@@ -279,6 +287,12 @@ class OrderedGroups:
         leads_its_ties = F.rank().over(self._window) == F.row_number().over(self._window)
         return arranged.withColumn("_leads", leads_its_ties).where("_leads").drop("_leads")
 
+    def _scanned(self, rows: DataFrame, measures: Mapping[str, Measure], distinct: bool) -> DataFrame:
+        sliced = self._sliced(rows, distinct)
+        arranged = self._arranged(sliced, distinct)
+        scanned = arranged.select("*", *(each.within(self._window).alias(name) for name, each in measures.items()))
+        return self._with_other_slices(scanned, sliced, measures, distinct) if self.heavy and measures else scanned
+
     def _with_other_slices(
         self, scanned: DataFrame, sliced: DataFrame, measures: Mapping[str, Measure], distinct: bool
     ) -> DataFrame:

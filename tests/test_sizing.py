@@ -7,8 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tendertrace.mining.maps import FROM, TO, marked_steps, steps_per_case
 from tendertrace.operators.skew import HEAVY_ROWS_SETTING
-from tendertrace.plans import logs, steps
+from tendertrace.plans import logs, mining, steps
 from tendertrace.plans.definitions import sql_definitions
 from tendertrace.procurement import AMOUNT, AWARD, CONTRACT_END, NOTICE, REGION, TYPE
 from tendertrace.sizing import TASK_ROWS_SETTING
@@ -111,3 +112,12 @@ def test_a_numbered_export_shuffles_the_log_once(spark, long_dir, small_tasks):
     with rows_sent(spark) as sent:
         checked_loads(spark, logs.export_sorted_log, long_dir)
     assert N_ROWS <= sum(sent) < 1.2 * N_ROWS
+
+
+def test_steps_are_counted_and_scored_in_small_tasks(spark, long_dir, small_tasks):
+    with task_loads(spark) as loads:
+        assert mining.score_unusual_cases(spark, long_dir).toArrow().num_rows == 451
+    assert max(map(sum, loads)) < 3 * TASK_ROWS
+    log = read_log(spark, f"{long_dir}/saved_log.parquet")
+    counted = steps_per_case(log).selectExpr("case_id", "step.*", "n AS count")
+    assert_same_table(counted, marked_steps(log).groupBy("case_id", FROM, TO).count())
