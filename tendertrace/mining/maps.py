@@ -170,8 +170,10 @@ def yearly_drift(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFr
 
     A link is a pair of neighbouring activities, counted once per case so that no long case dominates.
     """
-    events = scan_events(log, {FROM: previous(EVENT), "start_year": overall(F.min, F.year(TIME))}, lifecycle)
-    pairs = events.groupBy("start_year", FROM, EVENT).agg(F.count_distinct(CASE).alias("n"))
+    measures = {FROM: previous(EVENT), "start_year": overall(F.min, F.year(TIME))}
+    pair = F.struct("start_year", FROM, EVENT)
+    per_case = cases_in_order(log, lifecycle).tally(event_columns(log), measures, F.array(pair))
+    pairs = per_case.groupBy("item").agg(F.count(CASE).alias("n")).select("item.*", "n")
     year = Window.partitionBy("start_year")
     earlier_years = Window.orderBy("start_year").rangeBetween(Window.unboundedPreceding, -1)
     same_pair = Window.partitionBy(FROM, EVENT).orderBy("start_year")

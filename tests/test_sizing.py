@@ -32,6 +32,7 @@ BOUNDED_QUERIES = [
     steps.cases_starting_with,
     logs.filter_cases_in_period,
     steps.attach_case_bounds,
+    mining.process_drift_by_year,
 ]
 
 
