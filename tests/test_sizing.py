@@ -33,6 +33,7 @@ BOUNDED_QUERIES = [
     logs.filter_cases_in_period,
     steps.attach_case_bounds,
     mining.process_drift_by_year,
+    steps.sort_log,
 ]
 
 
