@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tendertrace.config import Config
 from tendertrace.functions.missing import missing_as_null, nan_as_null
 from tendertrace.procurement import PROCUREMENT
+from tendertrace.sizing import read_parquet
 from tendertrace.sources import files
 from tendertrace.sources.delimited import apply_types, read_delimited, stream_delimited
 from tendertrace.sources.logs import is_parquet, read_id_list, read_log
@@ -70,7 +71,7 @@ class Catalog:
         path = self.path(name)
         files.require_whole(self.spark, path)
         if is_parquet(path):
-            return missing_as_null(self.spark.read.parquet(path))
+            return missing_as_null(read_parquet(self.spark, path))
         return read_delimited(self.spark, path, self.config.text)
 
     def load(self, name: str, exclude: Sequence[str] = ()) -> DataFrame:

@@ -34,6 +34,7 @@ BOUNDED_QUERIES = [
     steps.attach_case_bounds,
     mining.process_drift_by_year,
     steps.sort_log,
+    steps.cohort_semi_join,
 ]
 
 
