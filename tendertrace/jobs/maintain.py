@@ -10,17 +10,20 @@ from pyspark.sql.types import StructType
 from tendertrace.columns import CASE, CASE_LEN, EVENT, quoted
 from tendertrace.config import Config
 from tendertrace.functions.text import DIGEST_TYPE
-from tendertrace.operators.cases import distinct_rows, join_cases, rows_of_cases
+from tendertrace.operators.cases import distinct_rows, heavy_cases, join_cases, rows_of_cases
 from tendertrace.operators.extraction import DATE_TEXT, SOURCE_DIGEST, assemble_log, candidate_events
 from tendertrace.operators.filters import union_all
-from tendertrace.operators.skew import spread_join
+from tendertrace.operators.skew import find_heavy_keys, fits_broadcast, spread_distinct, spread_join
 from tendertrace.procurement import PROCUREMENT
+from tendertrace.sizing import tasks_for
 from tendertrace.sources.schemas import log_schema
 from tendertrace.sources.versioned import VERSION, VersionedTable, hash_cluster
-from tendertrace.workspace import checkpoint, checkpoint_tallying
+from tendertrace.workspace import checkpoint, checkpoint_counting, checkpoint_tallying
 
 KEPT, REPLACED, ADDED = "kept", "replaced", "added"
 
+_IDENTITY = [CASE, EVENT, SOURCE_DIGEST]
+
 logger = logging.getLogger(__name__)
 
 
@@ -63,6 +66,7 @@ class IncrementalLog:
         schema = log_schema(config)
         extracted = StructType([column for column in schema if column.name != CASE_LEN])
         extracted.add(SOURCE_DIGEST, DIGEST_TYPE).add(DATE_TEXT, "string")
+        self.spark = spark
         self.config = config
         self.events = VersionedTable(spark, f"{path}/events", extracted, cluster=hash_cluster(CASE))
         self.log = VersionedTable(spark, f"{path}/log", schema, key=[CASE], cluster=hash_cluster(CASE))
@@ -70,9 +74,24 @@ class IncrementalLog:
     def read(self) -> DataFrame:
         return self.log.read()
 
-    def _unseen(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        delivered = checkpoint(union_all([self.events.empty(), candidate_events(tables, self.config)]).distinct())
-        return delivered.join(self.events.read(near=delivered), [CASE, EVENT, SOURCE_DIGEST], "left_anti")
+    def _unseen(self, delivered: DataFrame) -> DataFrame:
+        """The delivered events that are not stored. Hashes are matched first, so that few whole rows have to be."""
+        stored = self.events.read(near=delivered).select(*_IDENTITY)
+        hashed = F.xxhash64(*_IDENTITY).alias("_hash")
+        shared, n_shared = checkpoint_counting(stored.select(hashed).join(delivered.select(hashed), "_hash", "semi"))
+        if not fits_broadcast(n_shared):
+            return spread_join(delivered, stored, _IDENTITY, "left_anti", short_rows=True)
+        suspects = stored.select("*", hashed).join(F.broadcast(shared), "_hash", "left_semi")
+        return delivered.join(F.broadcast(suspects), _IDENTITY, "left_anti")
+
+    def _store_events(self, tables: Mapping[str, DataFrame], version: int) -> None:
+        candidates = union_all([self.events.empty(), candidate_events(tables, self.config)])
+        delivered, n_rows = checkpoint_counting(candidates)
+        if find_heavy_keys(delivered, _IDENTITY, n_rows=n_rows):
+            # Masses of one row must shrink before they move. Other repeats are dropped as they are stored.
+            delivered, n_rows = checkpoint_counting(delivered.distinct())
+        unseen = self._unseen(delivered) if version else delivered
+        self.events.change(unseen, version, n_tasks=tasks_for(self.spark, n_rows), distinct=True)
 
     def deliver(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Store the new rows of any of the tables and rebuild their cases; return ``compare_logs`` of the effect.
@@ -81,17 +100,21 @@ class IncrementalLog:
         Only the clusters of the named cases are read, until the caller asks the result for the unchanged ones.
         """
         version, built = self.events.version + 1, self.log.version
-        self.events.change(self._unseen(tables), version)
+        self._store_events(tables, version)
         if built < 0:
-            self.log.replace(assemble_log(self.events.read(), self.config.log), version)
+            events = self.events.read()
+            self.log.replace(assemble_log(events, self.config.log), version, tasks_for(self.spark, events.count()))
             return compare_logs(self.log.empty(), self.log.read(version))
 
-        named = checkpoint(self.events.written_after(built).select(CASE).distinct())
-        events = checkpoint(rows_of_cases(self.events.read(near=named), named))
-        self.log.change(assemble_log(events, self.config.log), version, cleared=named)
-        before = spread_join(self.log.read(built, near=named), named, [CASE], "left_semi")
+        named, n_named = checkpoint_counting(self.events.written_after(built).select(CASE).distinct())
+        events, n_events = checkpoint_counting(rows_of_cases(self.events.read(near=named), named))
+        self.log.change(assemble_log(events, self.config.log), version, named, tasks_for(self.spark, n_events))
+        before = self.log.read(built, near=named)
+        # Few cases are picked before the comparison's shuffle. Many are picked after it, which spares another one.
+        if fits_broadcast(n_named):
+            before = before.join(F.broadcast(named), CASE, "left_semi")
+        rebuilt = compare_logs(before, self.log.written_after(built)).join(named, CASE)
         others = self.log.read(built).groupBy(CASE).count().join(named, CASE, "left_anti")
-        rebuilt = compare_logs(before, self.log.written_after(built))
         return rebuilt.union(others.select(CASE, F.lit("unchanged"), "count", "count"))
 
 
@@ -99,7 +122,7 @@ def compare_logs(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per case: whether it was added, removed, changed or left unchanged, with its rows before and after."""
     columns = list(map(quoted, before.columns))
     sides = before.selectExpr(*columns, "1 AS _old", "0 AS _new").union(after.selectExpr(*columns, "0", "1"))
-    rows = sides.groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    rows = spread_distinct(sides, heavy_cases(sides), summed=["_old", "_new"])
     change = (
         F.when(F.sum("_old") == 0, "added")
         .when(F.sum("_new") == 0, "removed")

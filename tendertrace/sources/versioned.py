@@ -84,17 +84,27 @@ class VersionedTable:
         later = [name for name in self._names() if _versions_in(name)[0] > version and name.endswith(_CHANGES)]
         return self._scan(list(filter(self._is_complete, later))).where(_LIVE).select(*map(quoted, self.schema.names))
 
-    def replace(self, rows: DataFrame, version: int) -> None:
+    def replace(self, rows: DataFrame, version: int, n_tasks: int | None = None) -> None:
         """Make these rows the whole table."""
-        self._write(self._live(rows, version), version, _FULL)
+        self._write(self._live(rows, version), version, _FULL, n_tasks)
 
-    def change(self, rows: DataFrame, version: int, cleared: DataFrame | None = None) -> None:
-        """Upsert or append rows. Keys in ``cleared`` lose their old rows even if they get no new ones."""
+    def change(
+        self,
+        rows: DataFrame,
+        version: int,
+        cleared: DataFrame | None = None,
+        n_tasks: int | None = None,
+        distinct: bool = False,
+    ) -> None:
+        """Upsert or append rows. Keys in ``cleared`` lose their old rows even if they get no new ones.
+
+        ``n_tasks`` sizes the shuffle that clusters the rows, and ``distinct`` drops repeated ones within it.
+        """
         changes = self._live(rows, version)
         if cleared is not None:
             tombstones = cleared.selectExpr(*self.key, f"false AS {_LIVE}", f"{version}L AS {VERSION}")
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._write(changes, version, _CHANGES)
+        self._write(changes, version, _CHANGES, n_tasks, distinct)
         if len(folders := self._folders(version)) > MAX_CHANGE_FOLDERS:
             self._merge_newest(folders, version)
 
@@ -153,11 +163,17 @@ class VersionedTable:
         typed = (F.col(quoted(column.name)).cast(column.dataType) for column in self.schema)
         return rows.select(*typed, F.lit(True).alias(_LIVE), F.lit(version).cast("bigint").alias(VERSION))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(
+        self, rows: DataFrame, version: int, kind: str, n_tasks: int | None = None, distinct: bool = False
+    ) -> None:
         folder = f"{self.path}/{version:012d}-{kind}"
         if self.cluster is not None:
-            clustered = rows.withColumn(_CLUSTER, self.cluster.cast("int"))
-            within_cluster = F.xxhash64(*map(quoted, self.schema.names))
-            rows = clustered.repartitionByRange(_CLUSTER, within_cluster).sortWithinPartitions(_CLUSTER)
+            place = {_CLUSTER: self.cluster.cast("int"), "_within_cluster": F.xxhash64(*map(quoted, self.schema.names))}
+            rows = rows.withColumns(place)
+            rows = rows.repartitionByRange(n_tasks, *place) if n_tasks else rows.repartitionByRange(*place)
+        if distinct:
+            rows = rows.distinct()
+        if self.cluster is not None:
+            rows = rows.drop("_within_cluster").sortWithinPartitions(_CLUSTER)
         if not files.is_complete(self.spark, folder):
             files.write_parquet(rows, folder)

@@ -7,12 +7,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tendertrace.jobs.maintain import IncrementalLog
 from tendertrace.mining.maps import FROM, TO, marked_steps, steps_per_case
+from tendertrace.operators import skew
 from tendertrace.operators.skew import HEAVY_ROWS_SETTING
 from tendertrace.plans import logs, mining, steps
 from tendertrace.plans.definitions import sql_definitions
 from tendertrace.procurement import AMOUNT, AWARD, CONTRACT_END, NOTICE, REGION, TYPE
 from tendertrace.sizing import TASK_ROWS_SETTING
+from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.logs import read_log
 from tests.comparing import assert_same_table, rows_sent, run_sql, task_loads
 from tests.made_up import SCHEMAS, trace_rows
@@ -124,3 +127,18 @@ def test_steps_are_counted_and_scored_in_small_tasks(spark, long_dir, small_task
     log = read_log(spark, f"{long_dir}/saved_log.parquet")
     counted = steps_per_case(log).selectExpr("case_id", "step.*", "n AS count")
     assert_same_table(counted, marked_steps(log).groupBy("case_id", FROM, TO).count())
+
+
+def test_a_delivery_is_stored_in_one_shuffle_and_a_large_repeat_adds_nothing(
+    spark, long_dir, small_tasks, tmp_path, monkeypatch
+):
+    store, tables = IncrementalLog(spark, str(tmp_path)), Catalog(spark, long_dir).mapped_tables()
+    expected = run_sql(DEFINITIONS["build_event_log"], long_dir)
+    with rows_sent(spark) as sent:
+        store.deliver(tables | {"tender_notice": tables["tender_notice"].union(tables["tender_notice"])})
+    # One shuffle each stores the events, assembles the log and stores that.
+    assert sum(sent) < 3.5 * expected.num_rows
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert [row.change for row in store.deliver(tables).collect()] == ["unchanged"] * 451
+    assert store.events.read().count() == expected.num_rows
+    assert_same_table(store.read(), expected)
