@@ -87,7 +87,7 @@ def case_id_sink(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved log without its repeated rows."""
-    return Catalog(spark, data_dir).log().distinct()
+    return cases.distinct_rows(Catalog(spark, data_dir).log())
 
 
 def sort_log(spark: SparkSession, data_dir: str) -> DataFrame:

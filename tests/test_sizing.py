@@ -38,6 +38,7 @@ BOUNDED_QUERIES = [
     mining.process_drift_by_year,
     steps.sort_log,
     steps.cohort_semi_join,
+    steps.dedup_rows,
 ]
 
 
