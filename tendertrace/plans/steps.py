@@ -137,7 +137,7 @@ def case_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_scope(spark: SparkSession, data_dir: str, regions: Sequence[str] = PROCUREMENT.regions) -> DataFrame:
     """The log's distinct rows whose region is spelled exactly as one of a list, by default the threshold split's."""
-    return thresholds.in_regions(Catalog(spark, data_dir).log(), regions).distinct()
+    return cases.distinct_rows(thresholds.in_regions(Catalog(spark, data_dir).log(), regions))
 
 
 def threshold_split(spark: SparkSession, data_dir: str, threshold: float = 215000) -> DataFrame:

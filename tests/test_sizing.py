@@ -39,6 +39,7 @@ BOUNDED_QUERIES = [
     steps.sort_log,
     steps.cohort_semi_join,
     steps.dedup_rows,
+    steps.region_scope,
 ]
 
 
