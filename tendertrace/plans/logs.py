@@ -112,7 +112,7 @@ def repair_saved_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's first five distinct rows in case order, with its shape."""
     log = Catalog(spark, data_dir).log()
-    return preview(log.distinct(), [CASE, *cases.order_of_rows(log)])
+    return preview(cases.distinct_rows(log), [CASE, *cases.order_of_rows(log)])
 
 
 def log_region_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ BOUNDED_QUERIES = [
     steps.cohort_semi_join,
     steps.dedup_rows,
     steps.region_scope,
+    logs.preview_log,
 ]
 
 
