@@ -41,6 +41,7 @@ BOUNDED_QUERIES = [
     steps.dedup_rows,
     steps.region_scope,
     logs.preview_log,
+    steps.threshold_split,
 ]
 
 
