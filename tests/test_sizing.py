@@ -62,6 +62,22 @@ def long_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+def write_log(folder, rows: list[dict]) -> str:
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS["saved_log"]), folder / "saved_log.parquet", row_group_size=250)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def many_cases_dir(tmp_path_factory) -> str:
+    """A log made up for the test: nine tasks' worth of short cases, and one long case."""
+    rows = []
+    for number, n_awards in enumerate([3000] + [1] * 9000):
+        start, names = datetime(2019, 9, 1) + timedelta(hours=2 * number), [NOTICE, *[AWARD] * n_awards, CONTRACT_END]
+        attributes = {TYPE: "WSU"[number % 3], AMOUNT: number * 1e3, REGION: "LAZIO"}
+        rows += trace_rows(f"case{number:04d}", names, start, **attributes)
+    return write_log(tmp_path_factory.mktemp("many"), rows + rows[::100])
+
+
 @pytest.fixture
 def small_tasks(spark):
     settings = {TASK_ROWS_SETTING: TASK_ROWS, HEAVY_ROWS_SETTING: TASK_ROWS, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -86,6 +102,11 @@ def test_no_task_gets_much_more_than_its_share_of_rows(spark, long_dir, small_ta
     assert max(map(sum, checked_loads(spark, query, long_dir))) < 3 * TASK_ROWS
 
 
+@pytest.mark.parametrize("query", [steps.threshold_report])
+def test_more_cases_get_more_tasks(spark, many_cases_dir, small_tasks, query):
+    assert max(map(sum, checked_loads(spark, query, many_cases_dir))) < 3 * TASK_ROWS
+
+
 def test_a_log_is_read_in_small_splits_and_the_session_stays_as_it_is(spark, long_dir, small_tasks):
     settings = spark.conf.getAll
     log = read_log(spark, f"{long_dir}/saved_*.parquet")
