@@ -261,9 +261,9 @@ class OrderedGroups:
 
     def _sliced(self, rows: DataFrame, distinct: bool) -> DataFrame:
         """Number each row's slice, where it needs one: the cuts at or before it, counted by binary search."""
-        if distinct and self.heavy.has_copies:
+        if distinct:
             # Masses of one row must shrink before they move. Other repeats are dropped once they are sorted.
-            rows = rows.distinct()
+            rows = self.heavy.thinned(rows)
         if _SLICE not in self._slice_keys:
             return rows
         needs_slice = F.lit(True) if self.sorts_table else self.heavy.contain_row()
@@ -297,7 +297,7 @@ class OrderedGroups:
         self, scanned: DataFrame, sliced: DataFrame, measures: Mapping[str, Measure], distinct: bool
     ) -> DataFrame:
         heavy_rows = sliced.where(self.heavy.contain_row())
-        if distinct and not self.heavy.has_copies and any(each.counts_repeats for each in measures.values()):
+        if distinct and any(each.counts_repeats for each in measures.values()):
             # Where all rows are heavy this is the scan's own shuffle, which Spark reuses.
             heavy_rows = self._arranged(heavy_rows, distinct=True)
         slices_in_order = Window.partitionBy(*self.keys).orderBy(_SLICE)

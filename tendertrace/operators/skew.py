@@ -43,26 +43,41 @@ def place_of_row(keys: Sequence[str], order: Order) -> Column:
     return sort_key([*map(F.col, keys), *order])
 
 
+def _hash_of_place(keys: Sequence[str], order: Order) -> Column:
+    return F.xxhash64(F.expr(_hash_sql(keys)), sort_key(order)) if order else F.expr(_hash_sql(keys))
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """The heavy keys of a table, with points that cut them into slices of similar size.
 
     ``slices`` maps a heavy key's hash to the number of slices it deserves, and ``cuts`` holds the
     sorted points, each as the JSON of a ``place_of_row`` in the order ``cut_by``. Both come from
-    ``sample_size`` rows at most, whatever the table's size. ``has_copies`` says that some rows tie too
-    often for a cut to part them. ``n_tasks`` is ``tasks_for`` the size that the sample suggests.
+    ``sample_size`` rows at most, whatever the table's size. ``crowded`` holds the hashes of the places where rows
+    tie too often for a cut to part them. ``n_tasks`` is ``tasks_for`` the size that the sample suggests.
     """
 
     keys: Sequence[str]
     slices: Mapping[int, int] = field(default_factory=dict)
     cuts: Sequence[str] = ()
     cut_by: Order = ()
-    has_copies: bool = False
+    crowded: Sequence[int] = ()
     n_tasks: int | None = None
 
     def __bool__(self) -> bool:
         return bool(self.slices)
 
+    @property
+    def has_copies(self) -> bool:
+        return bool(self.crowded)
+
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """Shrink masses of one row before they move. All other rows, repeats included, stay where they are."""
+        if not self.crowded:
+            return rows
+        is_crowded = _hash_of_place(self.keys, self.cut_by).isin(*self.crowded)
+        return rows.where(~is_crowded).union(rows.where(is_crowded).distinct())
+
     def contain_row(self) -> Column:
         return F.expr(f"{_hash_sql(self.keys)} IN ({', '.join(f'{key}L' for key in self.slices)})")
 
@@ -91,8 +106,8 @@ def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order, partition
     place = place_of_row(keys, order) if order else start_of_key
     return (
         rows.sample(_sampling_rate(rows), seed=1)
-        .select(F.expr(_hash_sql(keys)), place, to_exact_json(start_of_key), F.rand(2))
-        .toDF("key", "place", "start_of_key", "draw")
+        .select(F.expr(_hash_sql(keys)), place, _hash_of_place(keys, order), to_exact_json(start_of_key), F.rand(2))
+        .toDF("key", "place", "place_hash", "start_of_key", "draw")
         .repartition(partitions // _PARTITIONS_PER_MERGER + 1, "draw")
         .orderBy("draw")
         .limit(sample_size(partitions))
@@ -118,8 +133,9 @@ def _examine_by(rows: DataFrame, keys: Sequence[str], cut_by: Order) -> tuple[li
     sample, n_tasks = _sample_and_tasks(rows, keys, cut_by)
     hits = Counter(row.key for row in sample)
     slices = {key: count // _HITS_PER_SLICE for key, count in hits.items() if count >= _HITS_OF_HEAVY_KEY}
-    cuts = [row.place for row in sample[_HITS_PER_SLICE::_HITS_PER_SLICE] if row.key in slices]
-    return sample, HeavyKeys(keys, slices, cuts, cut_by, has_copies=len(set(cuts)) < len(cuts), n_tasks=n_tasks)
+    at_cuts = [row for row in sample[_HITS_PER_SLICE::_HITS_PER_SLICE] if row.key in slices]
+    crowded = [place for place, count in Counter(row.place_hash for row in at_cuts).items() if count > 1]
+    return sample, HeavyKeys(keys, slices, [row.place for row in at_cuts], cut_by, crowded, n_tasks)
 
 
 def _examine(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[list[Row], HeavyKeys]:

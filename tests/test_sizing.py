@@ -43,6 +43,10 @@ BOUNDED_QUERIES = [
     logs.preview_log,
     steps.threshold_split,
 ]
+FLOODED_QUERIES = [
+    logs.split_log_by_own_type,
+    steps.threshold_report,
+]
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +82,13 @@ def many_cases_dir(tmp_path_factory) -> str:
     return write_log(tmp_path_factory.mktemp("many"), rows + rows[::100])
 
 
+@pytest.fixture(scope="module")
+def flooded_dir(tmp_path_factory, long_dir) -> str:
+    """The long log, with masses of one row of its long case and of one row of a short case."""
+    rows = pq.read_table(f"{long_dir}/saved_log.parquet").to_pylist()
+    return write_log(tmp_path_factory.mktemp("flooded"), rows + [rows[2], rows[-1]] * 4 * TASK_ROWS)
+
+
 @pytest.fixture
 def small_tasks(spark):
     settings = {TASK_ROWS_SETTING: TASK_ROWS, HEAVY_ROWS_SETTING: TASK_ROWS, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -107,6 +118,11 @@ def test_more_cases_get_more_tasks(spark, many_cases_dir, small_tasks, query):
     assert max(map(sum, checked_loads(spark, query, many_cases_dir))) < 3 * TASK_ROWS
 
 
+@pytest.mark.parametrize("query", FLOODED_QUERIES)
+def test_masses_of_one_row_leave_all_tasks_small(spark, flooded_dir, small_tasks, query):
+    assert max(map(sum, checked_loads(spark, query, flooded_dir))) < 3 * TASK_ROWS
+
+
 def test_a_log_is_read_in_small_splits_and_the_session_stays_as_it_is(spark, long_dir, small_tasks):
     settings = spark.conf.getAll
     log = read_log(spark, f"{long_dir}/saved_*.parquet")
