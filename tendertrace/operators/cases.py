@@ -156,11 +156,11 @@ def cases_with_endpoints(
 def cases_in_period(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """All events of the cases that were running at some time from ``start`` up to, not including, ``end``."""
     opens, closes = moment(start), moment(end)
-    running = case_bounds(log).where((F.col(START) < closes) & (F.col(END) >= opens))
-    contained = running.select(CASE, ((F.col(START) >= opens) & (F.col(END) < closes)).alias("case_contained"))
+    events = scan_events(log.where(F.isnotnull(CASE)), bounds_measures())
+    running = events.where((F.col(START) < closes) & (F.col(END) >= opens))
+    contained = (F.col(START) >= opens) & (F.col(END) < closes)
     in_period = (F.col(TIME) >= opens) & (F.col(TIME) < closes)
-    events = join_cases(event_columns(log), contained)
-    return events.select(CASE, EVENT, TIME, in_period.alias("in_period"), "case_contained")
+    return running.select(CASE, EVENT, TIME, in_period.alias("in_period"), contained.alias("case_contained"))
 
 
 def sample_cases(log: DataFrame, stratify_by: str, one_in: int) -> DataFrame:

@@ -46,6 +46,7 @@ BOUNDED_QUERIES = [
 FLOODED_QUERIES = [
     logs.split_log_by_own_type,
     steps.threshold_report,
+    logs.filter_cases_in_period,
 ]
 
 
@@ -113,7 +114,7 @@ def test_no_task_gets_much_more_than_its_share_of_rows(spark, long_dir, small_ta
     assert max(map(sum, checked_loads(spark, query, long_dir))) < 3 * TASK_ROWS
 
 
-@pytest.mark.parametrize("query", [steps.threshold_report])
+@pytest.mark.parametrize("query", [steps.threshold_report, logs.filter_cases_in_period])
 def test_more_cases_get_more_tasks(spark, many_cases_dir, small_tasks, query):
     assert max(map(sum, checked_loads(spark, query, many_cases_dir))) < 3 * TASK_ROWS
 
