@@ -133,7 +133,9 @@ def rows_of_cases(log: DataFrame, cases: DataFrame, heavy: HeavyKeys | None = No
 
 def attach_case_bounds(log: DataFrame) -> DataFrame:
     """The log's distinct rows, each with its case's earliest and latest time."""
-    return join_cases(log, case_bounds(log))
+    rows = log.where(F.isnotnull(CASE))
+    order = [F.col(TIME), *(name for name in log.columns if name not in (CASE, TIME))]
+    return OrderedGroups.of(rows, [CASE], order).scan(rows, bounds_measures(), distinct=True)
 
 
 def endpoints_are(log: DataFrame, first: str | None, last: str | None, lifecycle: Sequence[str]) -> DataFrame:

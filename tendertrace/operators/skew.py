@@ -218,13 +218,13 @@ def spread_join(
     The rows of a heavy key are dealt into lanes by their own content, so a retried task deals them
     alike, and the key's lookup rows are copied into each lane. Pass ``heavy`` if the keys are
     known, or cheaper to find in an ancestor of ``rows``. Spark still chooses the join algorithm.
-    ``distinct`` drops repeated rows within the join's own shuffle, or before it if there are masses of them.
+    ``distinct`` drops repeated rows within the join's own shuffle; only masses of one row shrink before it.
     For ``short_rows``, such as a log's, that shuffle is sized by their number and not by their bytes.
     """
     heavy = find_heavy_keys(rows, keys) if heavy is None else heavy
     columns = rows.columns
-    if distinct and heavy.has_copies:
-        rows, distinct = rows.distinct(), False
+    if distinct:
+        rows = heavy.thinned(rows)
     if heavy:
         keys, rows = [*keys, _LANE], rows.withColumn(_LANE, _lane_of_row(rows, heavy))
         lookup = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), heavy.slices_of_row() - 1)))

@@ -47,6 +47,8 @@ FLOODED_QUERIES = [
     logs.split_log_by_own_type,
     steps.threshold_report,
     logs.filter_cases_in_period,
+    steps.attach_case_bounds,
+    steps.cases_starting_with,
 ]
 
 
@@ -114,7 +116,7 @@ def test_no_task_gets_much_more_than_its_share_of_rows(spark, long_dir, small_ta
     assert max(map(sum, checked_loads(spark, query, long_dir))) < 3 * TASK_ROWS
 
 
-@pytest.mark.parametrize("query", [steps.threshold_report, logs.filter_cases_in_period])
+@pytest.mark.parametrize("query", [steps.threshold_report, logs.filter_cases_in_period, steps.attach_case_bounds])
 def test_more_cases_get_more_tasks(spark, many_cases_dir, small_tasks, query):
     assert max(map(sum, checked_loads(spark, query, many_cases_dir))) < 3 * TASK_ROWS
 
