@@ -181,12 +181,16 @@ def _rejoined(lines: DataFrame, syntax: Syntax) -> DataFrame:
 def read_records(spark: SparkSession, parts: Sequence[Part], syntax: Syntax) -> DataFrame:
     """Each ``record`` of a table but its headers, with its ``file``.
 
-    A first scan checks whether every line is a record and only the headers look like headers. If so, the
-    lines are the answer, and they are neither shuffled nor copied.
+    A first scan checks for each file whether every line is a record and only its header looks like one. If so,
+    its lines are the answer, and they are neither shuffled nor copied.
     """
     lines = _lines(spark, parts)
     record = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
     like_header = record.isin(*{part.header for part in parts})
-    found = lines.agg(F.count_if(syntax.ends_inside(F.col("value"), False)), F.count_if(like_header)).first()
-    records = lines.where(~like_header) if tuple(found) == (0, len(parts)) else _rejoined(lines, syntax)
+    is_plain = (F.count_if(syntax.ends_inside(F.col("value"), False)) == 0) & (F.count_if(like_header) == 1)
+    tangled = [row.file for row in lines.groupBy("file").agg(is_plain.alias("plain")).where("NOT plain").collect()]
+    records = lines.where(~like_header)
+    if tangled:
+        is_tangled = F.col("file").isin(tangled)
+        records = records.where(~is_tangled).select("file", "value").union(_rejoined(lines.where(is_tangled), syntax))
     return records.select("file", record.alias("record")).where("record != ''")

@@ -164,6 +164,22 @@ def test_a_numbered_export_shuffles_the_log_once(spark, long_dir, small_tasks):
     assert N_ROWS <= sum(sent) < 1.2 * N_ROWS
 
 
+def test_masses_of_one_row_cost_an_export_no_second_shuffle(spark, flooded_dir, small_tasks):
+    with rows_sent(spark) as sent:
+        checked_loads(spark, logs.export_sorted_log, flooded_dir)
+    assert sum(sent) < 1.2 * N_ROWS
+
+
+def test_a_line_break_in_an_export_shuffles_only_its_own_file_again(spark, long_dir, small_tasks, tmp_path):
+    rows = pq.read_table(f"{long_dir}/saved_log.parquet").to_pylist()
+    # The broken region is made up for the test.
+    folder = write_log(tmp_path, [*rows, rows[-1] | {REGION: 'LA\n"ZIO"'}])
+    with rows_sent(spark) as sent:
+        exported = logs.export_sorted_log(spark, folder, str(tmp_path / "città 100%")).toArrow()
+    assert_same_table(exported, run_sql(DEFINITIONS["export_sorted_log"], folder))
+    assert sum(sent) < 1.2 * N_ROWS
+
+
 def test_steps_are_counted_and_scored_in_small_tasks(spark, long_dir, small_tasks):
     with task_loads(spark) as loads:
         assert mining.score_unusual_cases(spark, long_dir).toArrow().num_rows == 451
