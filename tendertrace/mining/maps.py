@@ -172,8 +172,12 @@ def yearly_drift(log: DataFrame, lifecycle: Sequence[str] = LIFECYCLE) -> DataFr
     """
     measures = {FROM: previous(EVENT), "start_year": overall(F.min, F.year(TIME))}
     pair = F.struct("start_year", FROM, EVENT)
-    per_case = cases_in_order(log, lifecycle).tally(event_columns(log), measures, F.array(pair))
-    pairs = per_case.groupBy("item").agg(F.count(CASE).alias("n")).select("item.*", "n")
+    cases = cases_in_order(log, lifecycle)
+    per_slice = cases.tally_slices(event_columns(log), measures, F.array(pair))
+    # Only a heavy case can show a link in several slices, so all others are added up before they move.
+    heavy_case = F.when(cases.heavy.contain_row() if cases.heavy else F.lit(False), F.col(CASE))
+    counts = per_slice.groupBy("item", heavy_case.alias("heavy_case")).agg(F.count(CASE).alias("n"))
+    pairs = counts.groupBy("item").agg(F.expr("sum(IF(heavy_case IS NULL, n, 1)) AS n")).select("item.*", "n")
     year = Window.partitionBy("start_year")
     earlier_years = Window.orderBy("start_year").rangeBetween(Window.unboundedPreceding, -1)
     same_pair = Window.partitionBy(FROM, EVENT).orderBy("start_year")

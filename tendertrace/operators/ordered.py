@@ -181,14 +181,18 @@ class OrderedGroups:
         """Add one column per measure. ``distinct`` first drops repeated rows; keys and order must cover all columns."""
         return self._scanned(rows, measures, distinct).drop(_SLICE, *self._computed_order)
 
+    def tally_slices(self, rows: DataFrame, measures: Mapping[str, Measure], items: Column) -> DataFrame:
+        """``tally`` without its second shuffle: a heavy group has a count for each of its slices."""
+        scanned = self._scanned(rows, measures, distinct=True)
+        listed = scanned.select(*self._slice_keys, F.explode(items).alias("item"))
+        return listed.groupBy(*self._slice_keys, "item").agg(F.count("*").alias("n"))
+
     def tally(self, rows: DataFrame, measures: Mapping[str, Measure], items: Column) -> DataFrame:
         """Per group and ``item``: the number ``n`` of times that the arrays ``items`` of its distinct rows hold it.
 
         ``items`` may use the measures. Each slice is counted where it was sorted, so only counts move again.
         """
-        scanned = self._scanned(rows, measures, distinct=True)
-        listed = scanned.select(*self._slice_keys, F.explode(items).alias("item"))
-        counts = listed.groupBy(*self._slice_keys, "item").agg(F.count("*").alias("n"))
+        counts = self.tally_slices(rows, measures, items)
         if _SLICE not in self._slice_keys:
             return counts
         by = [*self.keys, "item"]

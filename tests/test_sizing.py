@@ -49,6 +49,7 @@ FLOODED_QUERIES = [
     logs.filter_cases_in_period,
     steps.attach_case_bounds,
     steps.cases_starting_with,
+    mining.process_drift_by_year,
 ]
 
 
@@ -180,6 +181,12 @@ def test_a_line_break_in_an_export_shuffles_only_its_own_file_again(spark, long_
     assert sum(sent) < 1.2 * N_ROWS
 
 
+def test_the_links_of_ordinary_cases_are_added_up_before_they_move(spark, many_cases_dir, small_tasks):
+    with rows_sent(spark) as sent:
+        checked_loads(spark, mining.process_drift_by_year, many_cases_dir)
+    assert sum(sent) < 1.2 * N_ROWS
+
+
 def test_steps_are_counted_and_scored_in_small_tasks(spark, long_dir, small_tasks):
     with task_loads(spark) as loads:
         assert mining.score_unusual_cases(spark, long_dir).toArrow().num_rows == 451
