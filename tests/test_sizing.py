@@ -50,6 +50,8 @@ FLOODED_QUERIES = [
     steps.attach_case_bounds,
     steps.cases_starting_with,
     mining.process_drift_by_year,
+    steps.sort_log,
+    steps.case_length,
 ]
 
 
