@@ -47,6 +47,13 @@ def _hash_of_place(keys: Sequence[str], order: Order) -> Column:
     return F.xxhash64(F.expr(_hash_sql(keys)), sort_key(order)) if order else F.expr(_hash_sql(keys))
 
 
+def _merged(rows: DataFrame, summed: Sequence[str]) -> DataFrame:
+    if not summed:
+        return rows.distinct()
+    equal_rows = rows.groupBy(*map(quoted, rows.drop(*summed).columns))
+    return equal_rows.agg(*(F.sum(name).alias(name) for name in summed))
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """The heavy keys of a table, with points that cut them into slices of similar size.
@@ -71,12 +78,12 @@ class HeavyKeys:
     def has_copies(self) -> bool:
         return bool(self.crowded)
 
-    def thinned(self, rows: DataFrame) -> DataFrame:
-        """Shrink masses of one row before they move. All other rows, repeats included, stay where they are."""
+    def thinned(self, rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+        """Shrink masses of one row, adding up their ``summed`` columns. Other rows, repeats included, do not move."""
         if not self.crowded:
             return rows
         is_crowded = _hash_of_place(self.keys, self.cut_by).isin(*self.crowded)
-        return rows.where(~is_crowded).union(rows.where(is_crowded).distinct())
+        return rows.where(~is_crowded).unionByName(_merged(rows.where(is_crowded), summed))
 
     def contain_row(self) -> Column:
         return F.expr(f"{_hash_sql(self.keys)} IN ({', '.join(f'{key}L' for key in self.slices)})")
@@ -175,15 +182,11 @@ def spread_distinct(rows: DataFrame, heavy: HeavyKeys, summed: Sequence[str] = (
     """Merge equal rows; the ``summed`` columns are added up and not compared.
 
     The rows of a light key stay together, so they compress far better than after a shuffle by all columns. Those of
-    a heavy key are dealt into lanes. Masses of one row get the plain aggregation, which shrinks them before they move.
+    a heavy key are dealt into lanes. Masses of one row shrink before they move.
     """
-    if not heavy.has_copies:
-        lanes = {_LANE: _lane_of_row(rows.drop(*summed), heavy)} if heavy else {}
-        rows = deal(rows.withColumns(lanes), heavy.n_tasks, *heavy.keys, *lanes)
-    if not summed:
-        return rows.distinct().drop(_LANE)
-    equal_rows = rows.groupBy(*map(quoted, rows.drop(*summed).columns))
-    return equal_rows.agg(*(F.sum(name).alias(name) for name in summed)).drop(_LANE)
+    rows = heavy.thinned(rows, summed)
+    lanes = {_LANE: _lane_of_row(rows.drop(*summed), heavy)} if heavy else {}
+    return _merged(deal(rows.withColumns(lanes), heavy.n_tasks, *heavy.keys, *lanes), summed).drop(_LANE)
 
 
 def spread_extremes(

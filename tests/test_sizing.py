@@ -10,6 +10,7 @@ import pytest
 from tendertrace.jobs.maintain import IncrementalLog
 from tendertrace.mining.maps import FROM, TO, marked_steps, steps_per_case
 from tendertrace.operators import skew
+from tendertrace.operators.cases import heavy_cases
 from tendertrace.operators.skew import HEAVY_ROWS_SETTING
 from tendertrace.plans import logs, mining, steps
 from tendertrace.plans.definitions import sql_definitions
@@ -52,6 +53,7 @@ FLOODED_QUERIES = [
     mining.process_drift_by_year,
     steps.sort_log,
     steps.case_length,
+    steps.threshold_split,
 ]
 
 
@@ -129,6 +131,14 @@ def test_masses_of_one_row_leave_all_tasks_small(spark, flooded_dir, small_tasks
     assert max(map(sum, checked_loads(spark, query, flooded_dir))) < 3 * TASK_ROWS
 
 
+def test_masses_of_one_row_keep_their_sums(spark, flooded_dir, small_tasks):
+    log = read_log(spark, f"{flooded_dir}/saved_log.parquet")
+    ones = log.selectExpr("1L AS count", "*")
+    heavy = heavy_cases(ones)
+    assert heavy.has_copies
+    assert_same_table(skew.spread_distinct(ones, heavy, summed=["count"]), log.groupBy(*log.columns).count())
+
+
 def test_a_log_is_read_in_small_splits_and_the_session_stays_as_it_is(spark, long_dir, small_tasks):
     settings = spark.conf.getAll
     log = read_log(spark, f"{long_dir}/saved_*.parquet")
