@@ -4,6 +4,7 @@ One umbrella tender can hold a third of a log. A sample of bounded size finds su
 decides how rows are spread over tasks: results are exact and complete whatever it finds.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tendertrace.columns import quoted
 from tendertrace.functions.ordering import Order, sort_key
 from tendertrace.functions.text import to_exact_json
-from tendertrace.sizing import deal, shuffle_partitions, tasks_for
+from tendertrace.sizing import deal, shuffle_partitions, task_rows, tasks_for, unbuffered_partitions
 
 HEAVY_ROWS_SETTING = "spark.tendertrace.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
@@ -115,6 +116,7 @@ def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order, partition
         rows.sample(_sampling_rate(rows), seed=1)
         .select(F.expr(_hash_sql(keys)), place, _hash_of_place(keys, order), to_exact_json(start_of_key), F.rand(2))
         .toDF("key", "place", "place_hash", "start_of_key", "draw")
+        .withColumn("split", F.spark_partition_id())
         .repartition(partitions // _PARTITIONS_PER_MERGER + 1, "draw")
         .orderBy("draw")
         .limit(sample_size(partitions))
@@ -124,6 +126,11 @@ def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order, partition
     )
 
 
+def _rows_per_hit(rows: DataFrame, sample: Sequence[Row]) -> float:
+    """About how many rows of the table each row of a large sample stands for."""
+    return 1 / max(row.draw for row in sample) / _sampling_rate(rows)
+
+
 def _sample_and_tasks(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[list[Row], int | None]:
     """A sample and the tasks that the table needs. If they outnumber the partitions, it is sampled again for them."""
     partitions = shuffle_partitions(rows.sparkSession)
@@ -165,11 +172,24 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Order = (), n_r
     return _examine(rows, keys, order)[1]
 
 
+def _hits_per_range(rows: DataFrame, sample: Sequence[Row], n_tasks: int | None) -> int:
+    """Ranges of a task's share at most, unless wider ones spare a reading task from gathering even more rows.
+
+    A Parquet row group is never divided, so one split can hold the shares of many tasks.
+    """
+    spark = rows.sparkSession
+    narrow = max(_HITS_PER_SLICE, len(sample) // max(2 * shuffle_partitions(spark), n_tasks or 0))
+    unbuffered = math.ceil(len(sample) / unbuffered_partitions(spark))
+    largest_split = max(Counter(row.split for row in sample).values(), default=0)
+    if narrow < unbuffered < largest_split and largest_split * _rows_per_hit(rows, sample) > 2 * task_rows(spark):
+        return unbuffered
+    return narrow
+
+
 def find_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> HeavyKeys:
     """``find_heavy_keys`` with cuts that divide the whole table evenly. Only heavy keys are cut through."""
     sample, heavy = _examine(rows, keys, order)
-    n_ranges = max(2 * shuffle_partitions(rows.sparkSession), heavy.n_tasks or 0)
-    stride = max(_HITS_PER_SLICE, len(sample) // n_ranges)
+    stride = _hits_per_range(rows, sample, heavy.n_tasks)
     cuts = (row.place if row.key in heavy.slices else row.start_of_key for row in sample[stride::stride])
     return replace(heavy, cuts=list(dict.fromkeys(cuts)))
 

@@ -24,10 +24,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def unbuffered_partitions(spark: SparkSession) -> int:
+    """Into at most so many partitions a task writes each row as it comes. For more, it first gathers all its rows."""
+    return max(1, int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")))
+
+
 def tasks_for(spark: SparkSession, n_rows: float) -> int | None:
     """The tasks that so many rows need, or ``None`` if one for each core will do and Spark may choose."""
     partitions = shuffle_partitions(spark)
-    n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    n_tasks = math.ceil(n_rows / task_rows(spark))
     if n_tasks <= min(partitions, spark.sparkContext.defaultParallelism):
         return None
     return min(n_tasks, max(partitions, _AMPLE_TASKS))

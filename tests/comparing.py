@@ -94,6 +94,19 @@ def task_loads(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
                 loads.append((metrics.inputMetrics().recordsRead(), metrics.shuffleReadMetrics().recordsRead()))
 
 
+@contextmanager
+def memory_of_reads(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that afterwards holds, for each stage that read files meanwhile, the bytes its tasks held."""
+    context, held = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield held
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        with suppress(Py4JJavaError):
+            if (attempt := context.statusStore().lastStageAttempt(stage)).inputRecords():
+                held.append(attempt.peakExecutionMemory())
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     placed = rows.select(F.spark_partition_id().alias("partition"), *rows.columns).toArrow()
     sizes = np.bincount(placed["partition"])

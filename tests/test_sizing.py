@@ -18,7 +18,7 @@ from tendertrace.procurement import AMOUNT, AWARD, CONTRACT_END, NOTICE, REGION,
 from tendertrace.sizing import TASK_ROWS_SETTING
 from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.logs import read_log
-from tests.comparing import assert_same_table, rows_sent, run_sql, task_loads
+from tests.comparing import assert_same_table, memory_of_reads, rows_sent, run_sql, task_loads
 from tests.made_up import SCHEMAS, trace_rows
 
 N_ROWS, TASK_ROWS = 30_000, 1000
@@ -146,6 +146,28 @@ def test_a_log_is_read_in_small_splits_and_the_session_stays_as_it_is(spark, lon
     assert log.sparkSession is spark and spark.conf.getAll == settings
 
 
+def test_a_sort_does_not_gather_a_large_row_group_in_the_task_that_reads_it(spark, long_dir, small_tasks, tmp_path):
+    pq.write_table(pq.read_table(f"{long_dir}/saved_log.parquet"), tmp_path / "saved_log.parquet", N_ROWS)
+    share = N_ROWS // 250
+    spark.conf.set(TASK_ROWS_SETTING, share)
+    spark.conf.set(HEAVY_ROWS_SETTING, share)
+    numbered = steps.sort_log(spark, str(tmp_path))
+    with memory_of_reads(spark) as held, task_loads(spark) as loads:
+        rows = numbered.toArrow()
+    assert max(held) == 0
+    assert max(from_shuffles for _, from_shuffles in loads) < 3 * share
+    assert rows["position"].to_pylist() == list(range(1, rows.num_rows + 1))
+    assert_same_table(rows, run_sql(DEFINITIONS["sort_log"], tmp_path))
+
+
+@pytest.mark.parametrize("n_splits, share", [(170, 120), (400, 30)], ids=["near a share", "smaller than a wide range"])
+def test_small_splits_keep_a_range_for_each_task(spark, small_tasks, n_splits, share):
+    spark.conf.set(TASK_ROWS_SETTING, share)
+    spark.conf.set(HEAVY_ROWS_SETTING, 1)
+    ranges = skew.find_ranges(spark.range(N_ROWS, numPartitions=n_splits), [], ["id"])
+    assert len(ranges.cuts) + 1 >= ranges.n_tasks > 0.9 * N_ROWS / share
+
+
 def rows_shuffled(loads: list[tuple[int, int]]) -> int:
     return sum(from_shuffles for _, from_shuffles in loads)
 
