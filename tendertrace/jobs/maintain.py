@@ -31,7 +31,8 @@ class LogStore:
     """A log into which newer logs are merged. ``origin`` tells what the latest merge did with each case."""
 
     def __init__(self, spark: SparkSession, path: str, config: Config = PROCUREMENT):
-        self.table = VersionedTable(spark, path, log_schema(config).add("origin", "string"), key=[CASE])
+        schema = log_schema(config).add("origin", "string")
+        self.table = VersionedTable(spark, path, schema, key=[CASE], replacing=F.col("origin") == REPLACED)
 
     def read(self) -> DataFrame:
         origin = F.when(F.col(VERSION) == self.table.version, F.col("origin")).otherwise(KEPT)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tendertrace.columns import quoted
-from tendertrace.operators.skew import spread_join
+from tendertrace.operators.skew import fits_broadcast, spread_join
 from tendertrace.sizing import read_parquet
 from tendertrace.sources import files
+from tendertrace.workspace import checkpoint_counting
 
 MAX_CHANGE_FOLDERS = 32
 VERSION = "_version"
@@ -43,6 +44,9 @@ class VersionedTable:
 
     Rows are stored in the order of ``cluster``, a number with a bounded range that follows from the key if
     there is one. Parquet's own statistics then let a read of a few clusters skip all the others.
+
+    ``replacing`` is a condition that every changed row meets unless its key is new to the table. A read
+    looks for outdated rows of those keys only.
     """
 
     def __init__(
@@ -52,12 +56,14 @@ class VersionedTable:
         schema: StructType | str,
         key: Sequence[str] = (),
         cluster: Column | None = None,
+        replacing: Column | str = "true",
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.cluster = cluster
+        self.replacing = replacing
 
     @property
     def version(self) -> int:
@@ -151,13 +157,18 @@ class VersionedTable:
 
     def _current(self, folders: Sequence[str], wanted: str = "true") -> DataFrame:
         """The rows and tombstones of some folders that no newer one among them replaces."""
-        rows = self._scan(folders).where(wanted)
         if not self.key or len(folders) < 2:
-            return rows
+            return self._scan(folders).where(wanted)
+        latest, older, changes = (self._scan(some).where(wanted) for some in (folders[:1], folders[1:], folders[:-1]))
         # Only the changes are aggregated, so the oldest and largest folder joins a small table.
-        newest = self._scan(folders[:-1]).where(wanted).groupBy(*self.key).agg(F.max(VERSION).alias(_NEWEST))
-        joined = spread_join(rows, newest, self.key, "left", short_rows=True)
-        return joined.where(f"{_NEWEST} IS NULL OR {VERSION} = {_NEWEST}").drop(_NEWEST)
+        newest, n_keys = checkpoint_counting(
+            changes.where(self.replacing).groupBy(*self.key).agg(F.max(VERSION).alias(_NEWEST))
+        )
+        if fits_broadcast(n_keys):
+            joined = older.join(F.broadcast(newest), self.key, "left")
+        else:
+            joined = spread_join(older, newest, self.key, "left", short_rows=True)
+        return latest.unionByName(joined.where(f"{_NEWEST} IS NULL OR {VERSION} = {_NEWEST}").drop(_NEWEST))
 
     def _live(self, rows: DataFrame, version: int) -> DataFrame:
         typed = (F.col(quoted(column.name)).cast(column.dataType) for column in self.schema)

@@ -5,15 +5,17 @@ import pytest
 from tendertrace.config import parse_config
 from tendertrace.jobs.exchange import export_log
 from tendertrace.jobs.maintain import IncrementalLog, LogStore, compare_logs
+from tendertrace.operators import skew
 from tendertrace.operators.cases import cases_with_endpoints, repair_log
 from tendertrace.operators.filters import union_all
 from tendertrace.plans.definitions import sql_definitions
 from tendertrace.plans.logs import build_event_log, split_log_by_threshold
 from tendertrace.procurement import PROCUREMENT
+from tendertrace.sources import versioned
 from tendertrace.sources.catalog import Catalog
 from tendertrace.sources.schemas import SOURCE_SCHEMAS
 from tendertrace.workspace import checkpoint
-from tests.comparing import assert_same_table, read_parts, rows_of, rows_read, run_sql
+from tests.comparing import assert_same_table, read_parts, rows_of, rows_read, rows_sent, run_sql
 from tests.made_up import as_log, odd_tables, trace_rows, write_tables
 
 
@@ -33,6 +35,38 @@ def test_a_merge_replaces_cases_whole_and_can_be_repeated(spark, tmp_path):
     assert rows_of(origins.groupBy("origin").count()) == [("added", 1), ("kept", 3)]
 
 
+def test_a_merged_log_is_read_once_and_only_its_replaced_cases_are_shuffled(
+    spark, tmp_path, plain_shuffles, monkeypatch
+):
+    store, added = LogStore(spark, str(tmp_path)), [row for case in range(200) for row in trace_rows(f"new{case}", "A")]
+    store.start_from(as_log(spark, trace_rows("old", "AB" * 500) + trace_rows("both", "ABC")))
+    store.merge(as_log(spark, trace_rows("both", "X") + added))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    with rows_read(spark) as scanned, rows_sent(spark) as sent:
+        assert store.read().toArrow().num_rows == 1201
+    assert sum(scanned) < 1500 and sum(sent) == 1
+
+    # With too many replaced cases to broadcast, the rows of the latest merge still stay where they are.
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    with rows_sent(spark) as sent:
+        assert store.read().toArrow().num_rows == 1201
+    assert sum(sent) < 1100
+
+
+@pytest.mark.parametrize("most_broadcast", [0, skew.MAX_BROADCAST_ROWS])
+def test_merges_keep_stored_rows_without_a_case_and_survive_compaction(spark, tmp_path, monkeypatch, most_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 3)
+    store = LogStore(spark, str(tmp_path))
+    store.start_from(as_log(spark, trace_rows(None, "A") * 2 + trace_rows("", "A") + trace_rows("old", "A")))
+    store.merge(as_log(spark, trace_rows(None, "B") + trace_rows("", "B") + trace_rows("new", "B")))
+    store.merge(as_log(spark, trace_rows("new", "C") * 2))
+    expected = {(None, "A"), ("", "B"), ("new", "C"), ("old", "A")}
+    assert rows_of(store.read().select("case_id", "event_name")) == sorted(expected, key=repr)
+    store.merge(as_log(spark, []))
+    assert rows_of(store.read().select("case_id", "event_name")) == sorted(expected, key=repr)
+
+
 def test_deliveries_add_up_to_a_full_build_despite_stops_and_repeats(spark, odd_dir, tmp_path, monkeypatch):
     rng, tables = random.Random(1), odd_tables(seed=1)
 
