refresh_log_incrementally: build each delivery's log once

Symptom: Each delivery ran the log's windows twice and shuffled the result again only to store it by cluster. It also joined new events to their own case ids and reread the stored log and events for counts.
Evidence: On 3.3 million source rows the two window stages each ran twice (1.4 and 2.8 million rows), since the range shuffle samples its input; the query read 26,028,534 rows in 13 scans and 64 stages.
Fix: The log is sorted by cluster in the shuffle that assembles it and is stored as it comes. Only earlier events are matched against the named cases, and a first or a large delivery lists its changes without a further scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2598 -> 2265 s, shuffle 7.18 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.49 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 9932 -> 7556 s, shuffle 42.95 -> 32.97 GB, spill 0.00 -> 0.00 GB, read 24.32 -> 21.29 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 2647 -> 2340 s, shuffle 7.17 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.47 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -94,6 +94,28 @@ class IncrementalLog:
         unseen = self._unseen(delivered) if version else delivered
         self.events.change(unseen, version, n_tasks=tasks_for(self.spark, n_rows), distinct=True)
 
+    def _assembled(self, events: DataFrame) -> DataFrame:
+        """The log of some events, sorted as it is stored."""
+        return assemble_log(events, self.config.log, self.log.cluster)
+
+    def _effect(self, built: int, named: DataFrame, n_named: int) -> DataFrame:
+        """``compare_logs`` of the version ``built`` and the newest, which differ only in the ``named`` cases.
+
+        Few cases are picked before the comparison's shuffle. Many are picked after it, which spares another scan.
+        """
+        after = self.log.written_after(built)
+        if fits_broadcast(n_named):
+            before = self.log.read(built, near=named).join(F.broadcast(named), CASE, "left_semi")
+            others = self.log.read(built).groupBy(CASE).count().join(named, CASE, "left_anti")
+            return compare_logs(before, after).union(others.select(CASE, F.lit("unchanged"), "count", "count"))
+        compared = compare_logs(self.log.read(built), after).join(named.withColumn("_named", F.lit(True)), CASE, "left")
+        return compared.selectExpr(
+            CASE,
+            "IF(_named, change, 'unchanged') AS change",
+            "rows_before",
+            "IF(_named, rows_after, rows_before) AS rows_after",
+        )
+
     def deliver(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Store the new rows of any of the tables and rebuild their cases; return ``compare_logs`` of the effect.
 
@@ -103,20 +125,17 @@ class IncrementalLog:
         version, built = self.events.version + 1, self.log.version
         self._store_events(tables, version)
         if built < 0:
-            events = self.events.read()
-            self.log.replace(assemble_log(events, self.config.log), version, tasks_for(self.spark, events.count()))
-            return compare_logs(self.log.empty(), self.log.read(version))
-
-        named, n_named = checkpoint_counting(self.events.written_after(built).select(CASE).distinct())
-        events, n_events = checkpoint_counting(rows_of_cases(self.events.read(near=named), named))
-        self.log.change(assemble_log(events, self.config.log), version, named, tasks_for(self.spark, n_events))
-        before = self.log.read(built, near=named)
-        # Few cases are picked before the comparison's shuffle. Many are picked after it, which spares another one.
-        if fits_broadcast(n_named):
-            before = before.join(F.broadcast(named), CASE, "left_semi")
-        rebuilt = compare_logs(before, self.log.written_after(built)).join(named, CASE)
-        others = self.log.read(built).groupBy(CASE).count().join(named, CASE, "left_anti")
-        return rebuilt.union(others.select(CASE, F.lit("unchanged"), "count", "count"))
+            self.log.replace(self._assembled(self.events.read()), version, in_order=True)
+            sizes = self.log.read(version).groupBy(CASE).count()
+            return sizes.selectExpr(CASE, "'added' AS change", "0L AS rows_before", "count AS rows_after")
+
+        new = self.events.written_after(built)
+        named, n_named = checkpoint_counting(new.select(CASE).distinct())
+        # Many cases lie in all clusters, so there are none to skip.
+        earlier = self.events.read(built, near=named if fits_broadcast(n_named) else None)
+        events = checkpoint(rows_of_cases(earlier, named).union(new))
+        self.log.change(self._assembled(events), version, named, tasks_for(self.spark, n_named), in_order=True)
+        return self._effect(built, named, n_named)
 
 
 def compare_logs(before: DataFrame, after: DataFrame) -> DataFrame:

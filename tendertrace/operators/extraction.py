@@ -21,6 +21,8 @@ DATE_TEXT = "date_text"
 SOURCE_TABLE, SOURCE_COLUMN, SOURCE_ROW, SOURCE_DIGEST = "table_name", "column_name", "source_row", "source_digest"
 ELIGIBLE = "eligible"
 
+_CLUSTER = "_cluster"
+
 
 def _event_of_row(event: EventSource, mapping: LogMapping, features: Sequence[str]) -> list[str]:
     return [
@@ -112,17 +114,19 @@ def blocking_dates(candidates: DataFrame, mapping: LogMapping) -> DataFrame:
     return restrict_to_cases(invalid, selected_cases(candidates, mapping)).select(CASE, EVENT, DATE_TEXT)
 
 
-def assemble_log(candidates: DataFrame, mapping: LogMapping) -> DataFrame:
-    """The event log, sorted by case and time.
+def assemble_log(candidates: DataFrame, mapping: LogMapping, cluster: Column | None = None) -> DataFrame:
+    """The event log, sorted by case and time. A ``cluster``, which must follow from the case, leads that order.
 
     Repeated source rows count once, while equal events from different rows all stay. Dropping
     repeats, checking the first event, counting, filling attributes and sorting share one shuffle.
     Denied values are dropped last, when filling has spread them over their case.
     """
     features = mapping.features
-    events = candidates.where(F.isnotnull(TIME)).drop(DATE_TEXT)
+    events, keys = candidates.where(F.isnotnull(TIME)).drop(DATE_TEXT), [CASE]
+    if cluster is not None:
+        events, keys = events.withColumn(_CLUSTER, cluster), [_CLUSTER, CASE]
     # The digest ends the order so that even a mass of equal events can be cut into slices.
-    cases = OrderedGroups.sorting(events, [CASE], [*row_order(mapping.lifecycle, features), F.col(SOURCE_DIGEST)])
+    cases = OrderedGroups.sorting(events, keys, [*row_order(mapping.lifecycle, features), F.col(SOURCE_DIGEST)])
     # A case that starts with a main-table event is in the cohort already, which spares the join.
     if mapping.start_event not in mapping.main_events:
         events = restrict_to_cases(events, selected_cases(candidates, mapping))

@@ -90,9 +90,10 @@ class VersionedTable:
         later = [name for name in self._names() if _versions_in(name)[0] > version and name.endswith(_CHANGES)]
         return self._scan(list(filter(self._is_complete, later))).where(_LIVE).select(*map(quoted, self.schema.names))
 
-    def replace(self, rows: DataFrame, version: int, n_tasks: int | None = None) -> None:
-        """Make these rows the whole table."""
-        self._write(self._live(rows, version), version, _FULL, n_tasks)
+    def replace(self, rows: DataFrame, version: int, n_tasks: int | None = None, in_order: bool = False) -> None:
+        """Make these rows the whole table. If they come ``in_order`` of their clusters, they are not shuffled."""
+        live = self._live(rows, version)
+        self._write(live if in_order else self._clustered(live, n_tasks), version, _FULL)
 
     def change(
         self,
@@ -101,16 +102,18 @@ class VersionedTable:
         cleared: DataFrame | None = None,
         n_tasks: int | None = None,
         distinct: bool = False,
+        in_order: bool = False,
     ) -> None:
         """Upsert or append rows. Keys in ``cleared`` lose their old rows even if they get no new ones.
 
         ``n_tasks`` sizes the shuffle that clusters the rows, and ``distinct`` drops repeated ones within it.
+        Rows that come ``in_order`` of their clusters are stored as they are, and only ``cleared`` is shuffled.
         """
         changes = self._live(rows, version)
         if cleared is not None:
-            tombstones = cleared.selectExpr(*self.key, f"false AS {_LIVE}", f"{version}L AS {VERSION}")
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._write(changes, version, _CHANGES, n_tasks, distinct)
+            tombstones = self._tombstones(cleared, version)
+            changes = changes.union(self._clustered(tombstones, n_tasks) if in_order else tombstones)
+        self._write(changes if in_order else self._clustered(changes, n_tasks, distinct), version, _CHANGES)
         if len(folders := self._folders(version)) > MAX_CHANGE_FOLDERS:
             self._merge_newest(folders, version)
 
@@ -132,9 +135,9 @@ class VersionedTable:
         n_merged = next((n for n in range(2, len(sizes)) if sizes[n] > sum(sizes[:n])), len(sizes))
         rows = self._current(folders[:n_merged])
         if n_merged == len(folders):
-            self._write(rows.where(_LIVE), version, _FULL)
+            self._write(self._clustered(rows.where(_LIVE)), version, _FULL)
         else:
-            self._write(rows, version, f"{_SINCE}{_versions_in(folders[n_merged - 1])[0]}")
+            self._write(self._clustered(rows), version, f"{_SINCE}{_versions_in(folders[n_merged - 1])[0]}")
 
     def _names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if _FOLDER_NAME.fullmatch(name)]
@@ -174,10 +177,12 @@ class VersionedTable:
         typed = (F.col(quoted(column.name)).cast(column.dataType) for column in self.schema)
         return rows.select(*typed, F.lit(True).alias(_LIVE), F.lit(version).cast("bigint").alias(VERSION))
 
-    def _write(
-        self, rows: DataFrame, version: int, kind: str, n_tasks: int | None = None, distinct: bool = False
-    ) -> None:
-        folder = f"{self.path}/{version:012d}-{kind}"
+    def _tombstones(self, keys: DataFrame, version: int) -> DataFrame:
+        blanks = {name: F.lit(None) for name in self.schema.names if name not in self.key}
+        return self._live(keys.select(*self.key).withColumns(blanks), version).withColumn(_LIVE, F.lit(False))
+
+    def _clustered(self, rows: DataFrame, n_tasks: int | None = None, distinct: bool = False) -> DataFrame:
+        """Put rows in the order of their clusters. Spark computes them twice: first to find the ranges."""
         if self.cluster is not None:
             place = {_CLUSTER: self.cluster.cast("int"), "_within_cluster": F.xxhash64(*map(quoted, self.schema.names))}
             rows = rows.withColumns(place)
@@ -185,6 +190,12 @@ class VersionedTable:
         if distinct:
             rows = rows.distinct()
         if self.cluster is not None:
-            rows = rows.drop("_within_cluster").sortWithinPartitions(_CLUSTER)
+            rows = rows.sortWithinPartitions(_CLUSTER).drop(*place)
+        return rows
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        folder = f"{self.path}/{version:012d}-{kind}"
+        if self.cluster is not None:
+            rows = rows.withColumn(_CLUSTER, self.cluster.cast("int"))
         if not files.is_complete(self.spark, folder):
             files.write_parquet(rows, folder)

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tendertrace.config import parse_config
@@ -106,6 +107,46 @@ def test_a_delivery_of_one_case_reads_little_of_a_large_store(spark, tmp_path):
     assert rows_of(store.read().where("case_len > 1").select("case_id")) == [("7",), ("7",)]
 
 
+def test_a_delivery_assembles_its_cases_once_and_stores_them_in_cluster_order(spark, tmp_path, plain_shuffles):
+    events = [{"name": "A", "table": "t", "time": "day"}]
+    config = parse_config({"log": {"main_table": "t", "case": "id", "events": events, "start_event": "A"}})
+    store = IncrementalLog(spark, str(tmp_path), config)
+    rows = spark.range(20_000).selectExpr("string(id % 200) AS id", "string(date_from_unix_date(int(id))) AS day")
+    with rows_read(spark) as scanned, rows_sent(spark) as sent:
+        store.deliver({"t": rows})
+    # The delivery is read once and its stored events twice, for a sample and a sort. Each table takes one shuffle.
+    assert sum(scanned) <= 3 * 20_000 and sum(sent) < 2.1 * 20_000
+    store.deliver({"t": rows.withColumn("note", rows.id)})
+    for folder in (tmp_path / "log").iterdir():
+        stored = pq.read_table(sorted(folder.glob("*.parquet")), filters=[("_live", "=", True)])["_cluster"].to_pylist()
+        assert stored == sorted(stored) and len(set(stored)) > 100
+
+
+@pytest.mark.parametrize("most_broadcast", [0, skew.MAX_BROADCAST_ROWS])
+def test_a_delivery_lists_every_case_despite_repeated_and_missing_values(spark, tmp_path, monkeypatch, most_broadcast):
+    def delivery(**tables: list[tuple]) -> dict:
+        return {name: spark.createDataFrame(rows, "id string, day string") for name, rows in tables.items()}
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
+    events = [{"name": name, "table": name, "time": "day"} for name in "ab"]
+    config = parse_config({"log": {"main_table": "a", "case": "id", "events": events, "start_event": "a"}})
+    store, day = IncrementalLog(spark, str(tmp_path), config), "2020-01-02"
+    first = delivery(a=[(case, day) for case in ("gone", "grown", "same", "same", "undated", None)], b=[("late", day)])
+    assert rows_of(store.deliver(first)) == [(case, "added", 0, 1) for case in ("gone", "grown", "same", "undated")]
+    second = delivery(
+        a=[("late", day), ("same", day), ("undated", None)],
+        b=[("gone", "2020-01-01"), ("grown", day), ("grown", day), ("stray", day), (None, day)],
+    )
+    assert rows_of(store.deliver(second)) == [
+        ("gone", "removed", 1, 0),
+        ("grown", "changed", 1, 2),
+        ("late", "added", 0, 2),
+        ("same", "unchanged", 1, 1),
+        ("undated", "unchanged", 1, 1),
+    ]
+    assert {row.case_id for row in store.read().collect()} == {"grown", "late", "same", "undated"}
+
+
 def test_logs_are_compared_as_multisets(spark):
     same = trace_rows("same", "AB")
     before = as_log(spark, same + trace_rows("gone", "A") + trace_rows("doubled", "A") + trace_rows("other", "A"))

@@ -237,8 +237,8 @@ def test_a_delivery_is_stored_in_one_shuffle_and_a_large_repeat_adds_nothing(
     expected = run_sql(DEFINITIONS["build_event_log"], long_dir)
     with rows_sent(spark) as sent:
         store.deliver(tables | {"tender_notice": tables["tender_notice"].union(tables["tender_notice"])})
-    # One shuffle each stores the events, assembles the log and stores that.
-    assert sum(sent) < 3.5 * expected.num_rows
+    # One shuffle each stores the events and assembles the log.
+    assert sum(sent) < 2.5 * expected.num_rows
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     assert [row.change for row in store.deliver(tables).collect()] == ["unchanged"] * 451
     assert store.events.read().count() == expected.num_rows
