export_log_as_xes: scan the log and the XES files less often

Symptom: The export scanned the whole log twice for its few heavy cases, and the import read every XES file twice to learn which trace is open where a block starts.
Evidence: A 5.8 million row log was scanned four times and its 959 MB of XES twice: 34,245,580 rows and 1,918 MB read.
Fix: The rows of heavy cases are picked once and reused. The import's first scan covers only files of more than one block, and the export sizes its files to fit a block while that needs no buffered shuffle.
Effect: at 1 GB of input CPU 2593 -> 2474 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 20.35 -> 11.25 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 12669 -> 12658 s, shuffle 9.10 -> 9.10 GB, spill 0.29 -> 0.29 GB, read 123.14 -> 68.52 GB, longest task 101 -> 112 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2525 -> 2297 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 18.48 -> 10.39 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,6 +3,7 @@
 A trace is never held as one value: it is written as a run of sorted lines, and read back event by event.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,10 +21,10 @@ from tendertrace.operators.filters import union_all
 from tendertrace.operators.ordered import OrderedGroups, first_known
 from tendertrace.operators.skew import join_counted
 from tendertrace.procurement import LIFECYCLE
-from tendertrace.sizing import read_in_splits, shuffle_partitions
+from tendertrace.sizing import read_in_splits, shuffle_partitions, task_rows, unbuffered_partitions
 from tendertrace.sources import files
 from tendertrace.sources.schemas import LOG_SCHEMA
-from tendertrace.workspace import checkpoint_counting
+from tendertrace.workspace import checkpoint, checkpoint_counting
 
 _FILE, _IN_FILE = "_file", "_in_file"
 _NAME, _TIMESTAMP = "concept:name", "time:timestamp"
@@ -40,6 +41,9 @@ _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;",
 _FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 # The delimited writer, with nothing to separate or quote, writes plain lines and lets their files end in .xes.
 _AS_LINES = {"sep": "\x01", "quote": "", "escapeQuotes": False, "extension": "xes", "maxRecordsPerFile": 0}
+# An event with its share of a trace's attributes, generously. A file that turns out larger is only slower to read.
+_BYTES_PER_EVENT = 256
+_SMALLEST_BLOCK = 1024
 
 
 def _attribute(key: str, column: str, kind: str = "string") -> Column:
@@ -116,6 +120,16 @@ def _heavy_traces(log: DataFrame, lifecycle: Sequence[str], cases: OrderedGroups
     return lines.select(_framed(F.coalesce("tag", _event())))
 
 
+def _largest_block(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _n_files(spark: SparkSession, n_tasks: int) -> int:
+    """A file for each task, or enough to be read as one block each, unless so many make tasks hold their rows."""
+    n_blocks = n_tasks * math.ceil(task_rows(spark) * _BYTES_PER_EVENT / _largest_block(spark))
+    return max(shuffle_partitions(spark), n_blocks if n_blocks <= unbuffered_partitions(spark) else n_tasks)
+
+
 def write_xes(log: DataFrame, path: str, lifecycle: Sequence[str] = LIFECYCLE) -> None:
     """Write a log's distinct events in place of an earlier export, as one well-formed file per task.
 
@@ -126,9 +140,10 @@ def write_xes(log: DataFrame, path: str, lifecycle: Sequence[str] = LIFECYCLE) -
     files.require_replaceable(spark, path)
     cases = cases_in_order(log, lifecycle)
     is_heavy = cases.heavy.contain_row() if cases.heavy else F.lit(False)
-    text = _ordinary_traces(log.where(~is_heavy), lifecycle, max(shuffle_partitions(spark), cases.heavy.n_tasks or 0))
+    text = _ordinary_traces(log.where(~is_heavy), lifecycle, _n_files(spark, cases.heavy.n_tasks or 0))
     if cases.heavy:
-        text = _heavy_traces(log.where(is_heavy), lifecycle, cases).union(text)
+        # Their events and their attributes are found separately, so their rows are picked from the log first.
+        text = _heavy_traces(checkpoint(log.where(is_heavy).drop(CASE_LEN)), lifecycle, cases).union(text)
     text.write.options(**_AS_LINES, **files.MARK_SUCCESS).csv(path, mode="overwrite")
 
 
@@ -151,14 +166,24 @@ def _in_utc(written: Column) -> Column:
     return F.convert_timezone(zone, F.lit("UTC"), written.cast("timestamp_ntz"))
 
 
-def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The text up to the end of each event, in order, with its ``file`` and its ``block`` in that file."""
+def _block_size(spark: SparkSession, path: str) -> int:
+    """The bytes at which files are cut: each core's share, up to the session's limit."""
+    share = math.ceil(files.matching_size(spark, path) / spark.sparkContext.defaultParallelism)
+    return min(_largest_block(spark), max(share, _SMALLEST_BLOCK))
+
+
+def _pieces(spark: SparkSession, path: str, block_size: int) -> DataFrame:
+    """The text up to the end of each event, in order, with its ``file``, that file's ``size`` and its ``block``."""
 
     def read(reader: DataFrameReader) -> DataFrame:
-        columns = ["value", "_metadata.file_path AS file", "_metadata.file_block_start AS block"]
-        return reader.text(path, lineSep="</event>").selectExpr(*columns)
+        text = reader.text(path, lineSep="</event>")
+        # This is the session's copy. Spark would derive the size from the files scanned, which differ between scans.
+        text.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", str(block_size))
+        return text.selectExpr(
+            "value", "_metadata.file_path AS file", "_metadata.file_size AS size", "_metadata.file_block_start AS block"
+        )
 
-    return read_in_splits(spark, spark.sparkContext.defaultParallelism, read).where(F.col("value").rlike(_EVENT_TAG))
+    return read_in_splits(spark, 1, read).where(F.col("value").rlike(_EVENT_TAG))
 
 
 def _opened_trace(of_trace: Sequence[StructField]) -> Column:
@@ -216,14 +241,17 @@ def read_xes(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) ->
 
     ``schema`` names and types the attributes. Times are given in UTC. Files are cut at the ends of events, so even
     one trace is read by many tasks; comments that hold the tags of traces or events are not understood.
-    No event is shuffled: a first scan finds what each block of a file must know of those before it.
+    No event is shuffled: in files of several blocks, a first scan finds what each must know of those before it.
     """
     files.require_whole(spark, path)
-    of_trace, pieces = [column for column in schema if column.name not in (EVENT, TIME, CASE_LEN)], _pieces(spark, path)
+    of_trace = [column for column in schema if column.name not in (EVENT, TIME, CASE_LEN)]
+    block_size = _block_size(spark, path)
+    pieces = _pieces(spark, path, block_size)
     parsed = pieces.withColumn("event", _attributes_in(F.regexp_extract("value", f"(?s){_EVENT_TAG}(.*)", 1)))
     name, time = F.col("event")[_NAME], _in_utc(F.col("event")[_TIMESTAMP])
     events = _within_blocks(parsed.withColumns({EVENT: name, TIME: time, "trace": _opened_trace(of_trace)}))
-    placed = join_counted(events, *checkpoint_counting(_open_traces(pieces, of_trace)), ["file", "block"], "left")
+    open_traces = _open_traces(pieces.where(F.col("size") > block_size), of_trace)
+    placed = join_counted(events, *checkpoint_counting(open_traces), ["file", "block"], "left")
     continued = placed.withColumns({
         "position": F.expr("position + IF(trace IS NULL, n_before, 0)"), "trace": F.coalesce("trace", "open")
     })

@@ -3,8 +3,11 @@
 from datetime import datetime
 from xml.etree import ElementTree
 
+from tendertrace.operators.cases import cases_in_order
+from tendertrace.operators.skew import HEAVY_ROWS_SETTING
+from tendertrace.sizing import TASK_ROWS_SETTING
 from tendertrace.sources.xes import read_xes, write_xes
-from tests.comparing import rows_of
+from tests.comparing import rows_of, rows_read
 from tests.made_up import as_log, log_rows, trace_rows
 
 # A file made up for the test, laid out as desktop tools lay theirs out.
@@ -43,6 +46,39 @@ def test_exported_files_are_well_formed_and_values_survive(spark, tmp_path):
     assert [(row.position, row.event_name) for row in others] == list(enumerate("AB" * 200, 1))
 
 
+def test_heavy_cases_are_picked_once_and_only_their_file_is_read_twice(spark, tmp_path):
+    short = [row for case in range(1000) for row in trace_rows(f"case{case}", "ABCD")]
+    as_log(spark, short + trace_rows("long", "AB" * 500)).write.parquet(str(tmp_path / "log"))
+    small, path = spark.newSession(), str(tmp_path / "log.xes")
+    settings = {TASK_ROWS_SETTING: 500, HEAVY_ROWS_SETTING: 200, "spark.sql.files.maxPartitionBytes": "48k"}
+    for name, value in settings.items():
+        small.conf.set(name, value)
+    log = small.read.parquet(str(tmp_path / "log"))
+    with rows_read(spark) as sampled:
+        assert cases_in_order(log).heavy
+    with rows_read(spark) as scanned:
+        write_xes(log, path)
+    # Beside the sample, one scan finds the ordinary cases and one the heavy ones.
+    assert sum(scanned) - sum(sampled) < 2.1 * 5000
+    with rows_read(spark) as scanned:
+        events = read_xes(small, path).collect()
+    assert len(events) == 5000 and sum(scanned) < 6500
+    assert sorted(row.position for row in events if row.case_id == "long") == list(range(1, 1001))
+    assert small.conf.get("spark.sql.files.maxPartitionBytes") == "48k"
+
+
+def test_repeated_rows_and_missing_values_survive_in_heavy_and_ordinary_cases(spark, tmp_path, eager_slicing):
+    rows = trace_rows(None, "AB" * 100) + trace_rows("", "A") + trace_rows("short", [None, "B"], cpv_division="45")
+    path = str(tmp_path / "log.xes")
+    write_xes(as_log(spark, rows * 2), path)
+    expected = [(None, place, name, None) for place, name in enumerate("AB" * 100, 1)]
+    expected += [("", 1, "A", None), ("short", 1, None, "45"), ("short", 2, "B", "45")]
+    events = read_xes(spark, path).select("case_id", "position", "event_name", "cpv_division")
+    assert rows_of(events) == sorted(expected, key=repr)
+    write_xes(as_log(spark, []), path)
+    assert read_xes(spark, path).isEmpty()
+
+
 def test_another_tool_s_file_is_read_in_its_own_order_and_in_utc(spark, tmp_path):
     (tmp_path / "log.xes").write_text(FOREIGN_LOG)
     events = read_xes(spark, str(tmp_path / "log.xes"))
